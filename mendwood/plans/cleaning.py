@@ -11,6 +11,19 @@ from mendwood.sources.tables import write_table
 from mendwood.spec import Kind
 from mendwood.workspace import new_folder
 
+__all__ = [
+    "clean_profiles",
+    "preview_cleaned",
+    "cast_counts",
+    "decode_colors",
+    "parse_dates",
+    "calendar_features",
+    "sql_cleaning_functions",
+    "rejected_profiles",
+    "column_defect_report",
+    "date_swap_impact",
+]
+
 
 def clean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast counts, decode colours, fill zones, expand dates, and keep complete rows with a valid label."""

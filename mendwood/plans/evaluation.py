@@ -9,6 +9,20 @@ from mendwood.operators.splitting import IS_TEST
 from mendwood.plans.inputs import raw_profiles
 from mendwood.sources.tables import read_table
 
+__all__ = [
+    "decode_predictions",
+    "confusion_matrix",
+    "class_metrics",
+    "model_report",
+    "overfitting_report",
+    "model_agreement",
+    "metrics_by_time_zone",
+    "account_majority_vote",
+    "confidence_calibration",
+    "confident_errors",
+    "bootstrap_metric_intervals",
+]
+
 ERRORS_PER_CLASS = 20
 
 _INDEXES = ("label_index", "predicted_index")

@@ -11,6 +11,15 @@ from mendwood.sources import text_files
 from mendwood.sources.tables import read_table, write_table
 from mendwood.workspace import new_folder
 
+__all__ = [
+    "count_fields",
+    "repair_export_files",
+    "repair_lost_lines",
+    "repair_audit",
+    "parse_export_records",
+    "load_clean_export",
+]
+
 EXPORT_RULES = repair.RepairRules(file="file_id", min_fields=len(EXPORT_FIELDS))
 # Ids inside an export can repeat or be junk, so a record is known by where it starts.
 EXPORTED_PROFILES = replace(PROFILES, key=("file_id", "line_no"))

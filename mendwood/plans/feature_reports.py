@@ -10,6 +10,16 @@ from mendwood.operators.terms import count_terms
 from mendwood.plans.features import featurized_profiles
 from mendwood.plans.inputs import cleaned_profiles, profile_feed, with_stop_words
 
+__all__ = [
+    "bucket_vocabulary",
+    "bucket_class_separation",
+    "feature_slot_summary",
+    "feed_bucket_drift",
+    "approx_bin_thresholds",
+    "approx_vocabulary_size",
+    "approx_frequent_terms",
+]
+
 WIDE_RANGED_FEATURES = ("link_color", "sidebar_color", "tweet_count", "account_created_epoch", "tweet_created_epoch")
 
 

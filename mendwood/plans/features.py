@@ -11,6 +11,22 @@ from mendwood.profiles import PROFILES
 from mendwood.sources.tables import write_table
 from mendwood.workspace import checkpoint, new_folder
 
+__all__ = [
+    "index_labels",
+    "index_time_zones",
+    "tokenize_texts",
+    "remove_stop_words",
+    "hashed_term_counts",
+    "idf_weights",
+    "tf_idf_weights",
+    "featurize_profiles",
+    "featurize_train_only",
+    "featurize_feed",
+    "keyed_split",
+    "random_split",
+    "split_class_balance",
+]
+
 
 def featurized_profiles(spark: SparkSession, data_dir: str, options: JobOptions = COMPATIBLE) -> Experiment:
     """The cleaned and split profiles, with features fitted as `options` say."""

@@ -11,6 +11,8 @@ from mendwood.plans.inputs import raw_profiles, with_stop_words
 from mendwood.sources.tables import write_table
 from mendwood.workspace import new_folder
 
+__all__ = ["tune_forest", "cross_validate_models", "feature_group_ablation", "learning_curve"]
+
 N_FOLDS = 3
 FOREST_GRID = tuple(ForestSettings(max_depth=depth, min_rows=rows) for depth in (10, 20) for rows in (20, 70))
 # Training rows have hashes below 7,000. Four fifths of them fit, and the rest validate.

@@ -8,6 +8,8 @@ from mendwood.operators.saved_trees import prune
 from mendwood.plans.inputs import cleaned_profiles, profile_feed, saved_models
 from mendwood.profiles import PROFILES
 
+__all__ = ["score_saved_models", "saved_node_traffic", "prune_saved_trees", "forest_size_curve"]
+
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each scorable feed row once with every saved model.

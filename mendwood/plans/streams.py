@@ -22,6 +22,17 @@ from mendwood.streaming.sinks import Destination
 from mendwood.streaming.uploads import repair_arriving_files
 from mendwood.workspace import new_folder
 
+__all__ = [
+    "stream_repair_uploads",
+    "stream_clean_feed",
+    "stream_score_feed",
+    "upsert_account_classes",
+    "stream_idf_refresh",
+    "stream_hourly_input_health",
+    "stream_confusion_counts",
+    "stream_rolling_metrics",
+]
+
 STREAM_SCHEMAS = {
     "profile_feed": """row_id bigint, account_id bigint, gender string, fav_number string, link_color string,
         sidebar_color string, text string, tweet_count string, created string, tweet_created string,

@@ -18,6 +18,18 @@ from mendwood.sources.tables import read_table, write_table
 from mendwood.spec import Kind, TableSpec
 from mendwood.workspace import new_folder
 
+__all__ = [
+    "classify_export",
+    "classify_export_parity",
+    "classify_profiles_holdout",
+    "classify_documents",
+    "train_decision_tree",
+    "train_random_forest",
+    "decision_tree_nodes",
+    "forest_feature_importance",
+    "train_and_score_feed",
+]
+
 DOCUMENTS = TableSpec(key=("doc_id",), label="lang", inputs={"text": Kind.TEXT})
 
 ONE_TREE = replace(COMPATIBLE, models=(TreeSettings(),))

@@ -10,6 +10,8 @@ from mendwood.sources.csv_reader import scan_csv_by_header
 from mendwood.sources.tables import read_table
 from mendwood.workspace import new_folder
 
+__all__ = ["scan_lines", "scan_csv", "scan_csv_backslash_escape", "infer_csv_types", "check_upload_headers"]
+
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "upload_files", spread_by=("upload_id",))

@@ -7,7 +7,7 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField
 
 from mendwood.functions import text
 from mendwood.functions.quoting import identifier, literal
@@ -99,9 +99,10 @@ def write_records(records: DataFrame, folder: str, file: str = "file_id", number
 
 def read_numbered_records(spark: SparkSession, folder: str, file: StructField) -> DataFrame:
     """The `file`, `line_no` and `record` of what `write_records` wrote with numbers."""
-    lines = spark.read.schema(StructType([StructField("value", StringType()), file])).text(folder, lineSep="\n")
+    name = identifier(file.name)
+    lines = spark.read.schema(f"value string, {name} string").text(folder, lineSep="\n")
     return lines.selectExpr(
-        identifier(file.name),
+        f"CAST({name} AS {file.dataType.simpleString()}) AS {name}",
         "CAST(substring_index(value, ',', 1) AS BIGINT) AS line_no",
         "substr(value, instr(value, ',') + 1) AS record",
     )
