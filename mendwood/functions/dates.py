@@ -14,9 +14,10 @@ MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
 
 CALENDAR_FIELDS = ("epoch", "hour_of_day", "month_of_year", "day_of_week", "day_of_year")
 
-_DIGITS = r"[ \t]*+(\d{1,4}+)"
-# The last alternative swallows unreadable text, which leaves all five groups empty.
-_SLASH_DATE = rf"(?s)\A(?:{_DIGITS}/{_DIGITS}/{_DIGITS} {_DIGITS}:{_DIGITS}(?!\d).*|.*)"
+_RUN = r"[ \t]*+(\d{1,4}+)"
+_YEAR = r"[ \t]*+(?:(\d\d)|(\d{1,4}))"
+# The last alternative swallows unreadable text, which leaves all groups empty.
+_SLASH_DATE = rf"(?s)\A(?:{_RUN}/{_RUN}/{_YEAR} {_RUN}:{_RUN}(?!\d).*|.*)"
 
 
 class DateReading(str, Enum):
@@ -29,37 +30,29 @@ class DateReading(str, Enum):
     """Minute a, day b, month e, and fields roll over. Earlier models were trained on this reading."""
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """`body` with `name` bound to `value`, which is computed once.
+def date_numbers(text: str) -> str:
+    """The numbers that `text` starts with, for `date_time`. Trailing text such as seconds is ignored.
 
-    Repeating the value instead makes the generated method too long for the JVM to compile, which
-    slows the whole stage several times over.
+    They are a, b, 100 plus a two-digit year, any other year, h and e. Unreadable text has neither year.
     """
-    return f"transform(array({value}), {name} -> {body})[0]"
+    runs = f"split(regexp_replace({text}, {literal(_SLASH_DATE)}, '0$1 0$2 1$3 0$4 0$5 0$6'), ' ')"
+    # Unlike a cast of the array, `transform` ends the generated method here. With all of cleaning in one
+    # method, that would be too long for the JVM to compile, and several times slower.
+    return f"transform({runs}, run -> CAST(run AS INT))"
 
 
-def _numbers(text: str, pivot_year: int) -> str:
-    """The five numbers that `text` starts with, as a struct; all null if it is unreadable."""
-    runs = f"split(regexp_replace({text}, {literal(_SLASH_DATE)}, '$1 $2 $3 $4 $5'), ' ')"
-    first, day, written_year, hour, last = (f"CAST(nullif(runs[{i}], '') AS INT)" for i in range(5))
-    year = f"""CASE WHEN length(runs[2]) = 2 THEN {pivot_year} + pmod({written_year} - {pivot_year}, 100)
-                    WHEN {written_year} >= {FIRST_GREGORIAN_YEAR} THEN {written_year} END"""
-    return _let("runs", runs, f"struct({first} AS first, {day} AS day, {year} AS year, {hour} AS hour, {last} AS last)")
-
-
-def slash_date(text: str, reading: DateReading, pivot_year: int = DEFAULT_PIVOT_YEAR) -> str:
-    """The instant that `text` starts with, or null. Trailing text such as seconds is ignored.
+def date_time(numbers: str, reading: DateReading, pivot_year: int = DEFAULT_PIVOT_YEAR) -> str:
+    """The instant that a column of `date_numbers` stands for, or null.
 
     A year of exactly two digits lies in the hundred years from `pivot_year` on.
     """
-    swapped = DateReading(reading) is DateReading.SWAPPED
-    month, minute = ("part.last", "part.first") if swapped else ("part.first", "part.last")
-    month_start = f"add_months(make_date(part.year, 1, 1), {month} - 1)"
-    days = f"(unix_date({month_start}) + part.day - 1L)"
-    instant = f"timestamp_seconds((({days} * 24 + part.hour) * 60 + {minute}) * 60)"
-    exists = f"""{month} >= 1 AND {month} <= 12 AND part.hour < 24 AND {minute} < 60
-                 AND part.day >= 1 AND part.day <= day(last_day({month_start}))"""
-    return _let("part", _numbers(text, pivot_year), instant if swapped else f"IF({exists}, {instant}, NULL)")
+    first, day, short_year, full_year, hour, last = (f"get({numbers}, {i})" for i in range(6))
+    year = f"""CASE WHEN {short_year} >= 100 THEN {pivot_year} + ({short_year} - {pivot_year % 100}) % 100
+                    WHEN {full_year} >= {FIRST_GREGORIAN_YEAR} THEN {full_year} END"""
+    if DateReading(reading) is DateReading.CALENDAR:
+        return f"try_make_timestamp_ltz({year}, {first}, {day}, {hour}, {last}, 0, 'UTC')"
+    days = f"(unix_date(add_months(make_date({year}, 1, 1), {last} - 1)) + {day} - 1L)"
+    return f"timestamp_seconds((({days} * 24 + {hour}) * 60 + {first}) * 60)"
 
 
 def utc_date(instant: str) -> str:

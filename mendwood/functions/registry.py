@@ -19,7 +19,8 @@ def register_functions(spark: SparkSession, reading: DateReading = DateReading.C
 
     define("fill_category(value STRING)", scalars.filled_category("value"))
     define("decode_hex(value STRING)", scalars.hex_or_zero("value"))
+    define("time_from_numbers(numbers ARRAY<INT>)", dates.date_time("numbers", reading))
     for field in dates.CALENDAR_FIELDS:
         name = "epoch_millis" if field == "epoch" else field
         define(f"utc_{name}(instant TIMESTAMP)", dates.calendar_field("instant", field))
-        define(f"{name}(value STRING)", f"utc_{name}({dates.slash_date('value', reading)})")
+        define(f"{name}(value STRING)", f"utc_{name}(time_from_numbers({dates.date_numbers('value')}))")

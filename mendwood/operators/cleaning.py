@@ -50,8 +50,9 @@ def parse_timestamps(
     pivot_year: int = DEFAULT_PIVOT_YEAR,
 ) -> DataFrame:
     """Add the timestamp of each slash date, or null. `outputs` maps date columns to the new names."""
-    times = {output: F.expr(dates.slash_date(as_text(name), reading, pivot_year)) for name, output in outputs.items()}
-    return rows.withColumns(times)
+    matched = rows.withColumns({new: F.expr(dates.date_numbers(as_text(name))) for name, new in outputs.items()})
+    times = {new: F.expr(dates.date_time(identifier(new), reading, pivot_year)) for new in outputs.values()}
+    return matched.withColumns(times)
 
 
 def calendar_features(

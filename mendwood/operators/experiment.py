@@ -8,12 +8,13 @@ from enum import Enum
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mendwood.functions.dates import DateReading
 from mendwood.functions.quoting import literal
 from mendwood.operators import metrics, terms
 from mendwood.operators.classifiers import Classifier, ForestSettings, TreeSettings
-from mendwood.operators.cleaning import clean_table
+from mendwood.operators.cleaning import as_text, clean_table
 from mendwood.operators.features import FeatureModel
 from mendwood.operators.records import BACKSLASH, DOUBLED_QUOTE
 from mendwood.operators.splitting import IS_TRAIN, SPLIT_SEED, TRAIN_SHARE, train_test_split
@@ -65,7 +66,7 @@ def counted_rows(raw: DataFrame, spec: TableSpec, options: JobOptions = JobOptio
 
     Sorting within partitions shuffles nothing and makes the seeded sampling of rows repeatable.
     """
-    counted = terms.count_terms(clean_table(raw, spec), spec)
+    counted = terms.count_terms(clean_table(raw, spec), spec).withColumn(spec.label, F.expr(as_text(spec.label)))
     ordered = counted.sortWithinPartitions(*spec.key) if spec.key else counted
     key = spec.key if options.keyed_split else ()
     return checkpoint(train_test_split(ordered, key, options.train_share, options.seed))

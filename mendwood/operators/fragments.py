@@ -15,25 +15,31 @@ either would alone. A summary therefore needs one trial per value of each count,
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from mendwood.functions.csv_text import comma_shape
 from mendwood.functions.quoting import identifier
+from mendwood.operators.block_scan import END_OF_FILE, Pending, blocks_of, cut, summarize
 from mendwood.operators.carry import Fold, carry_forward
 from mendwood.workspace import checkpoint
 
 BLOCK_LINES = 4096
 
-# What can become of a fragment.
-JOINED = "joined"
-DISPLACED = "displaced"
-END_OF_FILE = "end_of_file"
+_PENDING = pa.struct({"even": pa.int32(), "odd": pa.int32(), "start": pa.int64()})
+_ENDING = pa.struct({"line_no": pa.int64(), "outcome": pa.string()})
+_SUMMARY = pa.list_(pa.struct({"pending": _PENDING, "ending": _ENDING}))
+_PIECES = pa.list_(
+    pa.struct(
+        {"start": pa.int64(), "outcome": pa.string(), "is_wide": pa.bool_(), "first": pa.int32(), "size": pa.int32()}
+    )
+)
 
+_SHAPES = "arrays_zip(lines.line_no, lines.even, lines.odd, lines.flips)"
 _NOTHING_PENDING = "struct(0 AS even, 0 AS odd, CAST(NULL AS BIGINT) AS start)"
 _NO_ENDING = "CAST(NULL AS STRUCT<line_no BIGINT, outcome STRING>)"
-_NO_PIECES = "CAST(array() AS ARRAY<STRUCT<start BIGINT, outcome STRING, is_wide BOOLEAN, first INT, size INT>>)"
-_NEXT_OUTCOME = Fold(f"'{END_OF_FILE}'", lambda farther, nearer: f"coalesce({nearer}, {farther})")
 
 
 @dataclass(frozen=True)
@@ -41,10 +47,9 @@ class Blocks:
     """The lines of files, in blocks of bounded size.
 
     Attributes:
-        rows: `file`, `position`, `lines` in order, `whole` (the indexes of the lines that are records
-            by themselves) and `pieces`. A piece is the part of one fragment that lies in the block:
-            the fragment's `start` line number and `outcome`, the index of the piece's `first` line,
-            its `size`, and `is_wide` if it completes a record with too many fields.
+        rows: `file`, `position`, the `lines` in order, and `pieces`. A piece is the part of one fragment
+            that lies in the block: the fragment's `start` line number and `outcome`, the index of the
+            piece's `first` line, its `size`, and `is_wide` if it completes a record with too many fields.
         span: the largest difference between two positions; 0 if every file is one block.
     """
 
@@ -52,90 +57,6 @@ class Blocks:
     span: int
 
 
-@dataclass(frozen=True)
-class _Rule:
-    """The joining rule as SQL, for records that need `commas` separating commas.
-
-    A pending fragment is `struct(even, odd, start)`. A trial is `struct(pending, ending)`: the
-    fragment that is pending after some lines, and how the one that was pending before them ended.
-    """
-
-    commas: int
-
-    def counted(self, pending: str, line: str) -> str:
-        return f"(IF({line}.flips, {pending}.odd, {pending}.even) + {line}.even)"
-
-    def ends(self, pending: str, line: str) -> str:
-        return f"{self.counted(pending, line)} >= {self.commas}"
-
-    def outcome(self, line: str) -> str:
-        return f"IF({line}.even >= {self.commas}, '{DISPLACED}', '{JOINED}')"
-
-    def extended(self, pending: str, line: str) -> str:
-        """The fragment after a line that does not end it. All counts that mean "too wide" are alike."""
-        odd = f"least(IF({line}.flips, {pending}.even, {pending}.odd) + {line}.odd, {self.commas + 1})"
-        start = f"coalesce({pending}.start, {line}.line_no)"
-        return f"struct({self.counted(pending, line)} AS even, {odd} AS odd, {start} AS start)"
-
-    def summary(self, may_inherit: str) -> str:
-        """A block's trials: one per even count from 0, then one per odd count from 1.
-
-        Lines between two whole lines concern no other block and are skipped. A block that cannot
-        inherit a fragment needs only the first trial.
-        """
-        edges = """IF(size(whole) = 0, lines,
-                      concat(slice(lines, 1, whole[0] + 1), slice(lines, element_at(whole, -1) + 2, size(lines))))"""
-        entering = f"""struct(IF(i < {self.commas}, i, 0) AS even, greatest(i - {self.commas} + 1, 0) AS odd,
-                              CAST(NULL AS BIGINT) AS start)"""
-        ending = f"coalesce(trial.ending, struct(line.line_no AS line_no, {self.outcome('line')} AS outcome))"
-        return f"""aggregate(
-            {edges},
-            transform(sequence(0, IF({may_inherit}, {2 * self.commas}, 0)),
-                      i -> struct({entering} AS pending, {_NO_ENDING} AS ending)),
-            (trials, line) -> transform(trials, trial -> IF(
-                {self.ends("trial.pending", "line")},
-                struct({_NOTHING_PENDING} AS pending, {ending} AS ending),
-                struct({self.extended("trial.pending", "line")} AS pending, trial.ending AS ending))))"""
-
-    def passed_through(self, pending: str, summary: str) -> str:
-        """The trial of any fragment, read off the trials of its two counts: the first to end decides."""
-        by_even = f"{summary}[{pending}.even]"
-        by_odd = f"{summary}[IF({pending}.odd = 0, 0, {self.commas - 1} + {pending}.odd)]"
-        grown = f"""struct(greatest({by_even}.pending.even, {by_odd}.pending.even) AS even,
-                           greatest({by_even}.pending.odd, {by_odd}.pending.odd) AS odd,
-                           coalesce({pending}.start, {by_even}.pending.start) AS start)"""
-        return f"""CASE least({by_even}.ending.line_no, {by_odd}.ending.line_no)
-            WHEN {by_even}.ending.line_no THEN {by_even}
-            WHEN {by_odd}.ending.line_no THEN {by_odd}
-            ELSE struct({grown} AS pending, {_NO_ENDING} AS ending) END"""
-
-    def composed(self, earlier: str, later: str) -> str:
-        """The summary of two stretches of lines, one after the other."""
-        onward = self.passed_through("trial.pending", later)
-        return f"""zip_with({earlier}, transform({earlier}, trial -> {onward}),
-            (trial, onward) -> struct(onward.pending AS pending, coalesce(trial.ending, onward.ending) AS ending))"""
-
-    def pieces(self, entering: str, leaving_outcome: str) -> str:
-        """A block's pieces, given the fragment that enters it and the outcome of the one that leaves."""
-        line = "lines[i]"
-        is_short = f"{line}.even < {self.commas}"
-        ended = f"""struct(
-            scan.pending.start AS start, {self.outcome(line)} AS outcome,
-            {is_short} AND {self.counted("scan.pending", line)} > {self.commas} AS is_wide,
-            scan.first AS first, i - scan.first + IF({is_short}, 1, 0) AS size)"""
-        leaving = f"""struct(scan.pending.start AS start, {leaving_outcome} AS outcome, false AS is_wide,
-                             scan.first AS first, size(lines) - scan.first AS size)"""
-        return f"""aggregate(
-            sequence(0, size(lines) - 1),
-            struct({entering} AS pending, 0 AS first, {_NO_PIECES} AS pieces),
-            (scan, i) -> IF(
-                {self.ends("scan.pending", line)},
-                struct({_NOTHING_PENDING} AS pending, i + 1 AS first,
-                       IF(scan.first < i OR {is_short}, concat(scan.pieces, array({ended})), scan.pieces) AS pieces),
-                struct({self.extended("scan.pending", line)} AS pending, scan.first AS first, scan.pieces AS pieces)),
-            scan -> IF(scan.first < size(lines), concat(scan.pieces, array({leaving})), scan.pieces))"""
-
-
 def find_fragments(
     lines: DataFrame, file: str, min_fields: int, with_text: bool, block_lines: int = BLOCK_LINES
 ) -> Blocks:
@@ -143,47 +64,77 @@ def find_fragments(
 
     The text of whole lines never enters a shuffle, and that of short lines only if `with_text`.
     """
-    rule = _Rule(commas=min_fields - 1)
-    position = f"line_no DIV {block_lines}"
+    commas, position = min_fields - 1, f"line_no DIV {block_lines}"
     lowest, highest, first_position, last_position = lines.selectExpr(
         "min(line_no)", "max(line_no)", f"min({position})", f"max({position})"
     ).first()
     if lowest is None or highest - lowest < block_lines:
-        files = _pack(lines, file, "0L", rule, with_text)
-        return Blocks(files.withColumn("pieces", F.expr(rule.pieces(_NOTHING_PENDING, f"'{END_OF_FILE}'"))), span=0)
+        files = _pack(lines, file, "0L", commas, with_text)
+        return Blocks(_with_pieces(files, _NOTHING_PENDING, f"'{END_OF_FILE}'", commas), span=0)
 
     span = last_position - first_position
-    summaries = _pack(lines, file, position, rule, with_text=False).selectExpr(
-        "file", "position", f"{rule.summary(may_inherit=f'position > {first_position}')} AS value"
-    )
-    borders = _settle_borders(checkpoint(summaries), rule, span)
-    blocks = _pack(lines, file, position, rule, with_text).join(borders, ["file", "position"], "left")
-    settled = blocks.withColumn("pieces", F.expr(rule.pieces("entering", "leaving")))
-    return Blocks(settled.drop("entering", "leaving"), span)
+    summaries = _summaries(_pack(lines, file, position, commas, with_text=False), first_position, commas)
+    borders = _settle_borders(checkpoint(summaries), span)
+    blocks = _pack(lines, file, position, commas, with_text).join(borders, ["file", "position"], "left")
+    return Blocks(_with_pieces(blocks, "entering", "leaving", commas), span)
 
 
-def _pack(lines: DataFrame, file: str, position: str, rule: _Rule, with_text: bool) -> DataFrame:
-    """One row per block, with the shapes of its `lines` and the indexes of the `whole` ones."""
+def _pack(lines: DataFrame, file: str, position: str, commas: int, with_text: bool) -> DataFrame:
+    """One row per block, with its `lines` in order."""
     measured = lines.selectExpr(
         f"{identifier(file)} AS file", f"{position} AS position", "line_no", "line", f"{comma_shape('line')} AS shape"
     )
-    text = f", IF(shape.even < {rule.commas}, line, NULL) AS text" if with_text else ""
-    return (
-        measured.groupBy("file", "position")
-        .agg(F.expr(f"sort_array(collect_list(struct(line_no, shape.even, shape.odd, shape.flips{text}))) AS lines"))
-        .withColumn("whole", F.expr(f"filter(sequence(0, size(lines) - 1), i -> lines[i].even >= {rule.commas})"))
-    )
+    text = f", IF(shape.even < {commas}, line, NULL) AS text" if with_text else ""
+    line = f"struct(line_no, shape.even, shape.odd, shape.flips{text})"
+    return measured.groupBy("file", "position").agg(F.expr(f"sort_array(collect_list({line})) AS lines"))
+
+
+def _summaries(blocks: DataFrame, first_position: int, commas: int) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_SUMMARY))
+    def summary(shapes: pa.Array, may_inherit: pa.Array) -> pa.Array:
+        return pa.array([summarize(*row, commas) for row in zip(blocks_of(shapes), may_inherit.to_pylist())], _SUMMARY)
+
+    value = summary(F.expr(_SHAPES), F.expr(f"position > {first_position}"))
+    return blocks.select("file", "position", value.alias("value"))
+
+
+def _with_pieces(blocks: DataFrame, entering: str, leaving: str, commas: int) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_PIECES))
+    def pieces(shapes: pa.Array, pending: pa.Array, outcomes: pa.Array) -> pa.Array:
+        rows = zip(blocks_of(shapes), (Pending(**fields) for fields in pending.to_pylist()), outcomes.to_pylist())
+        return pa.array([cut(*row, commas) for row in rows], _PIECES)
+
+    return blocks.select("file", "position", "lines", pieces(*map(F.expr, (_SHAPES, entering, leaving))).alias("pieces"))
+
+
+def _trial(pending: str, summary: str) -> str:
+    """SQL for the trial of any fragment, read off the trials of its two counts: the first to end decides."""
+    by_even = f"{summary}[{pending}.even]"
+    by_odd = f"{summary}[IF({pending}.odd = 0, 0, size({summary}) DIV 2 - 1 + {pending}.odd)]"
+    grown = f"""struct(greatest({by_even}.pending.even, {by_odd}.pending.even) AS even,
+                       greatest({by_even}.pending.odd, {by_odd}.pending.odd) AS odd,
+                       coalesce({pending}.start, {by_even}.pending.start) AS start)"""
+    return f"""CASE least({by_even}.ending.line_no, {by_odd}.ending.line_no)
+        WHEN {by_even}.ending.line_no THEN {by_even}
+        WHEN {by_odd}.ending.line_no THEN {by_odd}
+        ELSE struct({grown} AS pending, {_NO_ENDING} AS ending) END"""
+
+
+def _composed(earlier: str, later: str) -> str:
+    """SQL for the summary of two stretches of lines, one after the other."""
+    return f"""zip_with({earlier}, transform({earlier}, trial -> {_trial("trial.pending", later)}),
+        (trial, onward) -> struct(onward.pending AS pending, coalesce(trial.ending, onward.ending) AS ending))"""
 
 
-def _settle_borders(summaries: DataFrame, rule: _Rule, span: int) -> DataFrame:
+def _settle_borders(summaries: DataFrame, span: int) -> DataFrame:
     """For each block, the fragment `entering` it and the outcome of the one `leaving` it."""
     file_start = f"array(struct({_NOTHING_PENDING} AS pending, {_NO_ENDING} AS ending))"
-    forward = carry_forward(summaries, ["file"], span, Fold(file_start, rule.composed))
-    first_outcomes = forward.selectExpr(
+    first_outcomes = carry_forward(summaries, ["file"], span, Fold(file_start, _composed)).selectExpr(
         "file",
         "-position AS position",
         "carried[0].pending AS entering",
-        f"({rule.passed_through('carried[0].pending', 'value')}).ending.outcome AS value",
+        f"({_trial('carried[0].pending', 'value')}).ending.outcome AS value",
     )
-    backward = carry_forward(checkpoint(first_outcomes), ["file"], span, _NEXT_OUTCOME)
+    next_outcome = Fold(f"'{END_OF_FILE}'", lambda farther, nearer: f"coalesce({nearer}, {farther})")
+    backward = carry_forward(checkpoint(first_outcomes), ["file"], span, next_outcome)
     return backward.selectExpr("file", "-position AS position", "entering", "carried AS leaving")

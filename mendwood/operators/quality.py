@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mendwood.functions import dates, scalars
 from mendwood.functions.dates import CALENDAR_FIELDS, DateReading
-from mendwood.functions.quoting import identifier, literal
+from mendwood.functions.quoting import identifier, is_one_of, literal
 from mendwood.local import local_table
 from mendwood.operators.cleaning import as_text, has_label, input_checks, is_kept
 from mendwood.spec import Kind, TableSpec
@@ -41,12 +41,13 @@ def column_defects(raw: DataFrame, spec: TableSpec) -> DataFrame:
     rules = {
         Kind.NUMBER: scalars.is_number("value"),
         Kind.HEX: f"{scalars.hex_value('value')} IS NOT NULL",
-        Kind.DATE: f"{dates.slash_date('value', spec.date_reading)} IS NOT NULL",
+        Kind.DATE: f"{dates.date_time('numbers', spec.date_reading)} IS NOT NULL",
     }
     by_column = {name: rules[kind] for name, kind in spec.inputs.items() if kind in rules}
     by_column[spec.label] = has_label("value", spec.classes)
     cases = " ".join(f"WHEN {literal(name)} THEN {rule}" for name, rule in by_column.items())
-    judged = values.withColumns(
+    numbers = f"IF({is_one_of('column_name', spec.of_kind(Kind.DATE))}, {dates.date_numbers('value')}, NULL)"
+    judged = values.withColumn("numbers", F.expr(numbers)).withColumns(
         {
             "is_sound": F.expr(f"coalesce(value <> '', false) AND CASE column_name {cases} ELSE true END"),
             "has_default": F.col("column_name").isin(*spec.of_kind(*DEFAULTED_KINDS)),
@@ -64,11 +65,12 @@ def column_defects(raw: DataFrame, spec: TableSpec) -> DataFrame:
 def both_date_readings(raw: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and `date_column`: `keep`, `swapped_at` and `calendar_at`."""
     kept = [identifier(name) for name in keep]
-    return raw.selectExpr(*kept, _stacked(columns, "date_column")).selectExpr(
+    stacked = raw.selectExpr(*kept, _stacked(columns, "date_column"))
+    return stacked.withColumn("numbers", F.expr(dates.date_numbers("value"))).selectExpr(
         *kept,
         "date_column",
-        f"{dates.slash_date('value', DateReading.SWAPPED)} AS swapped_at",
-        f"{dates.slash_date('value', DateReading.CALENDAR)} AS calendar_at",
+        f"{dates.date_time('numbers', DateReading.SWAPPED)} AS swapped_at",
+        f"{dates.date_time('numbers', DateReading.CALENDAR)} AS calendar_at",
     )
 
 

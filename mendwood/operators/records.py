@@ -45,7 +45,8 @@ def parse_records(
 
     schema = ", ".join(f"{identifier(name)} STRING" for name in layout)
     wanted = ", ".join(f"fields.{identifier(name)}" for name in columns)
-    parsed = f"from_csv(nullif(_head, ''), {literal(schema)}, map('escape', {literal(escape)}))"
+    options = f"map('escape', {literal(escape)}, 'charToEscapeQuoteEscaping', {literal(escape)})"
+    parsed = f"from_csv(nullif(_head, ''), {literal(schema)}, {options})"
     # Later filters cannot move below a generator, where each of them would parse the record again.
     values = f"inline(transform(array({parsed}), fields -> struct({wanted})))"
     with_head = skip_headers(records, layout).withColumn("_head", F.expr(head))

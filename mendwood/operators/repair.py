@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from mendwood.functions.csv_text import field_count
 from mendwood.functions.quoting import identifier, literal
+from mendwood.operators.block_scan import JOINED
 from mendwood.operators.carry import Fold, carry_forward
-from mendwood.operators.fragments import BLOCK_LINES, JOINED, Blocks, find_fragments
+from mendwood.operators.fragments import BLOCK_LINES, Blocks, find_fragments
 
 # The short lines at the end of a stretch of lines, and whether the stretch holds a whole line.
 _TRAILING_RUN = Fold(
@@ -92,9 +93,13 @@ def lost_lines(lines: DataFrame, rules: RepairRules = RepairRules()) -> DataFram
 def audit_files(lines: DataFrame, rules: RepairRules = RepairRules()) -> DataFrame:
     """Per file: how many lines were intact, rejoined or lost, and how many records are too wide."""
     blocks = _blocks(lines, rules, with_text=False)
-    joined = f"filter(pieces, piece -> piece.outcome = '{JOINED}')"
-    runs = "zip_with(concat(array(-1), whole), concat(whole, array(size(lines))), (after, before) -> before - after - 1)"
-    counts = blocks.rows.selectExpr("*", f"{joined} AS joined", f"{runs} AS runs").selectExpr(
+    sorted_out = blocks.rows.selectExpr(
+        "*",
+        f"filter(sequence(0, size(lines) - 1), i -> lines[i].even >= {rules.min_fields - 1}) AS whole",
+        f"filter(pieces, piece -> piece.outcome = '{JOINED}') AS joined",
+    )
+    runs = "zip_with(concat(array(-1), whole), concat(whole, array(size(lines))), (last, next) -> next - last - 1)"
+    counts = sorted_out.withColumn("runs", F.expr(runs)).selectExpr(
         "file",
         "position",
         "size(lines) AS n_lines",

@@ -44,7 +44,7 @@ def feature_slot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_bucket_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each bucket's frequency in the scorable feed with that in the cleaned profiles, to see when to refit."""
     spec = with_stop_words(spark, data_dir)
-    feed = profile_feed(spark, data_dir).where(is_scorable(spec)).select("row_id", "text", "description").distinct()
+    feed = profile_feed(spark, data_dir).where(is_scorable(spec))
     base = cleaned_profiles(spark, data_dir)
     return feature_stats.bucket_drift(count_terms(base, spec), count_terms(feed, spec), spec)
 

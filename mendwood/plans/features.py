@@ -49,7 +49,7 @@ def index_labels(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def index_time_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the feed's zones with the dictionary of the cleaned profiles; unseen zones share one index."""
     zones = zone_dictionary(spark, data_dir)
-    feed = profile_feed(spark, data_dir, spread=False).select("row_id", "user_timezone").distinct()
+    feed = profile_feed(spark, data_dir, ["user_timezone"])
     encoded = zones.encode(cleaning.fill_category(feed, ["user_timezone"]), "user_timezone", "zone_index")
     return encoded.selectExpr("*", f"zone_index = {zones.size} AS is_unseen")
 
@@ -114,8 +114,8 @@ def featurize_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
     featurized_profiles(spark, data_dir).features.save(folder)
     features = FeatureModel.load(spark, folder)
     spec = features.spec
-    feed = cleaning.select_columns(profile_feed(spark, data_dir), [*spec.key, *spec.inputs]).distinct()
-    return slot_values(features.assemble(terms.count_terms(cleaning.clean_inputs(feed, spec), spec)), spec, spec.key)
+    scorable = cleaning.clean_inputs(profile_feed(spark, data_dir), spec)
+    return slot_values(features.assemble(terms.count_terms(scorable, spec)), spec, spec.key)
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The tables of a data folder, as the jobs read them."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendwood.local import collect_at_most
-from mendwood.operators.cleaning import clean_table
+from mendwood.operators.cleaning import clean_table, select_columns
 from mendwood.operators.saved_trees import SavedTrees
 from mendwood.profiles import PROFILES
 from mendwood.sources.tables import read_table
@@ -31,9 +32,12 @@ def cleaned_profiles(spark: SparkSession, data_dir: str, spread: bool = True) ->
     return clean_table(raw_profiles(spark, data_dir, spread), PROFILES)
 
 
-def profile_feed(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    """The later, mostly unlabelled profiles, repeated deliveries included."""
-    return read_table(spark, data_dir, "profile_feed", PROFILES.key if spread else ())
+def profile_feed(spark: SparkSession, data_dir: str, columns: Iterable[str] = PROFILES.inputs) -> DataFrame:
+    """`row_id` and `columns` of the later, mostly unlabelled profiles, each row once.
+
+    Rows with one id are copies. Each task drops its own before the shuffle, however many there are.
+    """
+    return select_columns(read_table(spark, data_dir, "profile_feed", PROFILES.key), ["row_id", *columns]).distinct()
 
 
 def saved_models(spark: SparkSession, data_dir: str, kind: str | None = None) -> SavedTrees:

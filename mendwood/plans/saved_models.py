@@ -12,13 +12,10 @@ __all__ = ["score_saved_models", "saved_node_traffic", "prune_saved_trees", "for
 
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify each scorable feed row once with every saved model.
-
-    Repeated deliveries are dropped after scoring, so that predictions are shuffled and not texts.
-    """
+    """Classify each scorable feed row once with every saved model."""
     scorable = clean_inputs(profile_feed(spark, data_dir), PROFILES)
     scored = saved_models(spark, data_dir).score(scorable, PROFILES.key)
-    return scored.distinct().withColumnRenamed("predicted_label", "predicted_gender")
+    return scored.withColumnRenamed("predicted_label", "predicted_gender")
 
 
 def saved_node_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,8 +134,9 @@ def score_feed_with_stored_model(spark: SparkSession, data_dir: str, output_dir:
     """Classify each scorable feed row once with the `model` in `output_dir`, into the table `predictions`."""
     classifier = Classifier.load(spark, f"{output_dir}/model")
     spec = classifier.features.spec
-    scorable = clean_inputs(profile_feed(spark, data_dir), spec, ["account_id", "gender"])
+    keep = ["account_id", "gender"]
+    scorable = clean_inputs(profile_feed(spark, data_dir, [*keep, *spec.inputs]), spec, keep)
     predictions = classifier.score(count_terms(scorable, spec)).selectExpr(
         "row_id", "account_id", "gender", "predicted_label AS predicted_gender", "confidence"
     )
-    return write_table(predictions.distinct(), f"{output_dir}/predictions")
+    return write_table(predictions, f"{output_dir}/predictions")

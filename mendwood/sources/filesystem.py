@@ -1,5 +1,7 @@
 """Questions about paths, answered by the same Hadoop file systems that Spark reads with."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,14 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return status.getLen() if status.isFile() else None
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups of a Parquet file, which is the most tasks that can read it."""
+    parquet, (_, hadoop_path) = spark._jvm.org.apache.parquet.hadoop, _resolve(spark, path)
+    file = parquet.util.HadoopInputFile.fromPath(hadoop_path, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return len(reader.getRowGroups())
+
+
 def contents(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or below `path`, and their bytes."""
     filesystem, hadoop_path = _resolve(spark, path)

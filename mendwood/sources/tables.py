@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mendwood.sources.filesystem import file_size
+from mendwood.sources import filesystem
 
-ROW_GROUP_BYTES = 128 << 20
 MIN_TASK_BYTES = 128 << 10
 
 
@@ -22,11 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: tuple[s
     """
     path = table_path(data_dir, name)
     rows = spark.read.parquet(path)
-    size = file_size(spark, path) if spread_by else None
-    cores = spark.sparkContext.defaultParallelism
-    if size is None or not 2 * MIN_TASK_BYTES <= size < cores * ROW_GROUP_BYTES:
+    size = filesystem.file_size(spark, path) if spread_by else None
+    n_tasks = min(spark.sparkContext.defaultParallelism, (size or 0) // MIN_TASK_BYTES)
+    if n_tasks < 2 or 2 * filesystem.row_groups(spark, path) > n_tasks:
         return rows
-    return rows.repartition(min(cores, size // MIN_TASK_BYTES), *spread_by)
+    return rows.repartition(n_tasks, *spread_by)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -16,6 +16,8 @@ from mendwood.sources import filesystem
 from mendwood.workspace import checkpoint
 
 SMALL_FILE_BYTES = 8 << 20
+# The endings of the files that Spark decompresses while reading.
+COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def write_whole_files(files: DataFrame, folder: str) -> None:
@@ -45,8 +47,14 @@ def write_whole_files(files: DataFrame, folder: str) -> None:
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file: `file`, its path below the folder, and `body`."""
-    return spark.read.text(folder, wholetext=True).selectExpr(f"{relative_path(spark, folder)} AS file", "value AS body")
+    """One row per non-empty file: `file`, its path below the folder, and its UTF-8 text as `body`."""
+    return file_bodies(spark.read.format("binaryFile").load(folder), folder)
+
+
+def file_bodies(binary_files: DataFrame, folder: str) -> DataFrame:
+    """`file` and `body` from the `binaryFile` source, which opens a file far faster than the text source."""
+    file = relative_path(binary_files.sparkSession, folder)
+    return binary_files.selectExpr(f"{file} AS file", "CAST(content AS STRING) AS body")
 
 
 def relative_path(spark: SparkSession, folder: str) -> str:
@@ -67,18 +75,20 @@ def split_lines(files: DataFrame, file: str = "file") -> DataFrame:
 def scan_lines(spark: SparkSession, folder: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """The lines of all files in `folder`: `file`, `line_no` from 1 without gaps, and `line`.
 
-    A line ends at LF, CR LF or CR. Small files are read whole and need no shuffle. Large files are
-    read by many tasks, whose line counts then give each task's first number; Spark skips a byte
+    A line ends at LF, CR LF or CR. Small files are read whole and need no shuffle. Large or compressed
+    files are read in chunks, whose line counts then give each chunk's first number; Spark skips a byte
     order mark at the start of those.
     """
-    file = f"{relative_path(spark, folder)} AS file"
-    small = spark.read.text(folder, wholetext=True).where(f"_metadata.file_size <= {small_file_bytes}")
-    small_lines = split_lines(small.selectExpr(file, "value AS body"))
-    large = spark.read.text(folder).where(f"_metadata.file_size > {small_file_bytes}")
+    is_small = f"(_metadata.file_size <= {small_file_bytes} AND NOT _metadata.file_name RLIKE {literal(COMPRESSED)})"
+    small_lines = split_lines(file_bodies(spark.read.format("binaryFile").load(folder).where(is_small), folder))
+    large = spark.read.text(folder).where(f"NOT {is_small}")
     if large.isEmpty():
         return small_lines
     chunks = large.selectExpr(
-        file, "_metadata.file_block_start AS _chunk", "monotonically_increasing_id() AS _serial", "value AS line"
+        f"{relative_path(spark, folder)} AS file",
+        "_metadata.file_block_start AS _chunk",
+        "monotonically_increasing_id() AS _serial",
+        "value AS line",
     )
     return small_lines.unionByName(number_rows(checkpoint(chunks), ["file"], "line_no", first=1))
 

@@ -7,9 +7,11 @@ from pyspark.sql.types import StructType
 
 from mendwood.operators.repair import RepairRules, repair_records
 from mendwood.sources.batch_tables import AppendTable
-from mendwood.sources.text_files import relative_path, split_lines
+from mendwood.sources.text_files import file_bodies, split_lines
 from mendwood.streaming.sinks import Destination, RunningStream, start
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 RECORD_SCHEMA = "file string, line_no bigint, n_lines bigint, record string"
 
 
@@ -29,6 +31,15 @@ def repair_arriving_files(
         finally:
             lines.unpersist()
 
-    arriving = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True)
-    bodies = arriving.selectExpr(f"{relative_path(spark, folder)} AS file", "value AS body")
+    reader = _listing_session(spark).readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    bodies = file_bodies(reader.option("maxFilesPerTrigger", files_per_batch).load(folder), folder)
     return RunningStream(start(spark, bodies.writeStream.foreachBatch(repair_batch), destination), table.read)
+
+
+def _listing_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that looks up a batch's files with one task per core, not one per file."""
+    session = spark.newSession()
+    for name, value in ({LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism} | spark.conf.getAll).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

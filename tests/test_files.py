@@ -105,7 +105,7 @@ def test_well_quoted_records_round_trip(spark):
     originals = [random_fields(rng, rng.choice([3, 3, 5]), '""",\\ a#\t\x00é') for _ in range(4000)]
     originals.append(["x" * 200_000 + '"' * 50_000, "b", "c", *[""] * 30_000])
     rows = [(n, as_csv(fields, rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))) for n, fields in enumerate(originals)]
-    parsed = records.parse_records(local_table(spark, rows, "n int, record string"), ["a", "b", "c"], ["a", "b", "c"])
+    parsed = records.parse_records(local_table(spark, rows, "n int, record string"), ["x", "y", "z"], ["x", "y", "z"])
     wanted = [(n, "wide" if len(f) > 3 else "ok", *(v or None for v in f[:3])) for n, f in enumerate(originals)]
     assert rows_of(parsed.drop("record")) == wanted
 

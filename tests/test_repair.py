@@ -135,9 +135,11 @@ def test_repairing_again_changes_nothing(spark, sample_dir):
     assert rows_of(twice) == rows_of(once)
 
 
-def test_repair_needs_no_window_and_no_python(spark, awkward_dir):
-    plan = plan_of(repair_records(spark.read.parquet(f"{awkward_dir}/export_lines.parquet")))
-    assert not any(operator in plan for operator in ("Window", "Python", "SinglePartition"))
+def test_no_file_is_gathered_in_one_task_and_no_text_reaches_python(spark, awkward_dir):
+    plan = plan_of(repair_records(spark.read.parquet(f"{awkward_dir}/export_lines.parquet")), "simple")
+    assert "Window" not in plan and "SinglePartition" not in plan
+    (python_step,) = (step for step in plan.splitlines() if "Python" in step)
+    assert "ArrowEvalPython" in python_step and ".text" not in python_step
 
 
 @pytest.mark.parametrize("joiner", [",", '"', "\n"])

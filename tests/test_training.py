@@ -27,10 +27,14 @@ def large_dir(data_root):
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """An experiment whose label is an exact function of a number and of a category with scattered values."""
-    rule = "CASE WHEN id % 4 < 2 THEN 'a' WHEN id % 7 IN (0, 3, 5) THEN 'b' ELSE 'c' END AS y"
-    rows = spark.range(6000).selectExpr("id", "id % 4 AS x", "concat('s', id % 7) AS shop", "'same' AS note", rule)
-    return classify_table(rows, replace(PLANTED, features=("x", "shop")))
+    """An experiment whose label is an exact function of a number and of a category with scattered values.
+
+    Two levels express the rule only if the category is unordered. MLlib tries every subset of up to seven values.
+    """
+    rule = "CASE WHEN id % 5 < 3 THEN 'a' WHEN id % 6 IN (0, 3, 5) THEN 'b' ELSE 'c' END AS y"
+    rows = spark.range(6000).selectExpr("id", "id % 5 AS x", "concat('s', id % 6) AS shop", "'same' AS note", rule)
+    options = JobOptions(models=(TreeSettings(max_depth=2), ForestSettings()))
+    return classify_table(rows, replace(PLANTED, features=("x", "shop")), options)
 
 
 def held_out_accuracy(predictions, label="gender"):
