@@ -9,8 +9,8 @@ from mendwood.functions.quoting import literal
 
 DEFAULT_PIVOT_YEAR = 1940
 FIRST_GREGORIAN_YEAR = 1583
-MILLIS_PER_HOUR = 3_600_000
-MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
+SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 CALENDAR_FIELDS = ("epoch", "hour_of_day", "month_of_year", "day_of_week", "day_of_year")
 
@@ -57,8 +57,7 @@ def date_time(numbers: str, reading: DateReading, pivot_year: int = DEFAULT_PIVO
 
 def utc_date(instant: str) -> str:
     """The UTC date of a timestamp."""
-    millis = f"unix_millis({instant})"
-    return f"date_from_unix_date(CAST(({millis} - pmod({millis}, {MILLIS_PER_DAY})) DIV {MILLIS_PER_DAY} AS INT))"
+    return f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / {SECONDS_PER_DAY}) AS INT))"
 
 
 def calendar_field(instant: str, field: str) -> str:
@@ -69,7 +68,7 @@ def calendar_field(instant: str, field: str) -> str:
     date = utc_date(instant)
     value = {
         "epoch": f"unix_millis({instant})",
-        "hour_of_day": f"CAST(pmod(unix_millis({instant}), {MILLIS_PER_DAY}) DIV {MILLIS_PER_HOUR} AS INT)",
+        "hour_of_day": f"CAST(pmod(unix_seconds({instant}), {SECONDS_PER_DAY}) DIV {SECONDS_PER_HOUR} AS INT)",
         "month_of_year": f"month({date}) - 1",
         "day_of_week": f"dayofweek({date})",
         "day_of_year": f"dayofyear({date})",

@@ -1,4 +1,4 @@
-"""The only ways between tables and local Python values. Both are for small, bounded data."""
+"""Small data: collecting it, broadcasting it, and making tables of it. Sizes are checked, never assumed."""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def collect_at_most(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All of `rows`, or an error if there are more than `max_rows`. Never a part of them."""
@@ -16,6 +18,14 @@ def collect_at_most(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return collected
 
 
+def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
+    """Mark checkpointed rows of bounded width for broadcast, if a count shows that they are few.
+
+    Spark would find that out by itself, but only after it has begun to shuffle the other side of the join.
+    """
+    return narrow_rows.hint("broadcast") if narrow_rows.count() <= MAX_BROADCAST_ROWS else narrow_rows
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of local values. It travels as Arrow, so reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

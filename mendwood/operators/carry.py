@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendwood.functions.quoting import identifier
+from mendwood.local import broadcast_if_small
+from mendwood.workspace import checkpoint
 
 FAN_OUT = 1024
 
@@ -67,5 +69,5 @@ def number_rows(rows: DataFrame, keys: Sequence[str], output: str, first: int) -
     shifts = carry_forward(chunks, keys, span, RUNNING_SUM).selectExpr(
         *key_names, "position AS _chunk", f"carried - first_serial + {first} AS _shift"
     )
-    numbered = rows.join(shifts, [*keys, "_chunk"]).withColumn(output, F.expr("_serial + _shift"))
-    return numbered.drop("_chunk", "_serial", "_shift")
+    numbered = rows.join(broadcast_if_small(checkpoint(shifts)), [*keys, "_chunk"])
+    return numbered.withColumn(output, F.expr("_serial + _shift")).drop("_chunk", "_serial", "_shift")

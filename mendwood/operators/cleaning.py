@@ -97,10 +97,8 @@ def drop_incomplete(rows: DataFrame, columns: Iterable[str] | None = None) -> Da
 
 def input_checks(spec: TableSpec) -> dict[str, str]:
     """For each input that can get a raw row dropped, SQL that says whether it passes. Never null."""
-    return {
-        name: scalars.is_number(as_text(name)) if spec.inputs[name] == Kind.NUMBER else f"{identifier(name)} IS NOT NULL"
-        for name in spec.of_kind(*REQUIRED_KINDS)
-    }
+    present = {name: f"{identifier(name)} IS NOT NULL" for name in spec.of_kind(*REQUIRED_KINDS)}
+    return present | {name: scalars.is_number(as_text(name)) for name in spec.of_kind(Kind.NUMBER)}
 
 
 def is_scorable(spec: TableSpec) -> str:

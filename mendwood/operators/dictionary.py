@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendwood.functions.quoting import identifier, literal
@@ -52,7 +52,7 @@ class Dictionary:
         if len(probe) <= max_local_values and all(value is not None for value, _ in probe):
             ranked = sorted(probe, key=lambda entry: (-entry[1], entry[0]))
             entries = [(value, index, n_rows) for index, (value, n_rows) in enumerate(ranked)]
-            table = local_table(counts.sparkSession, entries, ENTRY_SCHEMA).coalesce(1)
+            table = local_table(counts.sparkSession, entries, ENTRY_SCHEMA)
             return cls(table, len(entries), tuple(value for value, _ in ranked))
 
         chunks = counts.orderBy(F.desc("n_rows"), "value").selectExpr(
@@ -62,6 +62,15 @@ class Dictionary:
         table = checkpoint(numbered.selectExpr("value", "CAST(index AS INT) AS index", "n_rows"))
         return cls(table, table.count(), None)
 
+    def save(self, path: str) -> None:
+        """Store the entries, in place of earlier ones."""
+        (self.entries if self.values is None else self.entries.coalesce(1)).write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Dictionary:
+        """Read a dictionary that `save` stored."""
+        return cls.from_counts(spark.read.schema(ENTRY_SCHEMA).parquet(path))
+
     def encode(self, rows: DataFrame, column: str, output: str) -> DataFrame:
         """Add `output`: the index of the value of `column`, or `size` for null and unseen values."""
         keyed = rows.withColumn("_value", F.expr(as_text(column)))
@@ -72,7 +81,12 @@ class Dictionary:
             found = _look_up(keyed, indexes, self.entries.selectExpr("value AS _value", "n_rows"))
         else:
             found = _look_up(keyed, indexes, keyed.groupBy("_value").agg(F.expr("count(*) AS n_rows")))
-        return found.selectExpr(*map(identifier, rows.columns), f"coalesce(_index, {self.size}) AS {identifier(output)}")
+        index = f"coalesce(_index, {self.size}) AS {identifier(output)}"
+        return found.selectExpr(*map(identifier, rows.columns), index)
+
+    def most_frequent(self, n_values: int) -> list[str]:
+        """The first `n_values` values, in index order."""
+        return [entry.value for entry in self.entries.orderBy("index").take(n_values)]
 
     def decoded(self, index: str) -> str:
         """SQL for the value that has the number `index`; null if there is none."""

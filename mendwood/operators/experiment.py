@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendwood.functions.dates import DateReading
-from mendwood.functions.quoting import literal
+from mendwood.functions.quoting import identifier, literal
 from mendwood.operators import metrics, terms
 from mendwood.operators.classifiers import Classifier, ForestSettings, TreeSettings
 from mendwood.operators.cleaning import as_text, clean_table
@@ -37,7 +37,7 @@ class JobOptions:
     Attributes:
         date_reading: if set, it replaces the reading of the table's description.
         fit_on: the rows that features are fitted on.
-        keyed_split: split by the table's key, if it has one, rather than at random.
+        split_by: the columns that decide a row's side. None takes the table's key; without any, chance does.
         train_share: the expected share of training rows.
         seed: the seed of the split.
         csv_escape: how quotes are escaped, for jobs that start from CSV records.
@@ -46,7 +46,7 @@ class JobOptions:
 
     date_reading: DateReading | None = None
     fit_on: FitOn = FitOn.TRAIN
-    keyed_split: bool = True
+    split_by: tuple[str, ...] | None = None
     train_share: float = TRAIN_SHARE
     seed: int = SPLIT_SEED
     csv_escape: str = DOUBLED_QUOTE
@@ -58,7 +58,7 @@ HOLDOUT = JobOptions(date_reading=DateReading.CALENDAR, fit_on=FitOn.TRAIN)
 # The features of earlier models, with a repeatable split and sound CSV parsing.
 COMPATIBLE = JobOptions(date_reading=DateReading.SWAPPED, fit_on=FitOn.ALL)
 # Every setting of earlier runs, their flaws included.
-PARITY = replace(COMPATIBLE, keyed_split=False, csv_escape=BACKSLASH)
+PARITY = replace(COMPATIBLE, split_by=(), csv_escape=BACKSLASH)
 
 
 def counted_rows(raw: DataFrame, spec: TableSpec, options: JobOptions = JobOptions()) -> DataFrame:
@@ -66,9 +66,10 @@ def counted_rows(raw: DataFrame, spec: TableSpec, options: JobOptions = JobOptio
 
     Sorting within partitions shuffles nothing and makes the seeded sampling of rows repeatable.
     """
-    counted = terms.count_terms(clean_table(raw, spec), spec).withColumn(spec.label, F.expr(as_text(spec.label)))
-    ordered = counted.sortWithinPartitions(*spec.key) if spec.key else counted
-    key = spec.key if options.keyed_split else ()
+    key = spec.key if options.split_by is None else options.split_by
+    cleaned = clean_table(raw, spec, keep=key).withColumn(spec.label, F.expr(as_text(spec.label)))
+    counted = terms.count_terms(cleaned, spec)
+    ordered = counted.sortWithinPartitions(*map(identifier, spec.key)) if spec.key else counted
     return checkpoint(train_test_split(ordered, key, options.train_share, options.seed))
 
 
@@ -99,7 +100,7 @@ class Experiment:
         """Confusion matrix and metrics per model and side. Pass `predictions` if they are stored already."""
         spec, by = self.features.spec, ["model_kind", "split_name"]
         scored = self.predictions() if predictions is None else predictions
-        cells = checkpoint(metrics.confusion_counts(scored, spec.label, "predicted_label", by))
+        cells = metrics.confusion_counts(scored, spec.label, "predicted_label", by)
         classes = sorted(spec.classes or self.features.classes.values)
         return metrics.classification_report(cells, classes, by).withColumnRenamed("label", spec.label)
 

@@ -49,9 +49,10 @@ def bucket_separation(counted: DataFrame, spec: TableSpec, classes: Sequence[str
     )
     n_rows = f"({' + '.join(overall)})"
     before = f"{_weighted_impurity(overall)} / {n_rows}"
-    after = f"({_weighted_impurity(inside)} + {_weighted_impurity(outside)}) / {n_rows}"
+    # A split never adds impurity, but floating-point error could make it seem so.
+    after = f"least(({_weighted_impurity(inside)} + {_weighted_impurity(outside)}) / {n_rows}, {before})"
     return counts.where(f"bucket_no <> {EVERY_DOCUMENT}").selectExpr(
-        "text_column", "bucket_no", *inside, f"{before} AS impurity_before", f"least({after}, {before}) AS impurity_after"
+        "text_column", "bucket_no", *inside, f"{before} AS impurity_before", f"{after} AS impurity_after"
     )
 
 
@@ -85,7 +86,12 @@ def slot_summary(vectors: DataFrame, spec: TableSpec) -> DataFrame:
         slot_values(vectors, spec, [spec.label])
         .where("slot_value <> 0")
         .groupBy(label, "slot")
-        .agg(*map(F.expr, ("count(*) AS n", "min(slot_value) AS low", "max(slot_value) AS high", "sum(slot_value) AS total")))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("min(slot_value) AS low"),
+            F.expr("max(slot_value) AS high"),
+            F.expr("sum(slot_value) AS total"),
+        )
     )
     sizes = vectors.groupBy(label).agg(F.expr("count(*) AS n_rows"))
     slots = sizes.selectExpr("*", f"explode(sequence(0, {spec.n_slots - 1})) AS slot")

@@ -23,6 +23,8 @@ from mendwood.spec import Feature, Kind, TableSpec
 FEATURES = "features"
 LABEL_INDEX = "label_index"
 
+_SETTINGS_SCHEMA = "spec string, idf string, max_categories int"
+
 
 @dataclass(frozen=True)
 class FeatureModel:
@@ -110,24 +112,21 @@ class FeatureModel:
     def save(self, folder: str) -> None:
         """Store the model, in place of an earlier one."""
         for number, dictionary in enumerate([self.classes, *self.categories.values()]):
-            dictionary.entries.write.mode("overwrite").parquet(f"{folder}/dictionary-{number}")
+            dictionary.save(f"{folder}/dictionary-{number}")
         settings = [(self.spec.to_json(), json.dumps(self.idf), self.max_categories)]
-        table = local_table(self.classes.entries.sparkSession, settings, "spec string, idf string, max_categories int")
+        table = local_table(self.classes.entries.sparkSession, settings, _SETTINGS_SCHEMA)
         table.write.mode("overwrite").parquet(f"{folder}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureModel:
         """Read a model that `save` stored."""
-        settings = spark.read.parquet(f"{folder}/settings").first()
-        spec = TableSpec.from_json(settings["spec"])
-        category_columns = spec.of_kind(Kind.CATEGORY)
-        classes, *categories = map_concurrently(
-            spark,
-            lambda number: Dictionary.from_counts(spark.read.parquet(f"{folder}/dictionary-{number}")),
-            range(len(category_columns) + 1),
-        )
-        dictionaries = dict(zip(category_columns, categories))
-        return cls(spec, classes, dictionaries, json.loads(settings["idf"]), settings["max_categories"])
+        settings = spark.read.schema(_SETTINGS_SCHEMA).parquet(f"{folder}/settings").first()
+        spec = TableSpec.from_json(settings.spec)
+        dictionaries = {
+            column: Dictionary.load(spark, f"{folder}/dictionary-{number}")
+            for number, column in enumerate([spec.label, *spec.of_kind(Kind.CATEGORY)])
+        }
+        return cls(spec, dictionaries.pop(spec.label), dictionaries, json.loads(settings.idf), settings.max_categories)
 
 
 def _part(feature: Feature) -> str:

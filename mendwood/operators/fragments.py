@@ -104,7 +104,8 @@ def _with_pieces(blocks: DataFrame, entering: str, leaving: str, commas: int) ->
         rows = zip(blocks_of(shapes), (Pending(**fields) for fields in pending.to_pylist()), outcomes.to_pylist())
         return pa.array([cut(*row, commas) for row in rows], _PIECES)
 
-    return blocks.select("file", "position", "lines", pieces(*map(F.expr, (_SHAPES, entering, leaving))).alias("pieces"))
+    value = pieces(F.expr(_SHAPES), F.expr(entering), F.expr(leaving))
+    return blocks.select("file", "position", "lines", value.alias("pieces"))
 
 
 def _trial(pending: str, summary: str) -> str:

@@ -23,17 +23,24 @@ def confusion_counts(scored: DataFrame, label: str, prediction: str, by: Sequenc
     return scored.groupBy(*by, *pair).agg(F.expr("count(*) AS n_rows"))
 
 
-def class_metrics(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def class_metrics(cells: DataFrame, by: Sequence[str] = (), predicted_as: Sequence[str] = ()) -> DataFrame:
     """Counts, precision, recall and F1 of every `class` that is a label or a prediction.
 
-    A ratio whose denominator is 0 is 0.
+    A ratio whose denominator is 0 is 0. For each name in `predicted_as`, the column `as_<name>` counts
+    the class's rows that got that prediction.
     """
-    roles = """stack(2, label, n_rows, 0L, IF(label = prediction, n_rows, 0L), prediction, 0L, n_rows, 0L)
-               AS (class, support, n_predicted, n_correct)"""
+    # Each cell counts twice: towards the support of its label, and towards what its prediction claimed.
+    roles = "stack(2, label, n_rows, 0L, prediction, 0L, n_rows) AS (class, support, n_predicted)"
+    spread = {name: f"sum(IF(prediction = {literal(name)}, support, 0))" for name in predicted_as}
     counts = (
-        cells.selectExpr(*map(identifier, by), roles)
+        cells.selectExpr(*map(identifier, by), "prediction", roles)
         .groupBy(*by, "class")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("support", "n_predicted", "n_correct")))
+        .agg(
+            F.expr("sum(support) AS support"),
+            F.expr("sum(n_predicted) AS n_predicted"),
+            F.expr("sum(IF(prediction = class, support, 0)) AS n_correct"),
+            *(F.expr(count).alias(f"as_{name}") for name, count in spread.items()),
+        )
     )
     return counts.selectExpr(
         "*",
@@ -43,28 +50,30 @@ def class_metrics(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _averages(over: str = "") -> list[str]:
+    """SQL for `METRICS` from `class_metrics`: aggregates, or window functions `over` a slice."""
+    amounts = ("support * class_f1", "support * class_precision", "support * class_recall", "n_correct")
+    return [f"sum({amount}) {over} / sum(support) {over} AS {name}" for name, amount in zip(METRICS, amounts)]
+
+
 def weighted_metrics(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`n_rows`, `n_correct` and `METRICS`, with each class weighted by its share of the labels."""
-    averages = (
-        F.expr(f"sum(support * class_{name}) / sum(support) AS weighted_{name}") for name in ("f1", "precision", "recall")
-    )
-    return (
-        class_metrics(cells.repartition(*by) if by else cells, by)
-        .groupBy(*by)
-        .agg(
-            F.expr("coalesce(sum(support), 0) AS n_rows"),
-            F.expr("coalesce(sum(n_correct), 0) AS n_correct"),
-            *averages,
-            F.expr("sum(n_correct) / sum(support) AS accuracy"),
-        )
-    )
+    totals = ["coalesce(sum(support), 0) AS n_rows", "coalesce(sum(n_correct), 0) AS n_correct"]
+    classes = class_metrics(cells.repartition(*by) if by else cells.repartition(1), by)
+    return classes.groupBy(*by).agg(*map(F.expr, totals + _averages()))
 
 
 def classification_report(cells: DataFrame, classes: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The confusion matrix with one row per `label` and a column `as_<class>`, beside its `METRICS`."""
-    columns = (F.expr(f"sum(IF(prediction = {literal(name)}, n_rows, 0))").alias(f"as_{name}") for name in classes)
-    matrix = cells.repartition(*by).groupBy(*by, "label").agg(F.expr("sum(n_rows) AS n_rows"), *columns)
-    return matrix.join(weighted_metrics(cells, by).select(*by, *METRICS), list(by))
+    keys = [identifier(name) for name in by]
+    labels = class_metrics(cells.repartition(*by), by, classes).where("support > 0")
+    return labels.selectExpr(
+        *keys,
+        "class AS label",
+        "support AS n_rows",
+        *(identifier(f"as_{name}") for name in classes),
+        *_averages(f"OVER (PARTITION BY {', '.join(keys)})"),
+    )
 
 
 def bootstrap_intervals(

@@ -56,3 +56,14 @@ def parse_records(
 def badly_quoted(records: DataFrame, layout: Sequence[str]) -> DataFrame:
     """The records to which `parse_records` gives the status `bad_quotes`, found without parsing."""
     return skip_headers(records, layout).where(f"NOT {is_well_quoted('record')}")
+
+
+def escape_differences(records: DataFrame, layout: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per `column_name`: of the well-quoted `n_records`, how many the backslash escape reads wrongly."""
+    names = [identifier(name) for name in columns]
+    sound = parse_records(records.select("record"), layout, columns).where(f"status <> '{BAD_QUOTES}'")
+    both = parse_records(sound.selectExpr("record", f"struct({', '.join(names)}) AS _true"), layout, columns, BACKSLASH)
+    totals = both.selectExpr("count(*) AS n_records", *(f"count_if(NOT {n} <=> _true.{n}) AS {n}" for n in names))
+    return totals.unpivot("n_records", names, "column_name", "n_changed").selectExpr(
+        "column_name", "n_records", "n_changed", "try_divide(n_changed, n_records) AS changed_share"
+    )

@@ -6,14 +6,13 @@ with nodes would instead shuffle every row once per tree and level, all of them
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,7 +21,7 @@ from pyspark.sql.types import StructType
 from mendwood.functions.quoting import identifier
 from mendwood.local import collect_at_most
 from mendwood.operators import terms
-from mendwood.operators.tree_walk import Inputs, most_probable, running_probabilities, visits
+from mendwood.operators.tree_walk import Inputs, Model, Node, most_probable, visits
 from mendwood.spec import Kind, TableSpec
 
 # A few hundred megabytes in each Python worker.
@@ -30,6 +29,9 @@ MAX_NODES = 1_000_000
 
 NODE_KEY = ["model_id", "tree_no", "node_no"]
 
+# From a model, the inputs of a batch and its kept columns, to result columns by name.
+BatchResult = Callable[[Model, Inputs, pa.StructArray], dict]
+
 
 @dataclass(frozen=True)
 class SavedTrees:
@@ -39,7 +41,7 @@ class SavedTrees:
         spec: the description of the rows.
         nodes: the table of nodes, with each model's `class_names`.
         tested: the cleaned columns that some node tests.
-        models: per `model_id`, its class names and its trees by `tree_no`.
+        models: each `Model` by its `model_id`, pickled.
     """
 
     spec: TableSpec
@@ -56,46 +58,43 @@ class SavedTrees:
         that is among `left_zones`, or at most `threshold`; for a text, its count in `bucket_no` is.
         """
         named = nodes.join(catalog.select("model_id", "class_names"), "model_id")
-        fields = named.select(*NODE_KEY, "class_names", "feature", "bucket_no", "threshold", "left_zones", "class_counts")
-        class_names, trees, tested = {}, defaultdict(dict), set()
-        for model_id, tree_no, node_no, names, *node in collect_at_most(fields, MAX_NODES, "saved tree nodes"):
-            class_names[model_id] = names
-            trees[model_id].setdefault(tree_no, {})[node_no] = tuple(node)
-            tested.add(node[0])
-        for model_id, model_trees in trees.items():
-            for tree_no, tree in model_trees.items():
-                needed = {1} | {2 * n + side for n, node in tree.items() if node[0] is not None for side in (0, 1)}
-                if missing := needed - tree.keys():
-                    raise ValueError(f"Tree {tree_no} of model {model_id} lacks node {min(missing)}.")
-        models = {model_id: (class_names[model_id], trees[model_id]) for model_id in trees}
-        return cls(spec, named, tuple(sorted(tested - {None})), nodes.sparkSession.sparkContext.broadcast(models))
+        fields = named.select(*NODE_KEY, "class_names", *Node._fields)
+        models, tested = {}, set()
+        for model_id, tree_no, node_no, class_names, *values in collect_at_most(fields, MAX_NODES, "saved tree nodes"):
+            node = Node(*values)
+            models.setdefault(model_id, Model(class_names, {})).trees.setdefault(tree_no, {})[node_no] = node
+            tested.add(node.feature)
+        for model_id, model in models.items():
+            _check_complete(model_id, model)
+        # A broadcast would pickle the classes by name, and executors need not have this package.
+        shipped = nodes.sparkSession.sparkContext.broadcast(cloudpickle.dumps(models))
+        return cls(spec, named, tuple(sorted(tested - {None})), shipped)
 
     def score(self, cleaned: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per model and row: `model_id`, `keep`, `predicted_index`, `predicted_label` and `confidence`."""
-        kept = cleaned.select(*keep).schema
 
-        def predict(batch: pa.RecordBatch, inputs: Inputs, class_names: list, trees: dict) -> dict:
-            (probabilities,) = deque(running_probabilities(trees, inputs, len(class_names)), maxlen=1)
+        def predict(model: Model, inputs: Inputs, kept: pa.StructArray) -> dict:
+            (probabilities,) = deque(model.running_probabilities(inputs), maxlen=1)
             best = most_probable(probabilities)
             return {
-                "_kept": batch["_kept"],
+                "_kept": kept,
                 "predicted_index": best,
-                "predicted_label": pa.array(class_names, pa.string()).take(best),
+                "predicted_label": pa.array(model.class_names, pa.string()).take(best),
                 "confidence": probabilities[np.arange(inputs.n_rows), best],
             }
 
         scores = StructType.fromDDL("predicted_index int, predicted_label string, confidence double")
-        scored = self._walk(cleaned, keep, predict, StructType(list(scores)).add("_kept", kept.toNullable()))
-        return scored.select("model_id", "_kept.*", *scores.names)
+        schema = StructType(list(scores)).add("_kept", cleaned.select(*keep).schema.toNullable())
+        return self._walk(cleaned, keep, predict, schema).select("model_id", "_kept.*", *scores.names)
 
     def node_traffic(self, cleaned: DataFrame) -> DataFrame:
         """Per node: `is_leaf`, its most frequent `node_label`, the `n_rows` that reach it, and `n_correct`."""
 
-        def count(batch: pa.RecordBatch, inputs: Inputs, class_names: list, trees: dict) -> dict:
-            labels = pc.index_in(batch["_kept"].field(0), pa.array(class_names)).fill_null(-1).to_numpy()
+        def count(model: Model, inputs: Inputs, kept: pa.StructArray) -> dict:
+            labels = model.class_indexes(kept.field(0))
             counts = [
                 (tree_no, node_no, len(rows), np.count_nonzero(labels[rows] == np.argmax(node.class_counts)))
-                for tree_no, tree in trees.items()
+                for tree_no, tree in model.trees.items()
                 for node_no, node, rows in visits(tree, inputs)
             ]
             return dict(zip(("tree_no", "node_no", "n_rows", "n_correct"), zip(*counts)))
@@ -113,31 +112,31 @@ class SavedTrees:
     def size_curve(self, cleaned: DataFrame) -> DataFrame:
         """Per model and `n_trees`: the accuracy of its first trees, and how many rows the last one changed."""
 
-        def count(batch: pa.RecordBatch, inputs: Inputs, class_names: list, trees: dict) -> dict:
-            labels = pc.index_in(batch["_kept"].field(0), pa.array(class_names)).fill_null(-1).to_numpy()
-            predicted = np.array([most_probable(p) for p in running_probabilities(trees, inputs, len(class_names))])
+        def count(model: Model, inputs: Inputs, kept: pa.StructArray) -> dict:
+            predicted = np.array([most_probable(shares) for shares in model.running_probabilities(inputs)])
             return {
-                "n_trees": np.arange(1, len(trees) + 1),
-                "n_rows": np.full(len(trees), inputs.n_rows),
-                "n_correct": np.count_nonzero(predicted == labels, axis=1),
+                "n_trees": np.arange(1, len(predicted) + 1),
+                "n_rows": np.full(len(predicted), inputs.n_rows),
+                "n_correct": np.count_nonzero(predicted == model.class_indexes(kept.field(0)), axis=1),
                 "n_changed": np.count_nonzero(np.diff(predicted, axis=0, prepend=predicted[:1]), axis=1),
             }
 
         schema = StructType.fromDDL("n_trees int, n_rows bigint, n_correct bigint, n_changed bigint")
         totals = _summed(self._walk(cleaned, [self.spec.label], count, schema), ["model_id", "n_trees"])
-        return totals.selectExpr("model_id", "n_trees", "n_rows", "n_correct", "n_correct / n_rows AS accuracy", "n_changed")
+        return totals.selectExpr("* EXCEPT (n_changed)", "n_correct / n_rows AS accuracy", "n_changed")
 
-    def _walk(self, cleaned: DataFrame, keep: Sequence[str], result: Callable[..., dict], schema: StructType) -> DataFrame:
-        """`model_id` and the columns that `result` gives for each batch and model. It finds `keep` in `_kept`."""
-        models, tested = self.models, self.tested
+    def _walk(self, cleaned: DataFrame, keep: Sequence[str], result: BatchResult, schema: StructType) -> DataFrame:
+        """`model_id` and the columns of `schema`, as `result` gives them for each model and batch of rows."""
+        shipped, tested = self.models, self.tested
         full_schema = StructType([self.nodes.schema["model_id"], *schema])
         arrow_schema = to_arrow_schema(full_schema)
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            models = cloudpickle.loads(shipped.value)
             for batch in filter(len, batches):
                 inputs = Inputs(batch, tested)
-                for model_id, (class_names, trees) in models.value.items():
-                    columns = pa.record_batch(result(batch, inputs, class_names, trees))
+                for model_id, model in models.items():
+                    columns = pa.record_batch(result(model, inputs, batch["_kept"]))
                     with_model = columns.append_column("model_id", pa.repeat(model_id, columns.num_rows))
                     yield with_model.select(arrow_schema.names).cast(arrow_schema)
 
@@ -147,6 +146,13 @@ class SavedTrees:
         return terms.unpack_counts(counted, self.spec).selectExpr("_kept", *values).mapInArrow(walk, full_schema)
 
 
+def _check_complete(model_id: int, model: Model) -> None:
+    for tree_no, tree in model.trees.items():
+        children = {2 * number + side for number, node in tree.items() if node.feature is not None for side in (0, 1)}
+        if missing := {1, *children} - tree.keys():
+            raise ValueError(f"Tree {tree_no} of model {model_id} lacks node {min(missing)}.")
+
+
 def _summed(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in counts.columns if name not in keys))
 

@@ -23,7 +23,9 @@ def counts_column(text_column: str) -> str:
     return f"{text_column}_counts"
 
 
-def _stack(rows: DataFrame, spec: TableSpec, keep: Sequence[str], value: Callable[[str], str], output: str) -> DataFrame:
+def _stack(
+    rows: DataFrame, spec: TableSpec, keep: Sequence[str], value: Callable[[str], str], output: str
+) -> DataFrame:
     """One row per input row and `text_column`, with that column's `value` as `output`."""
     columns = spec.of_kind(Kind.TEXT)
     pairs = ", ".join(f"{literal(name)}, {value(name)}" for name in columns)

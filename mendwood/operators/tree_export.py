@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from mendwood.local import collect_at_most, local_table
 from mendwood.operators.classifiers import Classifier
 from mendwood.operators.saved_trees import MAX_NODES
+from mendwood.spec import Kind
 from mendwood.workspace import new_folder
 
 NODE_SCHEMA = (
@@ -36,6 +37,42 @@ def tree_nodes(spark: SparkSession, classifier: Classifier) -> DataFrame:
     return local_table(spark, rows, NODE_SCHEMA)
 
 
+def portable_nodes(spark: SparkSession, classifier: Classifier, model_id: int) -> DataFrame:
+    """The nodes in the form that `SavedTrees` reads, which tests cleaned columns and needs no fitted features.
+
+    A threshold on a term weight becomes one on the raw count, and category indexes become names.
+    """
+    features, slots = classifier.features, []
+    for feature in features.spec.layout:
+        if feature.kind is Kind.TEXT:
+            buckets = enumerate(features.idf[feature.name])
+            slots += [(feature.slots[bucket], feature.name, bucket, idf, None) for bucket, idf in buckets]
+        elif feature.kind is Kind.CATEGORY:
+            names = features.categories[feature.name].most_frequent(features.n_categories(feature.name))
+            slots.append((feature.slots.start, feature.name, None, None, names))
+        else:
+            slots.append((feature.slots.start, feature.name, None, None, None))
+    meanings = local_table(spark, slots, "slot int, feature string, bucket_no int, idf double, names array<string>")
+
+    # Multiplying back settles, as the fitted tree would, a count whose weight is right at the threshold.
+    nearest = "rint(threshold / idf)"
+    on_counts = f"{nearest} + IF({nearest} * idf <= threshold, 0.5D, -0.5D)"
+    return (
+        tree_nodes(spark, classifier)
+        .join(meanings, "slot", "left")
+        .selectExpr(
+            f"{model_id}L AS model_id",
+            "tree_no",
+            "node_no",
+            "feature",
+            "bucket_no",
+            f"coalesce({on_counts}, threshold) AS threshold",
+            "transform(left_indexes, index -> names[index]) AS left_zones",
+            f"slice(class_counts, 1, {features.classes.size}) AS class_counts",
+        )
+    )
+
+
 def _subtree(nodes: Mapping[tuple[int, int], Row], tree: int, node_id: int, node_no: int) -> Iterator[tuple]:
     node = nodes[tree, node_id]
     counts = [int(count) for count in node.impurityStats]

@@ -16,17 +16,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Node(NamedTuple):
-    """A leaf has no `feature`. A test has `left_values`, or a `threshold` and for texts a `bucket_no`."""
+    """A leaf has no `feature`. A test has `left_zones`, or a `threshold` and for texts a `bucket_no`."""
 
     feature: str | None
     bucket_no: int | None
     threshold: float | None
-    left_values: Sequence[str] | None
+    left_zones: Sequence[str] | None
     class_counts: Sequence[int]
 
 
-# The fields of a `Node` by node number.
-Tree = Mapping[int, tuple]
+# Nodes by their numbers.
+Tree = Mapping[int, Node]
 
 
 class Inputs:
@@ -54,7 +54,7 @@ class Inputs:
         """For which of `rows` the node's test holds. Without a threshold it holds for none."""
         if node.feature in self._categories:
             encoded = self._categories[node.feature]
-            is_listed = pc.is_in(encoded.dictionary, pa.array(node.left_values or [], encoded.dictionary.type))
+            is_listed = pc.is_in(encoded.dictionary, pa.array(node.left_zones or [], encoded.dictionary.type))
             return is_listed.to_numpy(zero_copy_only=False)[encoded.indices.to_numpy()[rows]]
         values = self._term_counts(node) if node.feature in self._terms else self._numbers[node.feature]
         return values[rows] <= (np.nan if node.threshold is None else node.threshold)
@@ -74,24 +74,34 @@ def visits(tree: Tree, inputs: Inputs) -> Iterator[tuple[int, Node, np.ndarray]]
     while waiting:
         node_no, rows = waiting.pop()
         if len(rows):
-            node = Node(*tree[node_no])
+            node = tree[node_no]
             yield node_no, node, rows
             if node.feature is not None:
                 left = inputs.go_left(node, rows)
                 waiting += [(2 * node_no, rows[left]), (2 * node_no + 1, rows[~left])]
 
 
-def running_probabilities(trees: Mapping[int, Tree], inputs: Inputs, n_classes: int) -> Iterator[np.ndarray]:
-    """Each row's class probabilities by the first tree, by the first two, and so on."""
-    total = np.zeros((inputs.n_rows, n_classes))
-    for n_trees, tree_no in enumerate(sorted(trees), start=1):
-        shares, leaf_of_row = [], np.empty(inputs.n_rows, np.intp)
-        for _, node, rows in visits(trees[tree_no], inputs):
-            if node.feature is None:
-                leaf_of_row[rows] = len(shares)
-                shares.append(np.divide(node.class_counts, sum(node.class_counts)))
-        total += np.reshape(shares, (-1, n_classes))[leaf_of_row]
-        yield total / n_trees
+class Model(NamedTuple):
+    """A tree or a forest: its classes in the order of the nodes' counts, and its trees by their numbers."""
+
+    class_names: Sequence[str]
+    trees: dict[int, Tree]
+
+    def class_indexes(self, labels: pa.Array) -> np.ndarray:
+        """The index of each label, or -1 if the model does not know it."""
+        return pc.index_in(labels, pa.array(self.class_names)).fill_null(-1).to_numpy()
+
+    def running_probabilities(self, inputs: Inputs) -> Iterator[np.ndarray]:
+        """Each row's class probabilities by the first tree, by the first two, and so on."""
+        total = np.zeros((inputs.n_rows, len(self.class_names)))
+        for n_trees, tree_no in enumerate(sorted(self.trees), start=1):
+            shares, leaf_of_row = [], np.empty(inputs.n_rows, np.intp)
+            for _, node, rows in visits(self.trees[tree_no], inputs):
+                if node.feature is None:
+                    leaf_of_row[rows] = len(shares)
+                    shares.append(np.divide(node.class_counts, sum(node.class_counts)))
+            total += np.array(shares)[leaf_of_row]
+            yield total / n_trees
 
 
 def most_probable(probabilities: np.ndarray) -> np.ndarray:

@@ -17,7 +17,18 @@ from mendwood.plans import (
     uploads,
 )
 
-SUBJECTS = (exports, uploads, cleaning, features, feature_reports, training, model_selection, saved_models, evaluation, streams)
+SUBJECTS = (
+    exports,
+    uploads,
+    cleaning,
+    features,
+    feature_reports,
+    training,
+    model_selection,
+    saved_models,
+    evaluation,
+    streams,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

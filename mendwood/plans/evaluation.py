@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mendwood.local import broadcast_if_small
 from mendwood.operators import metrics, predictions
 from mendwood.operators.cleaning import fill_category
 from mendwood.operators.predictions import CONFIDENCE, HAS_CONFIDENCE
 from mendwood.operators.splitting import IS_TEST
 from mendwood.plans.inputs import raw_profiles
 from mendwood.sources.tables import read_table
+from mendwood.workspace import checkpoint
 
 __all__ = [
     "decode_predictions",
@@ -116,11 +118,12 @@ def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each model's most confident test mistakes per true class, with the profile's texts."""
     is_error = f"{_TESTED} AND label_index <> predicted_index AND {HAS_CONFIDENCE}"
     errors = _logged(spark, data_dir, is_error, *_INDEXES, f"{CONFIDENCE} AS confidence")
-    worst = predictions.most_confident(errors, ERRORS_PER_CLASS)
+    worst = checkpoint(predictions.most_confident(errors, ERRORS_PER_CLASS)).withColumnRenamed("rank", "error_rank")
     # An outer join could not broadcast the few errors. A semi join can, and spares the texts a shuffle.
-    texts = raw_profiles(spark, data_dir, spread=False).join(worst, "row_id", "left_semi")
-    return worst.join(texts, "row_id", "left").selectExpr(
-        "model_id", "label_index", "rank AS error_rank", "row_id", "predicted_index", "confidence", "text", "description"
+    wanted = broadcast_if_small(worst.select("row_id"))
+    texts = raw_profiles(spark, data_dir, spread=False).join(wanted, "row_id", "left_semi")
+    return worst.join(texts, "row_id", "left").select(
+        "model_id", "label_index", "error_rank", "row_id", "predicted_index", "confidence", "text", "description"
     )
 
 

@@ -17,6 +17,7 @@ __all__ = [
     "repair_lost_lines",
     "repair_audit",
     "parse_export_records",
+    "csv_escape_impact",
     "load_clean_export",
 ]
 
@@ -76,6 +77,12 @@ def parse_export_records(
     return _parse(repaired, output_dir, records.DOUBLED_QUOTE)
 
 
+def csv_escape_impact(spark: SparkSession, data_dir: str, text_dir: str | None = None) -> DataFrame:
+    """Measure how many values earlier loads got wrong by taking the backslash for the CSV escape."""
+    repaired = repair.repair_records(export_lines(spark, data_dir, text_dir), EXPORT_RULES)
+    return records.escape_differences(repaired, EXPORT_FIELDS, PROFILES.columns)
+
+
 def load_export(lines: DataFrame, output_dir: str, escape: str = records.DOUBLED_QUOTE) -> DataFrame:
     """Write the repaired files to `repaired`, and read them back as raw profiles.
 

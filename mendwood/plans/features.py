@@ -42,8 +42,8 @@ def index_labels(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Number the classes by falling frequency, and keep that dictionary as the table `classes`."""
     output_dir = output_dir or new_folder(spark, "labels")
     classes = Dictionary.fit(cleaned_profiles(spark, data_dir, spread=False), "gender")
-    named = classes.entries.selectExpr("value AS gender", "index AS label_index", "n_rows")
-    return write_table(named, f"{output_dir}/classes")
+    classes.save(f"{output_dir}/classes")
+    return classes.entries.selectExpr("value AS gender", "index AS label_index", "n_rows")
 
 
 def index_time_zones(spark: SparkSession, data_dir: str) -> DataFrame:

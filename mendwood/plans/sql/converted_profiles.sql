@@ -1,7 +1,7 @@
 -- Every profile with all values converted, once per date reading. No row is dropped yet.
 WITH fields AS MATERIALIZED {{calendar_features}}
-SELECT p.row_id, p.gender, n.fav_number, c.link_color, c.sidebar_color, p.text, n.tweet_count, p.created, p.tweet_created,
-       coalesce(nullif(p.user_timezone, ''), 'Empty') AS user_timezone, p.description,
+SELECT p.row_id, p.gender, n.fav_number, c.link_color, c.sidebar_color, p.text, n.tweet_count, p.created,
+       p.tweet_created, coalesce(nullif(p.user_timezone, ''), 'Empty') AS user_timezone, p.description,
        a.epoch AS account_created_epoch, a.hour_of_day AS account_created_hour_of_day,
        a.month_of_year AS account_created_month_of_year, a.day_of_week AS account_created_day_of_week,
        a.day_of_year AS account_created_day_of_year,

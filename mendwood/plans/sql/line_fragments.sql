@@ -14,7 +14,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
            CASE WHEN g.width >= 26 THEN n.line_no ELSE g.start END,
            CASE WHEN g.width >= 26 THEN 1 ELSE g.n_lines + 1 END,
            CASE WHEN g.width >= 26 THEN n.line ELSE g.fragment || '<br>' || n.line END AS joined,
-           len(string_split(regexp_replace(reverse(regexp_replace(joined, '[^",]', '', 'g')), '"[^"]*"?', '', 'g'), ','))
+           len(string_split(regexp_replace(reverse(regexp_replace(joined, '[^",]', '', 'g')),
+               '"[^"]*"?', '', 'g'), ','))
     FROM grown g JOIN numbered n ON n.file_id = g.file_id AND n.place = g.place + 1
     WHERE NOT n.is_complete AND NOT n.follows_record
 )

@@ -4,7 +4,8 @@ WITH RECURSIVE nodes AS MATERIALIZED (
     FROM {{saved_node_traffic}} JOIN model_nodes USING (model_id, tree_no, node_no) JOIN model_catalog USING (model_id)
     WHERE model_kind = 'tree'
 ), upward AS (
-    SELECT model_id, tree_no, node_no, depth, own_errors AS n_errors FROM nodes WHERE depth = (SELECT max(depth) FROM nodes)
+    SELECT model_id, tree_no, node_no, depth, own_errors AS n_errors
+    FROM nodes WHERE depth = (SELECT max(depth) FROM nodes)
     UNION ALL
     SELECT n.model_id, n.tree_no, n.node_no, n.depth, least(n.own_errors, sum(child.n_errors))::BIGINT
     FROM nodes n

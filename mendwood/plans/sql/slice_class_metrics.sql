@@ -1,6 +1,7 @@
 -- Per-class metrics of the rows `sliced`, by model and by their column `slice`.
 WITH labelled AS (
-    SELECT model_id, slice, label_index AS class_index, count(*) AS n_labelled, count(*) FILTER (WHERE is_right) AS n_right
+    SELECT model_id, slice, label_index AS class_index, count(*) AS n_labelled,
+           count(*) FILTER (WHERE is_right) AS n_right
     FROM sliced GROUP BY ALL
 ), predicted AS (
     SELECT model_id, slice, predicted_index AS class_index, count(*) AS n_named FROM sliced GROUP BY ALL

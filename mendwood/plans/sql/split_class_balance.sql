@@ -4,5 +4,6 @@ WITH counts AS MATERIALIZED (
     GROUP BY ALL
 )
 SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY split_name) AS share,
-       gender IN (SELECT gender FROM counts WHERE split_name = 'train' ORDER BY n_rows DESC, gender LIMIT 1) AS is_majority
+       gender IN (SELECT gender
+                  FROM counts WHERE split_name = 'train' ORDER BY n_rows DESC, gender LIMIT 1) AS is_majority
 FROM counts

@@ -4,17 +4,18 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mendwood.local import local_table
 from mendwood.operators.classifiers import FOREST, TREE, Classifier, ForestSettings, TreeSettings
 from mendwood.operators.cleaning import clean_inputs, preview
 from mendwood.operators.experiment import COMPATIBLE, HOLDOUT, PARITY, Experiment, JobOptions, classify_table
 from mendwood.operators.features import FEATURES, LABEL_INDEX
 from mendwood.operators.terms import count_terms
-from mendwood.operators.tree_export import tree_nodes
+from mendwood.operators.tree_export import portable_nodes, tree_nodes
 from mendwood.plans.exports import EXPORTED_PROFILES, export_lines, load_export
 from mendwood.plans.features import featurized_profiles
 from mendwood.plans.inputs import profile_feed, raw_profiles, with_stop_words
 from mendwood.profiles import PROFILES
-from mendwood.sources.tables import read_table, write_table
+from mendwood.sources.tables import read_table, table_path, write_table
 from mendwood.spec import Kind, TableSpec
 from mendwood.workspace import new_folder
 
@@ -22,11 +23,13 @@ __all__ = [
     "classify_export",
     "classify_export_parity",
     "classify_profiles_holdout",
+    "classify_unseen_accounts",
     "classify_documents",
     "train_decision_tree",
     "train_random_forest",
     "decision_tree_nodes",
     "forest_feature_importance",
+    "export_forest_nodes",
     "train_and_score_feed",
 ]
 
@@ -80,6 +83,11 @@ def classify_profiles_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classify_profiles(spark, data_dir, HOLDOUT).report()
 
 
+def classify_unseen_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected job with each account wholly on one side, so that no model scores by knowing the author."""
+    return _classify_profiles(spark, data_dir, replace(HOLDOUT, split_by=("account_id",))).report()
+
+
 def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same job on another table: predict each document's language from its whole text."""
     documents = read_table(spark, data_dir, "documents", DOCUMENTS.key)
@@ -122,6 +130,18 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classify_profiles(spark, data_dir, ONE_FOREST).classifiers[FOREST].importances(spark)
 
 
+def export_forest_nodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_id: int = 1
+) -> DataFrame:
+    """Fit the forest and store it as the tables `model_catalog` and `model_nodes`, ready for the saved-model jobs."""
+    output_dir = output_dir or new_folder(spark, "export")
+    forest = _classify_profiles(spark, data_dir, ONE_FOREST).classifiers[FOREST]
+    entry = (model_id, f"{FOREST}_{model_id}", FOREST, forest.features.classes.values)
+    schema = "model_id bigint, model_name string, model_kind string, class_names array<string>"
+    write_table(local_table(spark, [entry], schema), table_path(output_dir, "model_catalog"))
+    return write_table(portable_nodes(spark, forest, model_id).coalesce(1), table_path(output_dir, "model_nodes"))
+
+
 def train_and_score_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the forest on all labelled profiles, store it as `model`, and classify the feed with the stored model."""
     output_dir = output_dir or new_folder(spark, "production")

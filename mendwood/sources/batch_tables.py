@@ -33,7 +33,9 @@ class AppendTable:
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         paths = [self._path(batch_no) for batch_no in (self.batches() if batches is None else batches)]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else local_table(self.spark, [], self.schema)
+        if not paths:
+            return local_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _path(self, batch_no: int | str) -> str:
         return f"{self.folder}/batch-{batch_no}"

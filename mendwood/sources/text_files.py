@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField
 
 from mendwood.functions import text
 from mendwood.functions.quoting import identifier, literal
+from mendwood.local import local_table
 from mendwood.operators.carry import number_rows
 from mendwood.sources import filesystem
 from mendwood.workspace import checkpoint
@@ -111,6 +112,9 @@ def read_numbered_records(spark: SparkSession, folder: str, file: StructField) -
     """The `file`, `line_no` and `record` of what `write_records` wrote with numbers."""
     name = identifier(file.name)
     lines = spark.read.schema(f"value string, {name} string").text(folder, lineSep="\n")
+    if lines.select("value").isEmpty():
+        # Without subfolders, Spark would look for the file column inside the text.
+        lines = local_table(spark, [], lines.schema)
     return lines.selectExpr(
         f"CAST({name} AS {file.dataType.simpleString()}) AS {name}",
         "CAST(substring_index(value, ',', 1) AS BIGINT) AS line_no",

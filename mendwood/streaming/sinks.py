@@ -73,7 +73,9 @@ def append(rows: DataFrame, destination: Destination) -> RunningStream:
     return RunningStream(query, lambda: spark.read.schema(rows.schema).parquet(destination.table))
 
 
-def upsert(rows: DataFrame, destination: Destination, keys: Sequence[str], newest_by: Sequence[str] = ()) -> RunningStream:
+def upsert(
+    rows: DataFrame, destination: Destination, keys: Sequence[str], newest_by: Sequence[str] = ()
+) -> RunningStream:
     """Merge streaming `rows`, or the changed rows of a streaming aggregate, into a `KeyedTable`."""
     spark = rows.sparkSession
     table = KeyedTable(spark, destination.table, rows.schema, keys, newest_by)

@@ -15,11 +15,13 @@ START = datetime(2024, 2, 27, tzinfo=UTC)
 CLASSES = ["male", "female", "brand"]
 
 LABELS = CLASSES * 8 + [None, "", "Male", " brand", "unknown"]
-COUNTS = ["7", "0", "-1", " 12 ", "\t3\n", "1.20E+03", ".5", "5.", "+9"] * 6 + [None, "", "NaN", "n/a", "1,204", "٣", "1e"]
+COUNTS = ["7", "0", "-1", " 12 ", "\t3\n", "1.20E+03", ".5", "5.", "+9"] * 6
+COUNTS += [None, "", "NaN", "n/a", "1,204", "٣", "1e"]
 COLORS = ["0084b4", "FFF", "-1A", "+1A", "0", "-0", "7FFFFFFF", "-80000000", "000000000FF", "80000000", "F" * 20]
 COLORS += [None, "", "-", "#FFFFFF", "0xFF", " FF", "FF\n", "9.90E+05", "ＦＦ"]
 DATES = ["10/26/15 12:40", "2/30/15 1:05", "1/2/98 3:04", "12/31/39 23:59", "1/1/40 0:00", "2/29/2000 0:00"]
-DATES += [" 3/\t4/ 21  5: 06", "26/10/15 24:60", "0/0/00 0:0", "1/1/1583 0:0", "1/1/1582 0:0", "1/1/015 1:1", "1/1/5 1:1"]
+DATES += [" 3/\t4/ 21  5: 06", "26/10/15 24:60", "0/0/00 0:0"]
+DATES += ["1/1/1583 0:0", "1/1/1582 0:0", "1/1/015 1:1", "1/1/5 1:1"]
 DATES += ["9999/9999/2000 9999:9999", "1/1/15 1:12345", "1/1/15 1:02:03 PM", "1/1/15 1:02\nx", "1/1/15\t1:02", "", None]
 WORDS = ["The", "the,", "CAT", "cat", "don't", "ÉTÉ", "İstanbul", "ΟΔΟΣ", "straße", "日本語", "😀", "a\u00a0b", "x<br>y"]
 WORDS += ['"hi"', "12\"", "a,b", "\\o/", "${x}", "", "\n", "\t", "\r\n", "\x0b", "\u2028"]
@@ -47,11 +49,12 @@ def _profile(rng, row_id):
     }
 
 
-def _times(rng):
+def _times(rng, event):
     """When something happened, perhaps unknown or before 1970, and when it arrived."""
     happened = START + timedelta(hours=rng.randrange(0, 24 * 9, 12), seconds=rng.choice([0, 0, -1, 3599]))
     arrived = happened + timedelta(seconds=rng.choice([1, 3600, 3601, 500_000]))
-    return rng.choice([happened] * 12 + [None, datetime(1969, 12, 31, 23, 30, tzinfo=UTC)]), arrived
+    stated = rng.choice([happened] * 12 + [None, datetime(1969, 12, 31, 23, 30, tzinfo=UTC)])
+    return {event: stated, "received_at": arrived}
 
 
 def _with_copies(rng, rows):
@@ -70,7 +73,7 @@ def _raw_profiles(rng):
 
 
 def _profile_feed(rng):
-    rows = [_profile(rng, row_id) | dict(zip(("observed_at", "received_at"), _times(rng))) for row_id in range(300, 450)]
+    rows = [_profile(rng, row_id) | _times(rng, "observed_at") for row_id in range(300, 450)]
     for row in rows[::9]:
         row["user_timezone"] = "Atlantis"
     return _with_copies(rng, rows)
@@ -106,11 +109,13 @@ def _export_lines(rng):
 
 
 def _upload_files(rng):
-    headers = [EXPORT_FIELDS, sorted(EXPORT_FIELDS), ["GENDER", "text", "Text", " created", "no,te"], EXPORT_FIELDS[:-1]]
-    bodies = [None, "", "\n", "\r\n\r", "gender,unused", "gender\n\nmale\r\rbrand", 'text\n""\n \n', "\ufeffa\u2028b\x85\n"]
+    unusual = ["GENDER", "text", "Text", " created", "no,te"]
+    headers = [EXPORT_FIELDS, sorted(EXPORT_FIELDS), unusual, EXPORT_FIELDS[:-1]]
+    bodies = [None, "", "\n", "\r\n\r", "gender,unused"]
+    bodies += ["gender\n\nmale\r\rbrand", 'text\n""\n \n', "\ufeffa\u2028b\x85\n"]
     for header in headers * 3:
-        records = [header] + [(_record(rng, header) + ["x"])[: len(header) + rng.choice([0, 0, -2, 1])] for _ in range(6)]
-        bodies.append("".join(_csv([record], rng.choice(["\n", "\r\n", "\r", "\n\n"])) for record in records))
+        records = [(_record(rng, header) + ["x"])[: len(header) + rng.choice([0, 0, -2, 1])] for _ in range(6)]
+        bodies.append("".join(_csv([row], rng.choice(["\n", "\r\n", "\r", "\n\n"])) for row in [header, *records]))
     bodies += [bodies[-1], bodies[-1].rstrip("\r\n")]
     return [{"upload_id": number - 3, "received_at": START, "body": body} for number, body in enumerate(bodies)]
 
@@ -126,7 +131,7 @@ def _prediction_log(rng):
             "predicted_index": rng.choice([0, 0, 0, 1, 1, 2, 5, -1, None]),
             "probability": rng.choice(shares),
         }
-        | dict(zip(("scored_at", "received_at"), _times(rng)))
+        | _times(rng, "scored_at")
         for model_id, sides in {1: ["train", "test", "Test"], 2: ["train", "test"], 3: ["train"], 99: ["test"]}.items()
         for row_id in rng.sample(range(250, 400), 120)
     ]
@@ -160,8 +165,8 @@ def tables():
         "upload_files": _upload_files(rng),
         "prediction_log": _prediction_log(rng),
         "model_catalog": [
-            {"model_id": model_id, "model_name": f"m{model_id}", "model_kind": kind, "class_names": rng.sample(CLASSES, 3)}
-            for model_id, kind in kinds.items()
+            {"model_id": number, "model_name": f"m{number}", "model_kind": kind, "class_names": rng.sample(CLASSES, 3)}
+            for number, kind in kinds.items()
         ],
         "model_nodes": [node for tree in trees for node in _tree(rng, *tree)],
         "stop_words": [{"word": word} for word in ("the", "DON'T", "${x}", "\\o/")],

@@ -46,7 +46,7 @@ def applied(spark, operator, texts):
 
 def test_numbers(spark):
     wanted = {" 3 ": 3.0, "1e3": 1000.0, "-1": -1.0, "1.20E+03": 1200.0, ".5": 0.5, "+5.": 5.0, "\t7\r\n": 7.0}
-    wanted |= dict.fromkeys([None, "", "n/a", "12K", "1,204", "1 2", " 3", "\x003", "1e999", "Infinity", "."])
+    wanted |= dict.fromkeys([None, "", "n/a", "12K", "1,204", "1 2", "\u00a03", "\x003", "1e999", "Infinity", "."])
     got = applied(spark, cleaning.cast_numeric, [*wanted, "NaN"])
     assert math.isnan(got.pop("NaN"))
     assert got == wanted

@@ -13,6 +13,7 @@ STATED = [name for name in jobs() if files(sql).joinpath(f"{name}.sql").is_file(
 # The jobs whose rows stand for buckets, columns, settings or saved nodes, and so exist without data.
 ROWS_WITHOUT_DATA = {
     "column_defect_report": 10,
+    "csv_escape_impact": 10,
     "idf_weights": 2000,
     "feed_bucket_drift": 2000,
     "stream_idf_refresh": 2000,

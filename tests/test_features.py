@@ -27,7 +27,7 @@ def notes(spark, texts):
 
 
 def test_tokens_equal_those_of_mllib(spark):
-    texts = ["The  Cat, sat ", " a\tB", "", "  ", "x<br>y", "a b\x0bC\x0c\r\n", "ÉTÉ İ ΟΔΟΣ", "a\x1f\x85"]
+    texts = ["The  Cat, sat ", " a\tB", "", "  ", "x<br>y", "a\u00a0b\x0bC\x0c\r\n", "ÉTÉ İ ΟΔΟΣ", "a\x1f\x85"]
     wanted = Tokenizer(inputCol="note", outputCol="tokens").transform(notes(spark, texts)).select("id", "tokens")
     got = terms.tokenize(notes(spark, [*texts, None]), NOTES, ["id"]).select("id", "tokens")
     assert rows_of(got) == rows_of(wanted)
@@ -81,16 +81,17 @@ def test_test_rows_do_not_influence_holdout_features(spark, awkward_dir):
     raw = raw_profiles(spark, awkward_dir)
     without_test_rows = splitting.keyed_split(raw, ["row_id"]).where(splitting.IS_TRAIN)
     with_all, with_training = (
-        featurize_table(rows, PROFILES, HOLDOUT).vectors().where(splitting.IS_TRAIN) for rows in (raw, without_test_rows)
+        featurize_table(rows, PROFILES, HOLDOUT).vectors().where(splitting.IS_TRAIN)
+        for rows in (raw, without_test_rows)
     )
     assert rows_of(with_all) == rows_of(with_training)
 
 
 @pytest.mark.parametrize("max_local_values", [2, 100])
 def test_dictionary_order_and_unseen_values(spark, max_local_values):
-    seen = ["z", "z", "b", "a", "B", "😀", "￮", None]
+    seen = ["z", "z", "b", "a", "B", "😀", "\uffee", None]
     dictionary = Dictionary.fit(local_table(spark, zip(seen), "v string"), "v", max_local_values)
-    wanted = {"z": 0, "B": 1, "a": 2, "b": 3, "￮": 4, "😀": 5, "new": 6, "": 6, None: 6}
+    wanted = {"z": 0, "B": 1, "a": 2, "b": 3, "\uffee": 4, "😀": 5, "new": 6, "": 6, None: 6}
     assert dict(rows_of(dictionary.encode(local_table(spark, zip(wanted), "v string"), "v", "i"))) == wanted
 
 

@@ -10,7 +10,7 @@ import pytest
 from mendwood.local import local_table
 from mendwood.operators import csv_files, records
 from mendwood.plans import exports, uploads
-from mendwood.profiles import PROFILES
+from mendwood.profiles import EXPORT_FIELDS, PROFILES
 from mendwood.sources import csv_reader, text_files
 from tests.helpers import expected, plan_of, rows_of
 
@@ -22,15 +22,15 @@ def python_lines(body):
 def written_files(folder):
     """What `write_records` left in a folder: per input file, its parts one after the other."""
     return {
-        part_folder.name.partition("=")[2]: b"".join(part.read_bytes() for part in sorted(part_folder.glob("part-*"))).decode()
-        for part_folder in folder.glob("*=*")
+        parts.name.partition("=")[2]: b"".join(part.read_bytes() for part in sorted(parts.glob("part-*"))).decode()
+        for parts in folder.glob("*=*")
     }
 
 
 @pytest.mark.parametrize("small_file_bytes", [0, 100, 10**6])
 def test_lines_do_not_depend_on_how_files_are_divided(spark, tmp_path, small_file_bytes):
     rng = random.Random(1)
-    pieces = ["\n", "\r", "\r\n", "é", "日本", "a,b", " ", "\x0c", " "]
+    pieces = ["\n", "\r", "\r\n", "é", "日本", "a,b", "\u2028", "\x0c", " "]
     bodies = {f"file {n}+%.txt": "".join(rng.choices(pieces, k=n)) for n in (0, 1, 2, 30, 400, 900)} | {"lf": "\n"}
     folder = tmp_path / "some files"
     folder.mkdir()
@@ -128,6 +128,17 @@ def test_backslash_escape_reads_records_as_sparks_default_does(spark, tmp_path):
     assert rows_of(parsed)[0] == ("1", 'say "hi", ok', "z")
 
 
+def test_escape_impact_equals_comparing_the_two_readers(spark, sample_dir, tmp_path):
+    parsed = expected(sample_dir, "parse_export_records").to_pandas().query("status != 'bad_quotes'")
+    sound = parsed.merge(expected(sample_dir, "repair_export_files").to_pandas(), on=["file_id", "line_no"])
+    (tmp_path / "records.csv").write_text("\n".join(sound.record), encoding="utf-8")
+    earlier = spark.read.csv(str(tmp_path), schema=", ".join(f"{name} string" for name in EXPORT_FIELDS)).collect()
+
+    changed = {name: sum(row[name] != value for row, value in zip(earlier, sound[name])) for name in PROFILES.columns}
+    wanted = [(name, len(sound), n, n / len(sound)) for name, n in sorted(changed.items())]
+    assert changed["text"] > 0 and rows_of(exports.csv_escape_impact(spark, sample_dir)) == wanted
+
+
 def test_quarantine_holds_the_text_of_bad_records(spark, awkward_dir, tmp_path):
     parsed = exports.parse_export_records(spark, awkward_dir, str(tmp_path))
     quarantined = spark.read.parquet(f"{tmp_path}/bad_records").where("contains(record, '\"')")
@@ -170,7 +181,8 @@ def test_narrowest_types(spark):
     }
     body = "\n".join(",".join(row) for row in [columns, *zip(*columns.values())])
     inferred = csv_files.infer_types(local_table(spark, [(body,)], "body string"))
-    assert dict(rows_of(inferred.select("column_name", "inferred_type"))) == {n: n.removesuffix("_too") for n in columns}
+    wanted = {name: name.removesuffix("_too") for name in columns}
+    assert dict(rows_of(inferred.select("column_name", "inferred_type"))) == wanted
 
 
 def test_backslash_scan_equals_reading_each_file_alone(spark, data_root, tmp_path):

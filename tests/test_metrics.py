@@ -9,10 +9,8 @@ from tests.helpers import expected, plan_of, rows_of
 
 
 def weighted_f1(labels, predicted):
-    return sum(
-        np.mean(labels == c) * 2 * np.sum((labels == c) & (predicted == c)) / (np.sum(labels == c) + np.sum(predicted == c))
-        for c in np.unique(labels)
-    )
+    masks = [(labels == name, predicted == name) for name in np.unique(labels)]
+    return sum(true.mean() * 2 * (true & named).sum() / (true.sum() + named.sum()) for true, named in masks)
 
 
 def test_worked_example_with_a_class_that_is_never_predicted(spark):
@@ -31,7 +29,7 @@ def test_metrics_equal_those_of_mllib(spark):
 
 def test_models_with_nearly_equal_scores_share_a_rank(spark):
     right_and_wrong = {1: (9, 1), 2: (10**12, 10**12), 3: (10**12 + 1, 10**12), 4: (1, 9)}
-    cells = [(m, "test", 0, prediction, n) for m, counts in right_and_wrong.items() for prediction, n in enumerate(counts)]
+    cells = [(m, "test", 0, *cell) for m, counts in right_and_wrong.items() for cell in enumerate(counts)]
     table = local_table(spark, cells, "model_id int, split_name string, label int, prediction int, n_rows bigint")
     assert rows_of(predictions.rank_models(table).select("model_id", "test_rank")) == [(1, 1), (2, 2), (3, 2), (4, 4)]
 
@@ -55,5 +53,12 @@ def test_bootstrap_agrees_with_resampling_the_rows(spark, request, folder):
 
 
 def test_most_confident_rows_are_limited_before_the_shuffle(spark, sample_dir):
-    plan = plan_of(evaluation.confident_errors(spark, sample_dir), "simple")
+    log = spark.read.parquet(f"{sample_dir}/prediction_log.parquet").selectExpr("*", "probability[0] AS confidence")
+    plan = plan_of(predictions.most_confident(log, 20), "simple")
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
+
+
+def test_texts_of_confident_errors_are_picked_without_a_shuffle(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "BroadcastHashJoin LeftSemi" in plan_of(evaluation.confident_errors(session, sample_dir))

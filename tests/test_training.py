@@ -1,5 +1,7 @@
 """Trained models have no fixed output, so they are held to planted rules, invariants and held-out accuracy."""
 
+import hashlib
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +10,7 @@ import pytest
 
 from mendwood.local import local_table
 from mendwood.operators.classifiers import FOREST, TREE, Classifier, ForestSettings, TreeSettings
+from mendwood.operators.cleaning import clean_table
 from mendwood.operators.experiment import HOLDOUT, JobOptions, classify_table
 from mendwood.operators.splitting import IS_TEST, keyed_split
 from mendwood.plans import model_selection, training
@@ -17,7 +20,9 @@ from mendwood.spec import Kind, TableSpec
 from tests.helpers import expected, rows_of
 
 CLASSES = ["brand", "female", "male"]
-PLANTED = TableSpec(key=("id",), label="y", inputs={"x": Kind.NUMBER, "shop": Kind.CATEGORY, "note": Kind.TEXT}, n_buckets=4)
+PLANTED = TableSpec(
+    key=("id",), label="y", inputs={"x": Kind.NUMBER, "shop": Kind.CATEGORY, "note": Kind.TEXT}, n_buckets=4
+)
 
 
 @pytest.fixture(scope="module")
@@ -69,8 +74,12 @@ def test_many_categories(spark, n_rows, n_shops, n_told_apart):
     rows = spark.range(n_rows).selectExpr("id", "1 AS x", f"id % {n_shops} AS shop", "'' AS note", "id % 2 AS y")
     experiment = classify_table(rows, PLANTED, JobOptions(fit_on="all", models=(TreeSettings(),)))
     n_train = experiment.rows.where(f"NOT {IS_TEST}").count()
-    assert experiment.classifiers[TREE].features.n_categories("shop") == (n_told_apart or n_train)
-    assert experiment.report().where("split_name = 'train'").first().accuracy > 0.75
+    n_indexes = experiment.classifiers[TREE].features.n_categories("shop")
+    assert n_indexes == (n_told_apart or n_train)
+    # The shop decides the label, so only shops that share the last index can be mistaken.
+    scored = experiment.features.categories["shop"].encode(experiment.predictions(), "shop", "index")
+    on_their_own = scored.where(f"NOT {IS_TEST} AND index < {n_indexes - 1}")
+    assert rows_of(on_their_own.selectExpr("y = predicted_label").distinct()) == [(True,)]
 
 
 def test_one_row_of_one_class(spark):
@@ -124,7 +133,8 @@ def test_exported_tests_lead_the_training_rows_to_the_exported_counts(spark, req
         if node.slot is not None:
             values = slots[slots.slot == node.slot].set_index("row_id").slot_value.reindex(rows.index, fill_value=0)
             assert (node.threshold is None) == (node.slot == 2003) == (node.left_zone_indexes is not None)
-            left = values.isin(map(int, node.left_zone_indexes.split(","))) if node.slot == 2003 else values <= node.threshold
+            zones = node.left_zone_indexes
+            left = values <= node.threshold if zones is None else values.isin(map(int, zones.split(",")))
             visit(2 * node_no, rows[left])
             visit(2 * node_no + 1, rows[~left])
 
@@ -152,6 +162,15 @@ def test_holdout_job(spark, large_dir):
     assert_sound_report(training.classify_profiles_holdout(spark, large_dir).toPandas(), {TREE: 0.52, FOREST: 0.62})
 
 
+def test_split_by_account(spark, sample_dir):
+    report = training.classify_unseen_accounts(spark, sample_dir).toPandas()
+    assert_sound_report(report, {TREE: 0.42, FOREST: 0.42})
+    cleaned = clean_table(raw_profiles(spark, sample_dir), PROFILES, keep=["account_id"]).collect()
+    hashes = [int(hashlib.md5(f"46:{row.account_id}".encode()).hexdigest()[:8], 16) % 10_000 for row in cleaned]
+    wanted = Counter(("train" if value < 7000 else "test", row.gender) for value, row in zip(hashes, cleaned))
+    assert report[report.model_kind == TREE].set_index(["split_name", "gender"]).n_rows.to_dict() == wanted
+
+
 def test_documents(spark, large_dir):
     predictions = training.classify_documents(spark, large_dir).toPandas()
     assert len(predictions) == 2 * spark.read.parquet(f"{large_dir}/documents.parquet").count()
