@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from mendwood.functions.quoting import identifier
 from mendwood.local import local_table
 from mendwood.operators.features import FEATURES, LABEL_INDEX, FeatureModel
-from mendwood.workspace import shared_folder
+from mendwood.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +84,7 @@ class ForestSettings(TreeSettings):
     n_trees: int = 20
     max_depth: int = 20
     min_rows: int = 70
+    cache_node_ids: bool = True
     # The default of Spark's JVM API. That of its Python API differs from process to process.
     seed: int = 207336481
 
@@ -104,7 +105,9 @@ class Classifier:
 
     @classmethod
     def fit(cls, counted: DataFrame, features: FeatureModel, settings: TreeSettings) -> Classifier:
-        """Fit on all of `counted`, whose labels `features` must know."""
+        """Fit on all of the checkpointed rows `counted`, whose labels `features` must know."""
+        if features.classes.values is None:
+            raise ValueError(f"The values of {features.spec.label} are too many or too long to be classes.")
         n_rows = counted.count()
         if n_rows == 0:
             log.warning("There are no rows to fit a %s on. It will predict null.", settings.kind)
@@ -115,7 +118,9 @@ class Classifier:
         n_bins = max([settings.max_bins, *map(features.n_categories, features.categories)])
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(features.classes.size, 2)}}
         examples = features.transform(counted).select(LABEL_INDEX, FEATURES).withMetadata(LABEL_INDEX, classes)
-        shared_folder(counted.sparkSession)
+        if any(dictionary.values is None for dictionary in features.categories.values()):
+            # Looking values up has shuffled rows, but MLlib needs a repeated task to see the same order.
+            examples = checkpoint(examples)
         return cls(features, replace(settings, max_bins=n_bins).estimator().fit(examples))
 
     def score(self, counted: DataFrame) -> DataFrame:

@@ -89,9 +89,7 @@ class Dictionary:
         return [entry.value for entry in self.entries.orderBy("index").take(n_values)]
 
     def decoded(self, index: str) -> str:
-        """SQL for the value that has the number `index`; null if there is none."""
-        if self.values is None:
-            raise ValueError(f"A dictionary of {self.size:,} values is too large to serve as a list of classes.")
+        """SQL for the value that has the number `index`, or null. It needs the local `values`."""
         return f"get(CAST(array({', '.join(map(literal, self.values))}) AS ARRAY<STRING>), CAST({index} AS INT))"
 
 

@@ -1,18 +1,26 @@
 """Fitted trees as a table of nodes that people and SQL can read."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from mendwood.local import collect_at_most, local_table
+from mendwood.local import local_table
 from mendwood.operators.classifiers import Classifier
-from mendwood.operators.saved_trees import MAX_NODES
 from mendwood.spec import Kind
 from mendwood.workspace import new_folder
 
-NODE_SCHEMA = (
-    "tree_no int, node_no bigint, slot int, threshold double, left_indexes array<int>, class_counts array<bigint>"
+_NODES = pa.schema(
+    {
+        "tree_no": pa.int32(),
+        "node_no": pa.int64(),
+        "slot": pa.int32(),
+        "threshold": pa.float64(),
+        "left_indexes": pa.list_(pa.int32()),
+        "class_counts": pa.list_(pa.int64()),
+    }
 )
 
 
@@ -24,17 +32,39 @@ def tree_nodes(spark: SparkSession, classifier: Classifier) -> DataFrame:
     rows in the order of the classes.
     """
     if classifier.model is None:
-        return local_table(spark, [], NODE_SCHEMA)
+        return local_table(spark, [], from_arrow_schema(_NODES))
 
-    # The stored form is the only public view of the nodes that Spark's Python API has.
+    def renumber(tree: pa.Table) -> pa.Table:
+        stored = {node["id"]: node for node in tree.to_pylist()}
+
+        def subtree(node: dict, node_no: int) -> Iterator[dict]:
+            counts = [int(count) for count in node["impurityStats"]]
+            row = {"tree_no": node["treeID"] + 1, "node_no": node_no, "class_counts": counts}
+            children = [stored[child] for child in (node["leftChild"], node["rightChild"]) if child >= 0]
+            slot, tested, n_categories = node["split"].values()
+            if children and n_categories < 0:
+                row |= {"slot": slot, "threshold": tested[0]}
+            elif children:
+                going_left = {int(index) for index in tested}
+                # The last index stands for an open set of values, which no list could name. Mirror the test.
+                if n_categories - 1 in going_left:
+                    going_left = set(range(n_categories)) - going_left
+                    children.reverse()
+                row |= {"slot": slot, "left_indexes": sorted(going_left)}
+            yield row
+            for side, child in enumerate(children):
+                yield from subtree(child, 2 * node_no + side)
+
+        return pa.Table.from_pylist(list(subtree(stored[0], node_no=1)), _NODES)
+
+    # The stored form is the only view of the nodes that Spark's Python API has. A task holds one
+    # tree, whose size `max_depth` bounds.
     folder = new_folder(spark, "trees")
     classifier.model.save(folder)
-    stored = spark.read.parquet(f"{folder}/data")
+    nodes = spark.read.parquet(f"{folder}/data")
     is_forest = isinstance(classifier.model, RandomForestClassificationModel)
-    flat = stored.select("treeID", "nodeData.*") if is_forest else stored.selectExpr("0 AS treeID", "*")
-    nodes = {(node.treeID, node.id): node for node in collect_at_most(flat, MAX_NODES, "tree nodes")}
-    rows = [row for tree, node_id in nodes if node_id == 0 for row in _subtree(nodes, tree, node_id, node_no=1)]
-    return local_table(spark, rows, NODE_SCHEMA)
+    by_tree = nodes.select("treeID", "nodeData.*") if is_forest else nodes.selectExpr("0 AS treeID", "*")
+    return by_tree.groupBy("treeID").applyInArrow(renumber, from_arrow_schema(_NODES))
 
 
 def portable_nodes(spark: SparkSession, classifier: Classifier, model_id: int) -> DataFrame:
@@ -71,25 +101,3 @@ def portable_nodes(spark: SparkSession, classifier: Classifier, model_id: int) -
             f"slice(class_counts, 1, {features.classes.size}) AS class_counts",
         )
     )
-
-
-def _subtree(nodes: Mapping[tuple[int, int], Row], tree: int, node_id: int, node_no: int) -> Iterator[tuple]:
-    node = nodes[tree, node_id]
-    counts = [int(count) for count in node.impurityStats]
-    if node.leftChild < 0:
-        yield tree + 1, node_no, None, None, None, counts
-        return
-
-    slot, tested, n_categories = node.split
-    children = [node.leftChild, node.rightChild]
-    if n_categories < 0:
-        yield tree + 1, node_no, slot, tested[0], None, counts
-    else:
-        going_left = {int(index) for index in tested}
-        # The last index stands for an open set of values, which no list could name. Mirror the test.
-        if n_categories - 1 in going_left:
-            going_left = set(range(n_categories)) - going_left
-            children.reverse()
-        yield tree + 1, node_no, slot, None, sorted(going_left), counts
-    for side, child in enumerate(children):
-        yield from _subtree(nodes, tree, child, 2 * node_no + side)

@@ -139,7 +139,7 @@ def export_forest_nodes(
     entry = (model_id, f"{FOREST}_{model_id}", FOREST, forest.features.classes.values)
     schema = "model_id bigint, model_name string, model_kind string, class_names array<string>"
     write_table(local_table(spark, [entry], schema), table_path(output_dir, "model_catalog"))
-    return write_table(portable_nodes(spark, forest, model_id).coalesce(1), table_path(output_dir, "model_nodes"))
+    return write_table(portable_nodes(spark, forest, model_id), table_path(output_dir, "model_nodes"))
 
 
 def train_and_score_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

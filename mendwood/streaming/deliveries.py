@@ -13,6 +13,8 @@ def first_deliveries(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     every key. Unlike its batch form, Spark's streaming deduplication shuffles all copies to one task;
     thinning them within each task first keeps a flood of copies from becoming a hot key.
     """
+    if not key:
+        raise ValueError("Without key columns, a repeated delivery cannot be told from a new row.")
     columns = list(key)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

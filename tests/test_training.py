@@ -69,7 +69,10 @@ def test_stored_classifier_scores_the_same(spark, planted, tmp_path, kind):
     assert rows_of(Classifier.load(spark, str(tmp_path)).score(planted.rows)) == rows_of(classifier.score(planted.rows))
 
 
-@pytest.mark.parametrize(("n_rows", "n_shops", "n_told_apart"), [(6000, 300, 301), (6000, 1500, 1024), (30, 30, None)])
+@pytest.mark.parametrize(
+    ("n_rows", "n_shops", "n_told_apart"),
+    [(6000, 300, 301), (6000, 1500, 1024), (12_000, 11_000, 1024), (30, 30, None)],
+)
 def test_many_categories(spark, n_rows, n_shops, n_told_apart):
     rows = spark.range(n_rows).selectExpr("id", "1 AS x", f"id % {n_shops} AS shop", "'' AS note", "id % 2 AS y")
     experiment = classify_table(rows, PLANTED, JobOptions(fit_on="all", models=(TreeSettings(),)))
