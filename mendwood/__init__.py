@@ -19,6 +19,7 @@ from mendwood.operators.records import parse_records
 from mendwood.operators.repair import RepairRules, repair_records
 from mendwood.operators.saved_trees import SavedTrees
 from mendwood.operators.terms import count_terms
+from mendwood.sources.csv_reader import scan_csv
 from mendwood.sources.text_files import scan_lines, write_records
 from mendwood.spec import Kind, TableSpec
 
@@ -46,6 +47,7 @@ __all__ = [
     "parse_records",
     "register_functions",
     "repair_records",
+    "scan_csv",
     "scan_lines",
     "write_records",
 ]

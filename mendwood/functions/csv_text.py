@@ -60,3 +60,8 @@ def raw_fields(record: str) -> str:
 def unquoted(field: str) -> str:
     """A raw field without its enclosing quotes, and with doubled quotes made single."""
     return f"""IF({field} LIKE '"%"', replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+
+
+def header_names(record: str) -> str:
+    """The column names of a header record, in lower case."""
+    return f"transform({raw_fields(record)}, field -> lower({unquoted('field')}))"

@@ -25,10 +25,14 @@ def tokens(text: str) -> str:
     return rf"IF({text} IS NULL OR {text} RLIKE r'\A\s++\z', array(), split({spaced}, ' '))"
 
 
+def is_stop_word(token: str, stop_words: Iterable[str]) -> str:
+    """Whether a lower-case token equals a stop word, whatever the case of that."""
+    return is_one_of(token, sorted({word.lower() for word in stop_words}))
+
+
 def without_stop_words(token_array: str, stop_words: Iterable[str]) -> str:
-    """The lower-case tokens that equal no stop word, in their order and with repeats."""
-    lowered = sorted({word.lower() for word in stop_words})
-    return f"filter({token_array}, token -> NOT {is_one_of('token', lowered)})"
+    """The tokens that are not stop words, in their order and with repeats."""
+    return f"filter({token_array}, token -> NOT {is_stop_word('token', stop_words)})"
 
 
 def terms(text: str, stop_words: Iterable[str]) -> str:

@@ -29,7 +29,8 @@ def carry_forward(items: DataFrame, keys: Sequence[str], span: int, fold: Fold,
 
     Positions are integers that are unique within a key and differ by at most `span`. Neighbouring
     positions are packed into bundles, the bundles' totals are carried forward in the same way, and
-    each bundle continues from what reaches it. No bundle holds more than `2 * fan_out` items.
+    each bundle continues from what reaches it. No bundle holds more than `2 * fan_out` items, and
+    `items` are computed only once.
     """
     if fan_out < 3:
         raise ValueError("fan_out must be at least 3.")
@@ -42,7 +43,7 @@ def carry_forward(items: DataFrame, keys: Sequence[str], span: int, fold: Fold,
     if span < fan_out:
         bundles = items.groupBy(*key_names).agg(packed).withColumn("carried", F.expr(fold.initial))
     else:
-        bundles = items.groupBy(*key_names, F.expr(f"position DIV {fan_out} AS position")).agg(packed)
+        bundles = checkpoint(items.groupBy(*key_names, F.expr(f"position DIV {fan_out} AS position")).agg(packed))
         total = f"""aggregate(slice(items, 2, size(items)), items[0].value,
                               (total, item) -> {fold.combine("total", "item.value")})"""
         totals = bundles.selectExpr(*key_names, "position", f"{total} AS value")

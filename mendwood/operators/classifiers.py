@@ -108,13 +108,13 @@ class Classifier:
         """Fit on all of the checkpointed rows `counted`, whose labels `features` must know."""
         if features.classes.values is None:
             raise ValueError(f"The values of {features.spec.label} are too many or too long to be classes.")
-        n_rows = counted.count()
-        if n_rows == 0:
+        # MLlib refuses a category with more values than there are rows.
+        max_categories = len(counted.selectExpr("1").take(settings.max_categories))
+        if max_categories == 0:
             log.warning("There are no rows to fit a %s on. It will predict null.", settings.kind)
             return cls(features, None)
 
-        # MLlib also refuses a category with more values than there are rows.
-        features = replace(features, max_categories=min(settings.max_categories, n_rows))
+        features = replace(features, max_categories=max_categories)
         n_bins = max([settings.max_bins, *map(features.n_categories, features.categories)])
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(features.classes.size, 2)}}
         examples = features.transform(counted).select(LABEL_INDEX, FEATURES).withMetadata(LABEL_INDEX, classes)

@@ -16,7 +16,7 @@ from mendwood.functions.quoting import identifier, literal
 def divide_files(files: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per file: `keys`, the lower-case names of its `header`, and the further `records`."""
     key_names = [identifier(key) for key in keys]
-    names = f"transform({csv_text.raw_fields('get(parts, 0)')}, field -> lower({csv_text.unquoted('field')}))"
+    names = csv_text.header_names("get(parts, 0)")
     return files.selectExpr(*key_names, f"coalesce({csv_text.records('body')}, array()) AS parts").selectExpr(
         *key_names, f"coalesce({names}, array()) AS header", "slice(parts, 2, size(parts)) AS records"
     )

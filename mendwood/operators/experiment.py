@@ -52,6 +52,10 @@ class JobOptions:
     csv_escape: str = DOUBLED_QUOTE
     models: tuple[TreeSettings, ...] = (TreeSettings(), ForestSettings())
 
+    def __post_init__(self) -> None:
+        if len({settings.kind for settings in self.models}) < len(self.models):
+            raise ValueError("A job trains at most one model of each kind. Compare settings with model_selection.tune.")
+
 
 # True dates and nothing fitted on test rows: test metrics are honest.
 HOLDOUT = JobOptions(date_reading=DateReading.CALENDAR, fit_on=FitOn.TRAIN)

@@ -14,6 +14,7 @@ either would alone. A summary therefore needs one trial per value of each count,
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +25,6 @@ from mendwood.functions.csv_text import comma_shape
 from mendwood.functions.quoting import identifier
 from mendwood.operators.block_scan import END_OF_FILE, Pending, blocks_of, cut, summarize
 from mendwood.operators.carry import Fold, carry_forward
-from mendwood.workspace import checkpoint
 
 BLOCK_LINES = 4096
 
@@ -50,7 +50,7 @@ class Blocks:
         rows: `file`, `position`, the `lines` in order, and `pieces`. A piece is the part of one fragment
             that lies in the block: the fragment's `start` line number and `outcome`, the index of the
             piece's `first` line, its `size`, and `is_wide` if it completes a record with too many fields.
-        span: the largest difference between two positions; 0 if every file is one block.
+        span: a bound on the difference between two positions; 0 if every file is one block.
     """
 
     rows: DataFrame
@@ -64,19 +64,45 @@ def find_fragments(
 
     The text of whole lines never enters a shuffle, and that of short lines only if `with_text`.
     """
-    commas, position = min_fields - 1, f"line_no DIV {block_lines}"
-    lowest, highest, first_position, last_position = lines.selectExpr(
-        "min(line_no)", "max(line_no)", f"min({position})", f"max({position})"
-    ).first()
-    if lowest is None or highest - lowest < block_lines:
+    commas = min_fields - 1
+    grid = _choose_grid(lines, file, block_lines)
+    if grid is None:
         files = _pack(lines, file, "0L", commas, with_text)
         return Blocks(_with_pieces(files, _NOTHING_PENDING, f"'{END_OF_FILE}'", commas), span=0)
 
-    span = last_position - first_position
-    summaries = _summaries(_pack(lines, file, position, commas, with_text=False), first_position, commas)
-    borders = _settle_borders(checkpoint(summaries), span)
-    blocks = _pack(lines, file, position, commas, with_text).join(borders, ["file", "position"], "left")
-    return Blocks(_with_pieces(blocks, "entering", "leaving", commas), span)
+    summaries = _summaries(_pack(lines, file, grid.position, commas, with_text=False), grid.first_position, commas)
+    borders = _settle_borders(summaries, grid.span)
+    blocks = _pack(lines, file, grid.position, commas, with_text).join(borders, ["file", "position"], "left")
+    return Blocks(_with_pieces(blocks, "entering", "leaving", commas), grid.span)
+
+
+class _Grid(NamedTuple):
+    """SQL for the position of a line's block and for the lowest position, and a bound on their difference."""
+
+    position: str
+    first_position: str
+    span: int
+
+
+def _choose_grid(lines: DataFrame, file: str, block_lines: int) -> _Grid | None:
+    """How to cut files into blocks of at most twice `block_lines` lines; None if no file needs cutting.
+
+    Line numbers with wide gaps, such as byte offsets, would leave blocks nearly empty. Blocks are then
+    widened by the average gap, provided that a count shows none of them to be overfull.
+    """
+    files = lines.groupBy(identifier(file)).agg(
+        F.expr("count(*) AS n_lines"), F.expr("min(line_no) AS lowest"), F.expr("max(line_no) AS highest")
+    )
+    average_gap = f"min((double(highest) - lowest) / n_lines) FILTER (WHERE n_lines > {block_lines})"
+    gap, lowest, highest = files.selectExpr(average_gap, "min(lowest)", "max(highest)").first()
+    if gap is None:
+        return None
+
+    width = min(max(int(gap), 1) * block_lines, 2**62)
+    if width > block_lines:
+        sizes = lines.groupBy(identifier(file), F.expr(f"line_no DIV {width}")).count()
+        width = width if sizes.where(f"count > {2 * block_lines}").isEmpty() else block_lines
+    return _Grid(f"line_no DIV {width}", f"{lowest} DIV {width}", (highest - lowest) // width + 1)
 
 
 def _pack(lines: DataFrame, file: str, position: str, commas: int, with_text: bool) -> DataFrame:
@@ -89,7 +115,7 @@ def _pack(lines: DataFrame, file: str, position: str, commas: int, with_text: bo
     return measured.groupBy("file", "position").agg(F.expr(f"sort_array(collect_list({line})) AS lines"))
 
 
-def _summaries(blocks: DataFrame, first_position: int, commas: int) -> DataFrame:
+def _summaries(blocks: DataFrame, first_position: str, commas: int) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_SUMMARY))
     def summary(shapes: pa.Array, may_inherit: pa.Array) -> pa.Array:
         return pa.array([summarize(*row, commas) for row in zip(blocks_of(shapes), may_inherit.to_pylist())], _SUMMARY)
@@ -130,12 +156,13 @@ def _composed(earlier: str, later: str) -> str:
 def _settle_borders(summaries: DataFrame, span: int) -> DataFrame:
     """For each block, the fragment `entering` it and the outcome of the one `leaving` it."""
     file_start = f"array(struct({_NOTHING_PENDING} AS pending, {_NO_ENDING} AS ending))"
+    # Flipping the bits of the positions reverses their order, for the way back.
     first_outcomes = carry_forward(summaries, ["file"], span, Fold(file_start, _composed)).selectExpr(
         "file",
-        "-position AS position",
+        "~position AS position",
         "carried[0].pending AS entering",
         f"({_trial('carried[0].pending', 'value')}).ending.outcome AS value",
     )
     next_outcome = Fold(f"'{END_OF_FILE}'", lambda farther, nearer: f"coalesce({nearer}, {farther})")
-    backward = carry_forward(checkpoint(first_outcomes), ["file"], span, next_outcome)
-    return backward.selectExpr("file", "-position AS position", "entering", "carried AS leaving")
+    backward = carry_forward(first_outcomes, ["file"], span, next_outcome)
+    return backward.selectExpr("file", "~position AS position", "entering", "carried AS leaving")

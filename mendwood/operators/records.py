@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendwood.functions.csv_text import field_count, is_well_quoted, well_quoted_head
+from mendwood.functions.csv_text import field_count, header_names, is_well_quoted, well_quoted_head
 from mendwood.functions.quoting import identifier, literal
 
 # How a quote is written inside a quoted field.
@@ -18,6 +18,16 @@ WIDE = "wide"
 BAD_QUOTES = "bad_quotes"
 
 
+def header_layout(lines: DataFrame, required: Sequence[str]) -> tuple[str, ...] | None:
+    """The lower-case names in the files' header: a first line that has all `required` ones. None if no file has one."""
+    headers = lines.where("line_no = 1").selectExpr(f"{header_names('line')} AS names")
+    complete = headers.where(f"size(array_except(array({', '.join(map(literal, required))}), names)) = 0")
+    layouts = [tuple(header.names) for header in complete.distinct().take(2)]
+    if len(layouts) > 1:
+        raise ValueError(f"Files that are repaired together need one header, but there are {layouts}.")
+    return layouts[0] if layouts else None
+
+
 def skip_headers(records: DataFrame, layout: Sequence[str]) -> DataFrame:
     """Drop the records, wherever they are, whose first field is the first name of `layout`."""
     return records.where(f"substring_index(record, ',', 1) <> {literal(layout[0])}")
@@ -43,8 +53,9 @@ def parse_records(
         head = "record"
         status = f"IF({field_count('record')} > {len(layout)}, '{WIDE}', '{OK}')"
 
-    schema = ", ".join(f"{identifier(name)} STRING" for name in layout)
-    wanted = ", ".join(f"fields.{identifier(name)}" for name in columns)
+    # Fields go by position, since a header can repeat a name.
+    schema = ", ".join(f"_{position} STRING" for position in range(len(layout)))
+    wanted = ", ".join(f"fields._{layout.index(name)} AS {identifier(name)}" for name in columns)
     options = f"map('escape', {literal(escape)}, 'charToEscapeQuoteEscaping', {literal(escape)})"
     parsed = f"from_csv(nullif(_head, ''), {literal(schema)}, {options})"
     # Later filters cannot move below a generator, where each of them would parse the record again.

@@ -8,7 +8,7 @@ numbers give the order within a file and may have gaps. Taken in that order:
   whole, has `min_fields` fields, it is a record.
 - A fragment that is pending at the end of its file is lost.
 
-`fragments` explains how this runs in parallel within one file.
+`fragments` explains how this runs in parallel within one file. The lines are read more than once.
 """
 
 from dataclasses import dataclass
@@ -38,7 +38,7 @@ class RepairRules:
         file: the column that tells files apart.
         min_fields: the number of fields of a complete record.
         joiner: what replaces a line break inside a record.
-        block_lines: the most lines that one task holds at once. It never changes the result.
+        block_lines: about how many lines of a file are handled together. It never changes the result.
     """
 
     file: str = "file_id"

@@ -43,10 +43,19 @@ def remove_stop_words(tokenized: DataFrame, spec: TableSpec) -> DataFrame:
     return tokenized.withColumn("terms", F.expr(text.without_stop_words("tokens", stop_words(spec))))
 
 
+def token_occurrences(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per token: `keep`, `text_column`, its position `token_no`, and the `token`.
+
+    Exploding the column that `tokenize` adds would make Spark split each text twice, once to skip empty arrays.
+    """
+    tokens = f"posexplode({text.tokens('_text')}) AS (token_no, token)"
+    return _stack(rows, spec, keep, identifier, "_text").selectExpr(*map(identifier, keep), "text_column", tokens)
+
+
 def term_occurrences(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per occurrence of a term: `keep`, `text_column` and `term`."""
-    terms = text.without_stop_words("tokens", stop_words(spec))
-    return tokenize(rows, spec, keep).selectExpr(*map(identifier, keep), "text_column", f"explode({terms}) AS term")
+    """The `token_occurrences` that are not stop words, with the token as `term`."""
+    tokens = token_occurrences(rows, spec, keep)
+    return tokens.where(f"NOT {text.is_stop_word('token', stop_words(spec))}").withColumnRenamed("token", "term")
 
 
 def hash_terms(rows: DataFrame, terms: str, output: str, n_buckets: int) -> DataFrame:

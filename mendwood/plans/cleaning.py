@@ -26,18 +26,29 @@ __all__ = [
 
 
 def clean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cast counts, decode colours, fill zones, expand dates, and keep complete rows with a valid label."""
+    """Turn the raw labelled profiles into typed rows that are fit for training.
+
+    A row needs a valid label, both texts, both dates and two numeric counts. Bad colours and unreadable
+    dates become 0, and a missing zone becomes `Empty`. Dates are read with month and minute swapped, as the
+    saved models expect.
+    """
     return cleaned_profiles(spark, data_dir)
 
 
 def preview_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten cleaned profiles with the lowest ids. Only these ten have their values converted."""
+    """A look at the cleaned table that is the same every time: the ten rows with the lowest ids.
+
+    Only these ten have their values converted.
+    """
     kept = raw_profiles(spark, data_dir, spread=False).where(cleaning.is_kept(PROFILES))
     return cleaning.clean_table(cleaning.preview(kept, order_by=PROFILES.key), PROFILES)
 
 
 def cast_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn both counts into numbers, null where they are malformed, and say whether both are usable."""
+    """Apply the number rule alone: both counts as doubles, null where malformed.
+
+    One row per profile. `is_usable` says whether its counts would let it through cleaning.
+    """
     counts = PROFILES.of_kind(Kind.NUMBER)
     usable = " AND ".join(f"{name} <> double('NaN')" for name in counts)
     cast = cleaning.cast_numeric(raw_profiles(spark, data_dir, spread=False), counts)
@@ -45,7 +56,10 @@ def cast_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_colors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode both colours into integers, and tell a real black from the 0 of an invalid code."""
+    """Apply the colour rule alone: both hexadecimal codes as integers.
+
+    One row per profile. The `_valid` flags tell real black from the 0 that stands in for a bad code.
+    """
     decoded = raw_profiles(spark, data_dir, spread=False).selectExpr(
         "row_id", f"{scalars.hex_value('link_color')} AS link", f"{scalars.hex_value('sidebar_color')} AS sidebar"
     )
@@ -59,12 +73,19 @@ def decode_colors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse both dates of every profile, with month and minute swapped and as true calendar dates."""
+    """Show each profile date in both readings side by side.
+
+    One row per profile and date column. `10/26/15 12:40` is 26 October 2015 as `calendar_at`, but minute 10
+    of month 40, in April 2018, as `swapped_at`.
+    """
     return quality.both_date_readings(raw_profiles(spark, data_dir), PROFILES.of_kind(Kind.DATE), PROFILES.key)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand both dates, in both readings, into epoch, hour, month, weekday and day of the year."""
+    """List the five date features that each reading would give a model.
+
+    One row per profile, date column and reading. All are in UTC, and all are 0 for an unreadable date.
+    """
     readings = "stack(2, 'swapped', swapped_at, 'calendar', calendar_at) AS (reading, instant)"
     fields = [f"{dates.calendar_field('instant', field)} AS {field}" for field in dates.CALENDAR_FIELDS]
     instants = parse_dates(spark, data_dir).selectExpr("row_id", "date_column", readings)
@@ -72,7 +93,10 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_cleaning_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the seven cleaning functions, and apply them to the profiles from plain SQL."""
+    """Clean profile values from plain SQL, through the registered functions.
+
+    One row per profile, none dropped, with the same values that `clean_profiles` gives.
+    """
     register_functions(spark, PROFILES.date_reading)
     return spark.sql(
         """SELECT row_id,
@@ -89,7 +113,11 @@ def sql_cleaning_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine, in `rejected`, the raw profiles that cleaning drops, and list their failing columns."""
+    """Explain why cleaning drops the profiles that it drops.
+
+    One row per dropped profile, naming all its failing columns. The table `rejected` keeps their raw values
+    too.
+    """
     output_dir = output_dir or new_folder(spark, "quarantine")
     rejected = quality.rejected_rows(raw_profiles(spark, data_dir, spread=False), PROFILES)
     stored = write_table(rejected, f"{output_dir}/rejected")
@@ -97,10 +125,16 @@ def rejected_profiles(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def column_defect_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing and malformed values per column, including those that cleaning hides behind defaults."""
+    """Profile the dirt in each raw column: null, empty, distinct and malformed values.
+
+    `n_defaulted` counts the rows that reach training with a default in place of a real value.
+    """
     return quality.column_defects(raw_profiles(spark, data_dir), PROFILES)
 
 
 def date_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many date features change when the swapped month and minute are corrected."""
+    """Quantify the damage of the swapped date reading, before deciding to retrain without it.
+
+    One row per date column and calendar field, with the share of cleaned rows that would change.
+    """
     return quality.date_reading_changes(raw_profiles(spark, data_dir), PROFILES)

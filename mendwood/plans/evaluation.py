@@ -1,4 +1,7 @@
-"""Evaluating models by what they said in the table `prediction_log`."""
+"""Evaluating models by what they said in the table `prediction_log`.
+
+A prediction that was logged several times counts once. Metrics ignore rows without a label or a prediction.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,43 +59,65 @@ def _with_predicted_gender(rows: DataFrame, data_dir: str) -> DataFrame:
 
 
 def decode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn logged class indexes back into class names, with each model's own dictionary."""
+    """Make the log readable: class names in place of indexes, one row per prediction.
+
+    Models number the classes differently, so each is decoded by its own catalog entry. Unknown indexes give
+    null.
+    """
     logged = _logged(spark, data_dir, "true", "split_name", *_INDEXES)
     names = {"label_index": "gender", "predicted_index": "predicted_gender"}
     return predictions.decode_labels(logged, read_table(spark, data_dir, "model_catalog"), names).drop(*_INDEXES)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each model's test rows by true and predicted class."""
+    """Show which classes each model mixes up on its test rows.
+
+    One row per model, label and prediction that occur together.
+    """
     cells = _test_cells(spark, data_dir).toDF("model_id", *_INDEXES, "n_rows")
     return _with_predicted_gender(cells, data_dir).select("model_id", *_INDEXES, "predicted_gender", "n_rows")
 
 
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report precision, recall and F1 for every class, model and side of the split."""
+    """Break each model's quality down by class: precision, recall and F1 on both sides of its split.
+
+    This exposes a class that is never predicted, which averages hide.
+    """
     return metrics.class_metrics(_cells(spark, data_dir), _SIDE).withColumnRenamed("class", "class_index")
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report weighted F1, precision and recall, and accuracy, for every model and side of the split."""
+    """Give the headline figures of each model on both sides of its split.
+
+    F1, precision and recall are averaged over the classes by their shares of the labels.
+    """
     return metrics.weighted_metrics(_cells(spark, data_dir), _SIDE).drop("n_correct")
 
 
 def overfitting_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the models by test F1, beside their training F1 and the majority-class baseline."""
+    """Line the models up by test F1, and show how much of its training F1 each one keeps.
+
+    `baseline_accuracy` is what always naming the most frequent training class would score.
+    """
     names = read_table(spark, data_dir, "model_catalog").select("model_id", "model_name")
     ranked = predictions.rank_models(_cells(spark, data_dir))
     return ranked.join(names, "model_id", "left").select(*names.columns, *ranked.drop("model_id").columns)
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare models pairwise on the test rows they share: where they agree, and where only one is right."""
+    """Tell whether models make the same mistakes, or would complement each other.
+
+    One row per pair of models with common test rows. Predictions are compared by class name.
+    """
     named = _with_predicted_gender(_logged(spark, data_dir, _TESTED, *_INDEXES), data_dir)
     return predictions.pairwise_agreement(named, "predicted_gender")
 
 
 def metrics_by_time_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the time zones in which each model does badly on test rows."""
+    """Slice each model's test accuracy and F1 by the profile's time zone, to spot regions that it serves badly.
+
+    Predictions whose profile is gone are left out.
+    """
     by = ["model_id", "user_timezone"]
     zones = raw_profiles(spark, data_dir, spread=False).select("row_id", "user_timezone")
     located = _logged(spark, data_dir, _TESTED, *_INDEXES).join(fill_category(zones, ["user_timezone"]), "row_id")
@@ -101,7 +126,10 @@ def metrics_by_time_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each model's per-post predictions into one class per account, by majority vote."""
+    """Settle on one class per account, from what a model said about each of its posts.
+
+    Ties go to the lowest index, and `vote_share` says how clear the vote was.
+    """
     accounts = raw_profiles(spark, data_dir, spread=False).select("row_id", "account_id")
     votes = _logged(spark, data_dir, "predicted_index IS NOT NULL", "predicted_index").join(accounts, "row_id")
     winners = _with_predicted_gender(predictions.majority_vote(votes, "account_id"), data_dir)
@@ -109,13 +137,19 @@ def account_majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check on test rows whether each model's stated confidence matches how often it is right."""
+    """Tell whether a model's confidence can be trusted, in ten bins of its test rows.
+
+    `accuracy_from_here` is the accuracy of acting only on predictions that are at least that confident.
+    """
     tested = _logged(spark, data_dir, f"{_TESTED} AND {HAS_CONFIDENCE}", *_INDEXES, f"{CONFIDENCE} AS confidence")
     return predictions.calibration(tested)
 
 
 def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each model's most confident test mistakes per true class, with the profile's texts."""
+    """Pull the test rows on which a model was surest and wrong, with their texts, for a person to read.
+
+    They often turn out to be mislabelled. Each model and true class gives its `ERRORS_PER_CLASS` worst.
+    """
     is_error = f"{_TESTED} AND label_index <> predicted_index AND {HAS_CONFIDENCE}"
     errors = _logged(spark, data_dir, is_error, *_INDEXES, f"{CONFIDENCE} AS confidence")
     worst = checkpoint(predictions.most_confident(errors, ERRORS_PER_CLASS)).withColumnRenamed("rank", "error_rank")
@@ -128,5 +162,8 @@ def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put 95% bootstrap intervals around each model's test accuracy and weighted F1."""
+    """Say how far each model's test accuracy and F1 could be off by the luck of the test sample.
+
+    The bounds enclose 95% of bootstrap resamples, and are the same on every run.
+    """
     return metrics.bootstrap_intervals(_test_cells(spark, data_dir), ["model_id"], ["accuracy", "weighted_f1"])

@@ -1,6 +1,9 @@
-"""From the physical lines of large CSV exports to the cleaned profile table."""
+"""From the physical lines of large CSV exports to the cleaned profile table.
 
-from dataclasses import replace
+Every job takes its lines from the table `export_lines`, or from the text files in `text_dir`.
+"""
+
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,34 +24,74 @@ __all__ = [
     "load_clean_export",
 ]
 
-EXPORT_RULES = repair.RepairRules(file="file_id", min_fields=len(EXPORT_FIELDS))
 # Ids inside an export can repeat or be junk, so a record is known by where it starts.
 EXPORTED_PROFILES = replace(PROFILES, key=("file_id", "line_no"))
 
 
-def export_lines(spark: SparkSession, data_dir: str, text_dir: str | None = None) -> DataFrame:
-    """The table `export_lines`, or the lines of the files in `text_dir`, whose names are then the ids."""
+@dataclass(frozen=True)
+class Export:
+    """The `lines` of export files (`file_id`, `line_no`, `line`), and the names of a record's fields."""
+
+    lines: DataFrame
+    layout: tuple[str, ...]
+
+    @property
+    def rules(self) -> repair.RepairRules:
+        return repair.RepairRules(file="file_id", min_fields=len(self.layout))
+
+    def repaired(self) -> DataFrame:
+        return repair.repair_records(self.lines, self.rules)
+
+    def parse(self, repaired: DataFrame, output_dir: str, escape: str = records.DOUBLED_QUOTE) -> DataFrame:
+        """Stored, repaired records as raw profiles. Badly quoted ones also go to the table `bad_records`."""
+        if escape == records.DOUBLED_QUOTE:
+            write_table(records.badly_quoted(repaired, self.layout).hint("rebalance"), f"{output_dir}/bad_records")
+        parsed = records.parse_records(repaired, self.layout, PROFILES.columns, escape)
+        return parsed.select(*EXPORTED_PROFILES.key, "status", *PROFILES.columns)
+
+    def load(self, output_dir: str, escape: str = records.DOUBLED_QUOTE) -> DataFrame:
+        """Write the repaired files to `repaired`, and read them back as raw profiles.
+
+        Each record keeps its line number as a leading field. Records are single lines now, so any
+        number of tasks can read one file.
+        """
+        folder = f"{output_dir}/repaired"
+        text_files.write_records(self.repaired(), folder, numbered=True)
+        stored = text_files.read_numbered_records(self.lines.sparkSession, folder, self.lines.schema["file_id"])
+        return self.parse(stored, output_dir, escape)
+
+
+def read_export(spark: SparkSession, data_dir: str, text_dir: str | None = None) -> Export:
+    """The table `export_lines`, which has the standard layout, or the files in `text_dir`.
+
+    The ids of files are their paths in that folder, and their header may give another layout.
+    """
     if text_dir is None:
-        return read_table(spark, data_dir, "export_lines")
-    return text_files.scan_lines(spark, text_dir).withColumnRenamed("file", "file_id")
+        return Export(read_table(spark, data_dir, "export_lines"), EXPORT_FIELDS)
+    lines = text_files.scan_lines(spark, text_dir).withColumnRenamed("file", "file_id")
+    return Export(lines, records.header_layout(lines, PROFILES.columns) or EXPORT_FIELDS)
+
 
+def count_fields(spark: SparkSession, data_dir: str, text_dir: str | None = None) -> DataFrame:
+    """Tell whole export lines from torn ones.
 
-def count_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fields of every export line, ignoring quoted commas, and flag the short lines."""
-    return repair.count_fields(export_lines(spark, data_dir), EXPORT_RULES.min_fields).drop("line")
+    One row per line. Only commas with an even number of quotes to their right separate fields, and a line
+    is complete if it has at least as many fields as the layout.
+    """
+    export = read_export(spark, data_dir, text_dir)
+    return repair.count_fields(export.lines, len(export.layout)).drop("line")
 
 
 def repair_export_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, text_dir: str | None = None
 ) -> DataFrame:
-    """Rejoin the records that line breaks have torn apart.
+    """Put torn export records back together, so that each is one line again.
 
-    Writes the repaired files to `repaired`, and returns the table `records`, which also says where
-    each record starts and how many lines it was made of.
+    The mended files go to `repaired`. The result is the table `records`, which also says where each record
+    starts and how many lines it was made of. Line breaks inside a record become `<br>`.
     """
     output_dir = output_dir or new_folder(spark, "repair")
-    lines = export_lines(spark, data_dir, text_dir)
-    repaired = write_table(repair.repair_records(lines, EXPORT_RULES), f"{output_dir}/records")
+    repaired = write_table(read_export(spark, data_dir, text_dir).repaired(), f"{output_dir}/records")
     text_files.write_records(repaired, f"{output_dir}/repaired")
     return repaired
 
@@ -56,56 +99,55 @@ def repair_export_files(
 def repair_lost_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, text_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine, in `lost_lines`, the lines that repair puts in no record, with the reason."""
+    """Keep the lines that repair discards, in the table `lost_lines`.
+
+    Their fragment was `displaced` by a whole line or cut off by the `end_of_file`. With the repaired
+    records, they account for every input line.
+    """
     output_dir = output_dir or new_folder(spark, "repair")
-    lost = repair.lost_lines(export_lines(spark, data_dir, text_dir), EXPORT_RULES)
-    return write_table(lost, f"{output_dir}/lost_lines")
+    export = read_export(spark, data_dir, text_dir)
+    return write_table(repair.lost_lines(export.lines, export.rules), f"{output_dir}/lost_lines")
 
 
 def repair_audit(spark: SparkSession, data_dir: str, text_dir: str | None = None) -> DataFrame:
-    """Report per export file how much was intact, rejoined, too wide or lost."""
-    return repair.audit_files(export_lines(spark, data_dir, text_dir), EXPORT_RULES)
+    """Sum up each export file's damage, to find the senders that break records.
+
+    One row per file: its whole, rejoined and lost lines, its over-wide records, and its longest run of
+    short lines.
+    """
+    export = read_export(spark, data_dir, text_dir)
+    return repair.audit_files(export.lines, export.rules)
 
 
 def parse_export_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, text_dir: str | None = None
 ) -> DataFrame:
-    """Read the label and the inputs from every repaired record; quarantine badly quoted ones in `bad_records`."""
+    """Split the repaired records into the label and the nine inputs, still as text.
+
+    One row per record other than a header, with a `status` of `ok`, `wide` or `bad_quotes`. The last kind
+    has no values, and its text is kept in the table `bad_records`.
+    """
     output_dir = output_dir or new_folder(spark, "parse")
-    lines = export_lines(spark, data_dir, text_dir)
-    repaired = write_table(repair.repair_records(lines, EXPORT_RULES), f"{output_dir}/records")
-    return _parse(repaired, output_dir, records.DOUBLED_QUOTE)
+    export = read_export(spark, data_dir, text_dir)
+    return export.parse(write_table(export.repaired(), f"{output_dir}/records"), output_dir)
 
 
 def csv_escape_impact(spark: SparkSession, data_dir: str, text_dir: str | None = None) -> DataFrame:
-    """Measure how many values earlier loads got wrong by taking the backslash for the CSV escape."""
-    repaired = repair.repair_records(export_lines(spark, data_dir, text_dir), EXPORT_RULES)
-    return records.escape_differences(repaired, EXPORT_FIELDS, PROFILES.columns)
+    """Count the values that earlier loads got wrong by taking the backslash for the CSV escape.
 
-
-def load_export(lines: DataFrame, output_dir: str, escape: str = records.DOUBLED_QUOTE) -> DataFrame:
-    """Write the repaired files to `repaired`, and read them back as raw profiles.
-
-    Each record keeps its line number as a leading field. Records are single lines now, so any number
-    of tasks can read one file.
+    One row per column. It shows whether models that were trained on those loads need retraining.
     """
-    folder = f"{output_dir}/repaired"
-    text_files.write_records(repair.repair_records(lines, EXPORT_RULES), folder, numbered=True)
-    repaired = text_files.read_numbered_records(lines.sparkSession, folder, lines.schema["file_id"])
-    return _parse(repaired, output_dir, escape)
+    export = read_export(spark, data_dir, text_dir)
+    return records.escape_differences(export.repaired(), export.layout, PROFILES.columns)
 
 
 def load_clean_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, text_dir: str | None = None
 ) -> DataFrame:
-    """Repair, parse and clean the export, and store the profiles as the table `cleaned`."""
+    """Take an export all the way to the table `cleaned`: repair, parse and clean.
+
+    The columns and rules are those of `clean_profiles`, but a row is known by its file and first line.
+    """
     output_dir = output_dir or new_folder(spark, "load")
-    raw = load_export(export_lines(spark, data_dir, text_dir), output_dir)
+    raw = read_export(spark, data_dir, text_dir).load(output_dir)
     return write_table(clean_table(raw, EXPORTED_PROFILES), f"{output_dir}/cleaned")
-
-
-def _parse(repaired: DataFrame, output_dir: str, escape: str) -> DataFrame:
-    if escape == records.DOUBLED_QUOTE:
-        write_table(records.badly_quoted(repaired, EXPORT_FIELDS).hint("rebalance"), f"{output_dir}/bad_records")
-    parsed = records.parse_records(repaired, EXPORT_FIELDS, PROFILES.columns, escape)
-    return parsed.select(*EXPORTED_PROFILES.key, "status", *PROFILES.columns)

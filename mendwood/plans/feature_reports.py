@@ -24,25 +24,39 @@ WIDE_RANGED_FEATURES = ("link_color", "sidebar_color", "tweet_count", "account_c
 
 
 def bucket_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the hashed features: which terms fall into each bucket, and how badly they collide."""
+    """Put words to the anonymous buckets, so that a tree's tests can be understood.
+
+    One row per used bucket: its most frequent term, and how many others share it.
+    """
     return feature_stats.bucket_vocabulary(cleaned_profiles(spark, data_dir), with_stop_words(spark, data_dir))
 
 
 def bucket_class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which buckets tell the classes apart among the training rows, by the impurity they leave."""
+    """Rate each bucket as a first split of the training rows.
+
+    The further `impurity_after` lies below `impurity_before`, the more the bucket's presence says about the
+    class.
+    """
     spec = with_stop_words(spark, data_dir)
     training = keyed_split(cleaned_profiles(spark, data_dir), spec.key).where(IS_TRAIN)
     return feature_stats.bucket_separation(count_terms(training, spec), spec, sorted(spec.classes))
 
 
 def feature_slot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize every slot per class, to find dead, constant or out-of-range features."""
+    """Sanity-check the vectors: range, mean and number of non-zero values of every slot, per class.
+
+    Slots that are never set have rows too, since they are what the check is for.
+    """
     experiment = featurized_profiles(spark, data_dir)
     return feature_stats.slot_summary(experiment.features.assemble(experiment.rows), experiment.features.spec)
 
 
 def feed_bucket_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each bucket's frequency in the scorable feed with that in the cleaned profiles, to see when to refit."""
+    """Tell whether the feed's wording has moved away from that of the training data.
+
+    One row per text column and bucket. A `drift_ratio` far from 1 means that the fitted weights are out of
+    date.
+    """
     spec = with_stop_words(spark, data_dir)
     feed = profile_feed(spark, data_dir).where(is_scorable(spec))
     base = cleaned_profiles(spark, data_dir)
@@ -50,15 +64,25 @@ def feed_bucket_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_bin_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find cut points that divide each wide-ranged feature into as many equally filled bins as the trees use."""
+    """Sketch where the trees' bin borders would fall for the features with wide ranges.
+
+    One row per feature and border. Repeated thresholds reveal values, such as default zeros, that fill
+    several bins.
+    """
     return feature_stats.bin_thresholds(cleaned_profiles(spark, data_dir), WIDE_RANGED_FEATURES, TreeSettings.max_bins)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct terms per text column and class, to judge whether the buckets suffice."""
+    """Sketch how crowded the buckets are: distinct terms per text column and class, and over `all` classes.
+
+    Occurrences are exact, and distinct counts are usually within 1%.
+    """
     return feature_stats.vocabulary_size(cleaned_profiles(spark, data_dir), with_stop_words(spark, data_dir))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the terms that make up 0.2% or more of a class's posts or descriptions, with estimated counts."""
+    """Sketch each class's most common terms, which are candidates for the stop list.
+
+    Every term with 0.2% of a class's occurrences in a text column is listed, and none with under 0.1%.
+    """
     return feature_stats.frequent_terms(cleaned_profiles(spark, data_dir), with_stop_words(spark, data_dir))

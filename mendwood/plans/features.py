@@ -39,7 +39,10 @@ def zone_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
 
 
 def index_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Number the classes by falling frequency, and keep that dictionary as the table `classes`."""
+    """Number the classes from the most frequent down.
+
+    The dictionary is stored as `classes`, so that predicted indexes can be turned back into names.
+    """
     output_dir = output_dir or new_folder(spark, "labels")
     classes = Dictionary.fit(cleaned_profiles(spark, data_dir, spread=False), "gender")
     classes.save(f"{output_dir}/classes")
@@ -47,7 +50,10 @@ def index_labels(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def index_time_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the feed's zones with the dictionary of the cleaned profiles; unseen zones share one index."""
+    """Give each feed row the zone index that a model of the cleaned profiles would see.
+
+    Zones that training never met share the index after the last one, and are flagged.
+    """
     zones = zone_dictionary(spark, data_dir)
     feed = profile_feed(spark, data_dir, ["user_timezone"])
     encoded = zones.encode(cleaning.fill_category(feed, ["user_timezone"]), "user_timezone", "zone_index")
@@ -55,13 +61,19 @@ def index_time_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split posts and descriptions into lower-case tokens, one row per token."""
-    tokenized = terms.tokenize(raw_profiles(spark, data_dir), PROFILES, PROFILES.key)
-    return tokenized.selectExpr("row_id", "text_column", "posexplode(tokens) AS (token_no, token)")
+    """Show the first text step: one row per lower-case token of every post and description.
+
+    Each single white space character splits, so punctuation stays attached and double spaces give empty
+    tokens.
+    """
+    return terms.token_occurrences(raw_profiles(spark, data_dir), PROFILES, PROFILES.key)
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the stop words from each post and description, and count what was there and what is left."""
+    """Show the second text step: what is left of each text without its stop words.
+
+    One row per text that is not null, with its terms joined by spaces and the counts before and after.
+    """
     spec = with_stop_words(spark, data_dir)
     filtered = terms.remove_stop_words(terms.tokenize(raw_profiles(spark, data_dir), spec, spec.key), spec)
     return filtered.selectExpr(
@@ -70,29 +82,38 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the terms of each post and description in hashed buckets."""
+    """Show the third text step: each text's terms, counted in hash buckets.
+
+    One row per text and used bucket. Hashing needs no vocabulary, at the price that terms can collide.
+    """
     spec = with_stop_words(spark, data_dir)
     return terms.bucket_counts(terms.count_terms(raw_profiles(spark, data_dir), spec), spec, spec.key)
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the inverse document frequency of every bucket, separately for posts and descriptions."""
+    """Work out how rare each bucket is among the cleaned profiles, per text column.
+
+    Every bucket has a row, used or not. Its `idf` is ln((documents + 1) / (documents that use it + 1)).
+    """
     spec = with_stop_words(spark, data_dir)
     return terms.idf_weights(terms.bucket_uses(terms.count_terms(cleaned_profiles(spark, data_dir), spec), spec), spec)
 
 
 def tf_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight each cleaned profile's hashed term counts by inverse document frequency."""
+    """Show the finished text features: each cleaned profile's bucket counts times their `idf`.
+
+    Weights are not normalized, and those that are zero have no row.
+    """
     spec = with_stop_words(spark, data_dir)
     texts = cleaned_profiles(spark, data_dir).select("row_id", "text", "description")
     return terms.tf_idf(checkpoint(terms.count_terms(texts, spec)), spec, spec.key)
 
 
 def featurize_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the model input from all cleaned profiles, and return it slot by slot.
+    """Make the training vectors, with features fitted on all cleaned profiles.
 
-    The table `vectors` gets one label and one vector per profile, and `features` the fitted
-    dictionaries and weights.
+    The table `vectors` gets one label and one vector per profile, and `features` the fitted dictionaries
+    and weights. The result has a row per slot, except for text slots that are zero.
     """
     output_dir = output_dir or new_folder(spark, "featurize")
     experiment = featurized_profiles(spark, data_dir)
@@ -102,14 +123,20 @@ def featurize_profiles(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def featurize_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the model input without leakage: true calendar dates, and nothing fitted on test rows."""
+    """Make the vectors for an honest test: true calendar dates, and features fitted on training rows only.
+
+    The result is laid out like that of `featurize_profiles`, and also names each row's side.
+    """
     vectors = featurized_profiles(spark, data_dir, HOLDOUT).vectors()
     slots = slot_values(vectors, PROFILES, ["row_id", "split_name", LABEL_INDEX])
     return slots.select("row_id", "slot", "split_name", LABEL_INDEX, "slot_value")
 
 
 def featurize_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and store `features` on the labelled profiles, and apply the stored ones to the scorable feed."""
+    """Make vectors for the scorable feed rows with `features` that were fitted, stored and loaded again.
+
+    New rows thus get exactly the slots that a model was trained on, and never influence them.
+    """
     folder = f"{output_dir or new_folder(spark, 'featurize')}/features"
     featurized_profiles(spark, data_dir).features.save(folder)
     features = FeatureModel.load(spark, folder)
@@ -119,18 +146,27 @@ def featurize_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the cleaned profiles 70/30 by their ids, the same way whatever the data's layout."""
+    """Assign each cleaned profile to training or test by a hash of its id.
+
+    About 70% train. A row stays on its side when the table grows or is rewritten.
+    """
     ids = cleaned_profiles(spark, data_dir, spread=False).select("row_id")
     return splitting.keyed_split(ids, PROFILES.key)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the cleaned profiles 70/30 at random with a fixed seed, as for a table without a key."""
+    """Assign each cleaned profile to training or test by a seeded draw, as tables without a key must.
+
+    About 70% train. The split repeats only as long as the stored input stays the same.
+    """
     return splitting.random_split(cleaned_profiles(spark, data_dir, spread=False).select("row_id", "gender"))
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the class mix on both sides of the keyed split, and the majority class that a model must beat."""
+    """Check that the keyed split left the classes in similar shares on both sides.
+
+    The test share of the class marked `is_majority` is the accuracy of guessing, which a model has to beat.
+    """
     cleaned = cleaning.clean_table(raw_profiles(spark, data_dir, spread=False), PROFILES, ["account_id"])
     balance = splitting.class_balance(splitting.keyed_split(cleaned, PROFILES.key), "gender", "account_id")
     return balance.withColumnRenamed("n_groups", "n_accounts")

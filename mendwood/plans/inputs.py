@@ -10,14 +10,17 @@ from mendwood.local import collect_at_most
 from mendwood.operators.cleaning import clean_table, select_columns
 from mendwood.operators.saved_trees import SavedTrees
 from mendwood.profiles import PROFILES
-from mendwood.sources.tables import read_table
+from mendwood.sources import filesystem
+from mendwood.sources.tables import read_table, table_path
 from mendwood.spec import TableSpec
 
 MAX_STOP_WORDS = 50_000
 
 
 def with_stop_words(spark: SparkSession, data_dir: str, spec: TableSpec = PROFILES) -> TableSpec:
-    """`spec` with the words of the table `stop_words`."""
+    """`spec` with the words of the table `stop_words`. Without that table, it keeps Spark's English list."""
+    if not filesystem.matching(spark, table_path(data_dir, "stop_words")):
+        return spec
     words = collect_at_most(read_table(spark, data_dir, "stop_words").select("word"), MAX_STOP_WORDS, "stop words")
     return replace(spec, stop_words=tuple(sorted(row.word for row in words)))
 

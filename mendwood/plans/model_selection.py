@@ -32,12 +32,20 @@ INPUT_GROUPS = {
 
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the forest's depth and smallest leaf on validation rows, then test only the winner."""
+    """Search a small grid of depths and leaf sizes for the forest.
+
+    One row per setting, scored on a fifth of the training rows. Only the chosen one is refitted and meets
+    the test rows, so its `test_f1` is unbiased.
+    """
     return model_selection.tune(featurized_profiles(spark, data_dir, HOLDOUT), FOREST_GRID, FIT_HASH_LIMIT)
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give every profile an out-of-fold prediction by tree and forest. Metrics per fold go to `report`."""
+    """Predict every cleaned profile with a tree and a forest that never saw it.
+
+    Features and models are refitted for each fold. The result is stored as `predictions`, and metrics per
+    model and fold as `report`.
+    """
     output_dir = output_dir or new_folder(spark, "cross-validation")
     spec = with_stop_words(spark, data_dir)
     rows = counted_rows(raw_profiles(spark, data_dir), spec)
@@ -53,10 +61,16 @@ def cross_validate_models(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which inputs the tree depends on, by refitting it without one group of them at a time."""
+    """Price each group of inputs by the test accuracy that the tree loses without it.
+
+    One row per group; `none` is the tree with all inputs.
+    """
     return model_selection.ablate(featurized_profiles(spark, data_dir), INPUT_GROUPS, TreeSettings())
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether more labelled profiles would help, by fitting the forest on growing samples."""
+    """Decide whether labelling more profiles pays: train the forest on nested samples of growing size.
+
+    All are tested on the same rows. A test accuracy that still climbs at the end argues for more data.
+    """
     return model_selection.learning_curve(featurized_profiles(spark, data_dir), SAMPLE_HASH_LIMITS, ForestSettings())

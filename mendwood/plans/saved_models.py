@@ -12,24 +12,39 @@ __all__ = ["score_saved_models", "saved_node_traffic", "prune_saved_trees", "for
 
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify each scorable feed row once with every saved model."""
+    """Classify the feed with every model that has saved nodes.
+
+    One row per model and scorable feed row, however often that was delivered. Labels are not needed.
+    """
     scorable = clean_inputs(profile_feed(spark, data_dir), PROFILES)
     scored = saved_models(spark, data_dir).score(scorable, PROFILES.key)
     return scored.withColumnRenamed("predicted_label", "predicted_gender")
 
 
 def saved_node_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for every saved node, the labelled profiles that reach it and how often its class is right."""
+    """Find the branches of saved trees that today's profiles avoid, or that mislead them.
+
+    One row per node, reached or not: the cleaned profiles that arrive there, and how many are of the node's
+    class.
+    """
     traffic = saved_models(spark, data_dir).node_traffic(cleaned_profiles(spark, data_dir))
     return traffic.drop("is_leaf").withColumnRenamed("node_label", "node_gender")
 
 
 def prune_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut those branches from the saved single trees that do not help on the labelled profiles."""
+    """Simplify the saved single trees, judging them by the cleaned profiles, which they were not trained on.
+
+    A branch stays only if it makes fewer errors than a leaf in its place would. The result has the
+    remaining nodes.
+    """
     traffic = saved_models(spark, data_dir, TREE).node_traffic(cleaned_profiles(spark, data_dir))
     return prune(traffic).withColumnRenamed("node_label", "node_gender")
 
 
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how accuracy grows as a saved forest's trees are added one by one, to see how many it needs."""
+    """Find out how many of a saved forest's trees are worth their scoring time.
+
+    One row per forest and number of trees: accuracy on the cleaned profiles, and how many the last tree
+    changed.
+    """
     return saved_models(spark, data_dir, FOREST).size_curve(cleaned_profiles(spark, data_dir))

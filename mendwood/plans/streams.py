@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mendwood.operators.classifiers import FOREST
 from mendwood.operators.splitting import IS_TEST
-from mendwood.plans.exports import EXPORT_RULES
 from mendwood.plans.features import zone_dictionary
 from mendwood.plans.inputs import raw_profiles, saved_models, with_stop_words
 from mendwood.plans.uploads import by_upload, land_uploads
@@ -48,22 +47,28 @@ def _replay(spark: SparkSession, data_dir: str, table: str, output_dir: str | No
 
 
 def stream_repair_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the uploads in a folder, and repair them batch by batch as a stream picks them up."""
+    """Mend the uploads file by file as they land, appending their records to a stored table.
+
+    The rules are those of `repair_export_files`.
+    """
     output_dir = output_dir or new_folder(spark, "stream")
     files_per_batch = max(1, math.ceil(read_table(spark, data_dir, "upload_files").count() / N_BATCHES))
     landing = land_uploads(spark, data_dir, output_dir)
-    stream = repair_arriving_files(spark, landing, Destination(output_dir), files_per_batch, EXPORT_RULES)
-    return by_upload(stream.finish())
+    return by_upload(repair_arriving_files(spark, landing, Destination(output_dir), files_per_batch).finish())
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean labelled profiles as they arrive, and append each once to the cleaned table."""
+    """Grow the cleaned table from the feed: each labelled row that passes `clean_profiles` is appended once."""
     rows, destination = _replay(spark, data_dir, "profile_feed", output_dir)
     return feed.clean_feed(rows, PROFILES, destination, keep=["account_id", "observed_at"]).finish()
 
 
 def stream_score_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Classify arriving profiles with the saved forests into `predictions`, and keep `daily` class counts."""
+    """Score the feed continuously with the saved forests.
+
+    Each prediction is appended once to `predictions`. The result, `daily`, counts them by the UTC day on
+    which the profile was observed.
+    """
     rows, destination = _replay(spark, data_dir, "profile_feed", output_dir)
     predictions = destination.part("predictions")
     feed.score_feed(rows, saved_models(spark, data_dir, FOREST), predictions).finish()
@@ -72,31 +77,44 @@ def stream_score_feed(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def upsert_account_classes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each account's current class, by the saved forests, up to date as batches of profiles arrive."""
+    """Maintain the class that the saved forests currently give each account.
+
+    An account is described by its most recently observed scorable row, whenever that arrives.
+    """
     rows, destination = _replay(spark, data_dir, "profile_feed", output_dir)
     current = feed.track_current_classes(rows, saved_models(spark, data_dir, FOREST), "account_id", destination)
     return current.finish().drop("predicted_index").withColumnRenamed("predicted_label", "predicted_gender")
 
 
 def stream_idf_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep inverse document frequencies current as labelled profiles arrive, without rereading earlier ones."""
+    """Carry `idf_weights` forward over the labelled feed rows, batch by batch.
+
+    The result equals one fit on the cleaned profiles and the feed together.
+    """
     rows, destination = _replay(spark, data_dir, "profile_feed", output_dir)
     return feed.refresh_idf(rows, raw_profiles(spark, data_dir), with_stop_words(spark, data_dir), destination).finish()
 
 
 def stream_hourly_input_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch the feed hour by hour for late, unlabelled and unscorable rows, and for zones never seen in training."""
+    """Monitor the feed's quality per UTC hour of observation.
+
+    It counts the rows that came over an hour late, have a label, can be scored, or have a zone unknown to
+    training.
+    """
     rows, destination = _replay(spark, data_dir, "profile_feed", output_dir)
     hourly = feed.watch_input_health(rows, PROFILES, "user_timezone", zone_dictionary(spark, data_dir), destination)
     return hourly.finish().withColumnRenamed("n_unseen", "n_unseen_zone")
 
 
 def stream_confusion_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep running confusion counts for every model as its predictions are logged."""
+    """Tally the log as it grows: rows and the latest scoring time per model, side, label and prediction."""
     return monitoring.count_confusion(*_replay(spark, data_dir, "prediction_log", output_dir)).finish()
 
 
 def stream_rolling_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track each model's test metrics over sliding seven-day windows, to notice decay."""
+    """Catch a model that is getting worse: its test metrics over the seven days from every UTC midnight.
+
+    Late rows correct the windows that they belong to.
+    """
     rows, destination = _replay(spark, data_dir, "prediction_log", output_dir)
     return monitoring.track_rolling_metrics(rows.where(IS_TEST), destination).finish().drop("n_correct")

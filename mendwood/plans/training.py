@@ -11,7 +11,7 @@ from mendwood.operators.experiment import COMPATIBLE, HOLDOUT, PARITY, Experimen
 from mendwood.operators.features import FEATURES, LABEL_INDEX
 from mendwood.operators.terms import count_terms
 from mendwood.operators.tree_export import portable_nodes, tree_nodes
-from mendwood.plans.exports import EXPORTED_PROFILES, export_lines, load_export
+from mendwood.plans.exports import EXPORTED_PROFILES, read_export
 from mendwood.plans.features import featurized_profiles
 from mendwood.plans.inputs import profile_feed, raw_profiles, with_stop_words
 from mendwood.profiles import PROFILES
@@ -58,13 +58,14 @@ def classify_export(
     text_dir: str | None = None,
     options: JobOptions = COMPATIBLE,
 ) -> DataFrame:
-    """The whole job, from broken export files to confusion counts and metrics for a tree and a forest.
+    """Run everything: repair and clean an export, train a tree and a forest on it, and report on both.
 
-    It shows ten parsed and ten featurized rows on the way, and stores its result as `report`. A rerun
+    The result, stored as `report`, has one row per model, side and true class: how its rows were predicted,
+    and the metrics of that model and side. Ten parsed and ten featurized rows are shown on the way. A rerun
     replaces whatever an earlier or interrupted run has left.
     """
     output_dir = output_dir or new_folder(spark, "classify")
-    parsed = load_export(export_lines(spark, data_dir, text_dir), output_dir, options.csv_escape)
+    parsed = read_export(spark, data_dir, text_dir).load(output_dir, options.csv_escape)
     preview(parsed).show()
     experiment = classify_table(parsed, with_stop_words(spark, data_dir, EXPORTED_PROFILES), options)
     preview(experiment.vectors().select(*EXPORTED_PROFILES.key, "gender", LABEL_INDEX, FEATURES)).show()
@@ -74,29 +75,46 @@ def classify_export(
 def classify_export_parity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, text_dir: str | None = None
 ) -> DataFrame:
-    """`classify_export` with every setting of earlier runs, including the backslash escape and the random split."""
+    """Run `classify_export` as earlier runs did, flaws included, to compare with their figures.
+
+    The backslash escapes quotes, and the split is a seeded draw instead of a hash of the key.
+    """
     return classify_export(spark, data_dir, output_dir, text_dir, PARITY)
 
 
 def classify_profiles_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrected job on the parsed profiles: true calendar dates, and nothing fitted on test rows."""
+    """Estimate without leakage how well both models classify the parsed profiles.
+
+    Dates are read as the calendar means them, and test rows influence nothing. The report is that of
+    `classify_export`.
+    """
     return _classify_profiles(spark, data_dir, HOLDOUT).report()
 
 
 def classify_unseen_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrected job with each account wholly on one side, so that no model scores by knowing the author."""
+    """Estimate how well both models classify authors they have never seen.
+
+    Like `classify_profiles_holdout`, but each account lies wholly on one side of the split.
+    """
     return _classify_profiles(spark, data_dir, replace(HOLDOUT, split_by=("account_id",))).report()
 
 
 def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same job on another table: predict each document's language from its whole text."""
+    """Detect the language of documents, with the job that classifies profiles and another `TableSpec`.
+
+    One row per model and labelled document. The only features are the weights of the whole text.
+    """
     documents = read_table(spark, data_dir, "documents", DOCUMENTS.key)
     predictions = classify_table(documents, with_stop_words(spark, data_dir, DOCUMENTS), COMPATIBLE).predictions()
     return predictions.selectExpr("model_kind", "doc_id", "split_name", "lang", "predicted_label AS predicted_lang")
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit one tree, and give every cleaned profile its leaf, class and confidence. Metrics go to `report`."""
+    """Train the small, readable model: one tree of depth 5.
+
+    The result, stored as `predictions`, gives every cleaned profile its side, leaf, class and confidence.
+    Confusion counts and weighted metrics of both sides go to `report`.
+    """
     experiment = _classify_profiles(spark, data_dir, ONE_TREE)
     predictions = experiment.predictions().select(
         "model_kind", "row_id", "split_name", "gender", "leaf_no", "predicted_label", "confidence"
@@ -106,7 +124,11 @@ def train_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the forest, and give every cleaned profile its class probabilities. Metrics go to `report`."""
+    """Train the accurate model: a forest of 20 deep trees.
+
+    The result, stored as `predictions`, gives every cleaned profile its side, class and class
+    probabilities. Confusion counts and weighted metrics of both sides go to `report`.
+    """
     experiment = _classify_profiles(spark, data_dir, ONE_FOREST)
     forest = experiment.classifiers[FOREST]
     shares = [f"{forest.of_class('probabilities', name)} AS p_{name}" for name in sorted(PROFILES.classes)]
@@ -118,7 +140,11 @@ def train_random_forest(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the tree and list its tests, with the training rows of each class at every node."""
+    """Lay open the tree of `train_decision_tree`.
+
+    One row per node, with its test and its training rows by class. Node n has the children 2n and 2n + 1,
+    and rows that pass its test go to the first.
+    """
     tree = _classify_profiles(spark, data_dir, ONE_TREE).classifiers[TREE]
     counts = [f"{tree.of_class('class_counts', name)} AS n_{name}" for name in sorted(PROFILES.classes)]
     zones = "array_join(CAST(left_indexes AS ARRAY<STRING>), ',') AS left_zone_indexes"
@@ -126,14 +152,20 @@ def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forest and report how much each slot, and so each input column, contributes."""
+    """Show what the forest of `train_random_forest` relies on.
+
+    One row per slot, with its share of the fall in impurity. Sum by `source_column` to compare inputs.
+    """
     return _classify_profiles(spark, data_dir, ONE_FOREST).classifiers[FOREST].importances(spark)
 
 
 def export_forest_nodes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_id: int = 1
 ) -> DataFrame:
-    """Fit the forest and store it as the tables `model_catalog` and `model_nodes`, ready for the saved-model jobs."""
+    """Train the forest and store it as the tables `model_catalog` and `model_nodes`.
+
+    In that form the saved-model and streaming jobs can use it, without MLlib or fitted features.
+    """
     output_dir = output_dir or new_folder(spark, "export")
     forest = _classify_profiles(spark, data_dir, ONE_FOREST).classifiers[FOREST]
     entry = (model_id, f"{FOREST}_{model_id}", FOREST, forest.features.classes.values)
@@ -143,7 +175,11 @@ def export_forest_nodes(
 
 
 def train_and_score_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the forest on all labelled profiles, store it as `model`, and classify the feed with the stored model."""
+    """Go to production: train the forest on every labelled profile, and classify the feed with it.
+
+    Features and trees are stored together as `model`. Scoring loads them from there, as a later run would,
+    and replaces the table `predictions`.
+    """
     output_dir = output_dir or new_folder(spark, "production")
     experiment = featurized_profiles(spark, data_dir)
     Classifier.fit(experiment.rows, experiment.features, ForestSettings()).save(f"{output_dir}/model")

@@ -31,26 +31,45 @@ def by_upload(rows: DataFrame) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the uploads as files and read them as numbered lines, whatever their line ends."""
+    """Land the uploads as files, and number their lines.
+
+    One row per line, counted from 1 in each upload. LF, CR LF and CR all end a line, inside quotes too.
+    """
     return by_upload(text_files.scan_lines(spark, land_uploads(spark, data_dir, output_dir)))
 
 
 def scan_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the uploads as files and read the label and the inputs by each file's own header."""
+    """Land the uploads as files, and pick the label and the inputs out of each by its header.
+
+    One row per record, with values as text. Senders order, capitalize and omit columns as they please; what
+    a file lacks is null.
+    """
     files = text_files.read_whole_files(spark, land_uploads(spark, data_dir, output_dir))
     return csv_files.read_by_header(by_upload(files), ["upload_id"], PROFILES.columns)
 
 
 def scan_csv_backslash_escape(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Like `scan_csv`, but as earlier loads read the files: with Spark's reader and its backslash escape."""
+    """Read the uploads as earlier loads did: with Spark's own reader and its backslash escape.
+
+    The columns are those of `scan_csv`. A doubled quote can shift fields here; reproducing that is the
+    point.
+    """
     return by_upload(scan_csv_by_header(spark, land_uploads(spark, data_dir, output_dir), PROFILES.columns, BACKSLASH))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, over all uploads, the narrowest type that holds each column."""
+    """Propose a schema for the uploads, from all their values rather than a sample.
+
+    One row per column name, with the first of int, bigint, double, boolean and string that fits every
+    value.
+    """
     return csv_files.infer_types(_uploads(spark, data_dir))
 
 
 def check_upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate each upload before loading: required columns present, records as wide as the header."""
+    """Screen the uploads before anything is loaded from them.
+
+    One row per upload. It is accepted if its header has the label and all inputs; short and wide records
+    are counted.
+    """
     return csv_files.check_headers(_uploads(spark, data_dir), ["upload_id"], sorted(PROFILES.columns))

@@ -17,7 +17,6 @@ from mendwood.sources.batch_tables import AppendTable
 from mendwood.spec import Kind, TableSpec
 from mendwood.streaming.deliveries import first_deliveries
 from mendwood.streaming.sinks import Destination, RunningStream, append, start, upsert
-from mendwood.workspace import checkpoint
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -63,8 +62,8 @@ def track_current_classes(feed: DataFrame, models: SavedTrees, owner: str, desti
 def refresh_idf(feed: DataFrame, base: DataFrame, spec: TableSpec, destination: Destination) -> RunningStream:
     """Keep the `idf_weights` of the raw rows `base` and the feed together.
 
-    The feed's counts are streaming state, so no row is read twice. Every new row changes all weights,
-    and so each batch stores a whole, fixed-size version of them.
+    The base is counted at the first start only, and the feed's counts are streaming state, so no row is
+    read twice. Every new row changes all weights, so each batch stores a whole, fixed-size version.
     """
     spark = feed.sparkSession
 
@@ -72,7 +71,11 @@ def refresh_idf(feed: DataFrame, base: DataFrame, spec: TableSpec, destination:
         uses = terms.bucket_uses(terms.count_terms(cleaned, spec), spec)
         return uses.groupBy("text_column", "bucket_no").agg(F.expr("sum(doc_freq) AS doc_freq"))
 
-    base_counts = checkpoint(frequencies(base.where(cleaning.is_kept(spec))))
+    counting = frequencies(base.where(cleaning.is_kept(spec)))
+    stored_base = AppendTable(spark, f"{destination.folder}/base", counting.schema)
+    if not stored_base.batches():
+        stored_base.write(counting, batch_no=0)
+    base_counts = stored_base.read()
     base_weights = terms.idf_weights(base_counts, spec)
     versions = AppendTable(spark, destination.table, base_weights.schema)
 

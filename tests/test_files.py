@@ -90,6 +90,23 @@ def test_export_can_come_from_text_files(spark, sample_dir, tmp_path):
     )
 
 
+def test_header_gives_the_layout_of_an_export_file(spark, tmp_path):
+    header = ",".join(["_id", "extra:1", *reversed(PROFILES.columns), "extra:1"])
+    # A made-up profile whose description is torn over two lines.
+    record = '1,x,"two\nlines",,1/2/23 3:04,5/6/07 8:09,10,post,FFF,0,11,brand,y'
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{header}\n{record}\n")
+
+    cleaned = exports.load_clean_export(spark, str(tmp_path), text_dir=str(folder / "a.csv"))
+    wanted = [("a.csv", 2, "brand", 11.0, "two<br>lines")]
+    assert rows_of(cleaned.select("file_id", "line_no", "gender", "fav_number", "description")) == wanted
+
+    (folder / "b.csv").write_text(",".join(EXPORT_FIELDS))
+    with pytest.raises(ValueError, match="need one header"):
+        exports.read_export(spark, str(tmp_path), str(folder))
+
+
 def random_fields(rng, n_fields, alphabet):
     return ["".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in range(n_fields)]
 
@@ -147,7 +164,7 @@ def test_quarantine_holds_the_text_of_bad_records(spark, awkward_dir, tmp_path):
 
 
 def test_records_are_parsed_once_however_many_filters_follow(spark, awkward_dir, tmp_path):
-    raw = exports.load_export(exports.export_lines(spark, awkward_dir), str(tmp_path))
+    raw = exports.read_export(spark, awkward_dir).load(str(tmp_path))
     assert plan_of(raw.where("gender = 'male' AND text IS NOT NULL")).count("from_csv") == 1
 
 

@@ -8,8 +8,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from mendwood.local import local_table
+from mendwood.operators.fragments import find_fragments
 from mendwood.operators.repair import RepairRules, audit_files, count_fields, lost_lines, repair_records
-from tests.helpers import plan_of, rows_of
+from tests.helpers import assert_same_table, expected, plan_of, rows_of
 
 SCHEMA = "file_id bigint, line_no bigint, line string"
 
@@ -109,9 +110,18 @@ def test_any_files_match_the_model(spark, files, min_fields, block_lines):
     assert_matches_model(spark, numbered, RepairRules(min_fields=min_fields, block_lines=block_lines))
 
 
-def test_line_numbers_may_span_all_of_64_bits(spark):
-    numbers = [-(2**63), -1, 0, 2**62, 2**63 - 1]
-    assert_matches_model(spark, {1: list(zip(numbers, ["a,", "b", ",c", "d,", "e"]))}, RepairRules(min_fields=3))
+@pytest.mark.parametrize("block_lines", [1, 4, 4096])
+def test_line_numbers_may_span_all_of_64_bits(spark, block_lines):
+    numbered = list(zip([-(2**63), -1, 0, 1, 2**62, 2**63 - 1], ["a,", "b", "", ",c", "d,", "e"]))
+    assert_matches_model(spark, {1: numbered}, RepairRules(min_fields=3, block_lines=block_lines))
+
+
+@pytest.mark.parametrize(("line_no", "most_blocks"), [("id * 317", 11), ("IF(id < 900, id, id * 100000)", 110)])
+def test_blocks_follow_the_gaps_but_never_overflow(spark, line_no, most_blocks):
+    lines = spark.range(1000).selectExpr("1 AS file_id", f"{line_no} AS line_no", "'' AS line")
+    blocks = find_fragments(lines, "file_id", min_fields=3, with_text=False, block_lines=100)
+    sizes = [size for (size,) in blocks.rows.selectExpr("size(lines)").collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 200 and len(sizes) <= most_blocks
 
 
 def test_long_file_without_a_single_whole_line(spark):
@@ -136,10 +146,18 @@ def test_repairing_again_changes_nothing(spark, sample_dir):
 
 
 def test_no_file_is_gathered_in_one_task_and_no_text_reaches_python(spark, awkward_dir):
-    plan = plan_of(repair_records(spark.read.parquet(f"{awkward_dir}/export_lines.parquet")), "simple")
+    lines = spark.read.parquet(f"{awkward_dir}/export_lines.parquet")
+    plan = plan_of(repair_records(lines, RepairRules(block_lines=16)), "simple")
     assert "Window" not in plan and "SinglePartition" not in plan
-    (python_step,) = (step for step in plan.splitlines() if "Python" in step)
-    assert "ArrowEvalPython" in python_step and ".text" not in python_step
+    python_steps = [step for step in plan.splitlines() if "Python" in step]
+    assert python_steps and all("ArrowEvalPython" in step and ".text" not in step for step in python_steps)
+
+
+def test_sample_export_gives_the_same_records_in_small_blocks(spark, sample_dir):
+    lines, rules = spark.read.parquet(f"{sample_dir}/export_lines.parquet"), RepairRules(block_lines=7)
+    assert_same_table(repair_records(lines, rules), expected(sample_dir, "repair_export_files"))
+    assert_same_table(lost_lines(lines, rules), expected(sample_dir, "repair_lost_lines"))
+    assert_same_table(audit_files(lines, rules), expected(sample_dir, "repair_audit"))
 
 
 @pytest.mark.parametrize("joiner", [",", '"', "\n"])
