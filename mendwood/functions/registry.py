@@ -13,14 +13,10 @@ def register_functions(spark: SparkSession, reading: DateReading = DateReading.C
     `day_of_week` and `day_of_year`, and none returns null or fails. Their bodies are SQL, which
     Spark inlines into the calling query. Registering again replaces them.
     """
-
-    def define(signature: str, body: str) -> None:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
-
-    define("fill_category(value STRING)", scalars.filled_category("value"))
-    define("decode_hex(value STRING)", scalars.hex_or_zero("value"))
-    define("time_from_numbers(numbers ARRAY<INT>)", dates.date_time("numbers", reading))
+    # The lambda names the numbers, so that the text is matched once.
+    instant = f"transform(array({dates.date_numbers('value')}), numbers -> {dates.date_time('numbers', reading)})[0]"
+    bodies = {"fill_category": scalars.filled_category("value"), "decode_hex": scalars.hex_or_zero("value")}
     for field in dates.CALENDAR_FIELDS:
-        name = "epoch_millis" if field == "epoch" else field
-        define(f"utc_{name}(instant TIMESTAMP)", dates.calendar_field("instant", field))
-        define(f"{name}(value STRING)", f"utc_{name}(time_from_numbers({dates.date_numbers('value')}))")
+        bodies["epoch_millis" if field == "epoch" else field] = dates.calendar_field(instant, field)
+    for name, body in bodies.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(value STRING) RETURN {body}")

@@ -73,7 +73,7 @@ def classification_report(cells: DataFrame, classes: Sequence[str], by: Sequence
         "support AS n_rows",
         *(identifier(f"as_{name}") for name in classes),
         *_averages(f"OVER (PARTITION BY {', '.join(keys)})"),
-    )
+    ).sortWithinPartitions(*keys, "label")
 
 
 def bootstrap_intervals(

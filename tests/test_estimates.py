@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from mendwood.operators import feature_stats
 from mendwood.plans import feature_reports
 from mendwood.plans.sql import expected_sql
+from mendwood.spec import Kind, TableSpec
 from tests.helpers import expected, sql_result
 
 
@@ -58,3 +60,18 @@ def test_frequent_terms(spark, data_dir, term_counts):
         for row in rows:
             assert row.group_occurrences == total and exact[row.term] >= 0.001 * total
             assert abs(row.approx_count - exact[row.term]) <= 0.001 * total
+
+
+def test_sketches_of_many_tasks_merge_within_their_errors(spark):
+    """Every task sees far more terms than a sketch holds, and the frequent ones lie in different tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spec = TableSpec(label="y", inputs={"note": Kind.TEXT}, stop_words=())
+    note = """CASE WHEN id % 500 = 0 THEN 'everywhere' WHEN id < 2005 THEN 'early' WHEN id > 999000 THEN 'too_rare'
+                   ELSE string(id) END"""
+    rows = session.range(0, 1_000_000, numPartitions=10).selectExpr("'a' AS y", f"{note} AS note")
+
+    found = {row.term: row.approx_count for row in feature_stats.frequent_terms(rows, spec).collect()}
+    assert found == pytest.approx({"everywhere": 2000, "early": 2000}, abs=500)
+    sizes = [row.approx_terms for row in feature_stats.vocabulary_size(rows, spec).collect()]
+    assert sizes == pytest.approx([995_004] * 2, rel=0.05)
