@@ -38,7 +38,8 @@ class RepairRules:
         file: the column that tells files apart.
         min_fields: the number of fields of a complete record.
         joiner: what replaces a line break inside a record.
-        block_lines: about how many lines of a file are handled together. It never changes the result.
+        block_lines: about how many lines of a file are handled together. It never changes the
+            result; lower it if short lines run to hundreds of kilobytes.
     """
 
     file: str = "file_id"

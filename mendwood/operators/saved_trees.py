@@ -51,18 +51,19 @@ class SavedTrees:
 
     @classmethod
     def load(cls, nodes: DataFrame, catalog: DataFrame, spec: TableSpec) -> SavedTrees:
-        """Take the models of `catalog` (`model_id`, `class_names`) that have `nodes`.
+        """Take the models that have `nodes`, with the `class_names` of `catalog`; others predict null names.
 
         A node has `model_id`, `tree_no` and `node_no`, where the root is 1 and node n has the children
         2n (left) and 2n + 1, and `class_counts`. An inner node also has a `feature`. Rows go left if
         that is among `left_zones`, or at most `threshold`; for a text, its count in `bucket_no` is.
         """
-        named = nodes.join(catalog.select("model_id", "class_names"), "model_id")
+        named = nodes.join(catalog.select("model_id", "class_names"), "model_id", "left")
         fields = named.select(*NODE_KEY, "class_names", *Node._fields)
         models, tested = {}, set()
         for model_id, tree_no, node_no, class_names, *values in collect_at_most(fields, MAX_NODES, "saved tree nodes"):
             node = Node(*values)
-            models.setdefault(model_id, Model(class_names, {})).trees.setdefault(tree_no, {})[node_no] = node
+            model = models.setdefault(model_id, Model(class_names or [None] * len(node.class_counts), {}))
+            model.trees.setdefault(tree_no, {})[node_no] = node
             tested.add(node.feature)
         for model_id, model in models.items():
             _check_complete(model_id, model)

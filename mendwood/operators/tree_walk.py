@@ -84,12 +84,12 @@ def visits(tree: Tree, inputs: Inputs) -> Iterator[tuple[int, Node, np.ndarray]]
 class Model(NamedTuple):
     """A tree or a forest: its classes in the order of the nodes' counts, and its trees by their numbers."""
 
-    class_names: Sequence[str]
+    class_names: Sequence[str | None]
     trees: dict[int, Tree]
 
     def class_indexes(self, labels: pa.Array) -> np.ndarray:
         """The index of each label, or -1 if the model does not know it."""
-        return pc.index_in(labels, pa.array(self.class_names)).fill_null(-1).to_numpy()
+        return pc.index_in(labels, pa.array(self.class_names, pa.string())).fill_null(-1).to_numpy()
 
     def running_probabilities(self, inputs: Inputs) -> Iterator[np.ndarray]:
         """Each row's class probabilities by the first tree, by the first two, and so on."""

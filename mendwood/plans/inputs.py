@@ -45,6 +45,7 @@ def profile_feed(spark: SparkSession, data_dir: str, columns: Iterable[str] = PR
 
 def saved_models(spark: SparkSession, data_dir: str, kind: str | None = None) -> SavedTrees:
     """The models that have nodes: all, or those of one `kind`."""
-    catalog = read_table(spark, data_dir, "model_catalog")
-    chosen = catalog if kind is None else catalog.where(F.col("model_kind") == kind)
-    return SavedTrees.load(read_table(spark, data_dir, "model_nodes"), chosen, with_stop_words(spark, data_dir))
+    nodes, catalog = (read_table(spark, data_dir, name) for name in ("model_nodes", "model_catalog"))
+    if kind is not None:
+        nodes = nodes.join(catalog.where(F.col("model_kind") == kind), "model_id", "left_semi")
+    return SavedTrees.load(nodes, catalog, with_stop_words(spark, data_dir))

@@ -12,5 +12,5 @@ WITH shares AS (
 )
 SELECT model_id, model_kind, row_id, n_trees::INT AS n_trees, (min(place) - 1)::INT AS predicted_index,
        any_value(class_names)[min(place)] AS predicted_gender, arg_min(probability, place) AS confidence
-FROM best JOIN model_catalog USING (model_id)
+FROM best LEFT JOIN model_catalog USING (model_id)
 GROUP BY model_id, model_kind, row_id, n_trees

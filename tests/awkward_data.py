@@ -157,7 +157,7 @@ def _tree(rng, model_id, tree_no, depth, node_no=1):
 def tables():
     rng = random.Random(5)
     kinds = {1: "tree", 2: "forest", 3: "tree", 4: "tree", 5: "forest", 6: "forest"}
-    trees = [(3, 1, 5), (4, 1, 0), (5, 2, 3), (5, 5, 4), (5, 9, 2), (6, 1, 1)]
+    trees = [(3, 1, 5), (4, 1, 0), (5, 2, 3), (5, 5, 4), (5, 9, 2), (6, 1, 1), (99, 1, 2)]
     rows = {
         "raw_profiles": _raw_profiles(rng),
         "profile_feed": _profile_feed(rng),
