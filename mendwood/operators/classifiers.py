@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mendwood.functions.quoting import identifier
 from mendwood.local import local_table
+from mendwood.operators.dictionary import Dictionary
 from mendwood.operators.features import FEATURES, LABEL_INDEX, FeatureModel
 from mendwood.workspace import checkpoint
 
@@ -105,19 +106,23 @@ class Classifier:
 
     @classmethod
     def fit(cls, counted: DataFrame, features: FeatureModel, settings: TreeSettings) -> Classifier:
-        """Fit on all of the checkpointed rows `counted`, whose labels `features` must know."""
-        if features.classes.values is None:
+        """Fit on all of the checkpointed rows `counted`.
+
+        The classes are numbered anew from these rows. Their order breaks ties, so that otherwise the labels
+        of other rows, which `features` may have seen, could sway the model.
+        """
+        classes = Dictionary.fit(counted, features.spec.label)
+        if classes.values is None:
             raise ValueError(f"The values of {features.spec.label} are too many or too long to be classes.")
         # MLlib refuses a category with more values than there are rows.
-        max_categories = len(counted.selectExpr("1").take(settings.max_categories))
-        if max_categories == 0:
+        features = replace(features, classes=classes, max_categories=min(settings.max_categories, classes.n_rows))
+        if classes.n_rows == 0:
             log.warning("There are no rows to fit a %s on. It will predict null.", settings.kind)
             return cls(features, None)
 
-        features = replace(features, max_categories=max_categories)
         n_bins = max([settings.max_bins, *map(features.n_categories, features.categories)])
-        classes = {"ml_attr": {"type": "nominal", "num_vals": max(features.classes.size, 2)}}
-        examples = features.transform(counted).select(LABEL_INDEX, FEATURES).withMetadata(LABEL_INDEX, classes)
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(classes.size, 2)}}
+        examples = features.transform(counted).select(LABEL_INDEX, FEATURES).withMetadata(LABEL_INDEX, nominal)
         if any(dictionary.values is None for dictionary in features.categories.values()):
             # Looking values up has shuffled rows, but MLlib needs a repeated task to see the same order.
             examples = checkpoint(examples)

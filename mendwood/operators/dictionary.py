@@ -31,11 +31,13 @@ class Dictionary:
     Attributes:
         entries: `value`, `index` and `n_rows`.
         size: the number of entries, which is also the index of every unseen value.
+        n_rows: the number of rows that were counted.
         values: the values in index order; None if the dictionary is too large to hold locally.
     """
 
     entries: DataFrame
     size: int
+    n_rows: int
     values: tuple[str, ...] | None
 
     @classmethod
@@ -53,14 +55,15 @@ class Dictionary:
             ranked = sorted(probe, key=lambda entry: (-entry[1], entry[0]))
             entries = [(value, index, n_rows) for index, (value, n_rows) in enumerate(ranked)]
             table = local_table(counts.sparkSession, entries, ENTRY_SCHEMA)
-            return cls(table, len(entries), tuple(value for value, _ in ranked))
+            return cls(table, len(entries), sum(n_rows for _, n_rows in ranked), tuple(value for value, _ in ranked))
 
         chunks = counts.orderBy(F.desc("n_rows"), "value").selectExpr(
             "value", "n_rows", "spark_partition_id() AS _chunk", "monotonically_increasing_id() AS _serial"
         )
         numbered = number_rows(checkpoint(chunks), [], "index", first=0)
         table = checkpoint(numbered.selectExpr("value", "CAST(index AS INT) AS index", "n_rows"))
-        return cls(table, table.count(), None)
+        size, n_rows = table.selectExpr("count(*)", "sum(n_rows)").first()
+        return cls(table, size, n_rows, None)
 
     def save(self, path: str) -> None:
         """Store the entries, in place of earlier ones."""

@@ -11,7 +11,7 @@ import pytest
 from mendwood.local import local_table
 from mendwood.operators.classifiers import FOREST, TREE, Classifier, ForestSettings, TreeSettings
 from mendwood.operators.cleaning import clean_table
-from mendwood.operators.experiment import HOLDOUT, JobOptions, classify_table
+from mendwood.operators.experiment import COMPATIBLE, HOLDOUT, JobOptions, classify_table
 from mendwood.operators.splitting import IS_TEST, keyed_split
 from mendwood.plans import model_selection, training
 from mendwood.plans.inputs import raw_profiles
@@ -91,13 +91,14 @@ def test_one_row_of_one_class(spark):
     assert rows_of(predictions.select("predicted_label", "confidence")) == [("only", 1.0)] * 2
 
 
-def test_test_labels_do_not_guide_the_models(spark, awkward_dir):
+@pytest.mark.parametrize("preset", [HOLDOUT, COMPATIBLE])
+def test_test_labels_do_not_guide_the_models(spark, awkward_dir, preset):
     raw = keyed_split(raw_profiles(spark, awkward_dir), ["row_id"])
-    relabelled = raw.selectExpr("* EXCEPT (gender)", f"IF({IS_TEST} AND gender = 'male', 'brand', gender) AS gender")
-    options = replace(HOLDOUT, models=(TreeSettings(), ForestSettings(min_rows=5, max_depth=4)))
+    all_brands = f"IF({IS_TEST} AND gender IN ('male', 'female'), 'brand', gender) AS gender"
+    options = replace(preset, models=(TreeSettings(), ForestSettings(min_rows=5, max_depth=4)))
     original, changed = (
         rows_of(classify_table(rows, PROFILES, options).predictions().select("model_kind", "row_id", "probabilities"))
-        for rows in (raw, relabelled)
+        for rows in (raw, raw.selectExpr("* EXCEPT (gender)", all_brands))
     )
     assert original == changed
 
