@@ -15,13 +15,18 @@ def lines(text: str) -> str:
     return rf"split(regexp_replace({with_line_feeds(text)}, r'\n\z', ''), '\n')"
 
 
+def lower_case(text: str) -> str:
+    """`text` in Unicode lower case. A plain `lower` would follow the locale of the executor's JVM."""
+    return f"collate(lower(collate({text}, 'UNICODE')), 'UTF8_BINARY')"
+
+
 def tokens(text: str) -> str:
     """The lower-case pieces of `text` between single ASCII white space characters.
 
     Leading and inner empty tokens stay and trailing ones go, as with MLlib's `Tokenizer`. Unlike
     that stage, this does not depend on the executors' locale, and null gives no tokens.
     """
-    spaced = rf"rtrim(regexp_replace(lower({text}), r'[\t-\r]', ' '))"
+    spaced = rf"rtrim(regexp_replace({lower_case(text)}, r'[\t-\r]', ' '))"
     return rf"IF({text} IS NULL OR {text} RLIKE r'\A\s++\z', array(), split({spaced}, ' '))"
 
 

@@ -18,12 +18,12 @@ def collect_at_most(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return collected
 
 
-def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
+def broadcast_if_small(narrow_rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark checkpointed rows of bounded width for broadcast, if a count shows that they are few.
 
     Spark would find that out by itself, but only after it has begun to shuffle the other side of the join.
     """
-    return narrow_rows.hint("broadcast") if narrow_rows.count() <= MAX_BROADCAST_ROWS else narrow_rows
+    return narrow_rows.hint("broadcast") if narrow_rows.count() <= max_rows else narrow_rows
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

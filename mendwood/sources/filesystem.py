@@ -44,6 +44,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(hadoop_path)
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store `content` at `path`, where there must be no file yet."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.create(hadoop_path, False)) as stream:
+        stream.write(bytearray(content))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     filesystem, hadoop_path = _resolve(spark, pattern)

@@ -1,11 +1,17 @@
 """Shared storage for intermediate results, so that jobs survive the loss of executors."""
 
+import io
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mendwood.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PACKAGE_ARCHIVE = "mendwood-package.zip"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,3 +39,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, with partitions and order intact."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once and keep them as a new Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table is compressed, and later steps read only the columns they need.
+    """
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, so that executors need not have it installed."""
+    if any(path.endswith(PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{new_folder(spark, 'code')}/{PACKAGE_ARCHIVE}"
+    filesystem.write_new_file(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
