@@ -4,6 +4,8 @@ import io
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mendwood.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PACKAGE_ARCHIVE = "mendwood-package.zip"
 
 
@@ -51,6 +54,17 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark frees the shuffle files of each query as it ends, and not at some later time."""
+    before = spark.conf.get(CLEANUP_SETTING)
+    spark.conf.set(CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP_SETTING, before)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, so that executors need not have it installed."""
     if any(path.endswith(PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
