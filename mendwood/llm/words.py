@@ -30,20 +30,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 class SplitTexts(NamedTuple):
-    """The words of some texts, one text after another, as positions in a list of distinct words."""
+    """The words of some texts, one text after another, as `indices` into a list of `distinct` words."""
 
-    hashes: np.ndarray
+    distinct: pa.Array
     indices: np.ndarray
     n_words: np.ndarray
 
 
 def split_texts(texts: pa.Array) -> SplitTexts:
-    """Split a batch of texts inside a task. Every distinct word is hashed once, to 64 bits."""
+    """Split a batch of texts inside a task. Work per word can then be done once for each distinct word."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    encoded = pieces.flatten().cast(pa.large_binary()).dictionary_encode()
+    encoded = pieces.flatten().dictionary_encode()
     distinct, indices = encoded.dictionary, encoded.indices.to_numpy()
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64, len(distinct))
-    is_word = indices != distinct.index(b"").as_py()
+    is_word = indices != distinct.index("").as_py()
     borders = pieces.offsets.to_numpy()
     n_words = np.diff(borders - np.searchsorted(np.flatnonzero(~is_word), borders))
-    return SplitTexts(hashes, indices[is_word], n_words.astype(np.int64))
+    return SplitTexts(distinct, indices[is_word], n_words.astype(np.int64))
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each word, the same on every machine."""
+    spelled = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(words))
