@@ -3,18 +3,22 @@
 from collections.abc import Sequence
 from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendwood.llm.bpe import Vocabulary, encode_and_decode
 from mendwood.llm.html_text import extract_main_text
+from mendwood.llm.language_model import LanguageModel
 from mendwood.llm.licenses import scan_licenses
 from mendwood.llm.mixing import mix_sources
+from mendwood.llm.near_duplicates import duplicate_classes
 from mendwood.llm.quality import judge_quality
 from mendwood.llm.top_k import quantised, top_inner_products
+from mendwood.llm.toxicity import ToxicityModel
 from mendwood.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
+SPAM, TOXIC = "spam", "toxic"
 
 
 def cyclic_weights(sources: Sequence[str | None]) -> list[int]:
@@ -22,15 +26,40 @@ def cyclic_weights(sources: Sequence[str | None]) -> list[int]:
     return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
 
 
-def tokenize_documents(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Encode and decode every document, and give its token count and digests of its ids and its decoded text."""
-    coded = encode_and_decode(read_table(spark, data_dir, "documents"), Vocabulary.load(rank_file))
-    return coded.select(
-        "doc_id",
+def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A chain over the two kinds of unwanted text that `labels` marks: first spam, which is low quality, then abuse."""
+    labels = read_table(spark, data_dir, "labels").withColumn(SPAM, F.col("quality") == 0)
+    return ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels, [SPAM, TOXIC])
+
+
+def token_digests() -> list[Column]:
+    """The number of `token_ids`, their digest as decimals between commas, and the digest of the `decoded` text."""
+    return [
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    ]
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a trigram model of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scores = model.score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Encode and decode every document, and give its token count and digests of its ids and its decoded text."""
+    coded = encode_and_decode(read_table(spark, data_dir, "documents"), Vocabulary.load(rank_file))
+    return coded.select("doc_id", *token_digests())
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of every document, named by its least id."""
+    return duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +79,12 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"), cyclic_weights, carry=["doc_id"]).usage()
 
 
+def flag_toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Whether every document is toxic, and the probabilities of the chain."""
+    scored = fit_toxicity(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return scored.select("doc_id", (F.col(f"p_{TOXIC}") >= threshold).alias(TOXIC), f"p_{TOXIC}", f"p_{SPAM}")
+
+
 def screen_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text statistics of every document, and whether it passes the base rules and resembles its peers."""
     return judge_quality(read_table(spark, data_dir, "documents"))
