@@ -45,12 +45,17 @@ def _number(version: str) -> str:
     return rf"{major}(?: 0)?+\b(?! \d\b)" if minor == "0" else rf"{major} {minor}\b"
 
 
+def _short_name(name: str) -> str:
+    """A notice with a name that has other meanings too."""
+    return rf"{_UNDER}{name}(?: license|$)|license identifier {name}\b"
+
+
 def _notices() -> dict[str, str]:
     """The sentences that name a licence, by its SPDX identifier. Without a version, the identifier has none either."""
     notices = {
-        "MIT": rf"{_UNDER}(?:mit|expat)(?: license|$)",
-        "ISC": rf"{_UNDER}isc(?: license|$)",
-        "Zlib": rf"{_UNDER}zlib(?: license|$)",
+        "MIT": _short_name("(?:mit|expat)"),
+        "ISC": _short_name("isc"),
+        "Zlib": _short_name("zlib"),
         "Apache-2.0": rf"{_UNDER}apache (?:software )?(?:license )?{_VERSION}{_number('2.0')}",
         "MPL-2.0": rf"{_UNDER}(?:mozilla public license|mpl) {_VERSION}{_number('2.0')}",
         "EPL-2.0": rf"{_UNDER}(?:eclipse public license|epl) {_VERSION}{_number('2.0')}",
