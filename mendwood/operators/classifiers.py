@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from mendwood.functions.quoting import identifier
 from mendwood.local import local_table
-from mendwood.operators.dictionary import Dictionary
 from mendwood.operators.features import FEATURES, LABEL_INDEX, FeatureModel
+from mendwood.operators.splitting import in_fixed_order
+from mendwood.operators.terms import counts_column
+from mendwood.spec import Kind
 from mendwood.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -37,8 +39,6 @@ class TreeSettings:
         max_depth: the most tests from the root to a leaf. It also bounds the model's size.
         min_rows: the fewest rows on each side of a split.
         max_bins: bins per numeric feature. It is raised if a category has more values.
-        max_categories: the most values of a category that are told apart. MLlib gives every feature
-            as many bins as the largest category needs, so rarer values are treated as one.
         seed: for sampling rows, features and bin borders.
         max_memory_mb: room per task for split statistics. More room means fewer passes.
         cache_node_ids: remember each row's node, instead of sending the trees to the tasks per pass.
@@ -50,7 +50,6 @@ class TreeSettings:
     max_depth: int = 5
     min_rows: int = 1
     max_bins: int = 160
-    max_categories: int = 1024
     seed: int = 0
     max_memory_mb: int = 256
     cache_node_ids: bool = False
@@ -93,6 +92,14 @@ class ForestSettings(TreeSettings):
         return RandomForestClassifier(numTrees=self.n_trees, featureSubsetStrategy="sqrt", **self._parameters())
 
 
+def examples_of(counted: DataFrame, features: FeatureModel) -> DataFrame:
+    """The rows with `label_index` and `features` in place of their term counts, checkpointed for any number of fits."""
+    spec = features.spec
+    vectors = features.transform(counted).drop(*map(counts_column, spec.of_kind(Kind.TEXT)))
+    is_shuffled = any(dictionary.values is None for dictionary in (features.classes, *features.categories.values()))
+    return checkpoint(in_fixed_order(vectors, spec.key) if is_shuffled else vectors)
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A fitted tree or forest with the features it was fitted on.
@@ -106,43 +113,39 @@ class Classifier:
 
     @classmethod
     def fit(cls, counted: DataFrame, features: FeatureModel, settings: TreeSettings) -> Classifier:
-        """Fit on all of the checkpointed rows `counted`.
+        """Fit on all of the checkpointed rows `counted`."""
+        features = features.for_learning(counted)
+        return cls.fit_examples(examples_of(counted, features), features, settings)
 
-        The classes are numbered anew from these rows. Their order breaks ties, so that otherwise the labels
-        of other rows, which `features` may have seen, could sway the model.
-        """
-        classes = Dictionary.fit(counted, features.spec.label)
-        if classes.values is None:
-            raise ValueError(f"The values of {features.spec.label} are too many or too long to be classes.")
-        # MLlib refuses a category with more values than there are rows.
-        features = replace(features, classes=classes, max_categories=min(settings.max_categories, classes.n_rows))
-        if classes.n_rows == 0:
+    @classmethod
+    def fit_examples(cls, examples: DataFrame, features: FeatureModel, settings: TreeSettings) -> Classifier:
+        """Fit on the `examples_of` the rows for which `for_learning` has prepared `features`."""
+        if not features.n_examples:
             log.warning("There are no rows to fit a %s on. It will predict null.", settings.kind)
             return cls(features, None)
-
         n_bins = max([settings.max_bins, *map(features.n_categories, features.categories)])
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(classes.size, 2)}}
-        examples = features.transform(counted).select(LABEL_INDEX, FEATURES).withMetadata(LABEL_INDEX, nominal)
-        if any(dictionary.values is None for dictionary in features.categories.values()):
-            # Looking values up has shuffled rows, but MLlib needs a repeated task to see the same order.
-            examples = checkpoint(examples)
-        return cls(features, replace(settings, max_bins=n_bins).estimator().fit(examples))
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(features.classes.size, 2)}}
+        labelled = examples.select(LABEL_INDEX, FEATURES).withMetadata(LABEL_INDEX, nominal)
+        return cls(features, replace(settings, max_bins=n_bins).estimator().fit(labelled))
 
     def score(self, counted: DataFrame) -> DataFrame:
         """Add `predicted_label`, its `confidence`, `probabilities` in the order of the classes, and `leaf_no`.
 
         Only a single tree names the leaf; it is null for a forest.
         """
+        return self.score_examples(self.features.assemble(counted))
+
+    def score_examples(self, examples: DataFrame) -> DataFrame:
+        """Like `score`, for rows that have this classifier's `features` already. The result is without them."""
         if self.model is None:
-            scored = counted.withColumn("probabilities", F.lit(None).cast("array<double>"))
+            scored = examples.withColumn("probabilities", F.lit(None).cast("array<double>"))
         else:
-            vectors = self.model.transform(self.features.assemble(counted))
-            scored = vectors.withColumn("probabilities", vector_to_array(F.col("_probability")))
-        best = "array_position(probabilities, array_max(probabilities)) - 1"
+            scored = self.model.transform(examples).withColumn("probabilities", vector_to_array(F.col("_probability")))
+        scored = scored.withColumn("_best", F.expr("array_position(probabilities, array_max(probabilities)) - 1"))
         leaf = "_leaf" if isinstance(self.model, DecisionTreeClassificationModel) else "NULL"
-        return scored.selectExpr(
-            *map(identifier, counted.columns),
-            f"{self.features.classes.decoded(best)} AS predicted_label",
+        return self.features.classes.decode(scored, "_best", "_label").selectExpr(
+            *(identifier(name) for name in examples.columns if name != FEATURES),
+            "_label AS predicted_label",
             "array_max(probabilities) AS confidence",
             "probabilities",
             f"CAST({leaf} AS BIGINT) AS leaf_no",
@@ -150,8 +153,7 @@ class Classifier:
 
     def of_class(self, per_class: str, label: str) -> str:
         """SQL for the entry of the class `label` in an array such as `probabilities`; 0 if it was not trained on."""
-        classes = self.features.classes.values
-        return f"coalesce(get({per_class}, {classes.index(label) if label in classes else -1}), 0)"
+        return f"coalesce(get({per_class}, {self.features.classes.index_of(label)}), 0)"
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Every `slot` with its `source_column` and its `importance`, its share of the fall in impurity."""

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendwood.functions.quoting import identifier, literal
+from mendwood.functions.quoting import identifier
 from mendwood.local import local_table
 from mendwood.operators.carry import number_rows
 from mendwood.operators.cleaning import as_text
@@ -87,13 +87,22 @@ class Dictionary:
         index = f"coalesce(_index, {self.size}) AS {identifier(output)}"
         return found.selectExpr(*map(identifier, rows.columns), index)
 
-    def most_frequent(self, n_values: int) -> list[str]:
-        """The first `n_values` values, in index order."""
-        return [entry.value for entry in self.entries.orderBy("index").take(n_values)]
+    def decode(self, rows: DataFrame, column: str, output: str) -> DataFrame:
+        """Add `output`: the value that has the index in `column`, or null."""
+        values = self.entries.selectExpr("index AS _index", f"value AS {identifier(output)}")
+        keyed = rows.withColumn("_index", F.col(identifier(column)).cast("int"))
+        return keyed.join(values if self.values is None else F.broadcast(values), "_index", "left").drop("_index")
 
-    def decoded(self, index: str) -> str:
-        """SQL for the value that has the number `index`, or null. It needs the local `values`."""
-        return f"get(CAST(array({', '.join(map(literal, self.values))}) AS ARRAY<STRING>), CAST({index} AS INT))"
+    def index_of(self, value: str) -> int:
+        """The index of one value, or `size` if it is unseen."""
+        if self.values is not None:
+            return (*self.values, value).index(value)
+        entry = self.entries.where(F.col("value") == value).first()
+        return entry["index"] if entry else self.size
+
+    def listed(self) -> list[str]:
+        """All values in index order. This is for classes, of which a model holds a figure each in every node anyway."""
+        return list(self.values or (entry.value for entry in self.entries.orderBy("index").take(self.size)))
 
 
 def _look_up(rows: DataFrame, indexes: DataFrame, frequencies: DataFrame) -> DataFrame:

@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from enum import Enum
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendwood.functions.dates import DateReading
-from mendwood.functions.quoting import identifier, literal
+from mendwood.functions.quoting import literal
 from mendwood.operators import metrics, terms
-from mendwood.operators.classifiers import Classifier, ForestSettings, TreeSettings
+from mendwood.operators.classifiers import Classifier, ForestSettings, TreeSettings, examples_of
 from mendwood.operators.cleaning import as_text, clean_table
-from mendwood.operators.features import FeatureModel
+from mendwood.operators.features import LABEL_INDEX, FeatureModel
 from mendwood.operators.records import BACKSLASH, DOUBLED_QUOTE
-from mendwood.operators.splitting import IS_TRAIN, SPLIT_SEED, TRAIN_SHARE, train_test_split
+from mendwood.operators.splitting import IS_TRAIN, SPLIT_SEED, TRAIN_SHARE, in_fixed_order, train_test_split
 from mendwood.parallel import map_concurrently
 from mendwood.spec import TableSpec
 from mendwood.workspace import checkpoint
@@ -61,20 +61,19 @@ class JobOptions:
 HOLDOUT = JobOptions(date_reading=DateReading.CALENDAR, fit_on=FitOn.TRAIN)
 # The features of earlier models, with a repeatable split and sound CSV parsing.
 COMPATIBLE = JobOptions(date_reading=DateReading.SWAPPED, fit_on=FitOn.ALL)
-# Every setting of earlier runs, their flaws included.
+# The settings of earlier runs, their flaws included. Records are still parsed one by one, and one draw splits each row.
 PARITY = replace(COMPATIBLE, split_by=(), csv_escape=BACKSLASH)
 
 
 def counted_rows(raw: DataFrame, spec: TableSpec, options: JobOptions = JobOptions()) -> DataFrame:
     """Clean, hash and split `raw`, and checkpoint the result, which is all that training reads.
 
-    Sorting within partitions shuffles nothing and makes the seeded sampling of rows repeatable.
+    The rows are put in a fixed order first, so that the seeds of the split and of the models repeat.
     """
     key = spec.key if options.split_by is None else options.split_by
-    cleaned = clean_table(raw, spec, keep=key).withColumn(spec.label, F.expr(as_text(spec.label)))
-    counted = terms.count_terms(cleaned, spec)
-    ordered = counted.sortWithinPartitions(*map(identifier, spec.key)) if spec.key else counted
-    return checkpoint(train_test_split(ordered, key, options.train_share, options.seed))
+    cleaned = clean_table(in_fixed_order(raw, spec.key), spec, keep=key)
+    counted = terms.count_terms(cleaned.withColumn(spec.label, F.expr(as_text(spec.label))), spec)
+    return checkpoint(train_test_split(counted, key, options.train_share, options.seed))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -83,11 +82,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Experiment:
-    """Split rows with their fitted features, and the classifiers trained on them, by model kind."""
+    """Split rows with their fitted features, and the classifiers trained on them, by model kind.
+
+    The classifiers share one table of `examples`, for fitting and for scoring.
+    """
 
     rows: DataFrame
     features: FeatureModel
     classifiers: Mapping[str, Classifier]
+    examples: DataFrame | None = None
 
     def vectors(self) -> DataFrame:
         """The model input: every row with `label_index` and `features`."""
@@ -96,7 +99,7 @@ class Experiment:
     def predictions(self) -> DataFrame:
         """Every row as scored by every `model_kind`."""
         return union_all(
-            classifier.score(self.rows).selectExpr(f"{literal(kind)} AS model_kind", "*")
+            classifier.score_examples(self.examples.drop(LABEL_INDEX)).selectExpr(f"{literal(kind)} AS model_kind", "*")
             for kind, classifier in self.classifiers.items()
         )
 
@@ -105,7 +108,7 @@ class Experiment:
         spec, by = self.features.spec, ["model_kind", "split_name"]
         scored = self.predictions() if predictions is None else predictions
         cells = metrics.confusion_counts(scored, spec.label, "predicted_label", by)
-        classes = sorted(spec.classes or self.features.classes.values)
+        classes = sorted(spec.classes or self.features.classes.listed())
         return metrics.classification_report(cells, classes, by).withColumnRenamed("label", spec.label)
 
 
@@ -120,8 +123,8 @@ def featurize_table(raw: DataFrame, spec: TableSpec, options: JobOptions = JobOp
 def classify_table(raw: DataFrame, spec: TableSpec, options: JobOptions = JobOptions()) -> Experiment:
     """The whole job: `featurize_table`, then train the models of `options` on the training rows."""
     experiment = featurize_table(raw, spec, options)
-    training = experiment.rows.where(IS_TRAIN)
-    fitted = map_concurrently(
-        raw.sparkSession, lambda settings: Classifier.fit(training, experiment.features, settings), options.models
-    )
-    return replace(experiment, classifiers={settings.kind: model for settings, model in zip(options.models, fitted)})
+    features = experiment.features.for_learning(experiment.rows.where(IS_TRAIN))
+    examples = examples_of(experiment.rows, features)
+    fit = partial(Classifier.fit_examples, examples.where(IS_TRAIN), features)
+    fitted = zip(options.models, map_concurrently(raw.sparkSession, fit, options.models))
+    return replace(experiment, classifiers={settings.kind: model for settings, model in fitted}, examples=examples)

@@ -23,7 +23,7 @@ from mendwood.spec import Feature, Kind, TableSpec
 FEATURES = "features"
 LABEL_INDEX = "label_index"
 
-_SETTINGS_SCHEMA = "spec string, idf string, max_categories int"
+_SETTINGS_SCHEMA = "spec string, idf string, n_examples bigint"
 
 
 @dataclass(frozen=True)
@@ -38,14 +38,14 @@ class FeatureModel:
         classes: the dictionary of the label.
         categories: the dictionary of each category column.
         idf: the weight of every bucket, for each text column.
-        max_categories: if set, the rarest values of a larger category share the last index.
+        n_examples: the number of training rows, once `for_learning` has prepared the model for a learner.
     """
 
     spec: TableSpec
     classes: Dictionary
     categories: Mapping[str, Dictionary]
     idf: Mapping[str, Sequence[float]]
-    max_categories: int | None = None
+    n_examples: int | None = None
 
     @classmethod
     def fit(cls, counted: DataFrame, spec: TableSpec) -> FeatureModel:
@@ -61,10 +61,24 @@ class FeatureModel:
         kept = tuple(feature.name for feature in self.spec.layout if feature.source not in inputs)
         return replace(self, spec=replace(self.spec, features=kept))
 
+    def for_learning(self, training: DataFrame) -> FeatureModel:
+        """The same weights, with classes and categories numbered anew from the rows that a learner is fitted on.
+
+        Their order breaks ties, so that otherwise other rows, which this model may have seen, could sway the learner.
+        """
+        columns = [self.spec.label, *self.categories]
+        classes, *categories = map_concurrently(training.sparkSession, partial(Dictionary.fit, training), columns)
+        renumbered = dict(zip(self.categories, categories))
+        return replace(self, classes=classes, categories=renumbered, n_examples=classes.n_rows)
+
     def n_categories(self, column: str) -> int:
-        """How many indexes a category can have, the one for unseen values included."""
-        n_indexes = self.categories[column].size + 1
-        return min(n_indexes, self.max_categories or n_indexes)
+        """How many indexes a category can have: one for each value, however many, and one for unseen values.
+
+        MLlib allows no more indexes than training rows. If each of those rows has a value of its own, unseen
+        values therefore go with the last one.
+        """
+        n_values = self.categories[column].size
+        return max(n_values + (n_values != self.n_examples), 1)
 
     def index_label(self, rows: DataFrame) -> DataFrame:
         """Add `label_index`. A label that was not seen in fitting gets the number of classes."""
@@ -113,7 +127,7 @@ class FeatureModel:
         """Store the model, in place of an earlier one."""
         for number, dictionary in enumerate([self.classes, *self.categories.values()]):
             dictionary.save(f"{folder}/dictionary-{number}")
-        settings = [(self.spec.to_json(), json.dumps(self.idf), self.max_categories)]
+        settings = [(self.spec.to_json(), json.dumps(self.idf), self.n_examples)]
         table = local_table(self.classes.entries.sparkSession, settings, _SETTINGS_SCHEMA)
         table.write.mode("overwrite").parquet(f"{folder}/settings")
 
@@ -126,7 +140,7 @@ class FeatureModel:
             column: Dictionary.load(spark, f"{folder}/dictionary-{number}")
             for number, column in enumerate([spec.label, *spec.of_kind(Kind.CATEGORY)])
         }
-        return cls(spec, dictionaries.pop(spec.label), dictionaries, json.loads(settings.idf), settings.max_categories)
+        return cls(spec, dictionaries.pop(spec.label), dictionaries, json.loads(settings.idf), settings.n_examples)
 
 
 def _part(feature: Feature) -> str:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Row
 
 from mendwood.functions.quoting import literal
 from mendwood.local import local_table
-from mendwood.operators.classifiers import Classifier, TreeSettings
+from mendwood.operators.classifiers import Classifier, TreeSettings, examples_of
 from mendwood.operators.experiment import Experiment, union_all
-from mendwood.operators.features import FeatureModel
+from mendwood.operators.features import LABEL_INDEX, FeatureModel
 from mendwood.operators.metrics import confusion_counts, weighted_metrics
 from mendwood.operators.splitting import IS_TEST, IS_TRAIN
 from mendwood.parallel import map_concurrently
@@ -33,9 +33,11 @@ def tune(experiment: Experiment, candidates: Sequence[TreeSettings], fit_below:
     """
     spark, training = experiment.rows.sparkSession, experiment.rows.where(IS_TRAIN)
     fitting, validation = training.where(f"split_hash < {fit_below}"), training.where(f"split_hash >= {fit_below}")
+    features = experiment.features.for_learning(fitting)
+    examples = examples_of(fitting, features)
 
     def validate(settings: TreeSettings) -> Row:
-        return evaluate(Classifier.fit(fitting, experiment.features, settings), validation)
+        return evaluate(Classifier.fit_examples(examples, features, settings), validation)
 
     scores = dict(zip(candidates, map_concurrently(spark, validate, candidates)))
     best = max(scores, key=lambda settings: (scores[settings].weighted_f1 or 0, -settings.max_depth, settings.min_rows))
@@ -56,16 +58,16 @@ def cross_validate(rows: DataFrame, spec: TableSpec, models: Sequence[TreeSettin
     """Every row with its `fold_no`, scored per `model_kind` by features and models of the other folds."""
     spark = rows.sparkSession
     folded = rows.selectExpr("*", f"split_hash % {n_folds} AS fold_no")
-    others = [folded.where(f"fold_no <> {fold}") for fold in range(n_folds)]
-    features = map_concurrently(spark, lambda fitting: FeatureModel.fit(fitting, spec), others)
 
-    def out_of_fold(trial: tuple[TreeSettings, int]) -> DataFrame:
-        settings, fold = trial
-        scored = Classifier.fit(others[fold], features[fold], settings).score(folded.where(f"fold_no = {fold}"))
-        return scored.selectExpr(f"{literal(settings.kind)} AS model_kind", "*")
+    def out_of_fold(fold: int) -> DataFrame:
+        others = folded.where(f"fold_no <> {fold}")
+        features = FeatureModel.fit(others, spec).for_learning(others)
+        examples = examples_of(folded, features)
+        fitting, own = examples.where(f"fold_no <> {fold}"), examples.where(f"fold_no = {fold}").drop(LABEL_INDEX)
+        scored = {settings.kind: Classifier.fit_examples(fitting, features, settings).score_examples(own) for settings in models}
+        return union_all(rows.selectExpr(f"{literal(kind)} AS model_kind", "*") for kind, rows in scored.items())
 
-    trials = [(settings, fold) for fold in range(n_folds) for settings in models]
-    return union_all(map_concurrently(spark, out_of_fold, trials))
+    return union_all(map_concurrently(spark, out_of_fold, range(n_folds)))
 
 
 def ablate(experiment: Experiment, groups: Mapping[str, Collection[str]], settings: TreeSettings) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mendwood.functions.quoting import identifier
 from mendwood.operators.cleaning import as_text
 
 TRAIN = "train"
@@ -17,6 +18,16 @@ SPLIT_SEED = 46
 HASH_RANGE = 10_000
 
 
+def in_fixed_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`rows` dealt by `key` into the session's number of shuffle partitions, and sorted by it within each.
+
+    Seeded draws follow partitions and row order. After this they depend on the rows and that setting alone, and
+    not on how the rows were stored or on the size of the cluster. Without a key, the rows stay as they are.
+    """
+    names, n_partitions = list(map(identifier, key)), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_partitions, *names).sortWithinPartitions(*names) if names else rows
+
+
 def keyed_split(
     rows: DataFrame, key: Sequence[str], train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED
 ) -> DataFrame:

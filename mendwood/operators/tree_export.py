@@ -5,12 +5,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mendwood.local import local_table
 from mendwood.operators.classifiers import Classifier
+from mendwood.operators.features import FeatureModel
 from mendwood.spec import Kind
-from mendwood.workspace import new_folder
+from mendwood.workspace import checkpoint, new_folder
 
 _NODES = pa.schema(
     {
@@ -24,13 +26,8 @@ _NODES = pa.schema(
 )
 
 
-def tree_nodes(spark: SparkSession, classifier: Classifier) -> DataFrame:
-    """One row per node of each tree. The root is 1, and node n has the children 2n (left) and 2n + 1.
-
-    An inner node tests a `slot` of the vector: values up to `threshold` go left, or for a category
-    the `left_indexes`. Unseen categories always go right. `class_counts` are the node's training
-    rows in the order of the classes.
-    """
+def _indexed_nodes(spark: SparkSession, classifier: Classifier) -> DataFrame:
+    """The nodes, with the categories that go left as `left_indexes` into the classifier's own dictionaries."""
     if classifier.model is None:
         return local_table(spark, [], from_arrow_schema(_NODES))
 
@@ -67,6 +64,27 @@ def tree_nodes(spark: SparkSession, classifier: Classifier) -> DataFrame:
     return by_tree.groupBy("treeID").applyInArrow(renumber, from_arrow_schema(_NODES))
 
 
+def tree_nodes(spark: SparkSession, classifier: Classifier, numbering: FeatureModel | None = None) -> DataFrame:
+    """One row per node of each tree. The root is 1, and node n has the children 2n (left) and 2n + 1.
+
+    An inner node tests a `slot` of the vector: values up to `threshold` go left, or for a category the
+    `left_values`, which have the ascending `left_indexes` in `numbering`, by default the classifier's own
+    features. Other categories always go right. `class_counts` are the node's training rows in the order of the classes.
+    """
+    nodes = checkpoint(_indexed_nodes(spark, classifier))
+    going_left = nodes.selectExpr("tree_no", "node_no", "slot", "explode(left_indexes) AS own_index")
+    named = local_table(spark, [], "tree_no int, node_no bigint, index int, value string")
+    for feature in classifier.features.spec.layout:
+        if feature.kind is Kind.CATEGORY:
+            tests = going_left.where(f"slot = {feature.slots.start}")
+            values = classifier.features.categories[feature.name].decode(tests, "own_index", "value")
+            indexed = (numbering or classifier.features).categories[feature.name].encode(values, "value", "index")
+            named = named.union(indexed.select(named.columns))
+    lists = named.groupBy("tree_no", "node_no").agg(F.expr("sort_array(collect_list(struct(index, value))) AS left"))
+    lists = lists.selectExpr("tree_no", "node_no", "left.index AS left_indexes", "left.value AS left_values")
+    return nodes.drop("left_indexes").join(lists, ["tree_no", "node_no"], "left")
+
+
 def portable_nodes(spark: SparkSession, classifier: Classifier, model_id: int) -> DataFrame:
     """The nodes in the form that `SavedTrees` reads, which tests cleaned columns and needs no fitted features.
 
@@ -76,13 +94,10 @@ def portable_nodes(spark: SparkSession, classifier: Classifier, model_id: int) -
     for feature in features.spec.layout:
         if feature.kind is Kind.TEXT:
             buckets = enumerate(features.idf[feature.name])
-            slots += [(feature.slots[bucket], feature.name, bucket, idf, None) for bucket, idf in buckets]
-        elif feature.kind is Kind.CATEGORY:
-            names = features.categories[feature.name].most_frequent(features.n_categories(feature.name))
-            slots.append((feature.slots.start, feature.name, None, None, names))
+            slots += [(feature.slots[bucket], feature.name, bucket, idf) for bucket, idf in buckets]
         else:
-            slots.append((feature.slots.start, feature.name, None, None, None))
-    meanings = local_table(spark, slots, "slot int, feature string, bucket_no int, idf double, names array<string>")
+            slots.append((feature.slots.start, feature.name, None, None))
+    meanings = local_table(spark, slots, "slot int, feature string, bucket_no int, idf double")
 
     # Multiplying back settles, as the fitted tree would, a count whose weight is right at the threshold.
     nearest = "rint(threshold / idf)"
@@ -97,7 +112,7 @@ def portable_nodes(spark: SparkSession, classifier: Classifier, model_id: int) -
             "feature",
             "bucket_no",
             f"coalesce({on_counts}, threshold) AS threshold",
-            "transform(left_indexes, index -> names[index]) AS left_zones",
+            "left_values AS left_zones",
             f"slice(class_counts, 1, {features.classes.size}) AS class_counts",
         )
     )

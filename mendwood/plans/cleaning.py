@@ -40,7 +40,7 @@ def preview_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only these ten have their values converted.
     """
-    kept = raw_profiles(spark, data_dir, spread=False).where(cleaning.is_kept(PROFILES))
+    kept = raw_profiles(spark, data_dir).where(cleaning.is_kept(PROFILES))
     return cleaning.clean_table(cleaning.preview(kept, order_by=PROFILES.key), PROFILES)
 
 
@@ -51,7 +51,7 @@ def cast_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counts = PROFILES.of_kind(Kind.NUMBER)
     usable = " AND ".join(f"{name} <> double('NaN')" for name in counts)
-    cast = cleaning.cast_numeric(raw_profiles(spark, data_dir, spread=False), counts)
+    cast = cleaning.cast_numeric(raw_profiles(spark, data_dir), counts)
     return cast.selectExpr("row_id", *counts, f"coalesce({usable}, false) AS is_usable")
 
 
@@ -60,7 +60,7 @@ def decode_colors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per profile. The `_valid` flags tell real black from the 0 that stands in for a bad code.
     """
-    decoded = raw_profiles(spark, data_dir, spread=False).selectExpr(
+    decoded = raw_profiles(spark, data_dir).selectExpr(
         "row_id", f"{scalars.hex_value('link_color')} AS link", f"{scalars.hex_value('sidebar_color')} AS sidebar"
     )
     return decoded.selectExpr(
@@ -119,7 +119,7 @@ def rejected_profiles(spark: SparkSession, data_dir: str, output_dir: str | None
     too.
     """
     output_dir = output_dir or new_folder(spark, "quarantine")
-    rejected = quality.rejected_rows(raw_profiles(spark, data_dir, spread=False), PROFILES)
+    rejected = quality.rejected_rows(raw_profiles(spark, data_dir), PROFILES)
     stored = write_table(rejected, f"{output_dir}/rejected")
     return stored.select("row_id", "account_id", "gender", "failed_columns", "n_failed")
 

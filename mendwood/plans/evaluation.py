@@ -119,7 +119,7 @@ def metrics_by_time_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     Predictions whose profile is gone are left out.
     """
     by = ["model_id", "user_timezone"]
-    zones = raw_profiles(spark, data_dir, spread=False).select("row_id", "user_timezone")
+    zones = raw_profiles(spark, data_dir).select("row_id", "user_timezone")
     located = _logged(spark, data_dir, _TESTED, *_INDEXES).join(fill_category(zones, ["user_timezone"]), "row_id")
     scores = metrics.weighted_metrics(metrics.confusion_counts(located, *_INDEXES, by), by)
     return scores.select(*by, "n_rows", "accuracy", "weighted_f1")
@@ -130,7 +130,7 @@ def account_majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ties go to the lowest index, and `vote_share` says how clear the vote was.
     """
-    accounts = raw_profiles(spark, data_dir, spread=False).select("row_id", "account_id")
+    accounts = raw_profiles(spark, data_dir).select("row_id", "account_id")
     votes = _logged(spark, data_dir, "predicted_index IS NOT NULL", "predicted_index").join(accounts, "row_id")
     winners = _with_predicted_gender(predictions.majority_vote(votes, "account_id"), data_dir)
     return winners.select("model_id", "account_id", "predicted_index", "predicted_gender", "n_votes", "vote_share")
@@ -155,7 +155,7 @@ def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     worst = checkpoint(predictions.most_confident(errors, ERRORS_PER_CLASS)).withColumnRenamed("rank", "error_rank")
     # An outer join could not broadcast the few errors. A semi join can, and spares the texts a shuffle.
     wanted = broadcast_if_small(worst.select("row_id"))
-    texts = raw_profiles(spark, data_dir, spread=False).join(wanted, "row_id", "left_semi")
+    texts = raw_profiles(spark, data_dir).join(wanted, "row_id", "left_semi")
     return worst.join(texts, "row_id", "left").select(
         "model_id", "label_index", "error_rank", "row_id", "predicted_index", "confidence", "text", "description"
     )

@@ -35,7 +35,7 @@ def featurized_profiles(spark: SparkSession, data_dir: str, options: JobOptions
 
 def zone_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
     """The time zones of the cleaned profiles."""
-    return Dictionary.fit(cleaned_profiles(spark, data_dir, spread=False), "user_timezone")
+    return Dictionary.fit(cleaned_profiles(spark, data_dir), "user_timezone")
 
 
 def index_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def index_labels(spark: SparkSession, data_dir: str, output_dir: str | None = No
     The dictionary is stored as `classes`, so that predicted indexes can be turned back into names.
     """
     output_dir = output_dir or new_folder(spark, "labels")
-    classes = Dictionary.fit(cleaned_profiles(spark, data_dir, spread=False), "gender")
+    classes = Dictionary.fit(cleaned_profiles(spark, data_dir), "gender")
     classes.save(f"{output_dir}/classes")
     return classes.entries.selectExpr("value AS gender", "index AS label_index", "n_rows")
 
@@ -150,7 +150,7 @@ def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
     About 70% train. A row stays on its side when the table grows or is rewritten.
     """
-    ids = cleaned_profiles(spark, data_dir, spread=False).select("row_id")
+    ids = cleaned_profiles(spark, data_dir).select("row_id")
     return splitting.keyed_split(ids, PROFILES.key)
 
 
@@ -159,7 +159,7 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
     About 70% train. The split repeats only as long as the stored input stays the same.
     """
-    return splitting.random_split(cleaned_profiles(spark, data_dir, spread=False).select("row_id", "gender"))
+    return splitting.random_split(cleaned_profiles(spark, data_dir).select("row_id", "gender"))
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +167,6 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The test share of the class marked `is_majority` is the accuracy of guessing, which a model has to beat.
     """
-    cleaned = cleaning.clean_table(raw_profiles(spark, data_dir, spread=False), PROFILES, ["account_id"])
+    cleaned = cleaning.clean_table(raw_profiles(spark, data_dir), PROFILES, ["account_id"])
     balance = splitting.class_balance(splitting.keyed_split(cleaned, PROFILES.key), "gender", "account_id")
     return balance.withColumnRenamed("n_groups", "n_accounts")

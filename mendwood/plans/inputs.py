@@ -25,14 +25,14 @@ def with_stop_words(spark: SparkSession, data_dir: str, spec: TableSpec = PROFIL
     return replace(spec, stop_words=tuple(sorted(row.word for row in words)))
 
 
-def raw_profiles(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    """The labelled profiles before cleaning. Jobs that do little per row turn `spread` off."""
-    return read_table(spark, data_dir, "raw_profiles", PROFILES.key if spread else ())
+def raw_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled profiles before cleaning."""
+    return read_table(spark, data_dir, "raw_profiles")
 
 
-def cleaned_profiles(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+def cleaned_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled profiles after cleaning."""
-    return clean_table(raw_profiles(spark, data_dir, spread), PROFILES)
+    return clean_table(raw_profiles(spark, data_dir), PROFILES)
 
 
 def profile_feed(spark: SparkSession, data_dir: str, columns: Iterable[str] = PROFILES.inputs) -> DataFrame:
@@ -40,7 +40,7 @@ def profile_feed(spark: SparkSession, data_dir: str, columns: Iterable[str] = PR
 
     Rows with one id are copies. Each task drops its own before the shuffle, however many there are.
     """
-    return select_columns(read_table(spark, data_dir, "profile_feed", PROFILES.key), ["row_id", *columns]).distinct()
+    return select_columns(read_table(spark, data_dir, "profile_feed"), ["row_id", *columns]).distinct()
 
 
 def saved_models(spark: SparkSession, data_dir: str, kind: str | None = None) -> SavedTrees:

@@ -104,7 +104,7 @@ def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per model and labelled document. The only features are the weights of the whole text.
     """
-    documents = read_table(spark, data_dir, "documents", DOCUMENTS.key)
+    documents = read_table(spark, data_dir, "documents")
     predictions = classify_table(documents, with_stop_words(spark, data_dir, DOCUMENTS), COMPATIBLE).predictions()
     return predictions.selectExpr("model_kind", "doc_id", "split_name", "lang", "predicted_label AS predicted_lang")
 
@@ -145,10 +145,11 @@ def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per node, with its test and its training rows by class. Node n has the children 2n and 2n + 1,
     and rows that pass its test go to the first.
     """
-    tree = _classify_profiles(spark, data_dir, ONE_TREE).classifiers[TREE]
+    experiment = _classify_profiles(spark, data_dir, ONE_TREE)
+    tree = experiment.classifiers[TREE]
     counts = [f"{tree.of_class('class_counts', name)} AS n_{name}" for name in sorted(PROFILES.classes)]
     zones = "array_join(CAST(left_indexes AS ARRAY<STRING>), ',') AS left_zone_indexes"
-    return tree_nodes(spark, tree).selectExpr("node_no", "slot", "threshold", zones, *counts)
+    return tree_nodes(spark, tree, experiment.features).selectExpr("node_no", "slot", "threshold", zones, *counts)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +169,7 @@ def export_forest_nodes(
     """
     output_dir = output_dir or new_folder(spark, "export")
     forest = _classify_profiles(spark, data_dir, ONE_FOREST).classifiers[FOREST]
-    entry = (model_id, f"{FOREST}_{model_id}", FOREST, forest.features.classes.values)
+    entry = (model_id, f"{FOREST}_{model_id}", FOREST, forest.features.classes.listed())
     schema = "model_id bigint, model_name string, model_kind string, class_names array<string>"
     write_table(local_table(spark, [entry], schema), table_path(output_dir, "model_catalog"))
     return write_table(portable_nodes(spark, forest, model_id), table_path(output_dir, "model_nodes"))

@@ -14,7 +14,7 @@ __all__ = ["scan_lines", "scan_csv", "scan_csv_backslash_escape", "infer_csv_typ
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "upload_files", spread_by=("upload_id",))
+    return read_table(spark, data_dir, "upload_files")
 
 
 def land_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:

@@ -16,26 +16,10 @@ def uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toUri().toString()
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes of the file at `path`; None if it is a folder."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below `path`."""
     filesystem, hadoop_path = _resolve(spark, path)
-    status = filesystem.getFileStatus(hadoop_path)
-    return status.getLen() if status.isFile() else None
-
-
-def row_groups(spark: SparkSession, path: str) -> int:
-    """The number of row groups of a Parquet file, which is the most tasks that can read it."""
-    parquet, (_, hadoop_path) = spark._jvm.org.apache.parquet.hadoop, _resolve(spark, path)
-    file = parquet.util.HadoopInputFile.fromPath(hadoop_path, spark._jsc.hadoopConfiguration())
-    with closing(parquet.ParquetFileReader.open(file)) as reader:
-        return len(reader.getRowGroups())
-
-
-def contents(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below `path`, and their bytes."""
-    filesystem, hadoop_path = _resolve(spark, path)
-    summary = filesystem.getContentSummary(hadoop_path)
-    return summary.getFileCount(), summary.getLength()
+    return filesystem.getContentSummary(hadoop_path).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

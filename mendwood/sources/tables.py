@@ -2,32 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mendwood.sources import filesystem
-
-# Less than this is not worth a task of its own, while by default Spark cuts no file finer than the second.
-MIN_TASK_BYTES = 128 << 10
-MIN_SPLIT_BYTES = 4 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies. It can be one file or a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: tuple[str, ...] = ()) -> DataFrame:
-    """Read a table.
-
-    Jobs that work hard on each row name columns in `spread_by`. If the table is a single file whose
-    scan would leave most cores idle, its rows are then dealt out by these columns. Larger tables are
-    never shuffled for this.
-    """
-    path = table_path(data_dir, name)
-    rows = spark.read.parquet(path)
-    size = filesystem.file_size(spark, path) if spread_by else None
-    n_tasks = min(spark.sparkContext.defaultParallelism, (size or 0) // MIN_TASK_BYTES)
-    if n_tasks < 2 or 2 * min(filesystem.row_groups(spark, path), size // MIN_SPLIT_BYTES) > n_tasks:
-        return rows
-    return rows.repartition(n_tasks, *spread_by)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -29,16 +29,17 @@ def test_exported_forest_scores_like_the_fitted_one(spark, sample_dir, tmp_path)
 
 
 @pytest.mark.parametrize("rare_class", ["a", "b"])
-def test_export_keeps_pooled_and_unseen_categories_together(spark, rare_class):
+def test_export_sends_rare_and_unseen_categories_where_the_tree_does(spark, rare_class):
     spec = TableSpec(key=("id",), label="y", inputs={"shop": Kind.CATEGORY})
     shop = "IF(id % 5 = 0, id, id % 5) AS shop"
     rows = spark.range(900).selectExpr("id", shop, f"IF(id % 5 = 0, '{rare_class}', IF(id % 5 = 1, 'a', 'b')) AS y")
-    experiment = classify_table(rows, spec, JobOptions(models=(TreeSettings(max_categories=9),)))
+    experiment = classify_table(rows, spec, JobOptions(models=(TreeSettings(),)))
     tree = experiment.classifiers[TREE]
 
     catalog = local_table(spark, [(1, tree.features.classes.values)], "model_id bigint, class_names array<string>")
     scored = SavedTrees.load(portable_nodes(spark, tree, 1), catalog, spec).score(clean_table(rows, spec), ["id"])
-    assert rows_of(scored.select("id", "predicted_label")) == rows_of(rows.select("id", "y"))
+    assert rows_of(scored.select("id", "predicted_label")) == rows_of(experiment.predictions().select("id", "predicted_label"))
+    assert experiment.predictions().where("split_name = 'train' AND predicted_label <> y").count() == 0
 
 
 def test_results_do_not_depend_on_the_size_of_arrow_batches(spark, awkward_dir):

@@ -11,7 +11,8 @@ import pytest
 from mendwood.local import local_table
 from mendwood.operators.classifiers import FOREST, TREE, Classifier, ForestSettings, TreeSettings
 from mendwood.operators.cleaning import clean_table
-from mendwood.operators.experiment import COMPATIBLE, HOLDOUT, JobOptions, classify_table
+from mendwood.operators.experiment import COMPATIBLE, HOLDOUT, PARITY, JobOptions, classify_table
+from mendwood.operators.model_selection import tune
 from mendwood.operators.splitting import IS_TEST, keyed_split
 from mendwood.plans import model_selection, training
 from mendwood.plans.inputs import raw_profiles
@@ -69,20 +70,38 @@ def test_stored_classifier_scores_the_same(spark, planted, tmp_path, kind):
     assert rows_of(Classifier.load(spark, str(tmp_path)).score(planted.rows)) == rows_of(classifier.score(planted.rows))
 
 
-@pytest.mark.parametrize(
-    ("n_rows", "n_shops", "n_told_apart"),
-    [(6000, 300, 301), (6000, 1500, 1024), (12_000, 11_000, 1024), (30, 30, None)],
-)
-def test_many_categories(spark, n_rows, n_shops, n_told_apart):
+@pytest.mark.parametrize(("n_rows", "n_shops"), [(6000, 300), (24_000, 2000), (30_000, 11_000), (30, 30)])
+def test_every_category_of_the_training_rows_is_told_apart(spark, n_rows, n_shops):
     rows = spark.range(n_rows).selectExpr("id", "1 AS x", f"id % {n_shops} AS shop", "'' AS note", "id % 2 AS y")
     experiment = classify_table(rows, PLANTED, JobOptions(fit_on="all", models=(TreeSettings(),)))
-    n_train = experiment.rows.where(f"NOT {IS_TEST}").count()
-    n_indexes = experiment.classifiers[TREE].features.n_categories("shop")
-    assert n_indexes == (n_told_apart or n_train)
-    # The shop decides the label, so only shops that share the last index can be mistaken.
-    scored = experiment.features.categories["shop"].encode(experiment.predictions(), "shop", "index")
-    on_their_own = scored.where(f"NOT {IS_TEST} AND index < {n_indexes - 1}")
-    assert rows_of(on_their_own.selectExpr("y = predicted_label").distinct()) == [(True,)]
+    trained_shops = experiment.rows.where(f"NOT {IS_TEST}").select("shop").distinct()
+    assert experiment.classifiers[TREE].features.categories["shop"].size == trained_shops.count()
+    # The shop decides the label, so only shops without a training row can be mistaken.
+    known = experiment.predictions().join(trained_shops, "shop")
+    assert rows_of(known.selectExpr("y = predicted_label").distinct()) == [(True,)]
+
+
+def test_a_very_long_label_is_a_class_like_any_other(spark):
+    rows = spark.range(200).selectExpr("id", "id % 2 AS x", "'' AS shop", "'' AS note", "repeat('y', 1 + id % 2 * 9000) AS y")
+    experiment = classify_table(rows, PLANTED, JobOptions(models=(TreeSettings(),)))
+    assert rows_of(experiment.predictions().select("id", "predicted_label")) == rows_of(rows.select("id", "y"))
+    assert rows_of(experiment.report().select("accuracy").distinct()) == [(1.0,)]
+
+
+def test_seeds_repeat_however_the_table_is_stored(spark, awkward_dir, tmp_path):
+    raw = raw_profiles(spark, awkward_dir)
+    raw.repartition(5).write.parquet(f"{tmp_path}/raw_profiles.parquet")
+    options = replace(PARITY, models=(ForestSettings(min_rows=5, max_depth=4),))
+    from_file, from_folder = (
+        rows_of(classify_table(rows, PROFILES, options).predictions().select("row_id", "split_name", "probabilities"))
+        for rows in (raw, raw_profiles(spark, str(tmp_path)))
+    )
+    assert from_file == from_folder
+
+
+def test_tuning_ties_go_to_the_shallower_tree_with_the_larger_leaves(planted):
+    candidates = [TreeSettings(max_depth=depth, min_rows=rows) for depth, rows in ((3, 9), (2, 1), (2, 5), (1, 9))]
+    assert rows_of(tune(planted, candidates, 5600).where("is_chosen").select("max_depth", "min_rows")) == [(2, 5)]
 
 
 def test_one_row_of_one_class(spark):
@@ -157,7 +176,10 @@ def test_whole_job_from_export_lines(spark, large_dir, tmp_path, capsys):
 
 
 def test_whole_job_with_the_original_settings_can_be_rerun(spark, sample_dir, tmp_path):
-    first, second = (training.classify_export_parity(spark, sample_dir, str(tmp_path)).toPandas() for _ in range(2))
+    """The repaired files are cut at sampled borders, so each run reads other partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    first, second = (training.classify_export_parity(session, sample_dir, str(tmp_path)).toPandas() for _ in range(2))
     assert_sound_report(first, {TREE: 0.42, FOREST: 0.3})
     assert sorted(first.itertuples(index=False)) == sorted(second.itertuples(index=False))
 
@@ -197,36 +219,37 @@ def test_stored_model_scores_the_feed(spark, large_dir):
     assert (labelled.gender == labelled.predicted_gender).mean() >= 0.62
 
 
-def test_tuning(spark, sample_dir):
-    grid = model_selection.tune_forest(spark, sample_dir).toPandas()
-    hashes = expected(sample_dir, "keyed_split").to_pandas().split_hash
+def test_tuning(spark, large_dir):
+    grid = model_selection.tune_forest(spark, large_dir).toPandas()
+    hashes = expected(large_dir, "keyed_split").to_pandas().split_hash
     assert set(zip(grid.n_fit, grid.n_validation)) == {((hashes < 5600).sum(), hashes.between(5600, 6999).sum())}
     assert sorted(zip(grid.max_depth, grid.min_rows)) == [(10, 20), (10, 70), (20, 20), (20, 70)]
     assert grid[grid.is_chosen].validation_f1.tolist() == [grid.validation_f1.max()]
-    assert (grid.test_f1.notna() == grid.is_chosen).all() and grid.test_f1.max() >= 0.43
+    assert (grid.test_f1.notna() == grid.is_chosen).all() and grid.test_f1.max() >= 0.62
 
 
-def test_cross_validation(spark, sample_dir, tmp_path):
-    predictions = model_selection.cross_validate_models(spark, sample_dir, str(tmp_path)).toPandas()
-    split = expected(sample_dir, "keyed_split").to_pandas()
-    for _, own in predictions.groupby("model_kind"):
+def test_cross_validation(spark, large_dir, tmp_path):
+    predictions = model_selection.cross_validate_models(spark, large_dir, str(tmp_path)).toPandas()
+    split = expected(large_dir, "keyed_split").to_pandas()
+    for kind, own in predictions.groupby("model_kind"):
         assert sorted(zip(own.row_id, own.fold_no)) == sorted(zip(split.row_id, split.split_hash % 3))
-        assert (own.gender == own.predicted_gender).mean() >= 0.45
+        assert (own.gender == own.predicted_gender).mean() >= {TREE: 0.52, FOREST: 0.62}[kind]
     assert len(pd.read_parquet(tmp_path / "report")) == 6
 
 
-def test_ablation(spark, sample_dir):
-    results = model_selection.feature_group_ablation(spark, sample_dir).toPandas().set_index("dropped_group")
+def test_ablation(spark, large_dir):
+    results = model_selection.feature_group_ablation(spark, large_dir).toPandas().set_index("dropped_group")
     n_dropped = {"none": 0, "colors": 2, "tweet_count": 1, "text": 1000, "description": 1000, "zone": 1, "dates": 10}
     assert (2014 - results.n_slots).to_dict() == n_dropped
     assert np.allclose(results.accuracy, results.n_correct / results.n_test)
-    whole = held_out_accuracy(training.train_decision_tree(spark, sample_dir).toPandas())
+    assert results.accuracy.min() >= 0.45
+    whole = held_out_accuracy(training.train_decision_tree(spark, large_dir).toPandas())
     assert results.accuracy["none"] == pytest.approx(whole) and results.accuracy["description"] < whole
 
 
-def test_learning_curve(spark, sample_dir):
-    curve = model_selection.learning_curve(spark, sample_dir).toPandas().set_index("hash_limit")
-    hashes = expected(sample_dir, "keyed_split").to_pandas().split_hash
+def test_learning_curve(spark, large_dir):
+    curve = model_selection.learning_curve(spark, large_dir).toPandas().set_index("hash_limit")
+    hashes = expected(large_dir, "keyed_split").to_pandas().split_hash
     assert curve.n_train.to_dict() == {limit: (hashes < limit).sum() for limit in (875, 1750, 3500, 7000)}
     assert set(curve.n_test) == {(hashes >= 7000).sum()}
-    assert curve.test_accuracy[7000] >= max(0.43, curve.test_accuracy[875])
+    assert curve.test_accuracy[7000] >= max(0.62, curve.test_accuracy[875])
