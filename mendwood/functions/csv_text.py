@@ -4,12 +4,13 @@ All patterns are possessive, so they take linear time and no stack on texts of a
 """
 
 from mendwood.functions.quoting import literal
-from mendwood.functions.text import with_line_feeds
+from mendwood.functions.text import lower_case, with_line_feeds
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _STRICT_FIELD = rf'(?>{_QUOTED}|[^",]*+)'
 # A quote opens a field only at its start; any other quote is an ordinary character.
 _LENIENT_FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
+_RECORD = rf"(?=[^\n]){_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+"
 
 
 def comma_shape(line: str) -> str:
@@ -48,8 +49,12 @@ def well_quoted_head(record: str, n_fields: int) -> str:
 
 def records(body: str) -> str:
     """The non-empty records of a whole file. Line ends may be mixed; inside quotes each is an LF."""
-    pattern = rf"(?=[^\n]){_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+"
-    return f"regexp_extract_all({with_line_feeds(body)}, {literal(pattern)}, 0)"
+    return f"regexp_extract_all({with_line_feeds(body)}, {literal(_RECORD)}, 0)"
+
+
+def first_record(body: str) -> str:
+    """The first of the `records` of a file, or the empty text."""
+    return f"regexp_extract({with_line_feeds(body)}, {literal(_RECORD)}, 0)"
 
 
 def raw_fields(record: str) -> str:
@@ -64,4 +69,4 @@ def unquoted(field: str) -> str:
 
 def header_names(record: str) -> str:
     """The column names of a header record, in lower case."""
-    return f"transform({raw_fields(record)}, field -> lower({unquoted('field')}))"
+    return f"transform({raw_fields(record)}, field -> {lower_case(unquoted('field'))})"

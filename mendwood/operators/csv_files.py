@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mendwood.functions import csv_text, scalars
 from mendwood.functions.quoting import identifier, literal
+from mendwood.functions.text import lower_case
 
 
 def divide_files(files: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -50,7 +51,7 @@ def check_headers(files: DataFrame, keys: Sequence[str], required: Sequence[str]
         *map(identifier, keys),
         "size(header) AS n_header_fields",
         f"transform(records, record -> size({csv_text.raw_fields('record')})) AS widths",
-        f"filter(array({names}), name -> NOT array_contains(header, lower(name))) AS missing",
+        f"filter(array({names}), name -> NOT array_contains(header, {lower_case('name')})) AS missing",
     )
     return measured.selectExpr(
         *map(identifier, keys),
