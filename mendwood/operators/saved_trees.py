@@ -1,34 +1,48 @@
 """Scoring, checking and pruning trees and forests that are saved as a table of nodes.
 
-The nodes are broadcast, and each task sends its own rows down all trees in one pass. Joining rows
-with nodes would instead shuffle every row once per tree and level, all of them to one root.
+Each tree is flattened into a file in the shared folder. A task maps one after the other and sends its own rows down
+them, so there is no limit to a forest's nodes. Joining rows with nodes would instead shuffle every row once per tree
+and level, all of them to one root.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mendwood.functions.quoting import identifier
 from mendwood.local import collect_at_most
 from mendwood.operators import terms
-from mendwood.operators.tree_walk import Inputs, Model, Node, most_probable, visits
+from mendwood.operators.tree_walk import Inputs, Model, Tree, levels, most_probable
+from mendwood.sources import filesystem
+from mendwood.sources.arrow_files import save_batch
 from mendwood.spec import Kind, TableSpec
+from mendwood.workspace import new_folder, ship_package
 
-# A few hundred megabytes in each Python worker.
-MAX_NODES = 1_000_000
+# Only the list of trees is held locally. Their number is a setting of the models and does not grow with any data.
+MAX_TREES = 100_000
 
 NODE_KEY = ["model_id", "tree_no", "node_no"]
 
+_FLAT_TREES = pa.schema(
+    {
+        "model_id": pa.int64(),
+        "tree_no": pa.int32(),
+        "file": pa.string(),
+        "tested": pa.list_(pa.string()),
+        "n_classes": pa.int32(),
+        "missing": pa.int64(),
+    }
+)
+
 # From a model, the inputs of a batch and its kept columns, to result columns by name.
 BatchResult = Callable[[Model, Inputs, pa.StructArray], dict]
 
@@ -41,13 +55,13 @@ class SavedTrees:
         spec: the description of the rows.
         nodes: the table of nodes, with each model's `class_names`.
         tested: the cleaned columns that some node tests.
-        models: each `Model` by its `model_id`, pickled.
+        models: each `Model` by its `model_id`.
     """
 
     spec: TableSpec
     nodes: DataFrame
     tested: tuple[str, ...]
-    models: Broadcast
+    models: Mapping[int, Model]
 
     @classmethod
     def load(cls, nodes: DataFrame, catalog: DataFrame, spec: TableSpec) -> SavedTrees:
@@ -57,19 +71,27 @@ class SavedTrees:
         2n (left) and 2n + 1, and `class_counts`. An inner node also has a `feature`. Rows go left if
         that is among `left_zones`, or at most `threshold`; for a text, its count in `bucket_no` is.
         """
-        named = nodes.join(catalog.select("model_id", "class_names"), "model_id", "left")
-        fields = named.select(*NODE_KEY, "class_names", *Node._fields)
+        spark, names = nodes.sparkSession, catalog.select("model_id", "class_names")
+        ship_package(spark)
+        folder = new_folder(spark, "flat-trees")
+        filesystem.make_folder(spark, folder)
+        uri = filesystem.uri(spark, folder)
+
+        def flatten(key: tuple, tree: pa.Table) -> pa.Table:
+            (model_id, tree_no), (flat, missing) = (part.as_py() for part in key), Tree.flatten(tree)
+            save_batch(flat, file := f"{uri}/{model_id}_{tree_no}.arrow")
+            tested, n_classes = tree["feature"].drop_null().unique().to_pylist(), len(tree["class_counts"][0])
+            return pa.table([[value] for value in (model_id, tree_no, file, tested, n_classes, missing)], _FLAT_TREES)
+
+        flat_trees = nodes.groupBy("model_id", "tree_no").applyInArrow(flatten, from_arrow_schema(_FLAT_TREES))
         models, tested = {}, set()
-        for model_id, tree_no, node_no, class_names, *values in collect_at_most(fields, MAX_NODES, "saved tree nodes"):
-            node = Node(*values)
-            model = models.setdefault(model_id, Model(class_names or [None] * len(node.class_counts), {}))
-            model.trees.setdefault(tree_no, {})[node_no] = node
-            tested.add(node.feature)
-        for model_id, model in models.items():
-            _check_complete(model_id, model)
-        # A broadcast would pickle the classes by name, and executors need not have this package.
-        shipped = nodes.sparkSession.sparkContext.broadcast(cloudpickle.dumps(models))
-        return cls(spec, named, tuple(sorted(tested - {None})), shipped)
+        for tree in collect_at_most(flat_trees.join(names, "model_id", "left"), MAX_TREES, "saved trees"):
+            if tree.missing:
+                raise ValueError(f"Tree {tree.tree_no} of model {tree.model_id} lacks node {tree.missing}.")
+            model = models.setdefault(tree.model_id, Model(tree.class_names or [None] * tree.n_classes, {}))
+            model.tree_files[tree.tree_no] = tree.file
+            tested.update(tree.tested)
+        return cls(spec, nodes.join(names, "model_id", "left"), tuple(sorted(tested)), models)
 
     def score(self, cleaned: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per model and row: `model_id`, `keep`, `predicted_index`, `predicted_label` and `confidence`."""
@@ -92,13 +114,14 @@ class SavedTrees:
         """Per node: `is_leaf`, its most frequent `node_label`, the `n_rows` that reach it, and `n_correct`."""
 
         def count(model: Model, inputs: Inputs, kept: pa.StructArray) -> dict:
-            labels = model.class_indexes(kept.field(0))
-            counts = [
-                (tree_no, node_no, len(rows), np.count_nonzero(labels[rows] == np.argmax(node.class_counts)))
-                for tree_no, tree in model.trees.items()
-                for node_no, node, rows in visits(tree, inputs)
-            ]
-            return dict(zip(("tree_no", "node_no", "n_rows", "n_correct"), zip(*counts)))
+            labels, counts = model.class_indexes(kept.field(0)), []
+            for tree_no, tree in model.trees():
+                rows, nodes = map(np.concatenate, zip(*levels(tree, inputs)))
+                reached, visits = np.unique(nodes, return_inverse=True)
+                is_correct = labels[rows] == tree.class_counts[reached].argmax(axis=1)[visits]
+                n_correct = np.bincount(visits[is_correct], minlength=len(reached))
+                counts.append([np.full(len(reached), tree_no), tree.node_no[reached], np.bincount(visits), n_correct])
+            return dict(zip(("tree_no", "node_no", "n_rows", "n_correct"), np.hstack(counts)))
 
         schema = StructType.fromDDL("tree_no int, node_no bigint, n_rows bigint, n_correct bigint")
         totals = _summed(self._walk(cleaned, [self.spec.label], count, schema), NODE_KEY)
@@ -128,12 +151,11 @@ class SavedTrees:
 
     def _walk(self, cleaned: DataFrame, keep: Sequence[str], result: BatchResult, schema: StructType) -> DataFrame:
         """`model_id` and the columns of `schema`, as `result` gives them for each model and batch of rows."""
-        shipped, tested = self.models, self.tested
+        models, tested = self.models, self.tested
         full_schema = StructType([self.nodes.schema["model_id"], *schema])
         arrow_schema = to_arrow_schema(full_schema)
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            models = cloudpickle.loads(shipped.value)
             for batch in filter(len, batches):
                 inputs = Inputs(batch, tested)
                 for model_id, model in models.items():
@@ -147,13 +169,6 @@ class SavedTrees:
         return terms.unpack_counts(counted, self.spec).selectExpr("_kept", *values).mapInArrow(walk, full_schema)
 
 
-def _check_complete(model_id: int, model: Model) -> None:
-    for tree_no, tree in model.trees.items():
-        children = {2 * number + side for number, node in tree.items() if node.feature is not None for side in (0, 1)}
-        if missing := {1, *children} - tree.keys():
-            raise ValueError(f"Tree {tree_no} of model {model_id} lacks node {min(missing)}.")
-
-
 def _summed(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in counts.columns if name not in keys))
 
@@ -163,7 +178,7 @@ def prune(traffic: DataFrame) -> DataFrame:
 
     A node becomes a leaf if that makes no more errors than its pruned branches do. The result has
     the remaining nodes, with `is_leaf` updated and `n_errors` in place of `n_correct`. A task holds
-    one tree's counts, which `MAX_NODES` bounds.
+    one tree's counts, which its depth bounds.
     """
 
     def prune_tree(tree: pa.Table) -> pa.Table:

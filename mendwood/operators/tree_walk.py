@@ -1,38 +1,64 @@
-"""The part of `saved_trees` that runs inside tasks: one Arrow batch goes down a model's trees."""
+"""The part of `saved_trees` that runs inside tasks: all rows of a batch go down a tree, one level at a time."""
 
-import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 
-TIE_TOLERANCE = 1e-9
-
-# Tasks receive this module with their closure, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class Node(NamedTuple):
-    """A leaf has no `feature`. A test has `left_zones`, or a `threshold` and for texts a `bucket_no`."""
+from mendwood.sources.arrow_files import map_batch
 
-    feature: str | None
-    bucket_no: int | None
-    threshold: float | None
-    left_zones: Sequence[str] | None
-    class_counts: Sequence[int]
-
-
-# Nodes by their numbers.
-Tree = Mapping[int, Node]
+TIE_TOLERANCE = 1e-9
+OPEN_TREES = 64
+LEAF = -1
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each pair, in the order of the pairs. A second part of -1 matches no real one."""
+    return (first.astype(np.int64) << 32) + second
+
+
+class Tree:
+    """A tree as flat arrays, in the order of its nodes' numbers. The right child of a node follows its `left` one."""
+
+    def __init__(self, nodes: pa.RecordBatch) -> None:
+        self.node_no, self.left = nodes["node_no"].to_numpy(), nodes["left"].to_numpy()
+        self.bucket_no, self.threshold = nodes["bucket_no"].to_numpy(), nodes["threshold"].to_numpy()
+        self.class_counts = nodes["class_counts"].flatten().to_numpy().reshape(len(nodes), -1)
+        self.features, self.feature_no = nodes["feature"].dictionary.to_pylist(), nodes["feature"].indices.to_numpy()
+        self.left_zones = nodes["left_zones"]
+
+    @staticmethod
+    def flatten(nodes: pa.Table) -> tuple[pa.RecordBatch, int | None]:
+        """The rows of a tree in the form that this class reads, and the first node that it needs but lacks."""
+        nodes = nodes.sort_by("node_no")
+        numbers, firsts = np.unique(nodes["node_no"].to_numpy(), return_index=True)
+        (nodes,) = nodes.take(firsts).combine_chunks().to_batches()
+        is_inner = nodes["feature"].is_valid().to_numpy(zero_copy_only=False)
+        missing = np.setdiff1d(np.concatenate([[1], 2 * numbers[is_inner], 2 * numbers[is_inner] + 1]), numbers)
+        columns = {
+            "node_no": numbers,
+            "left": np.where(is_inner, np.searchsorted(numbers, 2 * numbers), LEAF),
+            "feature": nodes["feature"].fill_null("").dictionary_encode(),
+            "bucket_no": nodes["bucket_no"].fill_null(-1),
+            "threshold": nodes["threshold"].fill_null(np.nan),
+            "left_zones": nodes["left_zones"],
+            "class_counts": nodes["class_counts"],
+        }
+        return pa.record_batch(columns), int(missing[0]) if len(missing) else None
+
+
+@lru_cache(OPEN_TREES)
+def open_tree(uri: str) -> Tree:
+    return Tree(map_batch(uri))
 
 
 class Inputs:
-    """The columns of one batch, arranged so that a node tests many rows at once.
+    """The columns of one batch, arranged so that each row can be put to the test of a different node at once.
 
-    Strings are categories, and structs are the `indices` and `values` of hashed term counts.
+    Strings are categories, and structs are the ascending `indices` and the `values` of hashed term counts.
     """
 
     def __init__(self, batch: pa.RecordBatch, names: Sequence[str]) -> None:
@@ -41,51 +67,52 @@ class Inputs:
         for name in names:
             column = batch[name]
             if pa.types.is_struct(column.type):
-                buckets = column.field("indices").flatten().to_numpy()
-                owners = np.repeat(np.arange(self.n_rows), column.field("indices").value_lengths().to_numpy())
-                order = np.argsort(buckets)
-                self._terms[name] = buckets[order], owners[order], column.field("values").flatten().to_numpy()[order]
+                buckets, counts = column.field("indices"), column.field("values").flatten().to_numpy()
+                keys = _pair_keys(buckets.value_parent_indices().to_numpy(), buckets.flatten().to_numpy())
+                self._terms[name] = np.append(keys, np.iinfo(np.int64).max), np.append(counts, 0)
             elif pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
                 self._categories[name] = column.dictionary_encode(null_encoding="encode")
             else:
                 self._numbers[name] = column.to_numpy(zero_copy_only=False)
 
-    def go_left(self, node: Node, rows: np.ndarray) -> np.ndarray:
-        """For which of `rows` the node's test holds. Without a threshold it holds for none."""
-        if node.feature in self._categories:
-            encoded = self._categories[node.feature]
-            is_listed = pc.is_in(encoded.dictionary, pa.array(node.left_zones or [], encoded.dictionary.type))
-            return is_listed.to_numpy(zero_copy_only=False)[encoded.indices.to_numpy()[rows]]
-        values = self._term_counts(node) if node.feature in self._terms else self._numbers[node.feature]
-        return values[rows] <= (np.nan if node.threshold is None else node.threshold)
-
-    def _term_counts(self, node: Node) -> np.ndarray:
-        counts = np.zeros(self.n_rows)
-        if node.bucket_no is not None:
-            buckets, owners, values = self._terms[node.feature]
-            start, end = np.searchsorted(buckets, np.array([node.bucket_no, node.bucket_no + 1], buckets.dtype))
-            counts[owners[start:end]] = values[start:end]
-        return counts
-
-
-def visits(tree: Tree, inputs: Inputs) -> Iterator[tuple[int, Node, np.ndarray]]:
-    """Every node that some row reaches: its number, the node, and the indexes of these rows."""
-    waiting = [(1, np.arange(inputs.n_rows))]
-    while waiting:
-        node_no, rows = waiting.pop()
-        if len(rows):
-            node = tree[node_no]
-            yield node_no, node, rows
-            if node.feature is not None:
-                left = inputs.go_left(node, rows)
-                waiting += [(2 * node_no, rows[left]), (2 * node_no + 1, rows[~left])]
+    def go_left(self, feature: str, rows: np.ndarray, tree: Tree, nodes: np.ndarray) -> np.ndarray:
+        """Whether each row passes the test on `feature` of the node that it is at. Without a threshold, none does."""
+        if feature in self._categories:
+            encoded, (tests, test_of_row) = self._categories[feature], np.unique(nodes, return_inverse=True)
+            zones = tree.left_zones.take(tests)
+            codes = pc.index_in(zones.flatten(), encoded.dictionary).fill_null(-1).to_numpy()
+            listed = _pair_keys(zones.value_parent_indices().to_numpy(), codes)
+            return np.isin(_pair_keys(test_of_row, encoded.indices.to_numpy()[rows]), listed)
+        if feature in self._terms:
+            (keys, counts), wanted = self._terms[feature], _pair_keys(rows, tree.bucket_no[nodes])
+            places = np.searchsorted(keys, wanted)
+            return np.where(keys[places] == wanted, counts[places], 0) <= tree.threshold[nodes]
+        return self._numbers[feature][rows] <= tree.threshold[nodes]
+
+
+def levels(tree: Tree, inputs: Inputs) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each depth, the rows that get so far and the nodes that they are at."""
+    rows, nodes = np.arange(inputs.n_rows), np.full(inputs.n_rows, np.searchsorted(tree.node_no, 1))
+    while len(rows):
+        yield rows, nodes
+        goes_on = tree.left[nodes] != LEAF
+        rows, nodes = rows[goes_on], nodes[goes_on]
+        tested, children = tree.feature_no[nodes], tree.left[nodes] + 1
+        for feature_no in np.flatnonzero(np.bincount(tested)):
+            asked = np.flatnonzero(tested == feature_no)
+            children[asked] -= inputs.go_left(tree.features[feature_no], rows[asked], tree, nodes[asked])
+        nodes = children
 
 
 class Model(NamedTuple):
-    """A tree or a forest: its classes in the order of the nodes' counts, and its trees by their numbers."""
+    """A tree or a forest: its classes in the order of the nodes' counts, and the files of its trees by their numbers."""
 
     class_names: Sequence[str | None]
-    trees: dict[int, Tree]
+    tree_files: dict[int, str]
+
+    def trees(self) -> Iterator[tuple[int, Tree]]:
+        """The trees in order, one at a time, so that a forest need not fit in memory."""
+        return ((tree_no, open_tree(uri)) for tree_no, uri in sorted(self.tree_files.items()))
 
     def class_indexes(self, labels: pa.Array) -> np.ndarray:
         """The index of each label, or -1 if the model does not know it."""
@@ -93,14 +120,12 @@ class Model(NamedTuple):
 
     def running_probabilities(self, inputs: Inputs) -> Iterator[np.ndarray]:
         """Each row's class probabilities by the first tree, by the first two, and so on."""
-        total = np.zeros((inputs.n_rows, len(self.class_names)))
-        for n_trees, tree_no in enumerate(sorted(self.trees), start=1):
-            shares, leaf_of_row = [], np.empty(inputs.n_rows, np.intp)
-            for _, node, rows in visits(self.trees[tree_no], inputs):
-                if node.feature is None:
-                    leaf_of_row[rows] = len(shares)
-                    shares.append(np.divide(node.class_counts, sum(node.class_counts)))
-            total += np.array(shares)[leaf_of_row]
+        total, leaves = np.zeros((inputs.n_rows, len(self.class_names))), np.empty(inputs.n_rows, np.intp)
+        for n_trees, (_, tree) in enumerate(self.trees(), start=1):
+            for rows, nodes in levels(tree, inputs):
+                leaves[rows] = nodes
+            counts = tree.class_counts[leaves]
+            total += counts / counts.sum(axis=1, keepdims=True)
             yield total / n_trees
 
 

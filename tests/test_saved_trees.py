@@ -2,7 +2,6 @@ import numpy as np
 import pytest
 
 from mendwood.local import local_table
-from mendwood.operators import saved_trees
 from mendwood.operators.classifiers import TREE, TreeSettings
 from mendwood.operators.cleaning import clean_table
 from mendwood.operators.experiment import JobOptions, classify_table
@@ -59,10 +58,25 @@ def test_ties_prune_and_pruning_again_changes_nothing(spark):
     assert rows_of(prune(remaining)) == rows_of(pruned)
 
 
-def test_broken_and_oversized_models_are_refused(spark, awkward_dir, monkeypatch):
+def test_broken_models_are_refused(spark, awkward_dir):
     nodes, catalog = (read_table(spark, awkward_dir, name) for name in ("model_nodes", "model_catalog"))
     with pytest.raises(ValueError, match="Tree 1 of model 3 lacks node 2"):
         SavedTrees.load(nodes.where("model_id = 3 AND node_no <> 2"), catalog, PROFILES)
-    monkeypatch.setattr(saved_trees, "MAX_NODES", 10)
-    with pytest.raises(ValueError, match="at most 10 saved tree nodes"):
-        SavedTrees.load(nodes, catalog, PROFILES)
+
+
+def test_forest_of_over_a_million_nodes(spark):
+    """Each of nine full trees finds x among 65,536 leaves by halving, and a leaf knows whether its x is odd."""
+    level = "CAST(floor(log2(node_no + 0.5)) AS INT)"
+    nodes = spark.range(1, 1 << 17).selectExpr("1L AS model_id", "explode(sequence(1, 9)) AS tree_no", "id AS node_no")
+    nodes = nodes.selectExpr(
+        "*",
+        "IF(node_no < 65536, 'x', NULL) AS feature",
+        "CAST(NULL AS INT) AS bucket_no",
+        f"(node_no + 0.5D - shiftleft(1, {level})) * shiftright(65536, {level}) - 0.5D AS threshold",
+        "CAST(NULL AS ARRAY<STRING>) AS left_zones",
+        "array(1 - node_no % 2, node_no % 2) AS class_counts",
+    )
+    catalog = local_table(spark, [(1, ["even", "odd"])], "model_id bigint, class_names array<string>")
+    saved = SavedTrees.load(nodes, catalog, TableSpec(key=("id",), label="y", inputs={"x": Kind.NUMBER}))
+    scored = saved.score(spark.range(0, 65536, 7).selectExpr("id", "double(id) AS x"), ["id"])
+    assert rows_of(scored.selectExpr("id % 2", "predicted_label", "confidence").distinct()) == [(0, "even", 1), (1, "odd", 1)]
