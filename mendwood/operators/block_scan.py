@@ -21,8 +21,9 @@ END_OF_FILE = "end_of_file"
 # Tasks receive this module with their closure, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A block's lines in order, each as (line_no, even, odd, flips).
-Block = Sequence[tuple[int, int, int, bool]]
+# A block's lines in order, each as (line_no, even, odd, flips, its place in the block). A whole line that follows
+# another can end no fragment, and is left out.
+Block = Sequence[tuple[int, int, int, bool, int]]
 
 
 class Pending(NamedTuple):
@@ -48,7 +49,7 @@ def _stretches(block: Block, first: int, pending: Pending, commas: int) -> Itera
     """
     even, odd, start = pending
     for index in range(first, len(block)):
-        line_no, line_even, line_odd, flips = block[index]
+        line_no, line_even, line_odd, flips, _ = block[index]
         even, odd = (odd + line_even, even + line_odd) if flips else (even + line_even, odd + line_odd)
         start = line_no if start is None else start
         if even >= commas:
@@ -92,7 +93,7 @@ def cut(block: Block, entering: Pending, leaving_outcome: str, commas: int) -> l
     for first, end, grown in _stretches(block, 0, entering, commas):
         outcome = leaving_outcome if end == len(block) else _outcome(block, end, commas)
         if outcome == JOINED and end < len(block):
-            pieces.append((grown.start, outcome, grown.even > commas, first, end - first + 1))
+            pieces.append((grown.start, outcome, grown.even > commas, block[first][-1], end - first + 1))
         elif first < end:
-            pieces.append((grown.start, outcome, False, first, end - first))
+            pieces.append((grown.start, outcome, False, block[first][-1], end - first))
     return pieces

@@ -17,14 +17,16 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from mendwood.functions.csv_text import comma_shape
 from mendwood.functions.quoting import identifier
+from mendwood.local import broadcast_if_small
 from mendwood.operators.block_scan import END_OF_FILE, Pending, blocks_of, cut, summarize
 from mendwood.operators.carry import Fold, carry_forward
+from mendwood.workspace import checkpoint, stored
 
 BLOCK_LINES = 4096
 
@@ -37,7 +39,6 @@ _PIECES = pa.list_(
     )
 )
 
-_SHAPES = "arrays_zip(lines.line_no, lines.even, lines.odd, lines.flips)"
 _NOTHING_PENDING = "struct(0 AS even, 0 AS odd, CAST(NULL AS BIGINT) AS start)"
 _NO_ENDING = "CAST(NULL AS STRUCT<line_no BIGINT, outcome STRING>)"
 
@@ -57,70 +58,86 @@ class Blocks:
     span: int
 
 
-def find_fragments(
-    lines: DataFrame, file: str, min_fields: int, with_text: bool, block_lines: int = BLOCK_LINES
-) -> Blocks:
-    """Cut `lines` (`file`, `line_no`, `line`) into blocks, and the blocks into pieces of fragments.
+def measure_lines(lines: DataFrame, file: str, with_text: bool) -> DataFrame:
+    """A stored table of `file`, `line_no`, the fields of `comma_shape`, and `line` if `with_text`.
 
-    The text of whole lines never enters a shuffle, and that of short lines only if `with_text`.
+    This is the only scan of the input, and the only time that a line's commas are counted.
+    """
+    shape = f"inline(array({comma_shape('line')}))"
+    return stored(lines.selectExpr(f"{identifier(file)} AS file", "line_no", shape, *["line"] * with_text), "lines")
+
+
+def find_fragments(measured: DataFrame, min_fields: int, block_lines: int = BLOCK_LINES) -> Blocks:
+    """Cut the result of `measure_lines` into blocks, and the blocks into pieces of fragments.
+
+    The text of whole lines never enters a shuffle.
     """
     commas = min_fields - 1
-    grid = _choose_grid(lines, file, block_lines)
-    if grid is None:
-        files = _pack(lines, file, "0L", commas, with_text)
-        return Blocks(_with_pieces(files, _NOTHING_PENDING, f"'{END_OF_FILE}'", commas), span=0)
+    grid = _choose_grid(measured, block_lines)
+    blocks = _pack(grid.lines, commas)
+    if not grid.span:
+        return Blocks(_with_pieces(blocks, _NOTHING_PENDING, f"'{END_OF_FILE}'", commas), span=0)
 
-    summaries = _summaries(_pack(lines, file, grid.position, commas, with_text=False), grid.first_position, commas)
-    borders = _settle_borders(summaries, grid.span)
-    blocks = _pack(lines, file, grid.position, commas, with_text).join(borders, ["file", "position"], "left")
-    return Blocks(_with_pieces(blocks, "entering", "leaving", commas), grid.span)
+    blocks = checkpoint(blocks)
+    borders = checkpoint(_settle_borders(_summaries(blocks, grid.first_position, commas), grid.span))
+    settled = blocks.join(broadcast_if_small(borders), ["file", "position"], "left")
+    return Blocks(_with_pieces(settled, "entering", "leaving", commas), grid.span)
 
 
 class _Grid(NamedTuple):
-    """SQL for the position of a line's block and for the lowest position, and a bound on their difference."""
+    """The lines with the `position` of their block, the lowest position, and a bound on differences within a file."""
 
-    position: str
-    first_position: str
+    lines: DataFrame
+    first_position: int
     span: int
 
 
-def _choose_grid(lines: DataFrame, file: str, block_lines: int) -> _Grid | None:
-    """How to cut files into blocks of at most twice `block_lines` lines; None if no file needs cutting.
+def _choose_grid(lines: DataFrame, block_lines: int) -> _Grid:
+    """Cut files into blocks of at most twice `block_lines` lines. If no file is longer than that, each is one block.
 
-    Line numbers with wide gaps, such as byte offsets, would leave blocks nearly empty. Blocks are then
-    widened by the average gap, provided that a count shows none of them to be overfull.
+    Line numbers with wide gaps, such as byte offsets, would leave blocks nearly empty. The blocks of such a file are
+    widened by its average gap, provided that a count shows none of them to be overfull.
     """
-    files = lines.groupBy(identifier(file)).agg(
+    files = lines.groupBy("file").agg(
         F.expr("count(*) AS n_lines"), F.expr("min(line_no) AS lowest"), F.expr("max(line_no) AS highest")
     )
-    average_gap = f"min((double(highest) - lowest) / n_lines) FILTER (WHERE n_lines > {block_lines})"
-    gap, lowest, highest = files.selectExpr(average_gap, "min(lowest)", "max(highest)").first()
-    if gap is None:
-        return None
+    if files.where(f"n_lines > {block_lines}").isEmpty():
+        return _Grid(lines.withColumn("position", F.expr("0L")), first_position=0, span=0)
 
-    width = min(max(int(gap), 1) * block_lines, 2**62)
-    if width > block_lines:
-        sizes = lines.groupBy(identifier(file), F.expr(f"line_no DIV {width}")).count()
-        width = width if sizes.where(f"count > {2 * block_lines}").isEmpty() else block_lines
-    return _Grid(f"line_no DIV {width}", f"{lowest} DIV {width}", (highest - lowest) // width + 1)
+    extent = "(CAST(highest AS DECIMAL(20)) - lowest)"
+    width = f"CAST(least(floor({extent} / n_lines) * {block_lines}, {2**62}) AS BIGINT) AS width"
+    widened = checkpoint(files.selectExpr("file", width).where(f"width > {block_lines}"))
+    sizes = lines.join(broadcast_if_small(widened), "file").groupBy("file", F.expr("line_no DIV width")).count()
+    overfull = sizes.where(f"count > {2 * block_lines}").select("file")
+    widths = broadcast_if_small(checkpoint(widened.join(overfull, "file", "left_anti")))
 
+    width = f"coalesce(width, {block_lines})"
+    bounds = files.join(widths, "file", "left").selectExpr(f"min(lowest DIV {width})", f"max(floor({extent} / {width}))")
+    first_position, widest = bounds.first()
+    placed = lines.join(widths, "file", "left").withColumn("position", F.expr(f"line_no DIV {width}"))
+    return _Grid(placed, first_position, int(widest) + 1)
 
-def _pack(lines: DataFrame, file: str, position: str, commas: int, with_text: bool) -> DataFrame:
+
+def _pack(lines: DataFrame, commas: int) -> DataFrame:
     """One row per block, with its `lines` in order."""
-    measured = lines.selectExpr(
-        f"{identifier(file)} AS file", f"{position} AS position", "line_no", "line", f"{comma_shape('line')} AS shape"
-    )
-    text = f", IF(shape.even < {commas}, line, NULL) AS text" if with_text else ""
-    line = f"struct(line_no, shape.even, shape.odd, shape.flips{text})"
-    return measured.groupBy("file", "position").agg(F.expr(f"sort_array(collect_list({line})) AS lines"))
+    text = f", IF(even < {commas}, line, NULL) AS text" if "line" in lines.columns else ""
+    line = f"struct(line_no, even, odd, flips{text})"
+    return lines.groupBy("file", "position").agg(F.expr(f"sort_array(collect_list({line})) AS lines"))
+
+
+def _shapes(commas: int) -> Column:
+    """The lines of a block that can matter to a fragment: the short ones, and the whole line after each run."""
+    matters = f"index = 0 OR lines[index].even < {commas} OR get(lines, index - 1).even < {commas}"
+    shape = "struct(lines[index].line_no, lines[index].even, lines[index].odd, lines[index].flips, index)"
+    return F.expr(f"transform(filter(sequence(0, size(lines) - 1), index -> {matters}), index -> {shape})")
 
 
-def _summaries(blocks: DataFrame, first_position: str, commas: int) -> DataFrame:
+def _summaries(blocks: DataFrame, first_position: int, commas: int) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_SUMMARY))
     def summary(shapes: pa.Array, may_inherit: pa.Array) -> pa.Array:
         return pa.array([summarize(*row, commas) for row in zip(blocks_of(shapes), may_inherit.to_pylist())], _SUMMARY)
 
-    value = summary(F.expr(_SHAPES), F.expr(f"position > {first_position}"))
+    value = summary(_shapes(commas), F.expr(f"position > {first_position}"))
     return blocks.select("file", "position", value.alias("value"))
 
 
@@ -130,7 +147,7 @@ def _with_pieces(blocks: DataFrame, entering: str, leaving: str, commas: int) ->
         rows = zip(blocks_of(shapes), (Pending(**fields) for fields in pending.to_pylist()), outcomes.to_pylist())
         return pa.array([cut(*row, commas) for row in rows], _PIECES)
 
-    value = pieces(F.expr(_SHAPES), F.expr(entering), F.expr(leaving))
+    value = pieces(_shapes(commas), F.expr(entering), F.expr(leaving))
     return blocks.select("file", "position", "lines", value.alias("pieces"))
 
 

@@ -8,7 +8,7 @@ numbers give the order within a file and may have gaps. Taken in that order:
   whole, has `min_fields` fields, it is a record.
 - A fragment that is pending at the end of its file is lost.
 
-`fragments` explains how this runs in parallel within one file. The lines are read more than once.
+`fragments` explains how this runs in parallel within one file.
 """
 
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ from mendwood.functions.csv_text import field_count
 from mendwood.functions.quoting import identifier, literal
 from mendwood.operators.block_scan import JOINED
 from mendwood.operators.carry import Fold, carry_forward
-from mendwood.operators.fragments import BLOCK_LINES, Blocks, find_fragments
+from mendwood.operators.fragments import BLOCK_LINES, Blocks, find_fragments, measure_lines
 
 # The short lines at the end of a stretch of lines, and whether the stretch holds a whole line.
 _TRAILING_RUN = Fold(
@@ -63,7 +63,8 @@ def count_fields(lines: DataFrame, min_fields: int = RepairRules.min_fields, col
 def repair_records(lines: DataFrame, rules: RepairRules = RepairRules()) -> DataFrame:
     """One row per record: its file, the `line_no` of its first line, `n_lines` and the `record` text."""
     joiner = literal(rules.joiner)
-    blocks = _blocks(lines, rules, with_text=True)
+    measured = measure_lines(lines, rules.file, with_text=True)
+    blocks = find_fragments(measured, rules.min_fields, rules.block_lines)
     joined = _pieces(blocks, f"piece.outcome = '{JOINED}'").selectExpr(
         "file",
         "start",
@@ -77,8 +78,8 @@ def repair_records(lines: DataFrame, rules: RepairRules = RepairRules()) -> Data
             F.expr(f"array_join(sort_array(collect_list(struct(position, text))).text, {joiner}) AS text"),
         )
     file = identifier(rules.file)
-    whole = count_fields(lines, rules.min_fields).where("is_complete")
-    return whole.selectExpr(file, "line_no", "1L AS n_lines", "line AS record").unionByName(
+    whole = measured.where(f"even >= {rules.min_fields - 1}")
+    return whole.selectExpr(f"file AS {file}", "line_no", "1L AS n_lines", "line AS record").unionByName(
         joined.selectExpr(f"file AS {file}", "start AS line_no", "n_lines", "text AS record")
     )
 
@@ -126,7 +127,7 @@ def audit_files(lines: DataFrame, rules: RepairRules = RepairRules()) -> DataFra
 
 
 def _blocks(lines: DataFrame, rules: RepairRules, with_text: bool) -> Blocks:
-    return find_fragments(lines, rules.file, rules.min_fields, with_text, rules.block_lines)
+    return find_fragments(measure_lines(lines, rules.file, with_text), rules.min_fields, rules.block_lines)
 
 
 def _pieces(blocks: Blocks, condition: str) -> DataFrame:

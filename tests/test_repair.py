@@ -8,8 +8,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from mendwood.local import local_table
-from mendwood.operators.fragments import find_fragments
+from mendwood.operators.fragments import find_fragments, measure_lines
 from mendwood.operators.repair import RepairRules, audit_files, count_fields, lost_lines, repair_records
+from mendwood.plans.exports import Export
+from mendwood.profiles import EXPORT_FIELDS
 from tests.helpers import assert_same_table, expected, plan_of, rows_of
 
 SCHEMA = "file_id bigint, line_no bigint, line string"
@@ -119,8 +121,9 @@ def test_line_numbers_may_span_all_of_64_bits(spark, block_lines):
 @pytest.mark.parametrize(("line_no", "most_blocks"), [("id * 317", 11), ("IF(id < 900, id, id * 100000)", 110)])
 def test_blocks_follow_the_gaps_but_never_overflow(spark, line_no, most_blocks):
     lines = spark.range(1000).selectExpr("1 AS file_id", f"{line_no} AS line_no", "'' AS line")
-    blocks = find_fragments(lines, "file_id", min_fields=3, with_text=False, block_lines=100)
-    sizes = [size for (size,) in blocks.rows.selectExpr("size(lines)").collect()]
+    dense_file = spark.range(1000).selectExpr("2 AS file_id", "id AS line_no", "'' AS line")
+    blocks = find_fragments(measure_lines(lines.union(dense_file), "file_id", False), min_fields=3, block_lines=100)
+    sizes = [size for (size,) in blocks.rows.where("file = 1").selectExpr("size(lines)").collect()]
     assert sum(sizes) == 1000 and max(sizes) <= 200 and len(sizes) <= most_blocks
 
 
@@ -139,6 +142,18 @@ def test_long_fragment_is_lost_as_a_whole(spark):
     assert rows_of(lost) == [(1, "displaced", 49_999), (50_001, "end_of_file", 20_000)]
 
 
+def test_loading_reads_the_lines_once(spark, awkward_dir, tmp_path):
+    lines, n_read = spark.read.parquet(f"{awkward_dir}/export_lines.parquet"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    Export(lines.mapInArrow(count, lines.schema), EXPORT_FIELDS).load(str(tmp_path)).collect()
+    assert n_read.value == lines.count()
+
+
 def test_repairing_again_changes_nothing(spark, sample_dir):
     once = repair_records(spark.read.parquet(f"{sample_dir}/export_lines.parquet")).drop("n_lines")
     twice = repair_records(once.withColumnRenamed("record", "line")).drop("n_lines")
