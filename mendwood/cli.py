@@ -26,6 +26,14 @@ def parser() -> argparse.ArgumentParser:
         for option, text in FOLDER_OPTIONS.items():
             if option in inspect.signature(job).parameters:
                 command.add_argument(f"--{option.replace('_', '-')}", metavar="FOLDER", help=text)
+        if "layout" in inspect.signature(job).parameters:
+            command.add_argument(
+                "--layout",
+                type=lambda names: names.split(","),
+                default=argparse.SUPPRESS,
+                metavar="NAMES",
+                help="the fields of a record, separated by commas (default: the 26 standard ones)",
+            )
     return root
 
 

@@ -1,8 +1,10 @@
 """From the physical lines of large CSV exports to the cleaned profile table.
 
-Every job takes its lines from the table `export_lines`, or from the text files in `text_dir`.
+Every job takes its lines from the table `export_lines`, or from the text files in `text_dir`. A record has the
+26 standard fields unless the caller names another `layout`; what the files' headers say never changes that.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from mendwood.operators.cleaning import clean_table
 from mendwood.profiles import EXPORT_FIELDS, PROFILES
 from mendwood.sources import text_files
 from mendwood.sources.tables import read_table, write_table
-from mendwood.workspace import new_folder
+from mendwood.workspace import new_folder, stored
 
 __all__ = [
     "count_fields",
@@ -56,34 +58,38 @@ class Export:
         number of tasks can read one file.
         """
         folder = f"{output_dir}/repaired"
-        text_files.write_records(self.repaired(), folder, numbered=True)
-        stored = text_files.read_numbered_records(self.lines.sparkSession, folder, self.lines.schema["file_id"])
-        return self.parse(stored, output_dir, escape)
+        text_files.write_records(stored(self.repaired(), "records"), folder, numbered=True)
+        numbered = text_files.read_numbered_records(self.lines.sparkSession, folder, self.lines.schema["file_id"])
+        return self.parse(numbered, output_dir, escape)
 
 
-def read_export(spark: SparkSession, data_dir: str, text_dir: str | None = None) -> Export:
-    """The table `export_lines`, which has the standard layout, or the files in `text_dir`.
-
-    The ids of files are their paths in that folder, and their header may give another layout.
-    """
+def read_export(
+    spark: SparkSession, data_dir: str, text_dir: str | None = None, layout: Sequence[str] = EXPORT_FIELDS
+) -> Export:
+    """The table `export_lines`, or the files in `text_dir`, whose ids are their paths in that folder."""
     if text_dir is None:
-        return Export(read_table(spark, data_dir, "export_lines"), EXPORT_FIELDS)
-    lines = text_files.scan_lines(spark, text_dir).withColumnRenamed("file", "file_id")
-    return Export(lines, records.header_layout(lines, PROFILES.columns) or EXPORT_FIELDS)
+        return Export(read_table(spark, data_dir, "export_lines"), tuple(layout))
+    return Export(text_files.scan_lines(spark, text_dir).withColumnRenamed("file", "file_id"), tuple(layout))
 
 
-def count_fields(spark: SparkSession, data_dir: str, text_dir: str | None = None) -> DataFrame:
+def count_fields(
+    spark: SparkSession, data_dir: str, text_dir: str | None = None, layout: Sequence[str] = EXPORT_FIELDS
+) -> DataFrame:
     """Tell whole export lines from torn ones.
 
     One row per line. Only commas with an even number of quotes to their right separate fields, and a line
     is complete if it has at least as many fields as the layout.
     """
-    export = read_export(spark, data_dir, text_dir)
+    export = read_export(spark, data_dir, text_dir, layout)
     return repair.count_fields(export.lines, len(export.layout)).drop("line")
 
 
 def repair_export_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, text_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    text_dir: str | None = None,
+    layout: Sequence[str] = EXPORT_FIELDS,
 ) -> DataFrame:
     """Put torn export records back together, so that each is one line again.
 
@@ -91,13 +97,17 @@ def repair_export_files(
     starts and how many lines it was made of. Line breaks inside a record become `<br>`.
     """
     output_dir = output_dir or new_folder(spark, "repair")
-    repaired = write_table(read_export(spark, data_dir, text_dir).repaired(), f"{output_dir}/records")
+    repaired = write_table(read_export(spark, data_dir, text_dir, layout).repaired(), f"{output_dir}/records")
     text_files.write_records(repaired, f"{output_dir}/repaired")
     return repaired
 
 
 def repair_lost_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, text_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    text_dir: str | None = None,
+    layout: Sequence[str] = EXPORT_FIELDS,
 ) -> DataFrame:
     """Keep the lines that repair discards, in the table `lost_lines`.
 
@@ -105,22 +115,28 @@ def repair_lost_lines(
     records, they account for every input line.
     """
     output_dir = output_dir or new_folder(spark, "repair")
-    export = read_export(spark, data_dir, text_dir)
+    export = read_export(spark, data_dir, text_dir, layout)
     return write_table(repair.lost_lines(export.lines, export.rules), f"{output_dir}/lost_lines")
 
 
-def repair_audit(spark: SparkSession, data_dir: str, text_dir: str | None = None) -> DataFrame:
+def repair_audit(
+    spark: SparkSession, data_dir: str, text_dir: str | None = None, layout: Sequence[str] = EXPORT_FIELDS
+) -> DataFrame:
     """Sum up each export file's damage, to find the senders that break records.
 
     One row per file: its whole, rejoined and lost lines, its over-wide records, and its longest run of
     short lines.
     """
-    export = read_export(spark, data_dir, text_dir)
+    export = read_export(spark, data_dir, text_dir, layout)
     return repair.audit_files(export.lines, export.rules)
 
 
 def parse_export_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, text_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    text_dir: str | None = None,
+    layout: Sequence[str] = EXPORT_FIELDS,
 ) -> DataFrame:
     """Split the repaired records into the label and the nine inputs, still as text.
 
@@ -128,26 +144,32 @@ def parse_export_records(
     has no values, and its text is kept in the table `bad_records`.
     """
     output_dir = output_dir or new_folder(spark, "parse")
-    export = read_export(spark, data_dir, text_dir)
+    export = read_export(spark, data_dir, text_dir, layout)
     return export.parse(write_table(export.repaired(), f"{output_dir}/records"), output_dir)
 
 
-def csv_escape_impact(spark: SparkSession, data_dir: str, text_dir: str | None = None) -> DataFrame:
+def csv_escape_impact(
+    spark: SparkSession, data_dir: str, text_dir: str | None = None, layout: Sequence[str] = EXPORT_FIELDS
+) -> DataFrame:
     """Count the values that earlier loads got wrong by taking the backslash for the CSV escape.
 
     One row per column. It shows whether models that were trained on those loads need retraining.
     """
-    export = read_export(spark, data_dir, text_dir)
+    export = read_export(spark, data_dir, text_dir, layout)
     return records.escape_differences(export.repaired(), export.layout, PROFILES.columns)
 
 
 def load_clean_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, text_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    text_dir: str | None = None,
+    layout: Sequence[str] = EXPORT_FIELDS,
 ) -> DataFrame:
     """Take an export all the way to the table `cleaned`: repair, parse and clean.
 
     The columns and rules are those of `clean_profiles`, but a row is known by its file and first line.
     """
     output_dir = output_dir or new_folder(spark, "load")
-    raw = read_export(spark, data_dir, text_dir).load(output_dir)
+    raw = read_export(spark, data_dir, text_dir, layout).load(output_dir)
     return write_table(clean_table(raw, EXPORTED_PROFILES), f"{output_dir}/cleaned")

@@ -1,5 +1,6 @@
 """Training and evaluating trees and forests, from raw exports or from parsed tables."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from mendwood.operators.tree_export import portable_nodes, tree_nodes
 from mendwood.plans.exports import EXPORTED_PROFILES, read_export
 from mendwood.plans.features import featurized_profiles
 from mendwood.plans.inputs import profile_feed, raw_profiles, with_stop_words
-from mendwood.profiles import PROFILES
+from mendwood.profiles import EXPORT_FIELDS, PROFILES
 from mendwood.sources.tables import read_table, table_path, write_table
 from mendwood.spec import Kind, TableSpec
 from mendwood.workspace import new_folder
@@ -56,6 +57,7 @@ def classify_export(
     data_dir: str,
     output_dir: str | None = None,
     text_dir: str | None = None,
+    layout: Sequence[str] = EXPORT_FIELDS,
     options: JobOptions = COMPATIBLE,
 ) -> DataFrame:
     """Run everything: repair and clean an export, train a tree and a forest on it, and report on both.
@@ -65,7 +67,7 @@ def classify_export(
     replaces whatever an earlier or interrupted run has left.
     """
     output_dir = output_dir or new_folder(spark, "classify")
-    parsed = read_export(spark, data_dir, text_dir).load(output_dir, options.csv_escape)
+    parsed = read_export(spark, data_dir, text_dir, layout).load(output_dir, options.csv_escape)
     preview(parsed).show()
     experiment = classify_table(parsed, with_stop_words(spark, data_dir, EXPORTED_PROFILES), options)
     preview(experiment.vectors().select(*EXPORTED_PROFILES.key, "gender", LABEL_INDEX, FEATURES)).show()
@@ -73,13 +75,17 @@ def classify_export(
 
 
 def classify_export_parity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, text_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    text_dir: str | None = None,
+    layout: Sequence[str] = EXPORT_FIELDS,
 ) -> DataFrame:
     """Run `classify_export` as earlier runs did, flaws included, to compare with their figures.
 
     The backslash escapes quotes, and the split is a seeded draw instead of a hash of the key.
     """
-    return classify_export(spark, data_dir, output_dir, text_dir, PARITY)
+    return classify_export(spark, data_dir, output_dir, text_dir, layout, PARITY)
 
 
 def classify_profiles_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Small CSV files as senders upload them, each with its own header and line ends."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mendwood.operators import csv_files
 from mendwood.operators.records import BACKSLASH
@@ -17,14 +20,18 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "upload_files")
 
 
-def land_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:
-    """Store every upload as the file `uploads/<upload_id>.csv`, and return that folder."""
-    folder = f"{output_dir or new_folder(spark, 'landing')}/uploads"
-    files = _uploads(spark, data_dir).selectExpr("concat(upload_id, '.csv') AS file", "body")
-    text_files.write_whole_files(files, folder)
+def land_uploads(uploads: DataFrame, folder: str) -> str:
+    """Store every upload as the file `<upload_id>.csv` in `folder`, and return that."""
+    text_files.write_whole_files(uploads.selectExpr("concat(upload_id, '.csv') AS file", "body"), folder)
     return folder
 
 
+def _land_anew(uploads: DataFrame, output_dir: str | None) -> str:
+    """Land the uploads in a new folder below `uploads`, where no files of an earlier run lie."""
+    output_dir = output_dir or new_folder(uploads.sparkSession, "landing")
+    return land_uploads(uploads, f"{output_dir}/uploads/{uuid.uuid4().hex}")
+
+
 def by_upload(rows: DataFrame) -> DataFrame:
     """Replace the `file` of rows that were read from landed uploads by their `upload_id`."""
     return rows.selectExpr("CAST(substring_index(file, '.', 1) AS BIGINT) AS upload_id", "* EXCEPT (file)")
@@ -35,7 +42,10 @@ def scan_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     One row per line, counted from 1 in each upload. LF, CR LF and CR all end a line, inside quotes too.
     """
-    return by_upload(text_files.scan_lines(spark, land_uploads(spark, data_dir, output_dir)))
+    # A body is text already. If it begins like a byte order mark, its file needs a real one before that.
+    marked = F.regexp_replace("body", rf"\A{text_files.BYTE_ORDER_MARK}", "$0$0")
+    folder = _land_anew(_uploads(spark, data_dir).withColumn("body", marked), output_dir)
+    return by_upload(text_files.scan_lines(spark, folder))
 
 
 def scan_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,7 +54,7 @@ def scan_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     One row per record, with values as text. Senders order, capitalize and omit columns as they please; what
     a file lacks is null.
     """
-    files = text_files.read_whole_files(spark, land_uploads(spark, data_dir, output_dir))
+    files = text_files.read_whole_files(spark, _land_anew(_uploads(spark, data_dir), output_dir))
     return csv_files.read_by_header(by_upload(files), ["upload_id"], PROFILES.columns)
 
 
@@ -54,7 +64,8 @@ def scan_csv_backslash_escape(spark: SparkSession, data_dir: str, output_dir: st
     The columns are those of `scan_csv`. A doubled quote can shift fields here; reproducing that is the
     point.
     """
-    return by_upload(scan_csv_by_header(spark, land_uploads(spark, data_dir, output_dir), PROFILES.columns, BACKSLASH))
+    folder = _land_anew(_uploads(spark, data_dir), output_dir)
+    return by_upload(scan_csv_by_header(spark, folder, PROFILES.columns, BACKSLASH))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from mendwood.functions.quoting import identifier
-from mendwood.operators.csv_files import column_positions, divide_files
+from mendwood.functions import csv_text
+from mendwood.functions.quoting import identifier, literal
+from mendwood.local import broadcast_if_small
+from mendwood.operators.csv_files import column_positions
 from mendwood.operators.records import DOUBLED_QUOTE
-from mendwood.sources.text_files import read_whole_files, relative_path
+from mendwood.sources.text_files import BYTE_ORDER_MARK, read_whole_files, relative_path
+from mendwood.workspace import checkpoint
 
 
 def scan_csv(
@@ -35,21 +38,21 @@ def scan_csv(
 def scan_csv_by_header(spark: SparkSession, folder: str, columns: Sequence[str], escape: str) -> DataFrame:
     """Read small CSV files with differing headers exactly as Spark would read each of them alone.
 
-    The result has `file` and `columns` as text. Spark cannot divide a file whose fields span lines,
-    so handing the header to its records within one task adds no limit to the reader's own.
+    The result has `file` and `columns` as text. The headers are read first and on their own, and every record
+    then takes its fields from the positions that its file's header gives.
     """
-    widest = divide_files(read_whole_files(spark, folder)).selectExpr("max(size(header))").first()[0]
-    slots = [f"_c{i}" for i in range(widest or 1)]
-    schema = StructType([StructField(slot, StringType()) for slot in slots])
-    records = spark.read.csv(folder, schema=schema, multiLine=True, escape=escape).selectExpr(
-        f"{relative_path(spark, folder)} AS file",
-        "monotonically_increasing_id() AS serial",
-        f"array({', '.join(slots)}) AS fields",
+    header = csv_text.header_names(csv_text.first_record(f"trim(LEADING {literal(BYTE_ORDER_MARK)} FROM body)"))
+    headers = checkpoint(
+        read_whole_files(spark, folder)
+        .selectExpr("file", f"{header} AS header", "length(body) - length(replace(body, ',', '')) AS n_commas")
+        .selectExpr("file", f"{column_positions('header', columns)} AS positions", "n_commas")
     )
-    in_file = "OVER (PARTITION BY file ORDER BY serial ROWS UNBOUNDED PRECEDING)"
-    header = f"IF(row_number() {in_file} = 1, transform(fields, name -> lower(name)), NULL)"
-    located = records.selectExpr("*", f"{header} AS header").selectExpr(
-        "*", f"first({column_positions('header', columns)}) {in_file} AS positions"
+    last_position, most_commas = headers.selectExpr("greatest(max(array_max(positions)), 0)", "max(n_commas)").first()
+    slots = [f"_c{i}" for i in range(last_position + 1)]
+    schema = StructType([StructField(slot, StringType()) for slot in slots])
+    options = {"header": True, "multiLine": True, "escape": escape, "maxColumns": (most_commas or 0) + 2}
+    records = spark.read.csv(folder, schema=schema, **options).selectExpr(
+        f"{relative_path(spark, folder)} AS file", f"array({', '.join(slots)}) AS fields"
     )
     values = [f"get(fields, positions[{i}]) AS {identifier(name)}" for i, name in enumerate(columns)]
-    return located.where("header IS NULL").selectExpr("file", *values)
+    return records.join(broadcast_if_small(headers), "file").selectExpr("file", *values)

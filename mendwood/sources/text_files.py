@@ -16,9 +16,7 @@ from mendwood.operators.carry import number_rows
 from mendwood.sources import filesystem
 from mendwood.workspace import checkpoint
 
-SMALL_FILE_BYTES = 8 << 20
-# The endings of the files that Spark decompresses while reading.
-COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_whole_files(files: DataFrame, folder: str) -> None:
@@ -73,25 +71,19 @@ def split_lines(files: DataFrame, file: str = "file") -> DataFrame:
     return lines.selectExpr(name, "position + 1L AS line_no", "line")
 
 
-def scan_lines(spark: SparkSession, folder: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files in `folder`: `file`, `line_no` from 1 without gaps, and `line`.
 
-    A line ends at LF, CR LF or CR. Small files are read whole and need no shuffle. Large or compressed
-    files are read in chunks, whose line counts then give each chunk's first number; Spark skips a byte
-    order mark at the start of those.
+    A line ends at LF, CR LF or CR. A byte order mark at the start of a file tells its encoding and is not
+    text. Files of any size are read in chunks, whose line counts then give each chunk's first number.
     """
-    is_small = f"(_metadata.file_size <= {small_file_bytes} AND NOT _metadata.file_name RLIKE {literal(COMPRESSED)})"
-    small_lines = split_lines(file_bodies(spark.read.format("binaryFile").load(folder).where(is_small), folder))
-    large = spark.read.text(folder).where(f"NOT {is_small}")
-    if large.isEmpty():
-        return small_lines
-    chunks = large.selectExpr(
+    chunks = spark.read.text(folder).selectExpr(
         f"{relative_path(spark, folder)} AS file",
         "_metadata.file_block_start AS _chunk",
         "monotonically_increasing_id() AS _serial",
         "value AS line",
     )
-    return small_lines.unionByName(number_rows(checkpoint(chunks), ["file"], "line_no", first=1))
+    return number_rows(checkpoint(chunks), ["file"], "line_no", first=1).select("file", "line_no", "line")
 
 
 def write_records(records: DataFrame, folder: str, file: str = "file_id", numbered: bool = False) -> None:
@@ -99,7 +91,8 @@ def write_records(records: DataFrame, folder: str, file: str = "file_id", number
 
     Every input file gets a subfolder `<file>=<value>`. A large one is written by many tasks, as
     parts whose numbers give the order. With `numbered`, a record's `line_no` precedes it as an extra
-    first field, so that `read_numbered_records` can trace it back to the input.
+    first field, so that `read_numbered_records` can trace it back to the input. `records` are read
+    twice, to find the borders of the parts, so they should be stored.
     """
     name = identifier(file)
     line = "concat(line_no, ',', record)" if numbered else "record"

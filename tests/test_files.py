@@ -27,8 +27,8 @@ def written_files(folder):
     }
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, 100, 10**6])
-def test_lines_do_not_depend_on_how_files_are_divided(spark, tmp_path, small_file_bytes):
+@pytest.mark.parametrize("chunk_bytes", [97, 10**6])
+def test_lines_do_not_depend_on_how_files_are_divided(spark, tmp_path, chunk_bytes):
     rng = random.Random(1)
     pieces = ["\n", "\r", "\r\n", "é", "日本", "a,b", "\u2028", "\x0c", " "]
     bodies = {f"file {n}+%.txt": "".join(rng.choices(pieces, k=n)) for n in (0, 1, 2, 30, 400, 900)} | {"lf": "\n"}
@@ -40,13 +40,37 @@ def test_lines_do_not_depend_on_how_files_are_divided(spark, tmp_path, small_fil
     (folder / "packed.gz").write_bytes(gzip.compress(b"a\r\nb\n"))
 
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    session.conf.set("spark.sql.files.maxPartitionBytes", chunk_bytes)
     wanted = [(name, *line) for name, body in bodies.items() for line in enumerate(python_lines(body), start=1)]
-    assert rows_of(text_files.scan_lines(session, str(folder), small_file_bytes)) == sorted(wanted)
+    assert rows_of(text_files.scan_lines(session, str(folder))) == sorted(wanted)
 
 
-def test_small_files_are_read_without_a_shuffle(spark, awkward_dir):
-    assert "Exchange" not in plan_of(uploads.scan_lines(spark, awkward_dir))
+def test_a_byte_order_mark_is_skipped_at_any_size(spark, tmp_path):
+    (tmp_path / "small").write_bytes("\ufeffrow_id\n".encode())
+    (tmp_path / "large").write_bytes("\ufeffrow_id\n".encode() + (b"x" * 999 + b"\n") * 9500)
+    first_lines = text_files.scan_lines(spark, str(tmp_path)).where("line_no = 1")
+    assert rows_of(first_lines) == [("large", 1, "row_id"), ("small", 1, "row_id")]
+
+
+def upload_table(spark, folder, bodies):
+    local_table(spark, enumerate(bodies), "upload_id bigint, body string").write.parquet(f"{folder}/upload_files.parquet")
+    return str(folder)
+
+
+def test_a_rerun_reads_only_its_own_uploads_and_keeps_their_text(spark, tmp_path):
+    uploads.scan_lines(spark, upload_table(spark, tmp_path / "more", ["a"] * 5), f"{tmp_path}/output")
+    rerun = uploads.scan_lines(spark, upload_table(spark, tmp_path / "fewer", ["b", "\ufeffc"]), f"{tmp_path}/output")
+    assert rows_of(rerun) == [(0, 1, "b"), (1, 1, "\ufeffc")]
+
+
+def test_backslash_scan_takes_a_record_of_any_width_without_a_window(spark, tmp_path):
+    data_dir = upload_table(spark, tmp_path, ["x,GENDER\n1,male" + "," * 21_000 + "\n2,brand", "gender\nfemale", None])
+    scanned = uploads.scan_csv_backslash_escape(spark, data_dir)
+    assert rows_of(scanned.select("upload_id", "gender")) == [(0, "brand"), (0, "male"), (1, "female")]
+    assert "Window" not in plan_of(scanned)
+
+
+def test_uploads_are_parsed_without_a_shuffle(spark, awkward_dir):
     assert "Exchange" not in plan_of(uploads.scan_csv(spark, awkward_dir))
 
 
@@ -90,7 +114,7 @@ def test_export_can_come_from_text_files(spark, sample_dir, tmp_path):
     )
 
 
-def test_header_gives_the_layout_of_an_export_file(spark, tmp_path):
+def test_the_caller_can_name_another_layout(spark, tmp_path):
     header = ",".join(["_id", "extra:1", *reversed(PROFILES.columns), "extra:1"])
     # A made-up profile whose description is torn over two lines.
     record = '1,x,"two\nlines",,1/2/23 3:04,5/6/07 8:09,10,post,FFF,0,11,brand,y'
@@ -98,13 +122,17 @@ def test_header_gives_the_layout_of_an_export_file(spark, tmp_path):
     folder.mkdir()
     (folder / "a.csv").write_text(f"{header}\n{record}\n")
 
-    cleaned = exports.load_clean_export(spark, str(tmp_path), text_dir=str(folder / "a.csv"))
+    cleaned = exports.load_clean_export(spark, str(tmp_path), text_dir=str(folder / "a.csv"), layout=header.split(","))
     wanted = [("a.csv", 2, "brand", 11.0, "two<br>lines")]
     assert rows_of(cleaned.select("file_id", "line_no", "gender", "fav_number", "description")) == wanted
 
-    (folder / "b.csv").write_text(",".join(EXPORT_FIELDS))
-    with pytest.raises(ValueError, match="need one header"):
-        exports.read_export(spark, str(tmp_path), str(folder))
+
+def test_no_header_changes_how_a_folder_is_repaired(spark, tmp_path):
+    headers = {"plain": EXPORT_FIELDS, "reordered": EXPORT_FIELDS[::-1], "wider": (*EXPORT_FIELDS, "")}
+    for name, header in headers.items():
+        (tmp_path / name).write_text("\n".join([",".join(header), *["," * 25] * 100]))
+    repaired = exports.repair_export_files(spark, ".", text_dir=str(tmp_path))
+    assert rows_of(repaired.groupBy("file_id", "n_lines").count()) == [(name, 1, 101) for name in headers]
 
 
 def random_fields(rng, n_fields, alphabet):
@@ -205,7 +233,7 @@ def test_narrowest_types(spark):
 def test_backslash_scan_equals_reading_each_file_alone(spark, data_root, tmp_path):
     scanned = uploads.scan_csv_backslash_escape(spark, f"{data_root}/sf0.001", str(tmp_path))
     wanted = []
-    for file in (tmp_path / "uploads").iterdir():
+    for file in tmp_path.glob("uploads/*/*.csv"):
         alone = spark.read.csv(str(file), header=True, multiLine=True)
         for row in alone.collect():
             values = dict(zip(map(str.lower, alone.columns), row))
