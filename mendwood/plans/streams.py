@@ -4,8 +4,6 @@ Each replays a table in several batches and returns the stored result. Run again
 `output_dir`, it resumes where it stopped. `mendwood.streaming` starts the same jobs on live streams.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mendwood.operators.classifiers import FOREST
@@ -14,9 +12,10 @@ from mendwood.plans.features import zone_dictionary
 from mendwood.plans.inputs import raw_profiles, saved_models, with_stop_words
 from mendwood.plans.uploads import by_upload, land_uploads
 from mendwood.profiles import PROFILES
+from mendwood.sources import filesystem
 from mendwood.sources.tables import read_table, table_path
 from mendwood.streaming import feed, monitoring
-from mendwood.streaming.replay import N_BATCHES, Replay, replay_table
+from mendwood.streaming.replay import Replay, batch_bytes, replay_table
 from mendwood.streaming.sinks import Destination
 from mendwood.streaming.uploads import repair_arriving_files
 from mendwood.workspace import new_folder
@@ -52,9 +51,9 @@ def stream_repair_uploads(spark: SparkSession, data_dir: str, output_dir: str |
     The rules are those of `repair_export_files`.
     """
     output_dir = output_dir or new_folder(spark, "stream")
-    files_per_batch = max(1, math.ceil(read_table(spark, data_dir, "upload_files").count() / N_BATCHES))
-    landing = land_uploads(spark, data_dir, output_dir)
-    return by_upload(repair_arriving_files(spark, landing, Destination(output_dir), files_per_batch).finish())
+    landing = land_uploads(read_table(spark, data_dir, "upload_files"), f"{output_dir}/uploads")
+    per_batch = batch_bytes(spark, filesystem.total_bytes(spark, landing))
+    return by_upload(repair_arriving_files(spark, landing, Destination(output_dir), per_batch).finish())
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,53 +2,66 @@
 
 import math
 import time
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mendwood.local import broadcast_if_small
 from mendwood.sources import filesystem
 from mendwood.streaming.sinks import Destination
+from mendwood.workspace import checkpoint
 
-N_BATCHES = 3
-MIN_TASK_BYTES = 1 << 20
+BATCH_SETTING = "spark.mendwood.maxBatchBytes"
+MAX_BATCH_BYTES = 16 << 30
+MIN_BATCHES = 3
 MAX_FILE_BYTES = 128 << 20
 
+# What tells one state of a file from another.
+_VERSION = "struct(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS _version"
+
 
 class Replay(NamedTuple):
-    """A table as a stream, and a destination whose state is sized for it."""
+    """A table as a stream, and the destination of the job that reads it."""
 
     rows: DataFrame
     destination: Destination
 
 
-def replay_table(
-    spark: SparkSession, path: str, schema: str, arrival: str, folder: str, n_batches: int = N_BATCHES
-) -> Replay:
-    """Read the Parquet table at `path` as a stream of about `n_batches` batches, for a job in `folder`.
+def batch_bytes(spark: SparkSession, n_bytes: int) -> int:
+    """How much of `n_bytes` of history a batch takes: at most the configured size, and never all at once."""
+    return min(int(spark.conf.get(BATCH_SETTING, str(MAX_BATCH_BYTES))), n_bytes // MIN_BATCHES + 1)
+
+
+def replay_table(spark: SparkSession, path: str, schema: str, arrival: str, folder: str) -> Replay:
+    """Read the Parquet table at `path`, a file or a folder, as a stream in order of `arrival` for a job in `folder`.
 
-    A folder of files is streamed where it lies, in the order in which they were written. A single
-    file is first cut into ranges of the column `arrival`; a restart finds and reuses these.
+    The job keeps a ledger of the files that it was given. At every start, those that are new or have changed in size
+    or time are delivered, whole. Rows can thus come twice, which the streaming jobs expect of any feed.
     """
-    n_files, n_bytes = filesystem.contents(spark, path)
-    n_tasks = max(1, math.ceil(n_bytes / n_batches / MIN_TASK_BYTES))
-    if filesystem.file_size(spark, path) is not None:
-        per_batch = max(min(n_tasks, spark.sparkContext.defaultParallelism), n_bytes // n_batches // MAX_FILE_BYTES)
-        source, path = spark.read.schema(schema).parquet(path), f"{folder}/arrivals"
-        n_files = _cut(source, arrival, n_batches * per_batch, path)
+    table = spark.read.schema(schema).parquet(path)
+    versions, ledger, arrivals = table.selectExpr(_VERSION), f"{folder}/ledger", f"{folder}/arrivals"
+    for own_folder in (ledger, arrivals):
+        filesystem.make_folder(spark, own_folder)
+    new = checkpoint(versions.distinct().subtract(spark.read.schema(versions.schema).parquet(ledger)))
+    n_bytes, oldest = new.selectExpr("sum(_version.file_size)", "unix_micros(min(_version.file_modification_time))").first()
 
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max(1, n_files // n_batches))
-    state_partitions = min(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return Replay(reader.parquet(path), Destination(folder, state_partitions=state_partitions))
+    per_batch = batch_bytes(spark, n_bytes or filesystem.total_bytes(spark, path))
+    files_per_batch = math.ceil(per_batch / MAX_FILE_BYTES)
+    if n_bytes:
+        recent = table.where(f"_metadata.file_modification_time >= timestamp_micros({oldest})").selectExpr("*", _VERSION)
+        rows = recent.join(broadcast_if_small(new), "_version", "left_semi").drop("_version")
+        _deliver(rows, arrival, math.ceil(n_bytes / per_batch) * files_per_batch, f"{arrivals}/{uuid.uuid4().hex}")
+        new.write.mode("append").parquet(ledger)
 
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return Replay(reader.parquet(arrivals), Destination(folder))
 
-def _cut(rows: DataFrame, arrival: str, n_files: int, folder: str) -> int:
-    """Store `rows` as files that a stream takes in order of `arrival`, and return their number."""
-    spark = rows.sparkSession
-    if filesystem.matching(spark, f"{folder}/_SUCCESS"):
-        return len(filesystem.matching(spark, f"{folder}/part-*"))
 
-    rows.repartitionByRange(n_files, arrival).write.mode("overwrite").parquet(folder)
-    files, now = sorted(filesystem.matching(spark, f"{folder}/part-*")), int(time.time())
+def _deliver(rows: DataFrame, arrival: str, n_files: int, folder: str) -> None:
+    """Store `rows` as files whose times make a stream take them in order of `arrival`."""
+    spark = rows.sparkSession
+    rows.repartitionByRange(n_files, arrival).write.parquet(folder)
+    files, now = sorted(filesystem.matching(spark, f"{folder}/part-*")), time.time_ns() // 1_000_000
     for age, file in enumerate(reversed(files)):
-        filesystem.set_modified(spark, file, (now - age) * 1000)
-    return len(files)
+        filesystem.set_modified(spark, file, now - age)

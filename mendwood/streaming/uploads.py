@@ -16,7 +16,7 @@ RECORD_SCHEMA = "file string, line_no bigint, n_lines bigint, record string"
 
 
 def repair_arriving_files(
-    spark: SparkSession, folder: str, destination: Destination, files_per_batch: int, rules: RepairRules = RepairRules()
+    spark: SparkSession, folder: str, destination: Destination, batch_bytes: int, rules: RepairRules = RepairRules()
 ) -> RunningStream:
     """Append the repaired records of every file that appears, complete, in `folder`.
 
@@ -25,14 +25,10 @@ def repair_arriving_files(
     table = AppendTable(spark, destination.table, StructType.fromDDL(RECORD_SCHEMA))
 
     def repair_batch(files: DataFrame, batch_no: int) -> None:
-        lines = split_lines(files).persist()
-        try:
-            table.write(repair_records(lines, replace(rules, file="file")).hint("rebalance"), batch_no)
-        finally:
-            lines.unpersist()
+        table.write(repair_records(split_lines(files), replace(rules, file="file")).hint("rebalance"), batch_no)
 
     reader = _listing_session(spark).readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    bodies = file_bodies(reader.option("maxFilesPerTrigger", files_per_batch).load(folder), folder)
+    bodies = file_bodies(reader.option("maxBytesPerTrigger", batch_bytes).load(folder), folder)
     return RunningStream(start(spark, bodies.writeStream.foreachBatch(repair_batch), destination), table.read)
 
 

@@ -12,7 +12,7 @@ from mendwood.plans.inputs import cleaned_profiles
 from mendwood.profiles import PROFILES
 from mendwood.sources.batch_tables import KeyedTable
 from mendwood.streaming import feed
-from mendwood.streaming.replay import replay_table
+from mendwood.streaming.replay import BATCH_SETTING, replay_table
 from mendwood.streaming.sinks import STATE_DEFAULTS, start
 from tests.helpers import assert_same_table, expected, rows_of
 
@@ -41,14 +41,13 @@ def test_interrupted_job_resumes_and_takes_in_new_rows(spark, awkward_dir, tmp_p
     data_dir, output_dir = tmp_path / "data", tmp_path / "output"
     shutil.copytree(awkward_dir, data_dir, ignore=shutil.ignore_patterns(f"{source}.parquet"))
     growing = data_dir / f"{source}.parquet"
-    growing.mkdir()
     rows = pq.read_table(f"{awkward_dir}/{source}.parquet")
     job = getattr(streams, name)
 
-    pq.write_table(rows.slice(0, len(rows) // 2), growing / "first.parquet")
+    pq.write_table(rows.slice(0, len(rows) // 2), growing)
     job(spark, str(data_dir), str(output_dir))
     forget_last_commit(output_dir)
-    pq.write_table(rows.slice(len(rows) // 2), growing / "second.parquet")
+    pq.write_table(rows, growing)
     assert_same_table(job(spark, str(data_dir), str(output_dir)), expected(awkward_dir, name))
 
 
@@ -56,6 +55,7 @@ def test_rerun_without_new_rows_changes_nothing(spark, awkward_dir, tmp_path):
     first, second = (rows_of(streams.stream_confusion_counts(spark, awkward_dir, str(tmp_path))) for _ in range(2))
     assert first == second
     assert len(list(tmp_path.glob("table/batch-*"))) == 3
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def replayed_feed(spark, data_dir, folder):
@@ -75,6 +75,26 @@ def test_replay_delivers_several_batches_in_order_and_restores_settings(spark, s
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
+def test_a_folder_comes_in_order_of_arrival_in_bounded_batches_and_old_files_only_once(spark, sample_dir, tmp_path):
+    stored, folder = pq.read_table(f"{sample_dir}/profile_feed.parquet"), tmp_path / "profile_feed.parquet"
+    folder.mkdir()
+    session, batches = spark.newSession(), []
+    session.conf.set(BATCH_SETTING, 20_000)
+
+    def deliver(*remainders):
+        batches.clear()
+        for remainder in remainders:
+            pq.write_table(stored.take(list(range(remainder, len(stored), 3))), folder / f"{remainder}.parquet")
+        rows, destination = replayed_feed(session, tmp_path, tmp_path / "job")
+        writer = rows.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch.select("received_at"))))
+        start(session, writer, destination).awaitTermination()
+        return sum(batches, [])
+
+    first = deliver(0, 1)
+    assert first == sorted(first) and len(batches) >= sum(file.stat().st_size for file in folder.iterdir()) / 20_000 > 3
+    assert len(first) + len(deliver(2)) == len(stored)
+
+
 def test_health_with_a_dictionary_too_large_to_broadcast(spark, awkward_dir, tmp_path):
     zones = Dictionary.fit(cleaned_profiles(spark, awkward_dir), "user_timezone", max_local_values=2)
     rows, destination = replayed_feed(spark, awkward_dir, tmp_path)
