@@ -7,17 +7,16 @@ the whole level one ascending sequence. Finding a word after a context is then a
 Every n-gram has its discounted probability and its weight for shorter contexts, quantised to a byte each.
 """
 
-import uuid
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from mendwood.llm import elias_fano
 from mendwood.llm.batches import borders_of, run_starts
 from mendwood.llm.elias_fano import EliasFano
 from mendwood.llm.ngram_blocks import FIRST_UNRANKED, START, Columns, Router, positions_in, sort_rows
+from mendwood.sources.arrow_files import map_batch, save_batch
 
 # Codes stand for probabilities from 1 down to 10^-16, most finely near 1. The last code stands for 0.
 CERTAIN, IMPOSSIBLE = 0, 255
@@ -124,20 +123,12 @@ class Trie:
         return cls(buffers), hot_successors
 
     def save(self, uri: str) -> None:
-        """Write the trie as an Arrow file. It appears whole or not at all, whichever attempt of a task writes it."""
-        system, path = fs.FileSystem.from_uri(uri)
-        batch = pa.record_batch({name: [bytes(buffer)] for name, buffer in self._buffers.items()})
-        unfinished = f"{path}.{uuid.uuid4().hex}"
-        with system.open_output_stream(unfinished) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
-            writer.write(batch)
-        system.move(unfinished, path)
+        save_batch(pa.record_batch({name: [bytes(buffer)] for name, buffer in self._buffers.items()}), uri)
 
     @classmethod
     def open(cls, uri: str) -> "Trie":
-        """Map a saved trie into memory. From a store that cannot be mapped, its bytes are fetched as they are."""
-        system, path = fs.FileSystem.from_uri(uri)
-        with pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path) as file:
-            batch = pa.ipc.open_file(file).get_batch(0)
+        """Map a saved trie into memory."""
+        batch = map_batch(uri)
         return cls({name: batch[name][0].as_buffer() for name in batch.schema.names})
 
     def look_up(self, windows: Columns) -> list[np.ndarray]:
