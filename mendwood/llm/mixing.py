@@ -24,7 +24,6 @@ MAX_SOURCES = 1_000_000
 LANE_DOCUMENTS = 2_000
 SLOT_SCHEMA = "shard long, slot long, source_no long, epoch long, block long, length long"
 SOURCE_SCHEMA = "source string, source_no long, source_size long, target double, n_lanes long"
-PLACE = ["source_no", "offset"]
 
 # Weights by source name, or a function from the names in order (by code point, null last) to their weights.
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
@@ -43,44 +42,53 @@ class MixSettings:
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix: the rows `placed` at their offsets within their sources, and the `slots` of all shards."""
+    """A planned mix.
+
+    Attributes:
+        rows: the input rows by `row_no`, with their `carried` columns, the `name` of their source and their `size`.
+        sources: every source with its number, size and target.
+        placed: for each row with tokens, the `offset` at which they begin in its source.
+        slots: the block that fills each slot of each shard.
+        block_length: the tokens of a full block.
+    """
 
+    rows: DataFrame
+    sources: DataFrame
     placed: DataFrame
     slots: DataFrame
     block_length: int
 
-    def _segments(self, *columns: Column | str) -> DataFrame:
-        """One row for each block that a document reaches into, with its tokens from `first` up to `end` there."""
-        offset, size, length = F.col("offset"), F.col("size"), self.block_length
-        blocks = F.expr(f"sequence(offset div {length}, (offset + size - 1) div {length})")
-        start = F.col("block") * length - offset
-        return (
-            self.placed.where(size > 0)
-            .select(*PLACE, "size", F.explode(blocks).alias("block"), *columns)
-            .withColumns({"first": F.greatest(start, F.lit(0)), "end": F.least(start + length, size)})
-        )
-
-    def _with_ranges(self) -> DataFrame:
-        """The placed rows with `ranges`, the tokens that slots take of them, in order of epoch and position."""
+    def _segments(self) -> Column:
+        """For each `block` that a placed document reaches into, its tokens from `first` up to `end` that lie there."""
+        length = self.block_length
+        return F.expr(f"""transform(
+            sequence(offset DIV {length}, (offset + size - 1) DIV {length}),
+            block -> struct(
+                block,
+                greatest(block * {length} - offset, 0) AS first,
+                least((block + 1) * {length} - offset, size) AS end))""")
+
+    def _ranges(self) -> DataFrame:
+        """By `row_no`, the `ranges` of tokens that slots take, in order of epoch and position."""
         slot_end = F.col("block") * self.block_length + F.col("length") - F.col("offset")
-        ranges = (
-            self._segments()
+        return (
+            self.placed.select("*", F.inline(self._segments()))
             .join(self.slots, ["source_no", "block"])
             .withColumn("end", F.least("end", slot_end))
             .where(F.col("first") < F.col("end"))
-            .groupBy(*PLACE)
+            .groupBy("row_no")
             .agg(F.sort_array(F.collect_list(F.struct("epoch", "first", "end"))).alias("ranges"))
         )
-        has_tokens = F.col("size") > 0
-        taken = self.placed.where(has_tokens).join(ranges, PLACE, "left")
-        return taken.unionByName(self.placed.where(~has_tokens), allowMissingColumns=True)
 
     def usage(self) -> DataFrame:
         """Per input row: its carried columns, `size`, `source_size`, the source's `target`, and the tokens `taken`."""
         results = ("size", "source_size", "target", "taken")
-        names = [name for name in self.placed.schema["carried"].dataType.names if name not in results]
-        counted = self._with_ranges().withColumn("taken", F.coalesce(_n_tokens(F.col("ranges")), F.lit(0)))
-        return counted.select(*(F.col("carried")[name].alias(name) for name in names), *results)
+        names = [name for name in self.rows.schema["carried"].dataType.names if name not in results]
+        return (
+            _with_sources(self.rows.join(self._ranges(), "row_no", "left"), self.sources)
+            .withColumn("taken", F.coalesce(_n_tokens(F.col("ranges")), F.lit(0)))
+            .select(*(F.col("carried")[name].alias(name) for name in names), *results)
+        )
 
     def documents(self) -> DataFrame:
         """The mix as rows of the carried columns, which must include `text`: one per document and pass over its source.
@@ -94,7 +102,7 @@ class Mix:
         spaced_words = F.regexp_extract_all(text, F.lit(f"{WORD}{BLANK}*"), 0)
         cut = let(spaced_words, lambda words: F.flatten(F.transform("one_pass", lambda taken: _within(words, taken))))
         taken_text = F.when(_n_tokens(F.col("one_pass")) == F.col("size"), text).otherwise(F.array_join(cut, ""))
-        passes = self._with_ranges().select("carried", "size", F.explode(by_epoch).alias("one_pass"))
+        passes = self.rows.join(self._ranges(), "row_no").select("carried", "size", F.explode(by_epoch).alias("one_pass"))
         return passes.select(F.col("carried").withField("text", taken_text).alias("carried")).select("carried.*")
 
     def blocks(self) -> DataFrame:
@@ -102,19 +110,13 @@ class Mix:
 
         All blocks have the full length, but for the last of a source and the one that completes its quota.
         """
-        offset, length = F.col("offset"), self.block_length
 
         def pieces_of(words: Column) -> Column:
-            def piece(block: Column) -> Column:
-                start = block * length - offset
-                span = F.struct(F.greatest(start, F.lit(0)).alias("first"), (start + length).alias("end"))
-                return F.struct(block.alias("block"), _within(words, span).alias("tokens"))
-
-            return F.transform(F.expr(f"sequence(offset div {length}, (offset + size - 1) div {length})"), piece)
+            return F.transform(self._segments(), lambda span: span.withField("tokens", _within(words, span)))
 
         packed = (
-            self.placed.where(F.col("size") > 0)
-            .select("source", *PLACE, F.inline(let(words_of("carried.text"), pieces_of)))
+            self.placed.join(self.rows.select("row_no", F.col("name").alias("source"), "carried.text"), "row_no")
+            .select("source", "source_no", "offset", F.inline(let(words_of("text"), pieces_of)))
             .groupBy("source", "source_no", "block")
             .agg(F.flatten(F.sort_array(F.collect_list(F.struct("offset", "tokens")))["tokens"]).alias("tokens"))
         )
@@ -130,22 +132,22 @@ def _n_tokens(ranges: Column) -> Column:
     return F.aggregate(ranges, F.lit(0).cast("long"), lambda total, taken: total + taken["end"] - taken["first"])
 
 
-def _placed(sized: DataFrame, sources: DataFrame) -> DataFrame:
-    """The rows with the `offset` of their first token in their source: that of their lane, plus theirs within it."""
-    laned = (
-        sized.join(F.broadcast(sources), sized["name"].eqNullSafe(sources["source"]))
-        .withColumn("lane", F.pmod("order", "n_lanes"))
-        .drop("name", "n_lanes")
-    )
-    earlier_lanes = Window.partitionBy("source_no").orderBy("lane").rowsBetween(Window.unboundedPreceding, 0)
-    lanes = (
-        laned.groupBy("source_no", "lane")
-        .agg(F.sum("size").alias("size"))
-        .select("source_no", "lane", (F.sum("size").over(earlier_lanes) - F.col("size")).alias("lane_offset"))
-    )
-    in_lane = Window.partitionBy("source_no", "lane").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.col("lane_offset") + F.sum("size").over(in_lane) - F.col("size")
-    return laned.join(broadcast_if_small(checkpoint(lanes)), ["source_no", "lane"]).withColumn("offset", offset)
+def _with_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(sources), F.col("name").eqNullSafe(F.col("source")))
+
+
+def _tokens_before(group: Sequence[str], order: Sequence[str]) -> Column:
+    return F.sum("size").over(Window.partitionBy(*group).orderBy(*order)) - F.col("size")
+
+
+def _placed(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """The `offset` of a row's first token in its source: that of its lane, plus its own within the lane."""
+    lane = ["source_no", "lane"]
+    laned = _with_sources(rows.where(F.col("size") > 0), sources).withColumn("lane", F.pmod("order", "n_lanes"))
+    lane_sizes = laned.groupBy(*lane).agg(F.sum("size").alias("size"))
+    lanes = checkpoint(lane_sizes.select(*lane, _tokens_before(["source_no"], ["lane"]).alias("lane_offset")))
+    offset = F.col("lane_offset") + _tokens_before(lane, ["order", "row_no"])
+    return laned.join(broadcast_if_small(lanes), lane).select("row_no", "source_no", "size", offset.alias("offset"))
 
 
 def _slots(docs: DataFrame, schedule: Schedule) -> DataFrame:
@@ -173,6 +175,7 @@ def mix_sources(
     """
     sized = stored(
         docs.select(
+            F.monotonically_increasing_id().alias("row_no"),
             F.struct(*map(identifier, carry or docs.columns)).alias("carried"),
             F.col("source").cast("string").alias("name"),
             F.size(words_of("text")).cast("long").alias("size"),
@@ -191,5 +194,5 @@ def mix_sources(
     ]
     quotas = np.rint(targets).astype(np.int64)
     schedule = Schedule(sizes, quotas, settings.block_length, settings.shard_blocks, settings.seed)
-    placed = _placed(sized, local_table(docs.sparkSession, sources, SOURCE_SCHEMA))
-    return Mix(placed, _slots(docs, schedule), settings.block_length)
+    sources = local_table(docs.sparkSession, sources, SOURCE_SCHEMA)
+    return Mix(sized, sources, _placed(sized, sources), _slots(docs, schedule), settings.block_length)
