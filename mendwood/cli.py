@@ -2,30 +2,33 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from mendwood.plans.catalog import jobs
 
-FOLDER_OPTIONS = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+PATH_OPTIONS = {
     "output_dir": "where the job stores its tables (default: a new folder in spark.checkpoint.dir)",
     "text_dir": "read the export from the text files in this folder instead of the table export_lines",
+    "rank_file": "the vocabulary of the tokenizer (default: the multilingual one in TOKENIZER_DIR)",
 }
 
 
-def parser() -> argparse.ArgumentParser:
-    root = argparse.ArgumentParser(prog="mendwood", description="Repair, clean and classify profile tables.")
+def parser(offered: Jobs) -> argparse.ArgumentParser:
+    root = argparse.ArgumentParser(prog="mendwood", description="Run a job on the tables of a data folder.")
     commands = root.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet table")
-        for option, text in FOLDER_OPTIONS.items():
+        for option, text in PATH_OPTIONS.items():
             if option in inspect.signature(job).parameters:
-                command.add_argument(f"--{option.replace('_', '-')}", metavar="FOLDER", help=text)
+                command.add_argument(f"--{option.replace('_', '-')}", metavar="PATH", help=text)
         if "layout" in inspect.signature(job).parameters:
             command.add_argument(
                 "--layout",
@@ -37,12 +40,13 @@ def parser() -> argparse.ArgumentParser:
     return root
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run a job in the session that `spark-submit` configured, and save or show its result."""
-    options = vars(parser().parse_args(arguments))
+    offered = offered or jobs()
+    options = vars(parser(offered).parse_args(arguments))
     name, destination = options.pop("job"), options.pop("save")
     spark = SparkSession.builder.appName(f"mendwood {name}").getOrCreate()
-    result = jobs()[name](spark, **options)
+    result = offered[name](spark, **options)
     if destination:
         result.write.parquet(destination)
     else:
