@@ -25,7 +25,8 @@ def encode(values: np.ndarray) -> bytes:
     high = np.zeros(len(values) + (largest >> n_low) + 1, bool)
     high[(values >> n_low) + np.arange(len(values))] = True
     header = np.array([len(values), n_low], "<i8")
-    return b"".join([header, np.packbits(low, bitorder="little"), bytes(WORD_BYTES), np.packbits(high, bitorder="little")])
+    low, high = (np.packbits(bits, bitorder="little") for bits in (low, high))
+    return b"".join([header, low, bytes(WORD_BYTES), high])
 
 
 class _Select:

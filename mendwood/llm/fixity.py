@@ -118,5 +118,6 @@ class MerkleForest:
         """The `findings` with the `root` of their copy, and one `INTACT` row for each copy of a file that has none."""
         roots = self.roots().where(F.col("replica").isin(*replicas))
         copies = roots.select("file").distinct().withColumn("replica", F.explode(F.lit(list(replicas))))
-        report = copies.join(roots, ["file", "replica"], "left").join(self.findings(replicas), ["file", "replica"], "left")
+        key = ["file", "replica"]
+        report = copies.join(roots, key, "left").join(self.findings(replicas), key, "left")
         return report.fillna({"status": INTACT})

@@ -17,6 +17,18 @@ from mendwood.llm.top_k import quantised, top_inner_products
 from mendwood.llm.toxicity import ToxicityModel
 from mendwood.sources.tables import read_table
 
+__all__ = [
+    "extract_page_text",
+    "screen_documents",
+    "flag_toxic_documents",
+    "scan_document_licenses",
+    "find_near_duplicates",
+    "score_documents",
+    "mix_documents",
+    "tokenize_documents",
+    "search_embeddings",
+]
+
 SOURCE_WEIGHTS = (5, 2, 1)
 SPAM, TOXIC = "spam", "toxic"
 
@@ -48,7 +60,9 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LanguageModel.fit(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     scores = model.score(docs)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
@@ -91,7 +105,7 @@ def screen_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
-    """The `k` embeddings of highest inner product, in steps of 1/256, for each whose id is a multiple of `query_every`."""
+    """For each embedding whose id `query_every` divides, the `k` of highest inner product, in steps of 1/256."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantised("embedding", 256).alias("vector"))
     queries = vectors.where(F.col("vec_id") % query_every == 0).withColumnRenamed("vec_id", "query_id")
     return top_inner_products(queries, vectors, k)

@@ -19,8 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendwood.llm.batches import run_starts, slices_by_size, text_slices
-from mendwood.llm.ngram_blocks import MAX_RANKED_WORDS, N_MARKS, START, Alphabet, Block, Router, extended, positions_in
+from mendwood.llm.batches import positions_in, run_starts, slices_by_size, text_slices
+from mendwood.llm.ngram_blocks import MAX_RANKED_WORDS, N_MARKS, START, Alphabet, Block, Router, extended
 from mendwood.llm.ngram_trie import CODEBOOK, Trie, backoff_codes, probability_codes
 from mendwood.llm.parcels import pack, pack_sorted, unpack, unpack_sorted
 from mendwood.sources import filesystem
@@ -79,7 +79,9 @@ def _most_frequent(word_counts: DataFrame) -> tuple[pa.Table, int, int]:
     return frequent.sort_by([("n", "descending"), ("symbol", "ascending")]), int(counts @ n_words), int(n_words.sum())
 
 
-def _plan_shards(docs: DataFrame, alphabet: Broadcast, ranked_counts: np.ndarray, n_tokens: int, settings: NgramSettings) -> Router:
+def _plan_shards(
+    docs: DataFrame, alphabet: Broadcast, ranked_counts: np.ndarray, n_tokens: int, settings: NgramSettings
+) -> Router:
     """A router for the contexts that would fill much of a shard. So far it counts only their hot successors.
 
     All words of a hot context are hot, so only such contexts are counted.
@@ -126,7 +128,8 @@ def _build_shards(docs: DataFrame, alphabet: Broadcast, router: Router, uri: str
         places = np.flatnonzero(hot_successors)
         return pa.table({"place": places, "n": hot_successors[places]})
 
-    sent = _map_blocks(docs, alphabet, settings.block_bytes, send, f"shard long, size long, {_parcel_fields(order + 1)}")
+    schema = f"shard long, size long, {_parcel_fields(order + 1)}"
+    sent = _map_blocks(docs, alphabet, settings.block_bytes, send, schema)
     every_shard = sent.unionByName(spark.range(router.n_shards).toDF("shard"), allowMissingColumns=True)
     found = every_shard.groupBy("shard").applyInArrow(build, "place long, n long").groupBy("place").sum("n").toArrow()
     hot_successors = router.hot_successors.copy()
@@ -146,7 +149,9 @@ class LanguageModel:
     router: Router
 
     @classmethod
-    def fit(cls, docs: DataFrame, settings: NgramSettings = NgramSettings(), folder: str | None = None) -> "LanguageModel":
+    def fit(
+        cls, docs: DataFrame, settings: NgramSettings = NgramSettings(), folder: str | None = None
+    ) -> "LanguageModel":
         """Count all n-grams of `docs` (`doc_id`, `text`), and store the model in a new `folder` that executors share.
 
         The tokens of a text are its words, with A to Z in lower case, and one end. A null text is empty, and repeated
@@ -177,7 +182,8 @@ class LanguageModel:
         saved = np.load(io.BytesIO(spark.read.format("binaryFile").load(f"{folder}/{SUMMARY_FILE}").first().content))
         settings = NgramSettings(**{name: saved[name].item() for name in vars(NgramSettings())})
         router = Router(saved["n_shards"].item(), saved["hot_keys"], saved["hot_counts"], saved["hot_successors"])
-        return cls(filesystem.uri(spark, folder), settings, *saved["totals"].tolist(), Alphabet(saved["ranked"]), router)
+        n_tokens, n_distinct = saved["totals"].tolist()
+        return cls(filesystem.uri(spark, folder), settings, n_tokens, n_distinct, Alphabet(saved["ranked"]), router)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, and the log10 probability of the whole text, twice.
@@ -277,6 +283,11 @@ class _Scorer:
             probabilities = CODEBOOK[np.roll(own, k)] + CODEBOOK[np.roll(backoff, k)] * probabilities
         is_token = block.stream != START
         starts = np.flatnonzero(~is_token)
-        terms = {"n_tokens": 1, "n_known": counts > 0, "base_score": np.log10(frequencies), "score": np.log10(probabilities)}
+        terms = {
+            "n_tokens": 1,
+            "n_known": counts > 0,
+            "base_score": np.log10(frequencies),
+            "score": np.log10(probabilities),
+        }
         sums = {name: np.add.reduceat(np.where(is_token, term, 0), starts) for name, term in terms.items()}
         return pa.table({"doc_id": row["doc_ids"][0].values} | sums)

@@ -23,7 +23,10 @@ LEGAL_STEMS = (
     "©",
 )
 
-_UNDER = r"\b(?:under|subject to|governed by|license identifier|license) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
+_UNDER = (
+    r"\b(?:under|subject to|governed by|license identifier|license) "
+    r"(?:the terms (?:and conditions )?of )?(?:the |an? )?"
+)
 _VERSION = r"(?:version |v ?)?"
 _PUBLISHED = r"(?:license )?(?:as published by the free software foundation )?(?:either )?"
 _OR_LATER = r"(?: of the license)? or (?:at your option )?(?:any )?later"
@@ -64,7 +67,9 @@ def _notices() -> dict[str, str]:
         "BSD-3-Clause": rf"{_UNDER}(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
         "Unlicense": rf"{_UNDER}unlicense\b|this is free and unencumbered software released into the public domain",
         "CC0-1.0": rf"{_UNDER}(?:creative commons )?(?:cc0|zero v?1 0)\b|creativecommons org publicdomain zero",
-        "LicenseRef-Public-Domain": r"(?<!unencumbered software )(?:released into|placed in|dedicated to) the public domain",
+        "LicenseRef-Public-Domain": (
+            r"(?<!unencumbered software )(?:released into|placed in|dedicated to) the public domain"
+        ),
     }
     for family, (name, versions) in _GNU_FAMILIES.items():
         named = rf"{_UNDER}(?:gnu )?{name}"
@@ -87,7 +92,7 @@ CLAUSES = {
     "copyright": r"\bcopyright (?:c |\d{4}\b)",
     "all-rights-reserved": r"\ball rights reserved\b",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
-    "mit-condition": r"the above copyright notice and this permission notice (?:\w+ ){0,4}shall be included in all copies",
+    "mit-condition": r"the above copyright notice and this permission notice (?:\w+ ){0,4}shall be included in all",
     "mit-as-is": r"is provided as is without warranty of any kind",
     "no-liability": r"\bin no event (?:shall|will) (?:\w+ ){1,16}be (?:held )?liable",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted",
@@ -96,7 +101,7 @@ CLAUSES = {
     "bsd-advertising": r"all advertising materials mentioning features or use of this software",
     "bsd-endorsement": r"be used to endorse or promote products derived from this software without specific prior",
     "bsd-as-is": r"this software is provided (?:by (?:\w+ ){1,16})?as is and any express(?:ed)? or implied warranties",
-    "isc-grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc-grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "isc-condition": r"provided that the above copyright notice and this permission notice appear in all copies",
     "isc-as-is": r"is provided as is and (?:\w+ ){1,6}disclaims? all warranties",
     "zlib-as-is": r"is provided as is without any express or implied warranty",

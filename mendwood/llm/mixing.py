@@ -102,7 +102,7 @@ class Mix:
         spaced_words = F.regexp_extract_all(text, F.lit(f"{WORD}{BLANK}*"), 0)
         cut = let(spaced_words, lambda words: F.flatten(F.transform("one_pass", lambda taken: _within(words, taken))))
         taken_text = F.when(_n_tokens(F.col("one_pass")) == F.col("size"), text).otherwise(F.array_join(cut, ""))
-        passes = self.rows.join(self._ranges(), "row_no").select("carried", "size", F.explode(by_epoch).alias("one_pass"))
+        passes = self.rows.join(self._ranges(), "row_no").withColumn("one_pass", F.explode(by_epoch))
         return passes.select(F.col("carried").withField("text", taken_text).alias("carried")).select("carried.*")
 
     def blocks(self) -> DataFrame:
@@ -121,7 +121,8 @@ class Mix:
             .agg(F.flatten(F.sort_array(F.collect_list(F.struct("offset", "tokens")))["tokens"]).alias("tokens"))
         )
         tokens = F.slice("tokens", 1, F.col("length").cast("int")).alias("tokens")
-        return self.slots.join(packed, ["source_no", "block"]).select("shard", "slot", "source", "epoch", "block", tokens)
+        filled = self.slots.join(packed, ["source_no", "block"])
+        return filled.select("shard", "slot", "source", "epoch", "block", tokens)
 
 
 def _within(words: Column, span: Column) -> Column:

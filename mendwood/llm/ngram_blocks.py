@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from mendwood.llm.batches import borders_of, run_starts, scramble
+from mendwood.llm.batches import borders_of, positions_in, run_starts, scramble
 from mendwood.llm.words import split_texts, word_hashes
 
 # The symbols before and after a text. `START` also fills up a window that reaches past the end.
@@ -21,14 +21,6 @@ FIRST_UNRANKED = N_MARKS + MAX_RANKED_WORDS
 Columns = Sequence[np.ndarray]
 
 
-def positions_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Where each value stands in an ascending array, or -1."""
-    if not len(ordered):
-        return np.full(len(values), -1)
-    places = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return np.where(ordered[places] == values, places, -1)
-
-
 def sort_rows(columns: Columns, bound: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts rows of numbers below `bound`, and which rows in that order differ from the one before."""
     keys, n_keys = columns[0].astype(np.int64), bound

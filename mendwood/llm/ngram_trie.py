@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 from mendwood.llm import elias_fano
-from mendwood.llm.batches import borders_of, run_starts
+from mendwood.llm.batches import borders_of, positions_in, run_starts
 from mendwood.llm.elias_fano import EliasFano
-from mendwood.llm.ngram_blocks import FIRST_UNRANKED, START, Columns, Router, positions_in, sort_rows
+from mendwood.llm.ngram_blocks import FIRST_UNRANKED, START, Columns, Router, sort_rows
 from mendwood.sources.arrow_files import map_batch, save_batch
 
 # Codes stand for probabilities from 1 down to 10^-16, most finely near 1. The last code stands for 0.
@@ -69,7 +69,7 @@ def _context_relative(words: np.ndarray, pointers: np.ndarray) -> np.ndarray:
 
 
 class _Ngrams(NamedTuple):
-    """The n-grams of a level while it is built: their first sorted windows, counts, and places among the hot contexts."""
+    """A level while it is built: each n-gram's first sorted window, its count, and its place among the hot contexts."""
 
     rows: np.ndarray
     counts: np.ndarray
@@ -115,7 +115,8 @@ class Trie:
             if contexts:
                 n_successors, after_hot = np.diff(pointers), contexts.hot_places >= 0
                 buffers[f"backoffs_{k - 1}"] = backoff_codes(contexts.counts, n_successors, discount)
-                buffers[f"probabilities_{k}"] = probability_codes(totals, contexts.counts.repeat(n_successors), discount)
+                context_counts = contexts.counts.repeat(n_successors)
+                buffers[f"probabilities_{k}"] = probability_codes(totals, context_counts, discount)
                 hot_successors[contexts.hot_places[after_hot]] = np.diff(borders_of(~is_hot)[pointers])[after_hot]
             else:
                 buffers["counts"] = elias_fano.encode(borders_of(totals))

@@ -148,7 +148,9 @@ def _judged(docs: DataFrame, carry: Sequence[str], rules: QualityRules) -> DataF
     )
 
 
-def judge_quality(docs: DataFrame, carry: Sequence[str] = ("doc_id",), rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, carry: Sequence[str] = ("doc_id",), rules: QualityRules = QualityRules()
+) -> DataFrame:
     """The columns `carry` of every row, its `STATISTICS` and its `VERDICT`.
 
     `docs` needs `text`, `lang` and `source`; other columns are ignored unless carried. A null, empty or short text

@@ -15,7 +15,8 @@ checksums AS (
     FROM docs),
 tokens AS MATERIALIZED (
     SELECT row_no, doc_id, coalesce(crc % 5 = 1, false) AS held_out,
-           translate(unnest(list_append(words, '')), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS token
+           translate(unnest(list_append(words, '')),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS token
     FROM docs JOIN checksums USING (row_no)),
 counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
 totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
@@ -50,8 +51,10 @@ WITH vectors AS (
     FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
 scores AS (
-    SELECT queries.vec_id AS query_id, vectors.vec_id, list_inner_product(queries.vector, vectors.vector)::BIGINT AS score
-    FROM (SELECT DISTINCT * FROM vectors WHERE vec_id % 50 = 0) AS queries JOIN vectors ON queries.vec_id <> vectors.vec_id)
+    SELECT queries.vec_id AS query_id, vectors.vec_id,
+           list_inner_product(queries.vector, vectors.vector)::BIGINT AS score
+    FROM (SELECT DISTINCT * FROM vectors WHERE vec_id % 50 = 0) AS queries
+    JOIN vectors ON queries.vec_id <> vectors.vec_id)
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
 FROM scores
 QUALIFY rank <= 5

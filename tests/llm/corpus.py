@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from mendwood.local import local_table
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -23,3 +25,8 @@ def documents(spark, rows):
 
 def numbered(spark, texts):
     return documents(spark, enumerate(texts))
+
+
+def with_extra(table, *names):
+    """The table with further columns, named like those that an operator uses itself."""
+    return table.withColumns({name: F.lit("x") for name in names})

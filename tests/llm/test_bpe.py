@@ -19,6 +19,9 @@ from tests.helpers import plan_of, rows_of
 from tests.llm.corpus import documents, prose
 
 BYTES = {bytes([value]): value for value in range(256)}
+ASSIGNED = st.characters(exclude_categories=("Cs", "Cn"))
+# Made-up damage: the starts of a surrogate, of a value beyond Unicode, and of an overlong form.
+ILL_FORMED = st.sampled_from([b"\xed\xa0", b"\xf4\x90", b"\xe0\x80"])
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +32,8 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def library_encode(vocabulary):
     ranks = vocabulary.ranks()
-    return tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def merge_by_rank(piece, ranks):
@@ -41,7 +45,10 @@ def merge_by_rank(piece, ranks):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True, max_size=40), st.lists(st.text("abc", max_size=40)))
+@given(
+    tokens=st.lists(st.text("abc", min_size=2, max_size=4), unique=True, max_size=40),
+    pieces=st.lists(st.text("abc", max_size=40)),
+)
 def test_transducer_equals_merging_for_any_ranks_even_when_it_forgets(tokens, pieces):
     ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, start=256)}
     transducer = Transducer(ranks, max_transitions=25)
@@ -57,7 +64,7 @@ def test_lookahead_and_states_do_not_grow_with_the_piece(vocabulary):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=("Cs", "Cn")) | st.sampled_from(" \n\t'se1\x1c\x85\xa0")), min_size=1))
+@given(st.lists(st.text(ASSIGNED | st.sampled_from(" \n\t'se1\x1c\x85\xa0")), min_size=1))
 def test_codec_equals_the_library_and_round_trips(vocabulary, library_encode, texts):
     codec = codec_for(vocabulary)
     ids = codec.encode(pa.array(texts))
@@ -72,7 +79,7 @@ def test_every_assigned_character_is_split_as_the_library_splits_it(vocabulary,
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.binary(max_size=3) | st.text(max_size=2).map(str.encode) | st.sampled_from([b"\xed\xa0", b"\xf4\x90", b"\xe0\x80"])), st.integers(1, 5))
+@given(st.lists(st.binary(max_size=3) | st.text(max_size=2).map(str.encode) | ILL_FORMED), st.integers(1, 5))
 def test_stream_decoder_equals_whole_decoding_in_any_portions(parts, portion):
     data, decoder = b"".join(parts), StreamDecoder(BYTES)
     text = "".join(decoder.feed(list(data[low : low + portion])) for low in range(0, len(data), portion))
@@ -108,5 +115,6 @@ def test_job_equals_the_library_without_a_shuffle(spark, sample_dir, library_enc
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     encoded = [(doc["doc_id"], library_encode(doc["text"]), doc["text"]) for doc in docs]
     result = jobs.tokenize_documents(spark, sample_dir)
-    assert rows_of(result) == sorted((n, len(ids), digest(",".join(map(str, ids))), digest(text)) for n, ids, text in encoded)
+    wanted = [(n, len(ids), digest(",".join(map(str, ids))), digest(text)) for n, ids, text in encoded]
+    assert rows_of(result) == sorted(wanted)
     assert "Exchange" not in plan_of(result)

@@ -16,7 +16,8 @@ SCHEMA = "replica string, file string, offset long, record binary"
 
 def record(number):
     body = prose(number, 30).encode() + bytes(range(256))
-    header = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: http://example.org/{number}\r\nContent-Length: {len(body)}"
+    fields = ["WARC-Type: resource", f"WARC-Target-URI: http://example.org/{number}", f"Content-Length: {len(body)}"]
+    header = "\r\n".join(["WARC/1.1", *fields])
     return header.encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
@@ -39,7 +40,10 @@ def test_files_are_hashed_record_by_record_across_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "9000")
     hashed = rows_of(hash_warc_files(session, write_replicas(tmp_path / "with space", {"a": files})).drop("replica"))
-    wanted = [(OFFSETS[n], len(r), hashlib.sha256(r).digest(), f"http://example.org/{n}") for n, r in enumerate(RECORDS)]
+    wanted = [
+        (OFFSETS[n], len(content), hashlib.sha256(content).digest(), f"http://example.org/{n}")
+        for n, content in enumerate(RECORDS)
+    ]
     assert hashed[:400] == [(name, *row) for name in ("2024/x.warc", "y.warc.gz") for row in wanted]
     assert [row[1:3] for row in hashed[400:]] == [(0, 4), (4, len(RECORDS[0]))]
 
@@ -71,7 +75,8 @@ def test_odd_rows_and_clashing_columns(spark):
     long = ARCHIVE * 50
     rows = [(replica, "f", offset, content) for replica in REPLICAS for offset, content in ((0, b"same"), (50, b"one"))]
     rows += [rows[0], (None, "f", 0, b"x"), ("a", None, 0, b"x"), ("a", "f", None, b"x"), ("other", "f", 0, b"x")]
-    rows += [("a", "f", 10, None), ("b", "f", 10, b""), ("c", "f", 10, b""), ("a", "f", 20, b"extra"), ("c", "f", 50, b"two")]
+    rows += [("a", "f", 10, None), ("b", "f", 10, b""), ("c", "f", 10, b"")]
+    rows += [("a", "f", 20, b"extra"), ("c", "f", 50, b"two")]
     rows += [("a", "f", 30, b"1"), ("b", "f", 30, b"2"), ("a", "f", 2**40, long), ("b", "f", 2**40, long[:-1] + b"?")]
     rows += [("c", "f", 2**40, long)]
     records = local_table(spark, rows, SCHEMA).withColumns({name: F.lit(1) for name in ("digest", "start", "length")})

@@ -23,7 +23,8 @@ def test_text_runs_from_the_foot_of_a_surge_to_the_dive():
 
 
 def test_distribution_alone_finds_the_body_among_anonymous_boxes():
-    page = f"<div>Site name</div><div><ul>{MENU}</ul></div><div><h2>Title</h2><p>{FIRST}<p>Yes.<p>{SECOND}</div><div>© Us</div>"
+    body = f"<h2>Title</h2><p>{FIRST}<p>Yes.<p>{SECOND}"
+    page = f"<div>Site name</div><div><ul>{MENU}</ul></div><div>{body}</div><div>© Us</div>"
     assert main_text(page) == f"Title\n{FIRST}\nYes.\n{SECOND}"
 
 
@@ -68,10 +69,12 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_job_returns_the_articles_without_a_shuffle(spark, sample_dir):
     def article(page):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", inside.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
     result = jobs.extract_page_text(spark, sample_dir)
-    assert rows_of(result.select("page_id", "text")) == sorted((page["page_id"], article(page["html"])) for page in pages)
+    wanted = sorted((page["page_id"], article(page["html"])) for page in pages)
+    assert rows_of(result.select("page_id", "text")) == wanted
     assert "Exchange" not in plan_of(result) and plan_of(result, "simple").count("extract(") == 1

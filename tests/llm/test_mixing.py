@@ -8,7 +8,7 @@ from mendwood.llm import jobs, mixing
 from mendwood.llm.mix_schedule import Schedule, capped_shares, permuted
 from mendwood.llm.mixing import MixSettings, mix_sources
 from tests.helpers import rows_of
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, with_extra
 
 SMALL = MixSettings(block_length=16, shard_blocks=8)
 
@@ -16,7 +16,8 @@ SMALL = MixSettings(block_length=16, shard_blocks=8)
 def traceable(spark):
     """Documents whose words name their document and place; half of them are from one source."""
     sources = ["big", "big", "small", None]
-    return documents(spark, [(n, " ".join(f"{n}.{k}" for k in range(1 + n * 7 % 45)), "en", sources[n % 4]) for n in range(80)])
+    texts = [" ".join(f"{n}.{k}" for k in range(1 + n * 7 % 45)) for n in range(80)]
+    return documents(spark, [(n, text, "en", sources[n % 4]) for n, text in enumerate(texts)])
 
 
 def test_excess_is_shared_again_until_no_source_is_above_its_cap():
@@ -47,7 +48,8 @@ def test_usage_blocks_and_documents_tell_of_the_same_words(spark, monkeypatch):
     words = Counter(word for block in blocks for word in block.tokens)
     assert words == Counter(word for row in mix.documents().collect() for word in row.text.split())
     assert max(words.values()) == 2
-    assert +Counter({row.doc_id: row.taken for row in usage}) == Counter(int(word.split(".")[0]) for word in words.elements())
+    by_document = Counter(int(word.split(".")[0]) for word in words.elements())
+    assert {row.doc_id: row.taken for row in usage if row.taken} == by_document
     for source, target in {(row.source, row.target) for row in usage}:
         assert sum(row.taken for row in usage if row.source == source) == round(target)
         assert sum(len(block.tokens) != 16 for block in blocks if block.source == source) <= 2
@@ -64,8 +66,9 @@ def test_mix_depends_on_the_seed_and_not_on_partitions(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(1, 100_000)
-    rows = [(None, "a b"), (1, None), (2, " ", "en", "blank"), (3, "\tc  d\n"), (3, "\tc  d\n"), (4, long), (5, "x", "en", "no")]
-    docs = documents(spark, rows).withColumns({name: F.lit("x") for name in ("size", "offset", "order", "name", "ranges")})
+    rows = [(None, "a b"), (1, None), (2, " ", "en", "blank"), (3, "\tc  d\n"), (3, "\tc  d\n"), (4, long)]
+    rows += [(5, "x", "en", "unweighted")]
+    docs = with_extra(documents(spark, rows), "size", "offset", "order", "name", "ranges")
     mix = mix_sources(docs, {"web": 1, "blank": 1}, MixSettings(budget=3))
     usage = [(None, 2, 4), (1, 0, 0), (2, 0, 0), (3, 2, 4), (3, 2, 4), (4, 100_000, 200_000), (5, 1, 0)]
     assert rows_of(mix.usage().select("doc_id", "size", "taken")) == usage
@@ -80,7 +83,7 @@ def test_empty_table(spark):
 
 def test_job_meets_every_target(spark, sample_dir):
     usage = jobs.mix_documents(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id")
-    totals = (F.sum("size"), F.max("source_size"), F.max("target"), F.sum("taken"), F.max(F.col("taken") - 2 * F.col("size")))
+    totals = map(F.expr, ("sum(size)", "max(source_size)", "max(target)", "sum(taken)", "max(taken - 2 * size)"))
     _, sizes, source_sizes, targets, taken, excess = map(np.array, zip(*rows_of(usage.groupBy("source").agg(*totals))))
     assert (sizes == source_sizes).all() and (excess <= 0).all() and np.abs(taken - targets).max() <= 0.5
     assert targets.sum() == pytest.approx(1.5 * sizes.sum())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from mendwood.local import local_table
 from mendwood.workspace import stored
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, with_extra
 
 CLEAN = [(n, prose(n, 60 + n), "en", f"source{n % 2}") for n in range(120)]
 ODD = [(None, prose(500, 90), None, None), (120, prose(501, 8000), "en", "source0"), CLEAN[0]]
@@ -17,7 +17,7 @@ COPIES = [(400, CLEAN[5][1]), (401, CLEAN[99][1] + " One more.")]
 
 
 def write_corpus(spark, folder, rows):
-    docs = documents(spark, rows).withColumns({"n_chars": F.length("text").cast("long"), "kept": F.lit(0), "size": F.lit("x")})
+    docs = with_extra(documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")), "kept", "size")
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(row[0], int(row not in JUNK), int(row in TOXIC)) for row in rows if row[0] and row[0] % 3]
     local_table(spark, labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")

@@ -11,7 +11,7 @@ from mendwood.llm.quality import STATISTICS, drop_low_quality, judge_quality, te
 from mendwood.llm.robust_covariance import GRID, chi_squared_quantile, fit_estimates
 from mendwood.local import local_table
 from tests.helpers import assert_same_table, plan_of, rows_of, sql_result
-from tests.llm.corpus import documents, numbered, prose
+from tests.llm.corpus import documents, numbered, prose, with_extra
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -21,14 +21,16 @@ def brute_force_statistics(text):
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
     covered = {start + k for start, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
+    n_symbols = len(re.findall("[#*$%&|<>]", text))
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(covered)
 
 
 def test_statistics_equal_brute_force(spark):
     chance = random.Random(1)
     pieces = ["a ", "b ", "ab ", "a\n", "\n", "\r\n", "\x0b", "\x0c", "\t", "\xa0", "\x1c", "🙂# ", "<|> ", "É "]
     texts = ["".join(chance.choices(pieces, k=n % 60)) for n in range(600)] + ["a a a a", prose(1, 150_000)]
-    got = numbered(spark, texts).select("doc_id", F.inline(F.array(text_statistics("text")))).select("doc_id", *STATISTICS)
+    measured = numbered(spark, texts).select("doc_id", F.inline(F.array(text_statistics("text"))))
+    got = measured.select("doc_id", *STATISTICS)
     assert [row[1:] for row in rows_of(got)] == [brute_force_statistics(text) for text in texts]
 
 
@@ -41,7 +43,8 @@ def test_estimates_resist_a_third_of_outliers(spark):
     chance, covariance = np.random.default_rng(0), np.array([[1, 0.8, 0], [0.8, 1, 0], [0, 0, 4]])
     clean = chance.multivariate_normal([1, 2, 3], covariance, 6000)
     spoiled = np.vstack([clean[:4000] - 10, np.full((2000, 3), 20)])
-    rows = [(group, point) for group, points in enumerate((clean, spoiled)) for point in (np.rint(points / GRID) * GRID).tolist()]
+    groups = (np.rint(np.array([clean, spoiled]) / GRID) * GRID).tolist()
+    rows = [(group, point) for group, points in enumerate(groups) for point in points]
     first, second = rows_of(fit_estimates(local_table(spark, rows, "group long, point array<double>"), [0.01] * 3, 0.6))
     np.testing.assert_allclose([first[1], second[1]], [[1, 2, 3], [-9, -8, -7]], atol=0.15)
     estimated = np.linalg.inv(np.reshape(first[2], (3, 3)))
@@ -53,20 +56,23 @@ def test_documents_are_judged_among_their_peers(spark):
     def table(seed):
         return prose(seed, 120).replace(" ", " | ")
 
-    rows = [(n, prose(n, 60 + 9 * n), "en", "web") for n in range(150)] + [(n, table(n), "en", None) for n in range(150, 210)]
+    rows = [(n, prose(n, 60 + 9 * n), "en", "web") for n in range(150)]
+    rows += [(n, table(n), "en", None) for n in range(150, 210)]
     rows += [(210, prose(0, 99), "en", "rare"), (211, prose(1, 99), None, "rare")]
     junk = [table(1), prose(2, 99).upper(), " ".join(map(str, range(1000, 1100)))]
-    rows += [(-1, text, "en", "web") for text in junk * 20] + [(-2, table(3), "en", "rare"), (-3, table(4), None, "rare")]
+    rows += [(-1, text, "en", "web") for text in junk * 20]
+    rows += [(-2, table(3), "en", "rare"), (-3, table(4), None, "rare")]
     assert [row[0] for row in rows_of(drop_low_quality(documents(spark, rows)))] == list(range(212))
 
 
 def test_odd_rows_and_clashing_columns(spark):
     text = prose(1, 80)
     rows = [(None, text, None, None), (1, None), (2, ""), (3, text), (3, text), (4, "one two three " * 40)]
-    docs = documents(spark, rows).withColumns({name: F.lit("x") for name in ("kept", "n_words", "group", "point", "a.b")})
+    docs = with_extra(documents(spark, rows), "kept", "n_words", "group", "point", "a.b")
     judged = judge_quality(docs, carry=["doc_id", "kept", "group", "a.b"])
     assert rows_of(judged.select("doc_id", "group", "base_failed", "kept", F.isnull("distance"))) == [
-        (doc_id, "x", not kept, kept, not kept) for (doc_id, *_), kept in zip(rows, [True, False, False, True, True, False])
+        (doc_id, "x", not kept, kept, not kept)
+        for (doc_id, *_), kept in zip(rows, [True, False, False, True, True, False])
     ]
 
 

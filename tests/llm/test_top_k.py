@@ -1,17 +1,28 @@
+from operator import mul
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from mendwood.llm import jobs, sql
-from mendwood.llm.top_k import Tiling, quantised, search_tile, segment_lengths, segment_statistics, survivors, top_inner_products
+from mendwood.llm.top_k import (
+    Tiling,
+    quantised,
+    search_tile,
+    segment_lengths,
+    segment_statistics,
+    survivors,
+    top_inner_products,
+)
 from mendwood.local import local_table
 from tests.helpers import assert_same_table, plan_of, rows_of, sql_result
 
 
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
-        yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], start=1))
+        scores = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        for rank, (score, vec_id) in enumerate(sorted(scores)[:k], start=1):
+            yield query_id, rank, vec_id, -score
 
 
 def search(spark, queries, candidates, k, tiling=Tiling()):
@@ -22,7 +33,8 @@ def search(spark, queries, candidates, k, tiling=Tiling()):
 
 def test_bounds_tighten_from_coarse_to_fine_and_never_exceed_the_distance():
     first, second = np.random.default_rng(0).integers(-100, 100, (2, 500, 70))
-    bounds = [((segment_statistics(first, n) - segment_statistics(second, n)) ** 2).sum(axis=1) for n in segment_lengths(70)]
+    differences = [segment_statistics(first, n) - segment_statistics(second, n) for n in segment_lengths(70)]
+    bounds = [(difference**2).sum(axis=1) for difference in differences]
     assert len(bounds) == 3 and (np.diff([*bounds, ((first - second) ** 2).sum(axis=1)], axis=0) > -1e-6).all()
 
 
@@ -53,7 +65,8 @@ def test_many_tiles_and_a_third_of_equal_vectors(spark):
 def test_odd_rows_and_clashing_columns(spark):
     usable = [(0, [1, 2]), (1, [3]), (2, []), (3, [-1, -1, 9]), (3, [-1, -1, 9])]
     unusable = [(None, [9, 9]), (4, None), (5, [9, None]), (6, [2**40, 2**40])]
-    assert search(spark, [usable[0], usable[0], *unusable], usable + unusable, 9) == list(brute_force(usable[:1], usable, 9))
+    found = search(spark, [usable[0], usable[0], *unusable], usable + unusable, 9)
+    assert found == list(brute_force(usable[:1], usable, 9))
     assert search(spark, [], usable, 5) == search(spark, usable, [], 5) == []
 
 

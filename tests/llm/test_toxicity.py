@@ -43,7 +43,8 @@ def test_training_sample_keeps_its_bounds_and_merges_copies(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    labels = local_table(spark, [*LABELS, LABELS[0], (None, 1, 1, 1), (400, 1, 1, 1), (401, None, 0, None)], LABEL_SCHEMA)
+    odd_labels = [LABELS[0], (None, 1, 1, 1), (400, 1, 1, 1), (401, None, 0, None)]
+    labels = local_table(spark, LABELS + odd_labels, LABEL_SCHEMA)
     model = ToxicityModel.fit(numbered(spark, [*TEXTS, None, ""]).withColumn("hash", F.lit(1)), labels, CATEGORIES)
     long = "calm " * 100_000 + "BLORPS, " * 2000
     rows = [(None, "you zonk"), (1, None), (2, ""), (3, "calm words"), (3, "calm words"), (4, long)]
@@ -66,6 +67,5 @@ def test_held_out_accuracy(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32("text") % 5 == 0
     scored = ToxicityModel.fit(docs.where(~held_out), labels, ["toxic"]).score(docs.where(held_out))
-    said, true = np.array(scored.join(labels, "doc_id").select(F.col("p_toxic") >= 0.5, F.col("toxic") == 1).collect()).T
-    print(said[true].mean(), true[said].mean())
-    assert said[true].mean() > 0.8 and true[said].mean() > 0.9
+    said, true = np.array(scored.join(labels, "doc_id").selectExpr("p_toxic >= 0.5", "toxic = 1").collect()).T
+    assert said[true].mean() > 0.9 and true[said].mean() > 0.95
