@@ -3,8 +3,19 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from mendwood.local import broadcast_if_small
 from mendwood.workspace import stored
 
+MAX_BROADCAST_KEYS = 300_000
+
+
+def lookup_table(narrow_rows: DataFrame) -> DataFrame:
+    """Rows to be joined to a table with hot keys. They are broadcast if a count allows it.
+
+    Otherwise they are at least stored: Spark splits a hot key only if neither side comes straight from an aggregation.
+    """
+    return broadcast_if_small(stored(narrow_rows, "lookup"), MAX_BROADCAST_KEYS)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between `node` and `other`: every `node` but the least of its component, and that one as `root`.
@@ -15,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     directed = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root"))
     edges = stored(directed.where(F.col("node") != F.col("root")).distinct(), "links")
     while True:
-        least = edges.groupBy("node").agg(F.min("root").alias("least"))
+        least = lookup_table(edges.groupBy("node").agg(F.min("root").alias("least")))
         from_root = F.coalesce("least_of_root", "root")
         target = F.least("least", from_root)
         moves = Observation()

@@ -9,19 +9,17 @@
 4. The classes are the connected components of all links.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendwood.functions.quoting import identifier
 from mendwood.llm.batches import list_array, text_slices
-from mendwood.llm.components import connected_components
-from mendwood.llm.order_minhash import Kmers, Likeness, kmers_of, sketches_of, spanning_links
+from mendwood.llm.components import connected_components, lookup_table
+from mendwood.llm.order_minhash import Likeness, kmers_of, sketches_of, spanning_links
+from mendwood.llm.rare_kmers import rarest_shared_kmers
 from mendwood.llm.words import or_empty
-from mendwood.local import broadcast_if_small
 from mendwood.workspace import ship_package, stored
 
 # A slice of a cell holds about this many texts. A longer text counts as one for every `TEXT_BYTES`.
@@ -39,21 +37,20 @@ def _node() -> Column:
     return F.substring(F.unhex(F.sha2(or_empty("text"), 256)), 1, 16).alias("node")
 
 
-def _from_kmers(likeness: Likeness, derive: Callable[[Kmers], pa.Array]) -> Column:
-    """A list of numbers for each row's text, derived from its k-mers."""
-
+def _sketches(likeness: Likeness) -> Column:
     @F.arrow_udf("array<long>")
-    def from_kmers(texts: pa.Array) -> pa.Array:
-        parts = text_slices(texts, BATCH_BYTES)
-        return pa.concat_arrays(derive(kmers_of(texts[part], likeness.kmer_words)) for part in parts)
+    def sketch(texts: pa.Array) -> pa.Array:
+        parts = (kmers_of(texts[part], likeness.kmer_words) for part in text_slices(texts, BATCH_BYTES))
+        sketches = np.vstack([sketches_of(kmers, likeness) for kmers in parts])
+        return list_array(sketches.ravel(), np.full(len(texts), likeness.n_sketches))
 
-    return from_kmers(_text())
+    return sketch(_text()).alias("sketches")
 
 
 def _cells(buckets: DataFrame) -> DataFrame:
     """The members of the buckets that span several classes, once under each `leader`, the least class of a bucket."""
     leaders = buckets.groupBy("bucket").agg(F.min("root").alias("leader"), F.max("root").alias("last"))
-    mixed = leaders.where(F.col("leader") != F.col("last"))
+    mixed = lookup_table(leaders.where(F.col("leader") != F.col("last")).drop("last"))
     return stored(buckets.join(mixed, "bucket").select("leader", "node", "root", "weight").distinct(), "cells")
 
 
@@ -61,10 +58,6 @@ def _slice_number(n_slices: Column | str) -> Column:
     return F.pmod(F.xxhash64("leader", "node"), n_slices)
 
 
-def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
-    return texts.join(broadcast_if_small(stored(members.select("node").distinct(), "nodes")), "node")
-
-
 def _aligned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Links between the classes of the members that share a `leader` and a `part`."""
 
@@ -83,20 +76,6 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _rarest_kmers(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each `node` with its rarest k-mers as `bucket`, one more than an alike text can lack.
-
-    Two alike texts always share one of these. The k-mers that no other text has come first, and are left out.
-    """
-    labelled = _from_kmers(likeness, lambda kmers: list_array(kmers.labelled.view(np.int64), np.diff(kmers.borders)))
-    listed = stored(texts.select("node", labelled.alias("kmers")), "kmers")
-    kmers = listed.select("node", F.size("kmers").alias("n_kmers"), F.explode("kmers").alias("bucket"))
-    shared = kmers.groupBy("bucket").count().where(F.col("count") > 1)
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-    ranked = kmers.join(shared, "bucket").withColumn("rank", F.row_number().over(commonest_first))
-    return ranked.where(F.col("rank") >= F.floor(likeness.threshold * F.col("n_kmers"))).select("node", "bucket")
-
-
 def _pairs_of_slices(cells: DataFrame, slice_texts: int) -> DataFrame:
     """The members of cells, in one `part` for every two slices that must meet.
 
@@ -111,45 +90,42 @@ def _pairs_of_slices(cells: DataFrame, slice_texts: int) -> DataFrame:
     is_pure, n_mixed = F.col("root") == F.col("largest"), F.col("n_mixed")
     own = F.when(is_pure, n_mixed + _slice_number("n_pure")).otherwise(_slice_number(n_mixed))
     n_partners = F.when(is_pure, n_mixed).otherwise(n_mixed + F.col("n_pure"))
-    paired = cells.join(sizes, "leader").withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+    partners = F.explode(F.sequence(F.lit(0), n_partners - 1))
+    paired = cells.join(lookup_table(sizes), "leader").withColumn("partner", partners)
     return paired.withColumn("part", F.shiftleft(F.least(own, "partner"), 32) + F.greatest(own, "partner"))
 
 
 def _node_roots(docs: DataFrame, rows: DataFrame, likeness: Likeness, slice_texts: int) -> DataFrame:
     """The `root` of every node that is not the least of its class."""
-    buckets = rows.select("node", F.col("node").alias("root"), "weight", F.explode("sketches").alias("bucket"))
-    cells = _cells(buckets)
-    texts = stored(_texts_of(docs.select(_node(), _text().alias("text")), cells).distinct(), "candidate-texts")
-    sized = cells.join(cells.groupBy("leader").agg(F.ceil(F.sum("weight") / slice_texts).alias("n_slices")), "leader")
+    nodes = stored(rows.select("node", "weight", "sketches").distinct(), "nodes")
+    cells = _cells(nodes.select("node", F.col("node").alias("root"), "weight", F.explode("sketches").alias("bucket")))
+    candidates = docs.select(_node(), _text().alias("text")).join(lookup_table(cells.select("node").distinct()), "node")
+    texts = stored(candidates.distinct(), "candidate-texts")
+    sizes = cells.groupBy("leader").agg(F.ceil(F.sum("weight") / slice_texts).alias("n_slices"))
+    sized = cells.join(lookup_table(sizes), "leader")
     every_slice = F.sequence(F.lit(0), F.col("n_slices") - 1)
     parts = F.when(F.col("node") == F.col("leader"), every_slice).otherwise(F.array(_slice_number("n_slices")))
     roots = connected_components(_aligned(sized.withColumn("part", F.explode(parts)), texts, likeness))
 
-    cut = _with_roots(sized.where(F.col("n_slices") > 1), roots)
-    crowd = _cells(cut.withColumnRenamed("leader", "bucket")).drop("leader")
-    if crowd.isEmpty():
+    cut = stored(_with_roots(sized.where(F.col("n_slices") > 1), roots), "cut-cells")
+    if cut.isEmpty():
         return roots
-    texts = _texts_of(texts, crowd)
-    cells = _cells(_rarest_kmers(texts, likeness).join(crowd.distinct(), "node"))
-    links = stored(_aligned(_pairs_of_slices(cells, slice_texts), texts, likeness), "links")
+    crowd = _cells(cut.withColumnRenamed("leader", "bucket")).drop("leader").distinct()
+    texts = stored(texts.join(crowd, "node"), "crowded-texts")
+    cells = _cells(stored(rarest_shared_kmers(texts, likeness), "rarest-kmers"))
+    links = stored(_aligned(_pairs_of_slices(cells, slice_texts), texts.select("node", "text"), likeness), "links")
     return roots if links.isEmpty() else connected_components(links.union(roots))
 
 
 def _classified(docs: DataFrame, likeness: Likeness, slice_texts: int) -> DataFrame:
     """Per row `doc_id`, `node`, `class_id`, `class_size` and `is_representative`."""
-
-    def sketch_lists(kmers: Kmers) -> pa.Array:
-        sketches = sketches_of(kmers, likeness)
-        return list_array(sketches.ravel(), np.full(len(sketches), likeness.n_sketches))
-
     ship_package(docs.sparkSession)
     weight = (1 + F.floor(F.octet_length(or_empty("text")) / TEXT_BYTES)).alias("weight")
-    sketched = docs.select("doc_id", _node(), weight, _from_kmers(likeness, sketch_lists).alias("sketches"))
-    rows = stored(sketched, "sketches")
+    rows = stored(docs.select("doc_id", _node(), weight, _sketches(likeness)), "sketches")
     rooted = _with_roots(rows.select("doc_id", "node"), _node_roots(docs, rows, likeness, slice_texts))
     precedence = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "node")
     classes = rooted.groupBy("root").agg(F.min(precedence).alias("first"), F.count("*").alias("class_size"))
-    return rooted.join(classes, "root").select(
+    return rooted.join(stored(classes, "classes"), "root").select(
         "doc_id",
         "node",
         F.col("first.doc_id").alias("class_id"),
@@ -173,7 +149,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), slice
     """One row of each class of `duplicate_classes`, its representative, with all its columns unchanged."""
     representatives = _classified(docs, likeness, slice_texts).where("is_representative")
     identity = F.struct("doc_id", "node").alias("identity")
-    chosen = broadcast_if_small(stored(representatives.groupBy(identity).count(), "representatives"))
+    chosen = lookup_table(representatives.groupBy(identity).count())
     packed = docs.select(F.struct(*map(identifier, docs.columns)).alias("row"), "doc_id", _node())
     kept = packed.select("row", identity).join(chosen, "identity")
     repeated = kept.where(F.col("count") > 1).groupBy("identity").agg(F.min_by("row", F.to_json("row")).alias("row"))

@@ -5,7 +5,6 @@ lowest, in the order of the text. Two texts share it only if they have those k-m
 follow edit similarity where plain MinHash sees only sets.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -35,8 +34,9 @@ class Likeness:
     n_sketches: int = 24
     seed: int = 0
 
-    def max_edits(self, n_kmers: int) -> int:
-        return math.floor((1 - self.threshold) * n_kmers + 1e-6)
+    def max_edits(self, n_kmers: np.ndarray) -> np.ndarray:
+        """The edits allowed where the longer text has so many k-mers."""
+        return ((1 - self.threshold) * n_kmers + 1e-6).astype(np.int64)
 
 
 class Kmers(NamedTuple):
@@ -102,7 +102,7 @@ def spanning_links(kmers: Kmers, classes: np.ndarray, likeness: Likeness) -> Ite
     Texts of one class are not compared. Nor are those that share too few k-mers to pass the alignment.
     """
     classes, sizes = classes.copy(), np.diff(kmers.borders)
-    max_edits = np.array([likeness.max_edits(size) for size in sizes.tolist()])
+    max_edits = likeness.max_edits(sizes)
     _, numbers, counts = np.unique(kmers.labelled, return_inverse=True, return_counts=True)
     needed = sizes - max_edits
     for text in np.flatnonzero(np.add.reduceat((counts > 1)[numbers], kmers.borders[:-1]) >= needed).tolist():

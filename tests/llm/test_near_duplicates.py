@@ -6,15 +6,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from mendwood.llm import alignment
 from mendwood.llm.components import connected_components
 from mendwood.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from mendwood.llm.order_minhash import Likeness, kmers_of, sketches_of
+from mendwood.llm.rare_kmers import rarest_shared_kmers
 from mendwood.local import local_table
 from tests.helpers import rows_of
-from tests.llm.corpus import documents, numbered, prose
+from tests.llm.corpus import documents, numbered, prose, with_extra
 
 
 def edit_distance(first, second):
@@ -31,7 +31,8 @@ def brute_force_classes(texts):
     kmers = [[tuple(text[low : low + 5]) for low in range(max(len(text) - 4, 1))] for text in words]
     classes = list(range(len(texts)))
     for (i, a), (j, b) in combinations(enumerate(kmers), 2):
-        if classes[i] != classes[j] and 2 * len({*a} & {*b}) > len({*a}) and 5 * edit_distance(a, b) <= max(len(a), len(b)):
+        is_open = classes[i] != classes[j] and 2 * len({*a} & {*b}) > len({*a})
+        if is_open and 5 * edit_distance(a, b) <= max(len(a), len(b)):
             low, high = sorted((classes[i], classes[j]))
             classes = [low if number == high else number for number in classes]
     return classes
@@ -71,10 +72,20 @@ def test_sketches_notice_order_and_repeats():
 def test_pairs_at_the_threshold_share_a_sketch():
     originals = [prose(seed, 254).split() for seed in range(200)]
     copies = [["other" if place % 25 == 12 else word for place, word in enumerate(words)] for words in originals]
-    first, second = (sketches_of(kmers_of(pa.array(map(" ".join, side)), 5), Likeness()) for side in (originals, copies))
+    sides = (kmers_of(pa.array(map(" ".join, side)), 5) for side in (originals, copies))
+    first, second = (sketches_of(kmers, Likeness()) for kmers in sides)
     assert (first == second).any(axis=1).all()
 
 
+def test_rarest_kmers_join_alike_texts_and_not_those_with_a_common_passage(spark):
+    crowd = [f"{prose(0, 60)} {prose(seed, 40)}" for seed in range(1, 21)]
+    texts = local_table(spark, enumerate(crowd + [edited(text, 1, 2) for text in crowd[:5]]), "node long, text string")
+    whole, in_blocks = (rows_of(rarest_shared_kmers(texts, Likeness(), size)) for size in (10**6, 2000))
+    buckets = {tuple(node for node, own in whole if own == bucket) for _, bucket in whole}
+    assert whole == in_blocks and {nodes for nodes in buckets if len(nodes) > 1} == {(n, n + 20) for n in range(5)}
+    assert rarest_shared_kmers(texts.limit(1), Likeness()).collect() == []
+
+
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = np.random.default_rng(1).permutation(24).tolist()
     links = [*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 200))]
@@ -107,7 +118,7 @@ def test_odd_rows_and_clashing_columns(spark):
     long, twice = prose(1, 60_000), prose(2, 50)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a b"), (5, "A  b"), (6, "a c"), (7, long), (8, edited(long, 1, 300))]
     rows += [(None, twice), (9, twice), (9, twice), (9, prose(3, 50)), (None, prose(4, 50))]
-    docs = documents(spark, rows).withColumns({name: F.lit("x") for name in ("node", "root", "count", "row", "class_id")})
+    docs = with_extra(documents(spark, rows), "node", "root", "count", "row", "class_id")
     assert rows_of(duplicate_classes(docs)) == [
         (None, None, 1, True),
         (None, 9, 3, False),
