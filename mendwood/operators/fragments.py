@@ -112,7 +112,8 @@ def _choose_grid(lines: DataFrame, block_lines: int) -> _Grid:
     widths = broadcast_if_small(checkpoint(widened.join(overfull, "file", "left_anti")))
 
     width = f"coalesce(width, {block_lines})"
-    bounds = files.join(widths, "file", "left").selectExpr(f"min(lowest DIV {width})", f"max(floor({extent} / {width}))")
+    sized = files.join(widths, "file", "left")
+    bounds = sized.selectExpr(f"min(lowest DIV {width})", f"max(floor({extent} / {width}))")
     first_position, widest = bounds.first()
     placed = lines.join(widths, "file", "left").withColumn("position", F.expr(f"line_no DIV {width}"))
     return _Grid(placed, first_position, int(widest) + 1)

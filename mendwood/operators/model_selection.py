@@ -64,7 +64,8 @@ def cross_validate(rows: DataFrame, spec: TableSpec, models: Sequence[TreeSettin
         features = FeatureModel.fit(others, spec).for_learning(others)
         examples = examples_of(folded, features)
         fitting, own = examples.where(f"fold_no <> {fold}"), examples.where(f"fold_no = {fold}").drop(LABEL_INDEX)
-        scored = {settings.kind: Classifier.fit_examples(fitting, features, settings).score_examples(own) for settings in models}
+        fitted = {settings.kind: Classifier.fit_examples(fitting, features, settings) for settings in models}
+        scored = {kind: classifier.score_examples(own) for kind, classifier in fitted.items()}
         return union_all(rows.selectExpr(f"{literal(kind)} AS model_kind", "*") for kind, rows in scored.items())
 
     return union_all(map_concurrently(spark, out_of_fold, range(n_folds)))

@@ -105,7 +105,7 @@ def levels(tree: Tree, inputs: Inputs) -> Iterator[tuple[np.ndarray, np.ndarray]
 
 
 class Model(NamedTuple):
-    """A tree or a forest: its classes in the order of the nodes' counts, and the files of its trees by their numbers."""
+    """A tree or a forest: its classes in the order of the nodes' counts, and the files of its trees by number."""
 
     class_names: Sequence[str | None]
     tree_files: dict[int, str]

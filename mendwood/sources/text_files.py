@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
@@ -14,7 +13,8 @@ from mendwood.functions.quoting import identifier, literal
 from mendwood.local import local_table
 from mendwood.operators.carry import number_rows
 from mendwood.sources import filesystem
-from mendwood.workspace import checkpoint
+from mendwood.sources.arrow_files import resolve
+from mendwood.workspace import checkpoint, ship_package
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -26,11 +26,12 @@ def write_whole_files(files: DataFrame, folder: str) -> None:
     file appears under its name only when it is complete, and a repeated task writes the same again.
     """
     spark = files.sparkSession
+    ship_package(spark)
     filesystem.make_folder(spark, folder)
-    target = filesystem.uri(spark, folder).replace("s3a://", "s3://", 1)
+    target = filesystem.uri(spark, folder)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(target)
+        storage, root = resolve(target)
         for batch in batches:
             for name, body in zip(batch["file"].to_pylist(), batch["body"]):
                 if "/" in name:

@@ -44,12 +44,15 @@ def replay_table(spark: SparkSession, path: str, schema: str, arrival: str, fold
     for own_folder in (ledger, arrivals):
         filesystem.make_folder(spark, own_folder)
     new = checkpoint(versions.distinct().subtract(spark.read.schema(versions.schema).parquet(ledger)))
-    n_bytes, oldest = new.selectExpr("sum(_version.file_size)", "unix_micros(min(_version.file_modification_time))").first()
+    n_bytes, oldest = new.selectExpr(
+        "sum(_version.file_size)", "unix_micros(min(_version.file_modification_time))"
+    ).first()
 
     per_batch = batch_bytes(spark, n_bytes or filesystem.total_bytes(spark, path))
     files_per_batch = math.ceil(per_batch / MAX_FILE_BYTES)
     if n_bytes:
-        recent = table.where(f"_metadata.file_modification_time >= timestamp_micros({oldest})").selectExpr("*", _VERSION)
+        is_recent = f"_metadata.file_modification_time >= timestamp_micros({oldest})"
+        recent = table.where(is_recent).selectExpr("*", _VERSION)
         rows = recent.join(broadcast_if_small(new), "_version", "left_semi").drop("_version")
         _deliver(rows, arrival, math.ceil(n_bytes / per_batch) * files_per_batch, f"{arrivals}/{uuid.uuid4().hex}")
         new.write.mode("append").parquet(ledger)

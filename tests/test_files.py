@@ -53,7 +53,8 @@ def test_a_byte_order_mark_is_skipped_at_any_size(spark, tmp_path):
 
 
 def upload_table(spark, folder, bodies):
-    local_table(spark, enumerate(bodies), "upload_id bigint, body string").write.parquet(f"{folder}/upload_files.parquet")
+    table = local_table(spark, enumerate(bodies), "upload_id bigint, body string")
+    table.write.parquet(f"{folder}/upload_files.parquet")
     return str(folder)
 
 

@@ -37,7 +37,8 @@ def test_export_sends_rare_and_unseen_categories_where_the_tree_does(spark, rare
 
     catalog = local_table(spark, [(1, tree.features.classes.values)], "model_id bigint, class_names array<string>")
     scored = SavedTrees.load(portable_nodes(spark, tree, 1), catalog, spec).score(clean_table(rows, spec), ["id"])
-    assert rows_of(scored.select("id", "predicted_label")) == rows_of(experiment.predictions().select("id", "predicted_label"))
+    fitted = experiment.predictions().select("id", "predicted_label")
+    assert rows_of(scored.select(fitted.columns)) == rows_of(fitted)
     assert experiment.predictions().where("split_name = 'train' AND predicted_label <> y").count() == 0
 
 
@@ -79,4 +80,5 @@ def test_forest_of_over_a_million_nodes(spark):
     catalog = local_table(spark, [(1, ["even", "odd"])], "model_id bigint, class_names array<string>")
     saved = SavedTrees.load(nodes, catalog, TableSpec(key=("id",), label="y", inputs={"x": Kind.NUMBER}))
     scored = saved.score(spark.range(0, 65536, 7).selectExpr("id", "double(id) AS x"), ["id"])
-    assert rows_of(scored.selectExpr("id % 2", "predicted_label", "confidence").distinct()) == [(0, "even", 1), (1, "odd", 1)]
+    verdicts = scored.selectExpr("id % 2", "predicted_label", "confidence").distinct()
+    assert rows_of(verdicts) == [(0, "even", 1), (1, "odd", 1)]

@@ -82,7 +82,8 @@ def test_every_category_of_the_training_rows_is_told_apart(spark, n_rows, n_shop
 
 
 def test_a_very_long_label_is_a_class_like_any_other(spark):
-    rows = spark.range(200).selectExpr("id", "id % 2 AS x", "'' AS shop", "'' AS note", "repeat('y', 1 + id % 2 * 9000) AS y")
+    label = "repeat('y', 1 + id % 2 * 9000) AS y"
+    rows = spark.range(200).selectExpr("id", "id % 2 AS x", "'' AS shop", "'' AS note", label)
     experiment = classify_table(rows, PLANTED, JobOptions(models=(TreeSettings(),)))
     assert rows_of(experiment.predictions().select("id", "predicted_label")) == rows_of(rows.select("id", "y"))
     assert rows_of(experiment.report().select("accuracy").distinct()) == [(1.0,)]
