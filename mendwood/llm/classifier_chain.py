@@ -4,11 +4,16 @@ During training a link gets out-of-fold probabilities of the earlier categories.
 so the link learns how far to trust them.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+NO_FOLD = -1
+# The ascending columns that a link may use, by the number of its category and the fold that it must not learn from.
+Cues = Mapping[tuple[int, int], np.ndarray]
+
 
 class Features(NamedTuple):
     """A sparse matrix by its filled cells."""
@@ -31,10 +36,6 @@ class Features(NamedTuple):
     def transposed_times(self, factors: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * factors[self.rows], self.n_columns)
 
-    def column_counts(self, is_counted: np.ndarray) -> np.ndarray:
-        """In how many of the counted rows each column is filled."""
-        return np.bincount(self.columns[is_counted[self.rows]], minlength=self.n_columns)
-
 
 @dataclass(frozen=True)
 class ChainSettings:
@@ -51,17 +52,6 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(margins / 2))
 
 
-def _best_cues(features: Features, positive: np.ndarray, negative: np.ndarray, n_cues: int) -> np.ndarray:
-    """The columns that most surely occur more in positive rows than in negative ones, by the likelihood ratio."""
-    for_it, against = features.column_counts(positive), features.column_counts(negative)
-    share = (for_it.sum() + 1) / (for_it.sum() + against.sum() + 2)
-    columns = np.flatnonzero(for_it > share * (for_it + against))
-    counts = np.array([for_it[columns], against[columns]])
-    expected = np.outer([share, 1 - share], counts.sum(axis=0))
-    evidence = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
-    return np.sort(columns[np.argsort(-evidence, kind="stable")[:n_cues]])
-
-
 @dataclass(frozen=True)
 class Link:
     """The linear model of one category: weights of its `cues`, then of the earlier probabilities, then the bias."""
@@ -70,13 +60,14 @@ class Link:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, features: Features, earlier: np.ndarray, labels: np.ndarray, settings: ChainSettings) -> "Link":
+    def fit(
+        cls, features: Features, earlier: np.ndarray, labels: np.ndarray, cues: np.ndarray, settings: ChainSettings
+    ) -> "Link":
         """Fit by projected RMSProp on the rows whose label is not NaN.
 
         Cues get no negative weights, so that no amount of harmless text can outweigh an insult.
         """
         is_known = ~np.isnan(labels)
-        cues = _best_cues(features, labels == 1, labels == 0, settings.n_cues)
         sparse, dense = features.restricted(cues), np.column_stack([earlier, np.ones(len(labels))])
         weights = np.zeros(len(cues) + dense.shape[1])
         weights[-1] = np.log(((labels == 1).sum() + 0.5) / ((labels == 0).sum() + 1))
@@ -96,16 +87,18 @@ class Link:
         return sigmoid(from_text + earlier @ self.weights[n_cues:-1] + self.weights[-1])
 
 
-def fit_chain(features: Features, labels: np.ndarray, folds: np.ndarray, settings: ChainSettings) -> tuple[Link, ...]:
+def fit_chain(
+    features: Features, labels: np.ndarray, folds: np.ndarray, cues: Cues, settings: ChainSettings
+) -> tuple[Link, ...]:
     """One link per column of `labels`, in order. A label is 0, 1 or NaN for unknown; `folds` has each row's fold."""
     links, earlier = [], np.empty((len(labels), 0))
-    for category in labels.T:
-        links.append(Link.fit(features, earlier, category, settings))
+    for number, category in enumerate(labels.T):
+        links.append(Link.fit(features, earlier, category, cues[number, NO_FOLD], settings))
         if len(links) < labels.shape[1]:
             out_of_fold = np.empty(len(labels))
             for fold in range(settings.n_folds):
                 held_out = folds == fold
-                link = Link.fit(features, earlier, np.where(held_out, np.nan, category), settings)
+                link = Link.fit(features, earlier, np.where(held_out, np.nan, category), cues[number, fold], settings)
                 out_of_fold[held_out] = link.probabilities(features, earlier)[held_out]
             earlier = np.column_stack([earlier, out_of_fold])
     return tuple(links)

@@ -1,25 +1,27 @@
 """Toxicity by a classifier chain over hashed words and word beginnings.
 
-The chain is fitted locally on a bounded sample of the labelled texts. It is a few thousand weights per category, so it
-travels with the tasks, and scoring a corpus is one pass without a shuffle.
+The chain is fitted on a bounded sample of the labelled texts. Spark counts all its features and picks the few thousand
+that speak most for each category, and only those come to the local solver. The fitted weights travel with the tasks,
+so scoring a corpus is one pass without a shuffle.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mendwood.functions.quoting import identifier
 from mendwood.functions.text import lower_case
 from mendwood.llm.batches import list_array, scramble, text_slices
-from mendwood.llm.classifier_chain import ChainSettings, Features, Link, chain_probabilities, fit_chain
+from mendwood.llm.classifier_chain import NO_FOLD, ChainSettings, Cues, Features, Link, chain_probabilities, fit_chain
 from mendwood.llm.words import split_texts, word_hashes
 from mendwood.local import local_table
-from mendwood.workspace import ship_package
+from mendwood.workspace import ship_package, stored
 
 FEATURE_BITS = 22
 # Beginnings of these lengths let one cue stand for all inflections and compounds of a word.
@@ -69,8 +71,10 @@ def text_features(texts: pa.Array, columns: np.ndarray | slice = slice(None)) ->
     return Features(*map(np.concatenate, zip(*parts)), len(texts), len(is_wanted))
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample: TrainingSample) -> tuple:
-    """The plain texts, labels and hashes of the labelled texts with the least hashes. No text is shuffled for it."""
+def _training_sample(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample: TrainingSample, n_folds: int
+) -> DataFrame:
+    """The labelled texts with the least `hash`, stored: their plain `text`, their `labels` and their `fold`."""
     names = [f"label_{number}" for number in range(len(categories))]
     given = labels.select("doc_id", *(F.col(identifier(category)).cast("int") > 0 for category in categories))
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).where(F.col("text").isNotNull())
@@ -86,10 +90,62 @@ def _training_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[st
     for text_hash, size, *text_labels in first_texts.collect():
         if size <= room:
             chosen[text_hash], room = text_labels, room - size
-    wanted = F.broadcast(local_table(docs.sparkSession, zip(chosen), "hash long"))
-    texts = hashed.join(wanted, "hash").select("hash", _plain_text().alias("text")).distinct().toArrow().sort_by("hash")
-    known = np.array([chosen[text_hash] for text_hash in texts["hash"].to_pylist()], float)
-    return texts["text"].combine_chunks(), known.reshape(-1, len(categories)), texts["hash"].to_numpy()
+    wanted = F.broadcast(local_table(docs.sparkSession, chosen.items(), "hash long, labels array<boolean>"))
+    fold = F.pmod("hash", F.lit(n_folds)).alias("fold")
+    texts = hashed.drop("doc_id").join(wanted, "hash").distinct()
+    return stored(texts.select("hash", "labels", fold, _plain_text().alias("text")), "training-sample")
+
+
+def _with_cells(sample: DataFrame, columns: np.ndarray | slice = slice(None)) -> DataFrame:
+    """The sample with the `columns` and `values` of its features in place of the text."""
+
+    @F.arrow_udf("struct<columns: array<int>, values: array<float>>")
+    def cells(texts: pa.Array) -> pa.Array:
+        features = text_features(texts, columns)
+        sizes = np.bincount(features.rows, minlength=len(texts))
+        lists = [list_array(features.columns, sizes), list_array(features.values, sizes)]
+        return pa.StructArray.from_arrays(lists, ["columns", "values"])
+
+    return sample.withColumn("cells", cells("text")).select("hash", "labels", "fold", "cells.*")
+
+
+def _best_cues(sample: DataFrame, n_categories: int, settings: ChainSettings) -> Cues:
+    """The features that most surely occur more in positive texts than in negative ones, by the likelihood ratio.
+
+    They are chosen once more without each fold, so that not even this choice knows a held-out label.
+    """
+    uses = list(product(range(n_categories), (NO_FOLD, *range(settings.n_folds))))
+    tallies = (
+        F.struct(
+            F.expr(f"count_if(fold <> {fold} AND labels[{category}]) AS n_for"),
+            F.expr(f"count_if(fold <> {fold} AND NOT labels[{category}]) AS n_against"),
+        )
+        for category, fold in uses
+    )
+    cells = _with_cells(sample).select("labels", "fold", F.explode_outer("columns").alias("column"))
+    counts = stored(cells.groupBy("column").agg(F.array(*tallies).alias("tallies")), "feature-counts")
+    counts = counts.select("column", F.posexplode("tallies").alias("use", "tally")).select("column", "use", "tally.*")
+    shares = counts.groupBy("use").agg(F.expr("(sum(n_for) + 1) / (sum(n_for + n_against) + 2) AS share"))
+    evidence = F.expr("""n_for * ln(n_for / (share * (n_for + n_against)))
+        + n_against * ln(greatest(n_against, 1) / ((1 - share) * (n_for + n_against)))""")
+    best = (
+        counts.join(F.broadcast(shares), "use")
+        .where("column IS NOT NULL AND n_for > share * (n_for + n_against)")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("use").orderBy(evidence.desc(), "column")))
+        .where(F.col("rank") <= settings.n_cues)
+        .toArrow()
+    )
+    numbers, columns = best["use"].to_numpy(), best["column"].to_numpy()
+    return {use: np.sort(columns[numbers == number]) for number, use in enumerate(uses)}
+
+
+def _examples(sample: DataFrame, cues: Cues, n_categories: int) -> tuple[Features, np.ndarray, np.ndarray]:
+    """The cues of the sample's texts, their labels and their folds, held locally."""
+    table = _with_cells(sample, np.concatenate(list(cues.values()))).toArrow().sort_by("hash")
+    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["columns"]).to_numpy())
+    columns, values, labels = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values", "labels"))
+    features = Features(rows, columns, values, len(table), 1 << FEATURE_BITS)
+    return features, labels.astype(float).reshape(-1, n_categories), table["fold"].to_numpy()
 
 
 @dataclass(frozen=True)
@@ -114,8 +170,10 @@ class ToxicityModel:
         count once, and as positive if any of them is, so that none lies in two folds. Without positive examples,
         as with an empty table, a category is never predicted.
         """
-        texts, known, hashes = _training_sample(docs, labels, categories, sample)
-        return cls(tuple(categories), fit_chain(text_features(texts), known, hashes % settings.n_folds, settings))
+        ship_package(docs.sparkSession)
+        texts = _training_sample(docs, labels, categories, sample, settings.n_folds)
+        cues = _best_cues(texts, len(categories), settings)
+        return cls(tuple(categories), fit_chain(*_examples(texts, cues, len(categories)), cues, settings))
 
     def _probabilities(self, docs: DataFrame) -> Column:
         links, cues = self.links, np.concatenate([link.cues for link in self.links])

@@ -1,11 +1,14 @@
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from mendwood.llm import toxicity
-from mendwood.llm.classifier_chain import ChainSettings, Link, chain_probabilities, fit_chain
+from mendwood.llm.classifier_chain import NO_FOLD, ChainSettings, Link, chain_probabilities, fit_chain
 from mendwood.llm.toxicity import ToxicityModel, TrainingSample, text_features
 from mendwood.local import local_table
+from mendwood.workspace import ship_package
 from tests.helpers import plan_of, rows_of
 from tests.llm.corpus import documents, numbered, prose
 
@@ -16,10 +19,16 @@ LABEL_SCHEMA = "doc_id long, insult int, threat int, toxic int"
 CATEGORIES = ["insult", "threat", "toxic"]
 
 
+def chain_of(features, labels):
+    """A chain whose links may use every feature."""
+    cues = defaultdict(lambda: np.unique(features.columns))
+    return fit_chain(features, labels, np.arange(len(labels)) % 3, cues, ChainSettings())
+
+
 def test_later_links_learn_from_earlier_probabilities():
     features = text_features(pa.array(TEXTS))
     labels = np.array(LABELS, float)[:, 1:]
-    links = fit_chain(features, labels, np.arange(400) % 3, ChainSettings())
+    links = chain_of(features, labels)
     assert (links[2].weights[-3:-1] > 1).all()
     assert ((chain_probabilities(links, features) > 0.5) == labels).all()
 
@@ -29,17 +38,26 @@ def test_later_links_are_trained_on_out_of_fold_probabilities(monkeypatch):
     features, labels = text_features(pa.array(TEXTS)), np.random.default_rng(0).integers(2, size=400).astype(float)
     inputs, fit = [], Link.fit
     monkeypatch.setattr(Link, "fit", lambda *arguments: inputs.append(arguments[1]) or fit(*arguments))
-    links = fit_chain(features, np.column_stack([labels, labels]), np.arange(400) % 3, ChainSettings())
+    links = chain_of(features, np.column_stack([labels, labels]))
     assert ((chain_probabilities(links, features)[:, 0] > 0.5) == labels).mean() > 0.9
     assert abs(np.corrcoef(inputs[-1][:, 0], labels)[0, 1]) < 0.2
 
 
 def test_training_sample_keeps_its_bounds_and_merges_copies(spark):
     docs, labels = numbered(spark, TEXTS), local_table(spark, LABELS, LABEL_SCHEMA)
-    texts, _, _ = toxicity._training_sample(docs, labels, CATEGORIES, TrainingSample(max_texts=50, max_bytes=5000))
-    assert 10 < len(texts) < 50 and sum(map(len, texts.to_pylist())) <= 5000
-    _, known, _ = toxicity._training_sample(numbered(spark, ["a"] * 5), labels, CATEGORIES, TrainingSample())
-    assert known.tolist() == [[1, 1, 1]]
+    sample = toxicity._training_sample(docs, labels, CATEGORIES, TrainingSample(50, max_bytes=5000), 3).collect()
+    assert 10 < len(sample) < 50 and sum(len(row.text) for row in sample) <= 5000
+    copies = toxicity._training_sample(numbered(spark, ["a"] * 5), labels, CATEGORIES, TrainingSample(), 3)
+    assert rows_of(copies.select("labels")) == [([True, True, True],)]
+
+
+def test_cues_are_chosen_without_the_held_out_fold(spark):
+    rows = [(0, [True], 0, "blorp calm"), (1, [True], 1, "zonk calm"), *((n, [False], n % 2, "calm") for n in (2, 3))]
+    sample = local_table(spark, rows, "hash long, labels array<boolean>, fold long, text string")
+    ship_package(spark)
+    cues = toxicity._best_cues(sample, 1, ChainSettings(n_folds=2))
+    for fold, words in ((0, "zonk"), (1, "blorp"), (NO_FOLD, "blorp zonk")):
+        assert cues[0, fold].tolist() == text_features(pa.array([words])).columns.tolist()
 
 
 def test_odd_rows_and_clashing_columns(spark):
