@@ -1,7 +1,10 @@
 """Shared storage for intermediate results, so that jobs survive the loss of executors."""
 
+import atexit
 import io
+import shutil
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -16,11 +19,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PACKAGE_ARCHIVE = "mendwood-package.zip"
 
+_SHIPPING = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, which every executor can reach.
 
-    A local session may leave the setting out and gets a temporary folder. A cluster may not.
+    A local session may leave the setting out and gets a temporary folder, which goes with the process.
+    A cluster may not.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -28,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="mendwood-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -65,14 +72,18 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(CLEANUP_SETTING, before)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, so that executors need not have it installed."""
-    if any(path.endswith(PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
+def _package_archive() -> bytes:
     package, content = Path(__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{new_folder(spark, 'code')}/{PACKAGE_ARCHIVE}"
-    filesystem.write_new_file(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    return content.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, so that executors need not have it installed."""
+    with _SHIPPING:
+        if not any(path.endswith(PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
+            path = f"{new_folder(spark, 'code')}/{PACKAGE_ARCHIVE}"
+            filesystem.write_new_file(spark, path, _package_archive())
+            spark.sparkContext.addPyFile(path)
