@@ -18,6 +18,7 @@ from mendwood.functions.quoting import identifier
 from mendwood.llm.mix_schedule import Schedule, capped_shares
 from mendwood.llm.words import BLANK, WORD, let, words_of
 from mendwood.local import broadcast_if_small, collect_at_most, local_table
+from mendwood.operators.carry import RUNNING_SUM, carry_forward
 from mendwood.workspace import checkpoint, ship_package, stored
 
 MAX_SOURCES = 1_000_000
@@ -137,18 +138,16 @@ def _with_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(sources), F.col("name").eqNullSafe(F.col("source")))
 
 
-def _tokens_before(group: Sequence[str], order: Sequence[str]) -> Column:
-    return F.sum("size").over(Window.partitionBy(*group).orderBy(*order)) - F.col("size")
-
-
-def _placed(rows: DataFrame, sources: DataFrame) -> DataFrame:
+def _placed(rows: DataFrame, sources: DataFrame, most_lanes: int) -> DataFrame:
     """The `offset` of a row's first token in its source: that of its lane, plus its own within the lane."""
-    lane = ["source_no", "lane"]
-    laned = _with_sources(rows.where(F.col("size") > 0), sources).withColumn("lane", F.pmod("order", "n_lanes"))
-    lane_sizes = laned.groupBy(*lane).agg(F.sum("size").alias("size"))
-    lanes = checkpoint(lane_sizes.select(*lane, _tokens_before(["source_no"], ["lane"]).alias("lane_offset")))
-    offset = F.col("lane_offset") + _tokens_before(lane, ["order", "row_no"])
-    return laned.join(broadcast_if_small(lanes), lane).select("row_no", "source_no", "size", offset.alias("offset"))
+    lane = ["source_no", "position"]
+    laned = _with_sources(rows.where(F.col("size") > 0), sources).withColumn("position", F.pmod("order", "n_lanes"))
+    lane_sizes = laned.groupBy(*lane).agg(F.sum("size").alias("value"))
+    lanes = carry_forward(lane_sizes, ["source_no"], most_lanes - 1, RUNNING_SUM)
+    lane_offsets = broadcast_if_small(checkpoint(lanes.select(*lane, F.col("carried").alias("lane_offset"))))
+    so_far = F.sum("size").over(Window.partitionBy(*lane).orderBy("order", "row_no"))
+    offset = F.col("lane_offset") + so_far - F.col("size")
+    return laned.join(lane_offsets, lane).select("row_no", "source_no", "size", offset.alias("offset"))
 
 
 def _slots(docs: DataFrame, schedule: Schedule) -> DataFrame:
@@ -189,11 +188,10 @@ def mix_sources(
     names, sizes = [row.name for row in totals], np.array([row.size for row in totals], np.int64)
     shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
     targets = capped_shares(shares, settings.max_epochs * sizes, settings.budget * sizes.sum())
-    sources = [
-        (row.name, number, row.size, float(targets[number]), -(-row.n_rows // LANE_DOCUMENTS))
-        for number, row in enumerate(totals)
-    ]
+    n_lanes = [-(-row.n_rows // LANE_DOCUMENTS) for row in totals]
+    described = zip(names, range(len(names)), sizes.tolist(), targets.tolist(), n_lanes)
+    sources = local_table(docs.sparkSession, described, SOURCE_SCHEMA)
     quotas = np.rint(targets).astype(np.int64)
     schedule = Schedule(sizes, quotas, settings.block_length, settings.shard_blocks, settings.seed)
-    sources = local_table(docs.sparkSession, sources, SOURCE_SCHEMA)
-    return Mix(sized, sources, _placed(sized, sources), _slots(docs, schedule), settings.block_length)
+    placed = _placed(sized, sources, max(n_lanes, default=1))
+    return Mix(sized, sources, placed, _slots(docs, schedule), settings.block_length)
