@@ -113,6 +113,9 @@ class _Stripper:
             return
         if name in ("a", "p") or name == "li" and self._open and self._open[-1][0] == "li":
             self.end(name)
+        if name == "main":
+            # Whatever encloses the main content is a wrapper, even if it is a form or is named after a sidebar.
+            self._furniture_depth = 0
         is_furniture = _is_furniture(name, attributes, self._in_article)
         self._border(name, is_furniture)
         self._open.append((name, is_furniture))
@@ -126,7 +129,7 @@ class _Stripper:
             if closed in ARTICLES:
                 self.end_line()
             self._depth[closed] -= 1
-            self._furniture_depth -= is_furniture
+            self._furniture_depth = max(self._furniture_depth - is_furniture, 0)
             self._border(closed, is_furniture)
 
     def end_line(self) -> None:

@@ -45,6 +45,7 @@ def test_furniture_goes_even_when_it_is_longer_than_the_article():
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a b\nc"),
         ("<p>cut off <a href='/some", "cut off"),
         ("</div></p>plain", "plain"),
+        ("<form>Search<main>Text<aside>Aside</aside></main></form><footer>Footer", "Text"),
         ("<script>never closed", ""),
         (f"<ul>{MENU}</ul>", ""),
     ],
