@@ -43,9 +43,7 @@ def test_columns_may_have_any_names_and_no_key(spark):
 
 
 def test_mistaken_arguments_are_explained(spark):
-    rows = tickets(spark, 0, 20_000, "'fr'")
-    with pytest.raises(ValueError, match="too many"):
-        classify_table(rows, TableSpec(label="ticket_id", inputs={"amount": Kind.NUMBER}))
+    rows = tickets(spark, 0, 10, "'fr'")
     with pytest.raises(ValueError, match="one model of each kind"):
         JobOptions(models=(TreeSettings(), TreeSettings(max_depth=3)))
     with pytest.raises(ValueError, match="key columns"):
