@@ -9,12 +9,17 @@ from mendwood.workspace import stored
 MAX_BROADCAST_KEYS = 300_000
 
 
+def compact_table(aggregated: DataFrame, purpose: str) -> DataFrame:
+    """Narrow rows, stored in one file per core. Shuffle partitions are sized for texts and would make tiny files."""
+    return stored(aggregated.coalesce(aggregated.sparkSession.sparkContext.defaultParallelism), purpose)
+
+
 def lookup_table(narrow_rows: DataFrame) -> DataFrame:
     """Rows to be joined to a table with hot keys. They are broadcast if a count allows it.
 
     Otherwise they are at least stored: Spark splits a hot key only if neither side comes straight from an aggregation.
     """
-    return broadcast_if_small(stored(narrow_rows, "lookup"), MAX_BROADCAST_KEYS)
+    return broadcast_if_small(compact_table(narrow_rows, "lookup"), MAX_BROADCAST_KEYS)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     points to, which halves the length of paths. The steps end when no link moves.
     """
     directed = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root"))
-    edges = stored(directed.where(F.col("node") != F.col("root")).distinct(), "links")
+    edges = compact_table(directed.where(F.col("node") != F.col("root")).distinct(), "links")
     while True:
         least = lookup_table(edges.groupBy("node").agg(F.min("root").alias("least")))
         from_root = F.coalesce("least_of_root", "root")
@@ -41,6 +46,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy("node", "root")
             .agg(F.max("has_moved").alias("has_moved"))
         )
-        edges = stored(moved.observe(moves, F.count_if("has_moved").alias("n")).drop("has_moved"), "links")
+        edges = compact_table(moved.observe(moves, F.count_if("has_moved").alias("n")).drop("has_moved"), "links")
         if not moves.get["n"]:
             return edges

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mendwood.functions.quoting import identifier
 from mendwood.llm.batches import list_array, text_slices
-from mendwood.llm.components import connected_components, lookup_table
+from mendwood.llm.components import compact_table, connected_components, lookup_table
 from mendwood.llm.order_minhash import Likeness, kmers_of, sketches_of, spanning_links
 from mendwood.llm.rare_kmers import rarest_shared_kmers
 from mendwood.llm.words import or_empty
@@ -51,7 +51,7 @@ def _cells(buckets: DataFrame) -> DataFrame:
     """The members of the buckets that span several classes, once under each `leader`, the least class of a bucket."""
     leaders = buckets.groupBy("bucket").agg(F.min("root").alias("leader"), F.max("root").alias("last"))
     mixed = lookup_table(leaders.where(F.col("leader") != F.col("last")).drop("last"))
-    return stored(buckets.join(mixed, "bucket").select("leader", "node", "root", "weight").distinct(), "cells")
+    return compact_table(buckets.join(mixed, "bucket").select("leader", "node", "root", "weight").distinct(), "cells")
 
 
 def _slice_number(n_slices: Column | str) -> Column:
@@ -97,7 +97,7 @@ def _pairs_of_slices(cells: DataFrame, slice_texts: int) -> DataFrame:
 
 def _node_roots(docs: DataFrame, rows: DataFrame, likeness: Likeness, slice_texts: int) -> DataFrame:
     """The `root` of every node that is not the least of its class."""
-    nodes = stored(rows.select("node", "weight", "sketches").distinct(), "nodes")
+    nodes = compact_table(rows.select("node", "weight", "sketches").distinct(), "nodes")
     cells = _cells(nodes.select("node", F.col("node").alias("root"), "weight", F.explode("sketches").alias("bucket")))
     candidates = docs.select(_node(), _text().alias("text")).join(lookup_table(cells.select("node").distinct()), "node")
     texts = stored(candidates.distinct(), "candidate-texts")
@@ -125,7 +125,7 @@ def _classified(docs: DataFrame, likeness: Likeness, slice_texts: int) -> DataFr
     rooted = _with_roots(rows.select("doc_id", "node"), _node_roots(docs, rows, likeness, slice_texts))
     precedence = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "node")
     classes = rooted.groupBy("root").agg(F.min(precedence).alias("first"), F.count("*").alias("class_size"))
-    return rooted.join(stored(classes, "classes"), "root").select(
+    return rooted.join(compact_table(classes, "classes"), "root").select(
         "doc_id",
         "node",
         F.col("first.doc_id").alias("class_id"),
