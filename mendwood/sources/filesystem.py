@@ -28,6 +28,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(hadoop_path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made, with all that it holds."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem.delete(hadoop_path, True)
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Store `content` at `path`, where there must be no file yet."""
     filesystem, hadoop_path = _resolve(spark, path)

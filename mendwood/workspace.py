@@ -7,8 +7,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PACKAGE_ARCHIVE = "mendwood-package.zip"
 
 _SHIPPING = threading.Lock()
+_SCRATCH_TABLES: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,14 +53,46 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _new_table_path(spark: SparkSession, purpose: str) -> str:
+    path = new_folder(spark, purpose)
+    _SCRATCH_TABLES.get([]).append(path)
+    return path
+
+
+def _write_new_table(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once and keep them as a new Parquet table in the shared folder.
 
     Unlike a checkpoint, the table is compressed, and later steps read only the columns they need.
     """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_new_table(rows, _new_table_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """The tables that this thread has `stored` within the block are removed when it ends, and nothing else is."""
+    made: list[str] = []
+    enclosing = _SCRATCH_TABLES.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH_TABLES.reset(enclosing)
+        for path in made:
+            filesystem.remove_folder(spark, path)
+
+
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what `compute` returns, and then remove the tables that it stored on the way.
+
+    No task can need those again, since the lineage of the result begins at its own files.
+    """
+    path = _new_table_path(spark, purpose)
+    with scratch_tables(spark):
+        return _write_new_table(compute(), path)
 
 
 @contextmanager
