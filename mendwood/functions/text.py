@@ -1,4 +1,4 @@
-"""Lines, tokens and terms of free text."""
+"""Line ends, tokens and terms of free text."""
 
 from collections.abc import Iterable
 
@@ -10,11 +10,6 @@ def with_line_feeds(text: str) -> str:
     return rf"regexp_replace({text}, r'\r\n?', '\n')"
 
 
-def lines(text: str) -> str:
-    """The lines of a non-empty `text`, without their ends. The last end is optional."""
-    return rf"split(regexp_replace({with_line_feeds(text)}, r'\n\z', ''), '\n')"
-
-
 def lower_case(text: str) -> str:
     """`text` in Unicode lower case. A plain `lower` would follow the locale of the executor's JVM."""
     return f"collate(lower(collate({text}, 'UNICODE')), 'UTF8_BINARY')"

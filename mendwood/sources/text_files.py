@@ -1,14 +1,14 @@
 """Folders of text files: as whole files, as numbered lines, and as repaired records."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
-from mendwood.functions import text
 from mendwood.functions.quoting import identifier, literal
 from mendwood.local import local_table
 from mendwood.operators.carry import number_rows
@@ -48,13 +48,8 @@ def write_whole_files(files: DataFrame, folder: str) -> None:
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per non-empty file: `file`, its path below the folder, and its UTF-8 text as `body`."""
-    return file_bodies(spark.read.format("binaryFile").load(folder), folder)
-
-
-def file_bodies(binary_files: DataFrame, folder: str) -> DataFrame:
-    """`file` and `body` from the `binaryFile` source, which opens a file far faster than the text source."""
-    file = relative_path(binary_files.sparkSession, folder)
-    return binary_files.selectExpr(f"{file} AS file", "CAST(content AS STRING) AS body")
+    files = spark.read.format("binaryFile").load(folder)
+    return files.selectExpr(f"{relative_path(spark, folder)} AS file", "CAST(content AS STRING) AS body")
 
 
 def relative_path(spark: SparkSession, folder: str) -> str:
@@ -65,20 +60,18 @@ def relative_path(spark: SparkSession, folder: str) -> str:
     return f"url_decode(replace({encoded}, '+', '%2B'))"
 
 
-def split_lines(files: DataFrame, file: str = "file") -> DataFrame:
-    """The numbered lines of each row's `body`."""
-    name = identifier(file)
-    lines = files.where("body <> ''").selectExpr(name, f"posexplode({text.lines('body')}) AS (position, line)")
-    return lines.selectExpr(name, "position + 1L AS line_no", "line")
+def _literal_pattern(path: str) -> str:
+    """The glob pattern that matches `path` alone."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in `folder`: `file`, `line_no` from 1 without gaps, and `line`.
+def scan_lines(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The lines of the files in `folder`, or of `only` these paths: `file`, `line_no` from 1 without gaps, and `line`.
 
     A line ends at LF, CR LF or CR. A byte order mark at the start of a file tells its encoding and is not
     text. Files of any size are read in chunks, whose line counts then give each chunk's first number.
     """
-    chunks = spark.read.text(folder).selectExpr(
+    chunks = spark.read.text(folder if only is None else list(map(_literal_pattern, only))).selectExpr(
         f"{relative_path(spark, folder)} AS file",
         "_metadata.file_block_start AS _chunk",
         "monotonically_increasing_id() AS _serial",

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from mendwood.operators.repair import RepairRules, repair_records
 from mendwood.sources.batch_tables import AppendTable
-from mendwood.sources.text_files import file_bodies, split_lines
+from mendwood.sources.text_files import scan_lines
 from mendwood.streaming.sinks import Destination, RunningStream, start
 
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -20,16 +20,20 @@ def repair_arriving_files(
 ) -> RunningStream:
     """Append the repaired records of every file that appears, complete, in `folder`.
 
-    Fragments never join across files, so batches are independent and the stream keeps no state.
+    Fragments never join across files, so batches are independent and the stream keeps no state. The stream only
+    names the files of a batch, which Spark has listed locally anyway. They are then read in chunks, at any size.
     """
     table = AppendTable(spark, destination.table, StructType.fromDDL(RECORD_SCHEMA))
 
     def repair_batch(files: DataFrame, batch_no: int) -> None:
-        table.write(repair_records(split_lines(files), replace(rules, file="file")).hint("rebalance"), batch_no)
+        # The source repeats the files of a batch if a name among them looks like a pattern.
+        if paths := sorted({file.path for file in files.collect()}):
+            lines = scan_lines(files.sparkSession, folder, only=paths)
+            table.write(repair_records(lines, replace(rules, file="file")).hint("rebalance"), batch_no)
 
     reader = _listing_session(spark).readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    bodies = file_bodies(reader.option("maxBytesPerTrigger", batch_bytes).load(folder), folder)
-    return RunningStream(start(spark, bodies.writeStream.foreachBatch(repair_batch), destination), table.read)
+    arrivals = reader.option("maxBytesPerTrigger", batch_bytes).load(folder).select("path")
+    return RunningStream(start(spark, arrivals.writeStream.foreachBatch(repair_batch), destination), table.read)
 
 
 def _listing_session(spark: SparkSession) -> SparkSession:
