@@ -1,52 +1,27 @@
 """The main text of web pages, found by the distribution of text over blocks of lines.
 
-Stripping the markup leaves one line per paragraph, and blank lines where containers meet or page furniture stood.
-The lengths of the lines are summed over a sliding window. Body text begins where that sum surges above a threshold
-and ends where it dives to nothing; the lines in between are kept. Link text adds no length, so menus stay flat.
+Stripping the markup leaves one line per paragraph, and blank lines where containers meet. The lengths of the lines
+are summed over a sliding window. Body text begins where that sum surges above a threshold and ends where it last
+dives to nothing; the lines in between are kept. Link text adds no length, so menus stay flat.
 """
 
-import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mendwood.llm.html_lines import BLANK_LINE, HEADINGS, Line, Region, stripped_lines
 from mendwood.llm.words import or_empty
 from mendwood.workspace import ship_package
 
-# Elements by the part they play in laying out text.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-PARAGRAPHS = frozenset(
-    "address blockquote br caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hr li ol p pre summary tr ul".split()
+# Headings under which readers write.
+COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments?|responses|replies)( \(\d+\))?:?|leave a (comment|reply)", re.IGNORECASE
 )
-CELLS = frozenset({"td", "th"})
-CONTAINERS = frozenset("article body center details div figure header hgroup html main section table".split())
-ARTICLES = frozenset({"article", "main"})
-FURNITURE = frozenset("aside button dialog footer form menu nav object select svg template".split())
-RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
-
-# Words by which a class, an id or a role marks an element as furniture.
-FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies share sharing sidebar social sponsor sponsored subscribe widget""".split()
-)
-# A class that starts with one of these describes the layout around the content, as "has-sidebar" does.
-LAYOUT_PREFIXES = ("has-", "with-", "no-", "layout-", "category-", "tag-")
-
-_ATTRIBUTES = r"""(?:=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=\s*+"[^"]{0,2000}+"|[^>])*+"""
-_MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW_TEXT})(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*+>?"
-    rf"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 
 @dataclass(frozen=True)
@@ -62,111 +37,6 @@ class LineBlocks:
     peak_share: float = 0.2
 
 
-class Line(NamedTuple):
-    """A line of stripped text, its characters outside links, and whether the page declares it part of an article."""
-
-    text: str
-    length: int
-    in_article: bool
-
-
-BLANK_LINE = Line("", 0, False)
-
-
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
-    if name in FURNITURE or name == "header" and not in_article:
-        return True
-    if not attributes or name in ("html", "body", "main"):
-        return False
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return True
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    words = {word for label in labels if not label.startswith(LAYOUT_PREFIXES) for word in re.split("[-_]", label)}
-    return not words.isdisjoint(FURNITURE_NAMES) or "header" in words and not in_article
-
-
-class _Stripper:
-    """Turns the tags and text of one page into lines. An end tag closes whatever was left open inside it."""
-
-    def __init__(self, gap: int):
-        self.lines: list[Line] = []
-        self._gap = [BLANK_LINE] * gap
-        self._open: list[tuple[str, bool]] = []
-        self._depth: Counter[str] = Counter()
-        self._furniture_depth = 0
-        self._pieces: list[str] = []
-        self._link_length = 0
-
-    @property
-    def _in_article(self) -> bool:
-        return any(self._depth[name] for name in ARTICLES)
-
-    def text(self, raw: str) -> None:
-        if raw and not self._furniture_depth:
-            self._pieces.append(decoded := html.unescape(raw))
-            self._link_length += len(decoded.strip()) if self._depth["a"] else 0
-
-    def start(self, name: str, attributes: str) -> None:
-        if name in VOID or attributes.endswith("/") and name != "a":
-            self._border(name, False)
-            return
-        if name in ("a", "p") or name == "li" and self._open and self._open[-1][0] == "li":
-            self.end(name)
-        if name == "main":
-            # Whatever encloses the main content is a wrapper, even if it is a form or is named after a sidebar.
-            self._furniture_depth = 0
-        is_furniture = _is_furniture(name, attributes, self._in_article)
-        self._border(name, is_furniture)
-        self._open.append((name, is_furniture))
-        self._depth[name] += 1
-        self._furniture_depth += is_furniture
-
-    def end(self, name: str) -> None:
-        remaining = self._depth[name] - 1
-        while self._depth[name] > remaining >= 0:
-            closed, is_furniture = self._open.pop()
-            if closed in ARTICLES:
-                self.end_line()
-            self._depth[closed] -= 1
-            self._furniture_depth = max(self._furniture_depth - is_furniture, 0)
-            self._border(closed, is_furniture)
-
-    def end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            in_article = self._in_article
-            own_length = len(text) - self._link_length
-            is_links = own_length < self._link_length
-            self.lines.append(Line(text, int(in_article) if is_links else own_length, in_article))
-        self._pieces, self._link_length = [], 0
-
-    def _border(self, name: str, is_furniture: bool) -> None:
-        """Where an element begins or ends. Only outside an article does a container leave a gap."""
-        if name in CELLS:
-            self._pieces.append(" ")
-        elif name in PARAGRAPHS:
-            self.end_line()
-        elif name in CONTAINERS or is_furniture and name in ("aside", "footer", "form", "nav"):
-            self.end_line()
-            if not self._in_article and self.lines[-1:] != [BLANK_LINE]:
-                self.lines += self._gap
-
-
-def stripped_lines(page: str, gap: int) -> list[Line]:
-    """The lines of a page without its markup, with `gap` blank lines between containers."""
-    stripper, position = _Stripper(gap), 0
-    for markup in _MARKUP.finditer(page):
-        stripper.text(page[position : markup.start()])
-        position = markup.end()
-        if markup["end"]:
-            stripper.end(markup["name"].lower())
-        elif markup["name"]:
-            stripper.start(markup["name"].lower(), markup["attributes"])
-    stripper.text(page[position:])
-    stripper.end_line()
-    return stripper.lines
-
-
 def body_ranges(lengths: list[int], blocks: LineBlocks) -> Iterator[slice]:
     """The lines from the foot of each surge to the dive that follows it."""
     if not any(lengths):
@@ -179,12 +49,62 @@ def body_ranges(lengths: list[int], blocks: LineBlocks) -> Iterator[slice]:
             yield slice(foot, dive - blocks.window + 1)
 
 
+def _length(lines: list[Line]) -> int:
+    return sum(line.length for line in lines)
+
+
+def _declared_content(lines: list[Line], blocks: LineBlocks) -> list[Line]:
+    """The lines of the narrowest part that the page declares as its content.
+
+    These are its articles with a headline; else its articles, unless they are mere teasers; else `main`; else all.
+    """
+    headed = {line.place.article for line in lines if line.place.block == "h1"}
+    for region in (Region.ARTICLE, Region.SUSPECT_ARTICLE):
+        if found := [line for line in lines if line.place.region is region and line.place.article in headed]:
+            return found
+    lines = [line for line in lines if line.place.region is not Region.SUSPECT_ARTICLE]
+    articles = [line for line in lines if line.place.article]
+    if articles and _length(articles) >= min(blocks.peak_share * _length(lines), blocks.surge):
+        return articles
+    main = [line if line.place.region is Region.MAIN else BLANK_LINE for line in lines]
+    return main if _length(main) else lines
+
+
+def _before_comments(lines: list[Line]) -> list[Line]:
+    """The lines up to the first box of reader comments that follows the headline, or any text if there is none."""
+    headlines = (number for number, line in enumerate(lines) if line.place.block == "h1")
+    first = next(headlines, next((number for number, line in enumerate(lines) if line.length), 0))
+    for number, line in enumerate(lines[first + 1 :], first + 1):
+        if line.place.block in HEADINGS and not lines[number - 1].text and COMMENTS_HEADING.fullmatch(line.text):
+            return lines[:number]
+    return lines
+
+
+def _from_headline(lines: list[Line], surges: list[slice]) -> list[slice]:
+    """The surges from the first that has a headline, if the largest does not come before it.
+
+    A headline in a box of its own is too short to surge. It goes with the text below, if that has no heading.
+    """
+    largest = max(surges, key=lambda surge: _length(lines[surge]))
+    for number, surge in enumerate(surges[: surges.index(largest) + 1]):
+        above = next((k for k in reversed(range(surge.start)) if lines[k].text), surge.start)
+        if any(line.place.block == "h1" for line in lines[surge]):
+            return surges[number:]
+        if lines[above].place.block == "h1" and lines[surge.start].place.block not in HEADINGS:
+            return [slice(above, surge.stop), *surges[number + 1 :]]
+    return surges
+
+
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """The main text of one page. If the page declares an article with text, lines outside it have no length."""
-    lines = stripped_lines(page, blocks.window)
-    has_article = any(line.in_article for line in lines)
-    lengths = [line.length if line.in_article == has_article else 0 for line in lines]
-    return "\n".join(line.text for body in body_ranges(lengths, blocks) for line in lines[body] if line.text)
+    """The main text of one page: its surges, and the lines between them that are not just links."""
+    lines = _before_comments(_declared_content(stripped_lines(page, blocks.window), blocks))
+    lengths = [line.length for line in lines]
+    if not (surges := list(body_ranges(lengths, blocks))):
+        return ""
+    surges = _from_headline(lines, surges)
+    surging = {number for surge in surges for number in range(surge.start, surge.stop)}
+    kept = (lines[k].text for k in range(surges[0].start, surges[-1].stop) if lengths[k] or k in surging)
+    return "\n".join(filter(None, kept))
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:

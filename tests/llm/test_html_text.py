@@ -54,7 +54,54 @@ def test_markup_details(page, text):
     assert main_text(page) == text
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<a href='", "<!--", "<", "</x>"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article><p>{FIRST}<div class="ad"><p>{OTHER}</p></div><p>{SECOND}</article>',
+        f"<article><p><b>{FIRST}<aside><p>{OTHER}</aside><p>{SECOND}</article>",
+        f'<article><p>{FIRST}<p class="notice">{OTHER}<blockquote>{SECOND}</blockquote></article>',
+        f'<article><ul><li>{FIRST}<li class="promo"><b>{OTHER}<li>{SECOND}</ul></article>',
+        f"<article><p>{FIRST}<template><p>{OTHER}</p></template><p>{SECOND}</article>",
+    ],
+    ids=["advert", "aside", "notice", "list item", "template"],
+)
+def test_omitted_end_tags_neither_leak_furniture_nor_lose_text(page):
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><header>{other}</header><article>{body}</article><div><p>{other}</div></main>",
+        "<main><div>Home / News</div><div>{body}</div><div>Back to top</div></main>",
+        "<article>{body}<section><article>{other}</article><article>{other}</article></section></article>",
+        "<article>{body}</article><section><article><h3>Reader</h3>{other}</article></section>",
+        '<div class="content-sidebar-wrap"><article>{body}</article><div class="sidebar">{other}</div></div>',
+        '<form><div>Search</div><article class="post comments-open">{body}</article>{other}</form>',
+        '<div>{body}</div><div id="commentList">{other}</div><div class="ad2">{other}</div>',
+        '<div role="dialog">{other}</div><div>{body}</div><div aria-hidden="true">{other}</div>',
+        "<div>{body}</div><div><h3>12 Comments</h3><div>{other}</div><div>{other}</div></div>",
+        "<div><p>{other}</div><div>{body}</div>",
+        "<div>{body}</div><div><article><h3><a href='/next'>Next</a></h3>Read on.</article></div>",
+        "<div>{body}</div><aside><article><h1>Teaser</h1>{other}</article></aside>",
+    ],
+)
+def test_layouts_around_one_body(layout):
+    page = layout.format(body=f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>", other=OTHER)
+    assert main_text(page) == f"Title\n{FIRST}\nYes.\n{SECOND}"
+
+
+def test_headline_in_a_box_of_its_own_stays_with_its_body():
+    page = f"<div><h1>Site</h1></div><div><ul>{MENU}</ul></div><div><h1>Title</h1></div><div><p>{FIRST}</div>"
+    assert main_text(page) == f"Title\n{FIRST}"
+
+
+def test_anchors_of_headings_and_highlighted_code_are_not_furniture():
+    page = '<article><h2 id="related-work">Related work</h2><pre>x <span class="comment"># why</span></pre></article>'
+    assert main_text(page) == "Related work\nx # why"
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<li><b>", "<ul><li>", "<article>", "<b>", "<a href='", "<!--", "<", "</x>"])
 def test_broken_markup_takes_linear_time(opening):
     assert main_text(f"<p>{FIRST}</p>" + opening * 100_000).startswith(FIRST)
 
