@@ -1,37 +1,49 @@
 """Connected components of a table of links, without gathering any component."""
 
-from pyspark.sql import DataFrame, Observation
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mendwood.local import broadcast_if_small
 from mendwood.workspace import stored
 
 MAX_BROADCAST_KEYS = 300_000
+TASK_ROWS = 4_000_000
 
 
-def compact_table(aggregated: DataFrame, purpose: str) -> DataFrame:
-    """Narrow rows, stored in one file per core. Shuffle partitions are sized for texts and would make tiny files."""
-    return stored(aggregated.coalesce(aggregated.sparkSession.sparkContext.defaultParallelism), purpose)
+@dataclass(frozen=True)
+class NarrowTables:
+    """Stores tables of keys by `n_tasks` tasks each. Shuffle partitions are sized for texts and make tiny files."""
 
+    n_tasks: int
 
-def lookup_table(narrow_rows: DataFrame) -> DataFrame:
-    """Rows to be joined to a table with hot keys. They are broadcast if a count allows it.
+    @classmethod
+    def for_rows(cls, spark: SparkSession, n_rows: int) -> "NarrowTables":
+        """A task for every `TASK_ROWS` of the largest table, and at least one for every core."""
+        return cls(max(spark.sparkContext.defaultParallelism, -(-n_rows // TASK_ROWS)))
 
-    Otherwise they are at least stored: Spark splits a hot key only if neither side comes straight from an aggregation.
-    """
-    return broadcast_if_small(compact_table(narrow_rows, "lookup"), MAX_BROADCAST_KEYS)
+    def compact(self, aggregated: DataFrame, purpose: str) -> DataFrame:
+        return stored(aggregated.coalesce(self.n_tasks), purpose)
+
+    def lookup(self, aggregated: DataFrame) -> DataFrame:
+        """Rows to be joined to a table with hot keys. They are broadcast if a count allows it.
+
+        Otherwise they are at least stored: Spark splits a hot key only if no side comes straight from an aggregation.
+        """
+        return broadcast_if_small(self.compact(aggregated, "lookup"), MAX_BROADCAST_KEYS)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, tables: NarrowTables) -> DataFrame:
     """For links between `node` and `other`: every `node` but the least of its component, and that one as `root`.
 
     Each link points from the greater node to the lesser. In every step it moves to the least node that either end
     points to, which halves the length of paths. The steps end when no link moves.
     """
     directed = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root"))
-    edges = compact_table(directed.where(F.col("node") != F.col("root")).distinct(), "links")
+    edges = tables.compact(directed.where(F.col("node") != F.col("root")).distinct(), "links")
     while True:
-        least = lookup_table(edges.groupBy("node").agg(F.min("root").alias("least")))
+        least = tables.lookup(edges.groupBy("node").agg(F.min("root").alias("least")))
         from_root = F.coalesce("least_of_root", "root")
         target = F.least("least", from_root)
         moves = Observation()
@@ -46,6 +58,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy("node", "root")
             .agg(F.max("has_moved").alias("has_moved"))
         )
-        edges = compact_table(moved.observe(moves, F.count_if("has_moved").alias("n")).drop("has_moved"), "links")
+        edges = tables.compact(moved.observe(moves, F.count_if("has_moved").alias("n")).drop("has_moved"), "links")
         if not moves.get["n"]:
             return edges

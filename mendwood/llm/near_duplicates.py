@@ -9,6 +9,8 @@
 4. The classes are the connected components of all links.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,11 +18,11 @@ from pyspark.sql import functions as F
 
 from mendwood.functions.quoting import identifier
 from mendwood.llm.batches import list_array, text_slices
-from mendwood.llm.components import compact_table, connected_components, lookup_table
+from mendwood.llm.components import NarrowTables, connected_components
 from mendwood.llm.order_minhash import Likeness, kmers_of, sketches_of, spanning_links
 from mendwood.llm.rare_kmers import rarest_shared_kmers
 from mendwood.llm.words import or_empty
-from mendwood.workspace import ship_package, stored
+from mendwood.workspace import ship_package, stored, stored_result
 
 # A slice of a cell holds about this many texts. A longer text counts as one for every `TEXT_BYTES`.
 SLICE_TEXTS = 256
@@ -47,11 +49,11 @@ def _sketches(likeness: Likeness) -> Column:
     return sketch(_text()).alias("sketches")
 
 
-def _cells(buckets: DataFrame) -> DataFrame:
+def _cells(buckets: DataFrame, tables: NarrowTables) -> DataFrame:
     """The members of the buckets that span several classes, once under each `leader`, the least class of a bucket."""
     leaders = buckets.groupBy("bucket").agg(F.min("root").alias("leader"), F.max("root").alias("last"))
-    mixed = lookup_table(leaders.where(F.col("leader") != F.col("last")).drop("last"))
-    return compact_table(buckets.join(mixed, "bucket").select("leader", "node", "root", "weight").distinct(), "cells")
+    mixed = tables.lookup(leaders.where(F.col("leader") != F.col("last")).drop("last"))
+    return tables.compact(buckets.join(mixed, "bucket").select("leader", "node", "root", "weight").distinct(), "cells")
 
 
 def _slice_number(n_slices: Column | str) -> Column:
@@ -76,7 +78,7 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _pairs_of_slices(cells: DataFrame, slice_texts: int) -> DataFrame:
+def _pairs_of_slices(cells: DataFrame, slice_texts: int, tables: NarrowTables) -> DataFrame:
     """The members of cells, in one `part` for every two slices that must meet.
 
     A cell's largest class gets slices of its own, and these need not meet each other.
@@ -91,41 +93,52 @@ def _pairs_of_slices(cells: DataFrame, slice_texts: int) -> DataFrame:
     own = F.when(is_pure, n_mixed + _slice_number("n_pure")).otherwise(_slice_number(n_mixed))
     n_partners = F.when(is_pure, n_mixed).otherwise(n_mixed + F.col("n_pure"))
     partners = F.explode(F.sequence(F.lit(0), n_partners - 1))
-    paired = cells.join(lookup_table(sizes), "leader").withColumn("partner", partners)
+    paired = cells.join(tables.lookup(sizes), "leader").withColumn("partner", partners)
     return paired.withColumn("part", F.shiftleft(F.least(own, "partner"), 32) + F.greatest(own, "partner"))
 
 
-def _node_roots(docs: DataFrame, rows: DataFrame, likeness: Likeness, slice_texts: int) -> DataFrame:
+def _node_roots(
+    docs: DataFrame, rows: DataFrame, likeness: Likeness, slice_texts: int, tables: NarrowTables
+) -> DataFrame:
     """The `root` of every node that is not the least of its class."""
-    nodes = compact_table(rows.select("node", "weight", "sketches").distinct(), "nodes")
-    cells = _cells(nodes.select("node", F.col("node").alias("root"), "weight", F.explode("sketches").alias("bucket")))
-    candidates = docs.select(_node(), _text().alias("text")).join(lookup_table(cells.select("node").distinct()), "node")
-    texts = stored(candidates.distinct(), "candidate-texts")
+    nodes = tables.compact(rows.select("node", "weight", "sketches").distinct(), "nodes")
+    buckets = nodes.select("node", F.col("node").alias("root"), "weight", F.explode("sketches").alias("bucket"))
+    cells = _cells(buckets, tables)
+    candidates = tables.lookup(cells.select("node").distinct())
+    texts = stored(docs.select(_node(), _text().alias("text")).join(candidates, "node").distinct(), "candidate-texts")
     sizes = cells.groupBy("leader").agg(F.ceil(F.sum("weight") / slice_texts).alias("n_slices"))
-    sized = cells.join(lookup_table(sizes), "leader")
+    sized = cells.join(tables.lookup(sizes), "leader")
     every_slice = F.sequence(F.lit(0), F.col("n_slices") - 1)
     parts = F.when(F.col("node") == F.col("leader"), every_slice).otherwise(F.array(_slice_number("n_slices")))
-    roots = connected_components(_aligned(sized.withColumn("part", F.explode(parts)), texts, likeness))
+    roots = connected_components(_aligned(sized.withColumn("part", F.explode(parts)), texts, likeness), tables)
 
     cut = stored(_with_roots(sized.where(F.col("n_slices") > 1), roots), "cut-cells")
     if cut.isEmpty():
         return roots
-    crowd = _cells(cut.withColumnRenamed("leader", "bucket")).drop("leader").distinct()
+    crowd = _cells(cut.withColumnRenamed("leader", "bucket"), tables).drop("leader").distinct()
     texts = stored(texts.join(crowd, "node"), "crowded-texts")
-    cells = _cells(stored(rarest_shared_kmers(texts, likeness), "rarest-kmers"))
-    links = stored(_aligned(_pairs_of_slices(cells, slice_texts), texts.select("node", "text"), likeness), "links")
-    return roots if links.isEmpty() else connected_components(links.union(roots))
+    cells = _cells(stored(rarest_shared_kmers(texts, likeness), "rarest-kmers"), tables)
+    paired = _pairs_of_slices(cells, slice_texts, tables)
+    links = stored(_aligned(paired, texts.select("node", "text"), likeness), "links")
+    return roots if links.isEmpty() else connected_components(links.union(roots), tables)
 
 
-def _classified(docs: DataFrame, likeness: Likeness, slice_texts: int) -> DataFrame:
-    """Per row `doc_id`, `node`, `class_id`, `class_size` and `is_representative`."""
+def _sketched(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Per row `doc_id`, `node`, `weight` and `sketches`, stored."""
     ship_package(docs.sparkSession)
     weight = (1 + F.floor(F.octet_length(or_empty("text")) / TEXT_BYTES)).alias("weight")
-    rows = stored(docs.select("doc_id", _node(), weight, _sketches(likeness)), "sketches")
-    rooted = _with_roots(rows.select("doc_id", "node"), _node_roots(docs, rows, likeness, slice_texts))
+    return stored(docs.select("doc_id", _node(), weight, _sketches(likeness)), "sketches")
+
+
+def _classified(docs: DataFrame, rows: DataFrame, likeness: Likeness, slice_texts: int) -> DataFrame:
+    """For the sketched `rows` of `docs`: `doc_id`, `node`, `class_id`, `class_size` and `is_representative`."""
+    spark = docs.sparkSession
+    tables = NarrowTables.for_rows(spark, rows.count() * likeness.n_sketches)
+    roots = stored_result(spark, partial(_node_roots, docs, rows, likeness, slice_texts, tables), "roots")
+    rooted = _with_roots(rows.select("doc_id", "node"), roots)
     precedence = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "node")
     classes = rooted.groupBy("root").agg(F.min(precedence).alias("first"), F.count("*").alias("class_size"))
-    return rooted.join(compact_table(classes, "classes"), "root").select(
+    return rooted.join(tables.compact(classes, "classes"), "root").select(
         "doc_id",
         "node",
         F.col("first.doc_id").alias("class_id"),
@@ -142,14 +155,15 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), slice_te
     the same words. Texts are compared whole. Repeated rows each count, a null id represents a class only if it has no
     other, and other columns are ignored. An empty table gives an empty result. `slice_texts` only bounds the tasks.
     """
-    return _classified(docs, likeness, slice_texts).drop("node")
+    return _classified(docs, _sketched(docs, likeness), likeness, slice_texts).drop("node")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), slice_texts: int = SLICE_TEXTS) -> DataFrame:
     """One row of each class of `duplicate_classes`, its representative, with all its columns unchanged."""
-    representatives = _classified(docs, likeness, slice_texts).where("is_representative")
+    rows = _sketched(docs, likeness)
+    representatives = _classified(docs, rows, likeness, slice_texts).where("is_representative")
     identity = F.struct("doc_id", "node").alias("identity")
-    chosen = lookup_table(representatives.groupBy(identity).count())
+    chosen = NarrowTables.for_rows(docs.sparkSession, rows.count()).lookup(representatives.groupBy(identity).count())
     packed = docs.select(F.struct(*map(identifier, docs.columns)).alias("row"), "doc_id", _node())
     kept = packed.select("row", identity).join(chosen, "identity")
     repeated = kept.where(F.col("count") > 1).groupBy("identity").agg(F.min_by("row", F.to_json("row")).alias("row"))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mendwood.llm import alignment
-from mendwood.llm.components import connected_components
+from mendwood.llm.components import TASK_ROWS, NarrowTables, connected_components
 from mendwood.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from mendwood.llm.order_minhash import Likeness, kmers_of, sketches_of
 from mendwood.llm.rare_kmers import rarest_shared_kmers
@@ -89,10 +89,15 @@ def test_rarest_kmers_join_alike_texts_and_not_those_with_a_common_passage(spark
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = np.random.default_rng(1).permutation(24).tolist()
     links = [*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 200))]
-    roots = connected_components(local_table(spark, links, "node long, other long"))
+    roots = connected_components(local_table(spark, links, "node long, other long"), NarrowTables(2))
     assert rows_of(roots) == [*((node, 0) for node in range(1, 24)), *((node, 100) for node in range(101, 200))]
 
 
+def test_tasks_grow_with_the_rows_and_not_only_with_the_cores(spark):
+    assert NarrowTables.for_rows(spark, 0).n_tasks == spark.sparkContext.defaultParallelism
+    assert NarrowTables.for_rows(spark, 50_000 * TASK_ROWS + 1).n_tasks == 50_001
+
+
 @pytest.mark.parametrize("slice_texts", [256, 2])
 def test_classes_equal_brute_force_however_small_the_slices(spark, slice_texts):
     base, passage, chain = prose(0, 100), prose(1, 70), [prose(2, 100)]
