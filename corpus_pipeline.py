@@ -1,9 +1,11 @@
 """From raw documents to token ids: screen, drop toxic texts, drop near duplicates, mix the sources, encode.
 
 Each stage takes the documents that the one before kept. Its result is stored as Parquet in the shared folder and read
-back, so a lost executor never makes an earlier stage run again.
+back, so a lost executor never makes an earlier stage run again. The stage's own working tables are then removed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from mendwood.llm.mixing import mix_sources
 from mendwood.llm.near_duplicates import drop_near_duplicates
 from mendwood.llm.quality import drop_low_quality
 from mendwood.sources.tables import read_table
-from mendwood.workspace import stored
+from mendwood.workspace import stored_result
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, and return the result of the last."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs

@@ -24,7 +24,7 @@ from mendwood.llm.ngram_blocks import MAX_RANKED_WORDS, N_MARKS, START, Alphabet
 from mendwood.llm.ngram_trie import CODEBOOK, Trie, backoff_codes, probability_codes
 from mendwood.llm.parcels import pack, pack_sorted, unpack, unpack_sorted
 from mendwood.sources import filesystem
-from mendwood.workspace import new_folder, prompt_shuffle_cleanup, ship_package, stored
+from mendwood.workspace import new_folder, prompt_shuffle_cleanup, scratch_tables, ship_package, stored
 
 MAX_HOT_CONTEXTS = 1 << 20
 WINDOWS_PER_LOOK_UP = 1 << 17
@@ -165,7 +165,7 @@ class LanguageModel:
         filesystem.make_folder(spark, folder)
         uri = filesystem.uri(spark, folder)
 
-        with prompt_shuffle_cleanup(spark):
+        with prompt_shuffle_cleanup(spark), scratch_tables(spark):
             frequent, n_tokens, n_distinct = _most_frequent(_word_counts(docs, settings))
             alphabet = spark.sparkContext.broadcast(Alphabet(frequent["symbol"].to_numpy()))
             router = _plan_shards(docs, alphabet, frequent["n"].to_numpy(), n_tokens, settings)

@@ -21,7 +21,7 @@ from mendwood.llm.batches import list_array, scramble, text_slices
 from mendwood.llm.classifier_chain import NO_FOLD, ChainSettings, Cues, Features, Link, chain_probabilities, fit_chain
 from mendwood.llm.words import split_texts, word_hashes
 from mendwood.local import local_table
-from mendwood.workspace import ship_package, stored
+from mendwood.workspace import scratch_tables, ship_package, stored
 
 FEATURE_BITS = 22
 # Beginnings of these lengths let one cue stand for all inflections and compounds of a word.
@@ -171,9 +171,11 @@ class ToxicityModel:
         as with an empty table, a category is never predicted.
         """
         ship_package(docs.sparkSession)
-        texts = _training_sample(docs, labels, categories, sample, settings.n_folds)
-        cues = _best_cues(texts, len(categories), settings)
-        return cls(tuple(categories), fit_chain(*_examples(texts, cues, len(categories)), cues, settings))
+        with scratch_tables(docs.sparkSession):
+            texts = _training_sample(docs, labels, categories, sample, settings.n_folds)
+            cues = _best_cues(texts, len(categories), settings)
+            examples = _examples(texts, cues, len(categories))
+        return cls(tuple(categories), fit_chain(*examples, cues, settings))
 
     def _probabilities(self, docs: DataFrame) -> Column:
         links, cues = self.links, np.concatenate([link.cues for link in self.links])
