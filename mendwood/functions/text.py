@@ -33,8 +33,3 @@ def is_stop_word(token: str, stop_words: Iterable[str]) -> str:
 def without_stop_words(token_array: str, stop_words: Iterable[str]) -> str:
     """The tokens that are not stop words, in their order and with repeats."""
     return f"filter({token_array}, token -> NOT {is_stop_word('token', stop_words)})"
-
-
-def terms(text: str, stop_words: Iterable[str]) -> str:
-    """The tokens of `text` that are not stop words."""
-    return without_stop_words(tokens(text), stop_words)

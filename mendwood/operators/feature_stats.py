@@ -27,7 +27,7 @@ MERGE_WIDTH = 64
 def bucket_vocabulary(cleaned: DataFrame, spec: TableSpec) -> DataFrame:
     """Per text column and used bucket: its distinct terms, their occurrences, and the most frequent one."""
     counts = terms.term_occurrences(cleaned, spec).groupBy("text_column", "term").agg(F.expr("count(*) AS n"))
-    hashed = terms.hash_terms(counts, "array(term)", "vector", spec.n_buckets)
+    hashed = terms.hash_terms(counts, F.array("term"), "vector", spec.n_buckets)
     return hashed.groupBy("text_column", F.unwrap_udt("vector")["indices"][0].alias("bucket_no")).agg(
         F.expr("count(*) AS n_distinct_terms"),
         F.expr("sum(n) AS n_occurrences"),

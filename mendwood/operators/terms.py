@@ -3,11 +3,12 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendwood.functions import text
 from mendwood.functions.quoting import identifier, literal
+from mendwood.operators.word_lists import without_listed
 from mendwood.spec import Kind, TableSpec
 
 # A bucket that every document uses, so that one aggregation also counts the documents.
@@ -18,6 +19,12 @@ def stop_words(spec: TableSpec) -> Sequence[str]:
     return StopWordsRemover.loadDefaultStopWords("english") if spec.stop_words is None else spec.stop_words
 
 
+def _without_stop_words(spark: SparkSession, token_array: str, spec: TableSpec) -> Column:
+    if spec.stop_table is None:
+        return F.expr(text.without_stop_words(token_array, stop_words(spec)))
+    return without_listed(F.expr(token_array), spark.read.parquet(spec.stop_table))
+
+
 def counts_column(text_column: str) -> str:
     """The name of the vector that `count_terms` adds for a text column."""
     return f"{text_column}_counts"
@@ -40,7 +47,7 @@ def tokenize(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> Data
 
 def remove_stop_words(tokenized: DataFrame, spec: TableSpec) -> DataFrame:
     """Add `terms`: the `tokens` that are not stop words."""
-    return tokenized.withColumn("terms", F.expr(text.without_stop_words("tokens", stop_words(spec))))
+    return tokenized.withColumn("terms", _without_stop_words(tokenized.sparkSession, "tokens", spec))
 
 
 def token_occurrences(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
@@ -55,23 +62,28 @@ def token_occurrences(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()
 def term_occurrences(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The `token_occurrences` that are not stop words, with the token as `term`."""
     tokens = token_occurrences(rows, spec, keep)
-    return tokens.where(f"NOT {text.is_stop_word('token', stop_words(spec))}").withColumnRenamed("token", "term")
+    if spec.stop_table is None:
+        is_term = ~F.expr(text.is_stop_word("token", stop_words(spec)))
+    else:
+        is_term = F.size(_without_stop_words(rows.sparkSession, "array(token)", spec)) > 0
+    return tokens.where(is_term).withColumnRenamed("token", "term")
 
 
-def hash_terms(rows: DataFrame, terms: str, output: str, n_buckets: int) -> DataFrame:
-    """Add `output`, the sparse vector that counts the SQL array `terms` by MurmurHash3 bucket.
+def hash_terms(rows: DataFrame, terms: Column, output: str, n_buckets: int) -> DataFrame:
+    """Add `output`, the sparse vector that counts the array `terms` by MurmurHash3 bucket.
 
     SQL's `hash` treats the last bytes of a string differently and would give other buckets.
     """
     hashing = HashingTF(inputCol="_terms", outputCol=output, numFeatures=n_buckets)
-    return hashing.transform(rows.withColumn("_terms", F.expr(terms))).drop("_terms")
+    return hashing.transform(rows.withColumn("_terms", terms)).drop("_terms")
 
 
 def count_terms(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Replace every text column by `<column>_counts`, its hashed term counts. Nothing is fitted."""
-    columns, ignored = spec.of_kind(Kind.TEXT), stop_words(spec)
+    columns = spec.of_kind(Kind.TEXT)
     for name in columns:
-        rows = hash_terms(rows, text.terms(identifier(name), ignored), counts_column(name), spec.n_buckets)
+        terms = _without_stop_words(rows.sparkSession, text.tokens(identifier(name)), spec)
+        rows = hash_terms(rows, terms, counts_column(name), spec.n_buckets)
     return rows.drop(*columns)
 
 

@@ -6,7 +6,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendwood.local import collect_at_most
 from mendwood.operators.cleaning import clean_table, select_columns
 from mendwood.operators.saved_trees import SavedTrees
 from mendwood.profiles import PROFILES
@@ -14,14 +13,20 @@ from mendwood.sources import filesystem
 from mendwood.sources.tables import read_table, table_path
 from mendwood.spec import TableSpec
 
-MAX_STOP_WORDS = 50_000
+MAX_INLINE_STOP_WORDS = 50_000
 
 
 def with_stop_words(spark: SparkSession, data_dir: str, spec: TableSpec = PROFILES) -> TableSpec:
-    """`spec` with the words of the table `stop_words`. Without that table, it keeps Spark's English list."""
-    if not filesystem.matching(spark, table_path(data_dir, "stop_words")):
+    """`spec` with the words of the table `stop_words`. Without that table, it keeps Spark's English list.
+
+    A list that is too long to be written into plans stays a table, with the same results.
+    """
+    path = table_path(data_dir, "stop_words")
+    if not filesystem.matching(spark, path):
         return spec
-    words = collect_at_most(read_table(spark, data_dir, "stop_words").select("word"), MAX_STOP_WORDS, "stop words")
+    words = spark.read.parquet(path).select("word").take(MAX_INLINE_STOP_WORDS + 1)
+    if len(words) > MAX_INLINE_STOP_WORDS:
+        return replace(spec, stop_table=path)
     return replace(spec, stop_words=tuple(sorted(row.word for row in words)))
 
 

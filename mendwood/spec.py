@@ -53,6 +53,7 @@ class TableSpec:
         date_reading: what the numbers of a slash date mean.
         stop_words: the words that text features ignore. None takes Spark's English list.
         n_buckets: hash buckets per text column.
+        stop_table: the path of a Parquet table whose column `word`, of any length, takes the place of `stop_words`.
     """
 
     label: str
@@ -64,6 +65,7 @@ class TableSpec:
     date_reading: DateReading = DateReading.CALENDAR
     stop_words: tuple[str, ...] | None = None
     n_buckets: int = 1000
+    stop_table: str | None = None
 
     def __post_init__(self) -> None:
         if self.label in self.inputs:
