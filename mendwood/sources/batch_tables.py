@@ -22,9 +22,18 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self.spark, self.folder, self.schema = spark, folder, schema
+        self._made: dict[int, str] = {}
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        rows.write.mode("overwrite").parquet(self._path(batch_no))
+        path = self._path(batch_no)
+        if not filesystem.exists(self.spark, path):
+            self._made[batch_no] = path
+        rows.write.mode("overwrite").parquet(path)
+
+    def remove_own_batches(self, before: int) -> None:
+        """Remove the earlier subfolders that this object has made. Those that it found in place stay."""
+        for batch_no in [n for n in self._made if n < before]:
+            filesystem.remove_folder(self.spark, self._made.pop(batch_no))
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -46,7 +55,8 @@ class KeyedTable:
 
     A merge stores only the batch's own rows, so it costs in proportion to the batch and not to the
     table. Every `snapshot_interval`-th merge stores the whole table instead, which bounds what a
-    reader must combine. Subfolders older than the last two snapshots are never read again.
+    reader must combine. Subfolders older than the last two snapshots are never read again. A run removes
+    those that it has made itself, so a long stream does not fill the store; what earlier runs left stays.
     """
 
     def __init__(
@@ -64,9 +74,12 @@ class KeyedTable:
     def merge(self, rows: DataFrame, batch_no: int) -> None:
         """Insert new keys and update known ones. Batches come in ascending order, and may repeat."""
         versions = rows.withColumn("_batch_no", F.expr(f"{batch_no}L"))
-        if batch_no % self.snapshot_interval == 0:
+        is_snapshot = batch_no % self.snapshot_interval == 0
+        if is_snapshot:
             versions = versions.unionByName(self._versions([n for n in self._stored.batches() if n < batch_no]))
         self._stored.write(self._newest(versions), batch_no)
+        if is_snapshot:
+            self._stored.remove_own_batches(before=batch_no - self.snapshot_interval)
 
     def read(self) -> DataFrame:
         return self._newest(self._versions(self._stored.batches())).drop("_batch_no")

@@ -16,6 +16,12 @@ def uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toUri().toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The bytes of all files at or below `path`."""
     filesystem, hadoop_path = _resolve(spark, path)

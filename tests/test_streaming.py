@@ -122,3 +122,13 @@ def test_keyed_table(spark, tmp_path):
         table.merge(batch(("a", 5, "corrected"), ("c", 0, "inserted")), 2)
     assert rows_of(table.read()) == [("a", 5, "corrected"), ("b", -9, "dated"), ("c", 0, "inserted")]
     assert all("/batch-2/" in path for path in table.read().inputFiles())
+
+
+def test_a_run_removes_its_own_superseded_batches_and_no_others(spark, tmp_path):
+    schema = local_table(spark, [], "key int").schema
+    for run in (range(2), range(1, 7)):
+        table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_interval=2)
+        for batch_no in run:
+            table.merge(local_table(spark, [(batch_no,)], schema), batch_no)
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == [f"batch-{n}" for n in (0, 1, 4, 5, 6)]
+    assert rows_of(table.read()) == [(key,) for key in range(7)]
