@@ -1,4 +1,4 @@
-"""Array helpers for the steps that run inside tasks."""
+"""The batches that tasks work on: their size, and array helpers."""
 
 from collections.abc import Iterator
 from itertools import pairwise
@@ -6,12 +6,30 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from mendwood.workspace import ship_package
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Buffers grow by doubling, and a batch ends with the row that crosses the limit. This leaves it room below 8 MB.
+TEXT_BATCH_BYTES = 7 << 20
 
 # The shifts and multipliers of the SplitMix64 finalizer.
 _MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 _LAST_SHIFT = 31
 
 
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ship the package, and limit the session's Arrow batches to `TEXT_BATCH_BYTES` unless it has a limit of its own.
+
+    Spark's default puts all texts of a file split into one batch, of which an executor holds several copies outside
+    its heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, TEXT_BATCH_BYTES)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit values."""
     for shift, multiplier in _MIX_STEPS:

@@ -17,11 +17,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendwood.llm.batches import borders_of, list_array, text_slices
+from mendwood.llm.batches import borders_of, list_array, prepare_text_tasks, text_slices
 from mendwood.llm.bpe_transducer import Transducer
 from mendwood.llm.utf8_stream import StreamDecoder
 from mendwood.llm.words import or_empty
-from mendwood.workspace import ship_package
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pattern by which the public 50k vocabularies cut a text into pieces. No token spans two pieces.
@@ -95,7 +94,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Rows are encoded one by one, so
     repeated rows stay and an empty table stays empty. A column `token_ids` is replaced; all others pass through.
     """
-    ship_package(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
@@ -110,7 +109,7 @@ def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives the empty text. Null and unknown ids, and bytes that form no character, read as U+FFFD.
     A column `text` is replaced; all others pass through.
     """
-    ship_package(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
 
     @F.arrow_udf("string")
     def decode(token_ids: pa.Array) -> pa.Array:
@@ -124,7 +123,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_for(vocabulary)

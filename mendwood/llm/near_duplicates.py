@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendwood.functions.quoting import identifier
-from mendwood.llm.batches import list_array, text_slices
+from mendwood.llm.batches import list_array, prepare_text_tasks, text_slices
 from mendwood.llm.components import NarrowTables, connected_components
 from mendwood.llm.order_minhash import Likeness, kmers_of, sketches_of, spanning_links
 from mendwood.llm.rare_kmers import rarest_shared_kmers
 from mendwood.llm.words import or_empty
-from mendwood.workspace import ship_package, stored, stored_result
+from mendwood.workspace import stored, stored_result
 
 # A slice of a cell holds about this many texts. A longer text counts as one for every `TEXT_BYTES`.
 SLICE_TEXTS = 256
@@ -125,7 +125,7 @@ def _node_roots(
 
 def _sketched(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Per row `doc_id`, `node`, `weight` and `sketches`, stored."""
-    ship_package(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
     weight = (1 + F.floor(F.octet_length(or_empty("text")) / TEXT_BYTES)).alias("weight")
     return stored(docs.select("doc_id", _node(), weight, _sketches(likeness)), "sketches")
 

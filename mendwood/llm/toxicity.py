@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from mendwood.functions.quoting import identifier
 from mendwood.functions.text import lower_case
-from mendwood.llm.batches import list_array, scramble, text_slices
+from mendwood.llm.batches import list_array, prepare_text_tasks, scramble, text_slices
 from mendwood.llm.classifier_chain import NO_FOLD, ChainSettings, Cues, Features, Link, chain_probabilities, fit_chain
 from mendwood.llm.words import split_texts, word_hashes
 from mendwood.local import local_table
-from mendwood.workspace import scratch_tables, ship_package, stored
+from mendwood.workspace import scratch_tables, stored
 
 FEATURE_BITS = 22
 # Beginnings of these lengths let one cue stand for all inflections and compounds of a word.
@@ -170,7 +170,7 @@ class ToxicityModel:
         count once, and as positive if any of them is, so that none lies in two folds. Without positive examples,
         as with an empty table, a category is never predicted.
         """
-        ship_package(docs.sparkSession)
+        prepare_text_tasks(docs.sparkSession)
         with scratch_tables(docs.sparkSession):
             texts = _training_sample(docs, labels, categories, sample, settings.n_folds)
             cues = _best_cues(texts, len(categories), settings)
@@ -185,7 +185,7 @@ class ToxicityModel:
             found = chain_probabilities(links, text_features(texts, cues))
             return list_array(found.ravel(), np.full(len(texts), len(links)))
 
-        ship_package(docs.sparkSession)
+        prepare_text_tasks(docs.sparkSession)
         return predict(_plain_text())
 
     def score(self, docs: DataFrame) -> DataFrame:
