@@ -1,12 +1,15 @@
 """Byte-level BPE encoding and decoding of a corpus, each in one pass without a shuffle.
 
 A task splits its texts into pieces and runs every distinct piece of a batch through the transducer once. The
-transducer lives as long as the Python worker, so later tasks find its states already made.
+Python worker keeps the transducer while batches keep coming, so later tasks find its states already made.
 """
 
 import base64
+import gc
 import os
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -27,6 +30,9 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_RANK_FILE_BYTES = 64 << 20
 SLICE_BYTES = 4 << 20
+IDLE_SECONDS = 10.0
+
+_PENDING_RELEASES: list[threading.Timer] = []
 
 
 @dataclass(frozen=True, repr=False)
@@ -88,6 +94,28 @@ def codec_for(vocabulary: Vocabulary) -> Codec:
     return Codec(vocabulary)
 
 
+def _release_codec() -> None:
+    codec_for.cache_clear()
+    # The states of the transducer refer to each other in cycles.
+    gc.collect()
+
+
+@contextmanager
+def leased_codec(vocabulary: Vocabulary, idle_seconds: float = IDLE_SECONDS) -> Iterator[Codec]:
+    """The worker's codec, which is let go unless another lease begins within `idle_seconds` of the end of this one.
+
+    Spark reuses its workers for other jobs, which would otherwise lack the memory that its states take.
+    """
+    while _PENDING_RELEASES:
+        _PENDING_RELEASES.pop().cancel()
+    try:
+        yield codec_for(vocabulary)
+    finally:
+        _PENDING_RELEASES.append(release := threading.Timer(idle_seconds, _release_codec))
+        release.daemon = True
+        release.start()
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`docs` with `token_ids`, the encoding of the whole `text`. Special tokens are not recognised.
 
@@ -98,7 +126,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(codec_for(vocabulary).encode_in_slices(texts))
+        with leased_codec(vocabulary) as codec:
+            return pa.concat_arrays(codec.encode_in_slices(texts))
 
     return docs.withColumn("token_ids", encode(F.make_valid_utf8(or_empty("text"))))
 
@@ -113,7 +142,8 @@ def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(token_ids: pa.Array) -> pa.Array:
-        return codec_for(vocabulary).decode(token_ids)
+        with leased_codec(vocabulary) as codec:
+            return codec.decode(token_ids)
 
     return docs.withColumn("text", decode(F.coalesce("token_ids", F.array())))
 
@@ -126,11 +156,10 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     prepare_text_tasks(docs.sparkSession)
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_for(vocabulary)
-        for batch in batches:
-            for rows in text_slices(batch["text"], SLICE_BYTES):
-                ids = codec.encode(batch["text"][rows])
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "token_ids": ids, "decoded": codec.decode(ids)})
+        with leased_codec(vocabulary) as codec:
+            for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], SLICE_BYTES)):
+                ids = codec.encode(part["text"])
+                yield pa.record_batch({"doc_id": part["doc_id"], "token_ids": ids, "decoded": codec.decode(ids)})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
     return texts.mapInArrow(both, "doc_id long, token_ids array<int>, decoded string")

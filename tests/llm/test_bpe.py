@@ -1,6 +1,8 @@
 import hashlib
 import sys
+import threading
 import unicodedata
+import weakref
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from mendwood.llm import jobs
-from mendwood.llm.bpe import Vocabulary, codec_for, decode_tokens, encode_and_decode, encode_texts
+from mendwood.llm.bpe import Vocabulary, codec_for, decode_tokens, encode_and_decode, encode_texts, leased_codec
 from mendwood.llm.bpe_transducer import Transducer
 from mendwood.llm.utf8_stream import StreamDecoder
 from mendwood.local import local_table
@@ -86,6 +88,16 @@ def test_stream_decoder_equals_whole_decoding_in_any_portions(parts, portion):
     assert text + decoder.finish() == data.decode(errors="replace")
 
 
+def test_a_codec_stays_between_leases_and_goes_when_idle(vocabulary):
+    released = threading.Event()
+    with leased_codec(vocabulary, idle_seconds=0.5) as codec:
+        weakref.finalize(codec, released.set)
+    del codec
+    with leased_codec(vocabulary, idle_seconds=0):
+        assert not released.wait(1)
+    assert released.wait(30)
+
+
 def test_a_character_appears_with_its_last_byte():
     decoder = StreamDecoder(BYTES)
     assert [decoder.feed([byte]) for byte in "a€".encode()] == ["a", "", "", "€"]
