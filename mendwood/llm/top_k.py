@@ -5,10 +5,13 @@ n * ((difference of means)^2 + (difference of deviations)^2), and finer segments
 Ahn, 2012). As 2 q.x = |q|^2 + |x|^2 - |q - x|^2, that bounds the inner product from above. Candidates are tested
 coarse to fine against a query's k-th best score so far, and only the survivors are scored exactly.
 
-Queries are dealt into blocks and candidates into tiles of bounded size. Each block meets each tile in a group of its
-own, and the best of all tiles are merged. Neither side is collected or broadcast.
+Queries are dealt into blocks and candidates into tiles of bounded size. The blocks are files in the shared folder. A
+task gets a tile and the names of a lane of blocks, which it maps one at a time, so queries are not shuffled to every
+tile, nor candidates to every block. Tiles are searched in growing waves. Each wave starts from the k-th best scores of
+those before, so it prunes from its first candidate on and returns few rows. Neither side is collected or broadcast.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mendwood.llm.batches import run_starts
-from mendwood.workspace import ship_package, stored
+from mendwood.local import local_table
+from mendwood.sources import filesystem
+from mendwood.sources.arrow_files import map_batch, save_batch
+from mendwood.workspace import new_folder, ship_package, stored
 
 # Inner products of vectors within this squared norm fit in 64 bits.
 MAX_SQUARED_NORM = 2.0**62
@@ -28,14 +34,21 @@ SLACK = 1e-9
 DENSE_SHARE = 0.05
 STEP_PAIRS = 1 << 18
 GATHERED_COMPONENTS = 1 << 18
+VECTOR_COMPONENTS = 64
+NO_FLOOR = np.iinfo(np.int64).min
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how many queries and how many candidates meet in one group."""
+    """The sizes of blocks, tiles and lanes, and how fast waves grow. They bound memory and shuffles, not results.
+
+    A vector counts once for every `VECTOR_COMPONENTS` of its length.
+    """
 
     block_queries: int = 8192
     tile_candidates: int = 8192
+    lane_blocks: int = 64
+    wave_growth: int = 16
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
@@ -89,15 +102,25 @@ def survivors(query_levels: list[np.ndarray], candidate_levels: list[np.ndarray]
     return rows, columns
 
 
-def search_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int) -> tuple:
-    """The best `k` candidates of every query as arrays of query positions, ids and scores. `ids` must ascend."""
+def search_tile(
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    candidates: np.ndarray,
+    k: int,
+    floors: np.ndarray | int = NO_FLOOR,
+) -> tuple:
+    """Per query the best `k` candidates that reach its floor, as arrays of query positions, ids and scores.
+
+    `ids` must ascend.
+    """
     lengths = segment_lengths(queries.shape[1])
     query_levels = [segment_statistics(queries, length) for length in lengths]
     candidate_levels = [segment_statistics(candidates, length) for length in lengths]
     slack = SLACK * np.linalg.norm(query_levels[0], axis=1) * np.linalg.norm(candidate_levels[0], axis=1).max()
     best = np.empty((3, 0), np.int64)
     # Later candidates lose ties, so they must beat the k-th best score by 1.
-    needed = np.full(len(queries), np.iinfo(np.int64).min)
+    needed = np.full(len(queries), floors)
     low, step, max_step = 0, 4 * k, max(STEP_PAIRS // len(queries), 4 * k)
     while low < len(candidates):
         rows, columns = survivors(query_levels, [level[low : low + step] for level in candidate_levels], needed - slack)
@@ -113,24 +136,73 @@ def search_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, can
     return tuple(best)
 
 
-def _matrix(vectors: pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """Vectors as the rows of a matrix, filled up with zeros."""
-    matrix = np.zeros((len(vectors), dimension), np.int64)
-    matrix[np.arange(dimension) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors)
+def _lengths(rows: pa.Table) -> np.ndarray:
+    return pc.list_value_length(rows["vector"]).to_numpy()
+
+
+def _by_length(rows: pa.Table) -> list[pa.Table]:
+    """The rows in groups whose vectors are of similar length, so that one long vector widens no matrix of the rest."""
+    _, magnitudes = np.frexp(_lengths(rows))
+    return [rows.filter(magnitudes == magnitude) for magnitude in np.unique(magnitudes)]
+
+
+def _matrix(rows: pa.Table, dimension: int) -> np.ndarray:
+    """The vectors as the rows of a matrix, cut or filled up with zeros."""
+    matrix = np.zeros((len(rows), dimension), np.int64)
+    components = pc.list_flatten(pc.list_slice(rows["vector"], 0, dimension))
+    matrix[np.arange(dimension) < _lengths(rows)[:, None]] = components
     return matrix
 
 
+def _best_pairs(block: pa.Table, tile: pa.Table, k: int) -> np.ndarray:
+    """`search_tile` on tables, with query ids for positions. Components that one side lacks add nothing to a score."""
+    dimension = max(1, int(min(_lengths(block).max(), _lengths(tile).max())))
+    query_ids, floors = block["id"].to_numpy(), block["floor"].fill_null(NO_FLOOR).to_numpy()
+    queries, candidates = _matrix(block, dimension), _matrix(tile, dimension)
+    rows, ids, scores = search_tile(query_ids, queries, tile["id"].to_numpy(), candidates, k, floors)
+    return np.array([query_ids[rows], ids, scores])
+
+
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     narrowed = rows.select(F.col(id_column).cast("long").alias("id"), F.col("vector").cast("array<long>"))
     return narrowed.where(F.col("id").isNotNull() & (squared_norm <= MAX_SQUARED_NORM))
 
 
-def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Each row in one of its `own` groups, once for every group of the `other` side. Copies are dealt apart."""
+def _dealt(rows: DataFrame, group: str, group_size: int) -> tuple[DataFrame, int]:
+    """The rows, stored, with the number of their `group`, and how many groups there are. Copies are dealt apart."""
+    rows = stored(rows, f"search-{group}s")
+    weight = F.greatest(F.ceil(F.size("vector") / VECTOR_COMPONENTS), F.lit(1))
+    n_groups = (rows.agg(F.sum(weight)).first()[0] or 0) // group_size + 1
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    others = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
-    return rows.select("id", "vector", F.pmod(place, F.lit(n_own)).cast("int").alias(own), others.alias(other))
+    return rows.withColumn(group, F.pmod(place, F.lit(n_groups))), n_groups
+
+
+def _each(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
+
+
+def _waves(n_tiles: int, growth: int) -> Iterator[range]:
+    """The tiles in consecutive ranges, of which each ends `growth` times as far as the one before."""
+    low, high = 0, growth
+    while low < n_tiles:
+        yield range(low, min(high, n_tiles))
+        low, high = high, max(high * growth, high + 1)
+
+
+def _saved_blocks(queries: DataFrame) -> DataFrame:
+    """Write the queries of each `block` to a `file` in the shared folder."""
+    spark = queries.sparkSession
+    folder = new_folder(spark, "query-blocks")
+    filesystem.make_folder(spark, folder)
+    uri = filesystem.uri(spark, folder)
+
+    def save(key: tuple, block: pa.Table) -> pa.Table:
+        (batch,), number = block.combine_chunks().to_batches(), key[0].as_py()
+        save_batch(batch, file := f"{uri}/{number}.arrow")
+        return pa.table({"block": [number], "file": [file]})
+
+    return stored(queries.groupBy("block").applyInArrow(save, "block long, file string"), "query-files")
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, tiling: Tiling = Tiling()) -> DataFrame:
@@ -142,28 +214,27 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, tiling
     their scores could overflow 64 bits. Repeated candidates each take a rank; a repeated query is asked once, and
     different vectors under one query id share a ranking. If either table is empty, so is the result.
     """
-    ship_package(queries.sparkSession)
-    queries = stored(_usable(queries, "query_id").distinct(), "search-queries")
-    candidates = stored(_usable(candidates, "vec_id"), "search-candidates")
-    n_blocks = queries.count() // tiling.block_queries + 1
-    n_tiles = candidates.count() // tiling.tile_candidates + 1
-
-    def search(block: pa.Table, tile: pa.Table) -> pa.Table:
-        found = np.empty((3, 0), np.int64)
-        if block.num_rows and tile.num_rows:
-            tile, query_ids = tile.sort_by("id"), block["id"].to_numpy()
-            dimension = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (block, tile)))
-            asked, offered = _matrix(block["vector"], dimension), _matrix(tile["vector"], dimension)
-            rows, ids, scores = search_tile(query_ids, asked, tile["id"].to_numpy(), offered, k)
-            found = query_ids[rows], ids, scores
-        return pa.table(list(found), names=["query_id", "vec_id", "score"])
-
-    blocks = _dealt(queries, "block", n_blocks, "tile", n_tiles).groupBy("block", "tile")
-    tiles = _dealt(candidates, "tile", n_tiles, "block", n_blocks).groupBy("block", "tile")
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        blocks.cogroup(tiles)
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-        .select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    spark = queries.sparkSession
+    ship_package(spark)
+    queries, n_blocks = _dealt(_usable(queries, "query_id").distinct(), "block", tiling.block_queries)
+    candidates, n_tiles = _dealt(_usable(candidates, "vec_id"), "tile", tiling.tile_candidates)
+    lanes = range(-(-n_blocks // tiling.lane_blocks))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+
+    def search(lane: pa.Table, tile: pa.Table) -> pa.Table:
+        blocks = (pa.table(map_batch(file)) for file in lane["file"].to_pylist())
+        offers = _by_length(tile.sort_by("id"))
+        found = [_best_pairs(asked, offer, k) for block in blocks for asked in _by_length(block) for offer in offers]
+        return pa.table(list(np.hstack([np.empty((3, 0), np.int64), *found])), names=["query_id", "vec_id", "score"])
+
+    best = local_table(spark, [], "query_id long, rank int, vec_id long, score long")
+    for wave in _waves(n_tiles, tiling.wave_growth):
+        earlier = stored(best, "best-so-far") if wave.start else best
+        floors = earlier.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+        blocks = _saved_blocks(queries.join(floors, "id", "left")).withColumn("lane", F.col("block") % len(lanes))
+        asked = blocks.withColumn("tile", _each(wave)).groupBy("lane", "tile")
+        tiles = candidates.where(F.col("tile").between(wave[0], wave[-1]))
+        offered = tiles.withColumn("lane", _each(lanes)).groupBy("lane", "tile")
+        found = asked.cogroup(offered).applyInArrow(search, "query_id long, vec_id long, score long")
+        best = found.union(earlier.drop("rank")).select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    return best

@@ -55,11 +55,18 @@ def test_tile_equals_brute_force(dimension, limit):
     assert list(found) == [(query_id, vec_id, score) for query_id, _, vec_id, score in brute_force(rows[:9], rows, 5)]
 
 
-def test_many_tiles_and_a_third_of_equal_vectors(spark):
+def test_a_floor_keeps_ties_and_nothing_below():
+    candidates = np.array([[1], [2], [3], [2]])
+    _, ids, scores = search_tile(np.array([9]), np.array([[1]]), np.arange(4), candidates, 5, np.array([2]))
+    assert list(zip(ids, scores)) == [(2, 3), (1, 2), (3, 2)]
+
+
+@pytest.mark.parametrize("tiling", [Tiling(8, 40), Tiling(2, 40, lane_blocks=6, wave_growth=2)])
+def test_many_tiles_and_a_third_of_equal_vectors(spark, tiling):
     vectors = np.random.default_rng(1).integers(-9, 9, (300, 12))
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    assert search(spark, rows[::10], rows, 5, Tiling(8, 40)) == list(brute_force(rows[::10], rows, 5))
+    assert search(spark, rows[::10], rows, 5, tiling) == list(brute_force(rows[::10], rows, 5))
 
 
 def test_odd_rows_and_clashing_columns(spark):
@@ -70,6 +77,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert search(spark, [], usable, 5) == search(spark, usable, [], 5) == []
 
 
+def test_one_very_long_vector_among_many_short_ones(spark):
+    rows = [(0, [1] * 200_000), *((number, [number % 7, 3]) for number in range(1, 4000)), (4000, [2] * 100_000)]
+    assert search(spark, rows[:3], rows, 5) == list(brute_force(rows[:3], rows, 5))
+
+
 def test_components_that_are_not_finite_become_null(spark):
     vectors = local_table(spark, [([0.5, -0.001, float("nan"), float("inf"), None, 3e38],)], "x array<float>")
     assert vectors.select(quantised("x", 256)).first()[0] == [128, -1, None, None, None, None]
