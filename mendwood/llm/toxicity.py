@@ -2,12 +2,13 @@
 
 The chain is fitted on a bounded sample of the labelled texts. Spark counts all its features and picks the few thousand
 that speak most for each category, and only those come to the local solver. The fitted weights travel with the tasks,
-so scoring a corpus is one pass without a shuffle.
+so scoring a corpus is one pass without a shuffle. A text is scored as a whole and in overlapping windows that cover it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mendwood.functions.quoting import identifier
 from mendwood.functions.text import lower_case
-from mendwood.llm.batches import list_array, prepare_text_tasks, scramble, text_slices
+from mendwood.llm.batches import borders_of, list_array, prepare_text_tasks, scramble, text_slices
 from mendwood.llm.classifier_chain import NO_FOLD, ChainSettings, Cues, Features, Link, chain_probabilities, fit_chain
 from mendwood.llm.words import split_texts, word_hashes
 from mendwood.local import local_table
@@ -28,6 +29,8 @@ FEATURE_BITS = 22
 PREFIX_LENGTHS = (4, 5, 6, 8)
 # Cues count less in texts of more words than this, which hold more of everything by chance.
 SHORT_TEXT_WORDS = 100
+# Windows begin this many words apart and are twice as long, so any passage up to this length lies within one.
+WINDOW_STEP = 100
 SLICE_BYTES = 2 << 20
 
 
@@ -39,38 +42,90 @@ class TrainingSample:
     max_bytes: int = 32 << 20
 
 
+class _Occurrences(NamedTuple):
+    """For every occurrence of a feature its text, the place of its word there and its column; then the texts' sizes."""
+
+    rows: np.ndarray
+    places: np.ndarray
+    columns: np.ndarray
+    n_words: np.ndarray
+
+
 def _plain_text() -> Column:
     """The column `text` in lower case, with spaces for punctuation and symbols."""
     lowered = F.expr(lower_case("make_valid_utf8(coalesce(text, ''))"))
     return F.regexp_replace(lowered, r"[^\p{L}\p{M}\p{N} ]+", " ")
 
 
-def _cells(texts: pa.Array, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words = split_texts(texts)
-    row_keys = np.repeat(np.arange(len(texts)) << FEATURE_BITS, words.n_words)
-    keys = []
+def _mask_of(columns: np.ndarray | slice) -> np.ndarray:
+    is_wanted = np.zeros(1 << FEATURE_BITS, bool)
+    is_wanted[columns] = True
+    return is_wanted
+
+
+def _occurrences(texts: pa.Array, is_wanted: np.ndarray) -> _Occurrences:
+    words, found = split_texts(texts), []
     for length in (0, *PREFIX_LENGTHS):
         spelled = pc.utf8_slice_codeunits(words.distinct, 0, length) if length else words.distinct
         columns = (scramble(word_hashes(spelled) + np.uint64(length)) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
         places = np.flatnonzero(is_wanted[columns][words.indices])
-        keys.append(row_keys[places] | columns[words.indices[places]])
-    cells, counts = np.unique(np.concatenate(keys), return_counts=True)
+        found.append((places, columns[words.indices[places]]))
+    places, columns = map(np.concatenate, zip(*found))
+    rows = np.repeat(np.arange(len(texts)), words.n_words)[places]
+    return _Occurrences(rows, places - borders_of(words.n_words)[rows], columns, words.n_words)
+
+
+def _counted(rows: np.ndarray, columns: np.ndarray, n_words: np.ndarray) -> Features:
+    cells, counts = np.unique(rows << FEATURE_BITS | columns, return_counts=True)
     rows, columns = np.divmod(cells, 1 << FEATURE_BITS)
-    damping = (SHORT_TEXT_WORDS / np.maximum(words.n_words, SHORT_TEXT_WORDS)) ** 0.25
-    return rows.astype(np.int32), columns.astype(np.int32), ((1 + np.log(counts)) * damping[rows]).astype(np.float32)
+    damping = (SHORT_TEXT_WORDS / np.maximum(n_words, SHORT_TEXT_WORDS)) ** 0.25
+    values = ((1 + np.log(counts)) * damping[rows]).astype(np.float32)
+    return Features(rows.astype(np.int32), columns.astype(np.int32), values, len(n_words), 1 << FEATURE_BITS)
+
+
+def _whole_features(found: _Occurrences) -> Features:
+    return _counted(found.rows, found.columns, found.n_words)
+
+
+def _window_features(found: _Occurrences) -> tuple[Features, np.ndarray]:
+    """A row for every window of every text, and the row of each text's first window.
+
+    Cues weigh as they did in training texts of a window's length, however long the text around the window is.
+    """
+    n_windows = np.maximum((found.n_words - 1) // WINDOW_STEP, 1)
+    borders = borders_of(n_windows)
+    # A word lies in the window that begins with its step and in the one before, where these exist.
+    step = found.places // WINDOW_STEP
+    windows, rows, columns = np.concatenate([step, step - 1]), np.tile(found.rows, 2), np.tile(found.columns, 2)
+    exists = (windows >= 0) & (windows < n_windows[rows])
+    lengths = np.repeat(np.minimum(found.n_words, 2 * WINDOW_STEP), n_windows)
+    return _counted((borders[rows] + windows)[exists], columns[exists], lengths), borders[:-1]
 
 
 def text_features(texts: pa.Array, columns: np.ndarray | slice = slice(None)) -> Features:
     """Damped counts of the hashed words and beginnings of plain texts. Only `columns` are filled in."""
-    is_wanted = np.zeros(1 << FEATURE_BITS, bool)
-    is_wanted[columns] = True
-    parts = []
+    is_wanted, parts = _mask_of(columns), []
     for part in list(text_slices(texts, SLICE_BYTES)) or [slice(0, 0)]:
-        rows, *rest = _cells(texts[part], is_wanted)
-        parts.append((rows + part.start, *rest))
+        features = _whole_features(_occurrences(texts[part], is_wanted))
+        parts.append((features.rows + part.start, features.columns, features.values))
     return Features(*map(np.concatenate, zip(*parts)), len(texts), len(is_wanted))
 
 
+def highest_probabilities(links: tuple[Link, ...], texts: pa.Array) -> np.ndarray:
+    """Per plain text and category, the highest probability that the chain gives any window or the text as a whole.
+
+    The windows find a passage however much surrounds it; the whole finds cues too far apart to share a window.
+    """
+    is_cue = _mask_of(np.concatenate([link.cues for link in links]))
+    highest = np.empty((len(texts), len(links)))
+    for part in text_slices(texts, SLICE_BYTES):
+        found = _occurrences(texts[part], is_cue)
+        windows, firsts = _window_features(found)
+        of_windows = np.maximum.reduceat(chain_probabilities(links, windows), firsts)
+        highest[part] = np.maximum(of_windows, chain_probabilities(links, _whole_features(found)))
+    return highest
+
+
 def _training_sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample: TrainingSample, n_folds: int
 ) -> DataFrame:
@@ -178,18 +233,18 @@ class ToxicityModel:
         return cls(tuple(categories), fit_chain(*examples, cues, settings))
 
     def _probabilities(self, docs: DataFrame) -> Column:
-        links, cues = self.links, np.concatenate([link.cues for link in self.links])
+        links = self.links
 
         @F.arrow_udf("array<double>")
         def predict(texts: pa.Array) -> pa.Array:
-            found = chain_probabilities(links, text_features(texts, cues))
+            found = highest_probabilities(links, texts)
             return list_array(found.ravel(), np.full(len(texts), len(links)))
 
         prepare_text_tasks(docs.sparkSession)
         return predict(_plain_text())
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """`docs` with a column `p_<category>` for each category, the probability for the whole `text`.
+        """`docs` with a column `p_<category>` for each category: the highest probability of `text` or a window of it.
 
         A null or empty text gets that of a text without any cue. Rows are scored one by one, so repeated rows stay
         and an empty table stays empty. Columns of those names are replaced; all others pass through.

@@ -76,6 +76,27 @@ def test_odd_rows_and_clashing_columns(spark):
     assert model.score(docs.limit(0)).collect() == []
 
 
+def test_one_short_passage_is_found_anywhere_in_a_very_long_text(spark):
+    model = ToxicityModel.fit(numbered(spark, TEXTS), local_table(spark, LABELS, LABEL_SCHEMA), CATEGORIES)
+    clean = prose(1000, 20_000).split()
+    places = (0, 99, 100, 199, 200, 10_050, len(clean))
+    docs = numbered(spark, [" ".join(clean), *(" ".join([*clean[:at], "Blorp!", *clean[at:]]) for at in places)])
+    flags = model.score(docs).select("doc_id", F.col("p_toxic") >= 0.5)
+    assert rows_of(flags) == [(doc_id, doc_id > 0) for doc_id in range(1 + len(places))]
+    assert rows_of(model.drop_toxic(docs, ["toxic"]).select("doc_id")) == [(0,)]
+
+
+def test_cues_add_up_across_window_borders_and_over_the_whole_text():
+    cues = np.unique(text_features(pa.array(["blorp zonk"])).columns)
+    needs_both = (Link(cues, np.array([*np.ones(len(cues)), -0.7 * len(cues)])),)
+    passage = "blorp " + "calm " * 98 + "zonk "
+    texts = ["calm " * before + passage + "calm " * (450 - before) for before in range(451)]
+    found = toxicity.highest_probabilities(needs_both, pa.array(texts))
+    assert found[0] > 0.5 and (found == found[0]).all()
+    far_apart, one = toxicity.highest_probabilities(needs_both, pa.array([f"blorp {'calm ' * 300} zonk", "blorp"]))
+    assert far_apart > 0.5 > one
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = ToxicityModel.fit(documents(spark, []), local_table(spark, [], LABEL_SCHEMA), CATEGORIES)
     assert model.drop_toxic(numbered(spark, TEXTS), CATEGORIES).count() == len(TEXTS)
