@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-# Parts of words that mark a sentence as legal language. Every known sentence holds one.
+# Parts of words that mark a sentence as legal language, so that it is reported even if it is not known.
 LEGAL_STEMS = (
     "licen",
     "copyright",
@@ -23,10 +23,11 @@ LEGAL_STEMS = (
     "©",
 )
 
-_UNDER = (
-    r"\b(?:under|subject to|governed by|license identifier|license) "
-    r"(?:the terms (?:and conditions )?of )?(?:the |an? )?"
-)
+_NOTICE_OPENINGS = ("under", "subject to", "governed by", "license identifier", "license")
+# Everyday phrases that make a sentence worth looking up. Every known sentence, normalised, holds one or a legal stem.
+HINTS = (*_NOTICE_OPENINGS, "endorse or promote", "gnu")
+
+_UNDER = rf"\b(?:{'|'.join(_NOTICE_OPENINGS)}) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
 _VERSION = r"(?:version |v ?)?"
 _PUBLISHED = r"(?:license )?(?:as published by the free software foundation )?(?:either )?"
 _OR_LATER = r"(?: of the license)? or (?:at your option )?(?:any )?later"
@@ -134,11 +135,15 @@ RULES = (
 
 @dataclass(frozen=True)
 class RuleBook:
-    """Stems of legal words, patterns of normalised sentences by identifier, and ordered rules over the identifiers."""
+    """Stems of legal words, patterns of normalised sentences by identifier, and ordered rules over the identifiers.
+
+    A sentence without a stem is looked up if its normalised form holds one of the `hints`; by default, every one is.
+    """
 
     stems: tuple[str, ...]
     sentences: Mapping[str, str]
     rules: tuple[tuple[str, str], ...]
+    hints: tuple[str, ...] = ("",)
 
 
-COMMON_LICENSES = RuleBook(LEGAL_STEMS, CLAUSES | NOTICES, RULES)
+COMMON_LICENSES = RuleBook(LEGAL_STEMS, CLAUSES | NOTICES, RULES, HINTS)

@@ -1,6 +1,6 @@
 """Licence recognition by sentence rules (German, Manabe and Inoue, 2010), in built-in functions only.
 
-A text is cut into sentences, and those with legal words are normalised and replaced by the identifiers of known
+A text is cut into sentences, and those that may be legal are normalised and replaced by the identifiers of known
 licence sentences. Ordered rules then read that sequence: a licence counts only if its sentences follow each other.
 It is one pass without a shuffle.
 """
@@ -31,7 +31,7 @@ def normalised(lowered: Column) -> Column:
     return F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "))
 
 
-def _identifiers(sentence: Column, book: RuleBook) -> Column:
+def _identifiers(sentence: Column, is_legal: Column, book: RuleBook) -> Column:
     """The known sentences within a normalised one, in order; lists and headings often run several together."""
     places = F.array(
         *(
@@ -40,16 +40,26 @@ def _identifiers(sentence: Column, book: RuleBook) -> Column:
         )
     )
     found = F.sort_array(F.filter(places, lambda known: known["place"] > 0))["name"]
-    unknown = F.array(F.lit(UNKNOWN))
-    return let(found, lambda names: F.when((F.size(names) == 0) | sentence.rlike(DENIAL), unknown).otherwise(names))
+
+    def known_or_not(names: Column) -> Column:
+        is_unknown = F.when(F.size(names) == 0, is_legal).otherwise(sentence.rlike(DENIAL))
+        return F.when(is_unknown, F.array(F.lit(UNKNOWN))).otherwise(names)
+
+    return let(found, known_or_not)
 
 
 def sentence_identifiers(lowered: Column, book: RuleBook) -> Column:
-    """The identifiers of the legal sentences of a lower-case text, with `UNKNOWN` for those not in the book."""
+    """The identifiers of the known sentences of a lower-case text, with `UNKNOWN` for legal ones not in the book."""
+
+    def is_candidate(sentence: Column) -> Column:
+        is_hinted = let(normalised(sentence), lambda plain: reduce(or_, map(plain.contains, book.stems + book.hints)))
+        return _may_be_legal(sentence, book) & (is_hinted | _is_legal(_unwrapped(sentence), book))
+
+    def looked_up(sentence: Column) -> Column:
+        return let(normalised(sentence), lambda plain: _identifiers(plain, _is_legal(_unwrapped(sentence), book), book))
 
     def identified(text: Column) -> Column:
-        legal = F.filter(F.split(text, SENTENCE_END), lambda sentence: _is_legal(_unwrapped(sentence), book))
-        names = F.flatten(F.transform(F.transform(legal, normalised), lambda sentence: _identifiers(sentence, book)))
+        names = F.flatten(F.transform(F.filter(F.split(text, SENTENCE_END), is_candidate), looked_up))
         return F.when(_may_be_legal(text, book), names).otherwise(F.array().cast("array<string>"))
 
     return let(lowered, identified)
@@ -61,8 +71,8 @@ def _unwrapped(sentence: Column) -> Column:
 
 
 def _may_be_legal(text: Column, book: RuleBook) -> Column:
-    """A quick test that spares most texts the cutting. It allows for a line break inside a stem."""
-    tests = (reduce(and_, map(text.contains, stem.split())) for stem in book.stems)
+    """A quick test that spares most texts the cutting. It allows for anything between the words of a stem or hint."""
+    tests = (reduce(and_, map(text.contains, phrase.split(" "))) for phrase in book.stems + book.hints)
     return reduce(or_, tests)
 
 

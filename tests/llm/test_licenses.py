@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from mendwood.llm import jobs
@@ -63,6 +65,37 @@ def test_licences_need_their_sentences_in_order(spark):
     assert dict(zip(CASES, (name for _, name in found))) == CASES
 
 
+def test_known_sentences_need_no_legal_stem(spark):
+    names = {
+        "MIT": "MIT",
+        "Expat": "MIT",
+        "ISC": "ISC",
+        "zlib": "Zlib",
+        "Apache 2.0": "Apache-2.0",
+        "MPL 2.0": "MPL-2.0",
+        "EPL-2.0": "EPL-2.0",
+        "BSL-1.0": "BSL-1.0",
+        "the BSD 3-Clause": "BSD-3-Clause",
+        "the terms of the Simplified BSD": "BSD-2-Clause",
+        "Zero v1.0": "CC0-1.0",
+    }
+    openings = ("Released under", "Subject\n * to", "Governed  by")
+    cases = {f"{opening} {name}.": spdx for opening in openings for name, spdx in names.items()} | {
+        "All rights\u00a0reserved.": "all-rights-reserved",
+        "Placed in the public-domain.": "LicenseRef-Public-Domain",
+        "CC_BY_4.0": "CC-BY-4.0",
+        "You should have received a copy of the GNU terms.": "gnu-copy",
+        BSD[3].replace("permission", "consent"): "bsd-endorsement",
+        "Not released under MIT.": "unknown",
+        "An Apache flew under the bridge. Tea is not available under the tree.": "",
+    }
+    docs = numbered(spark, [*cases, *CASES])
+    found = rows_of(scan_licenses(docs))
+    assert dict(zip(cases, (" ".join(row[3]) for row in found))) == cases
+    assert [row[1] for row in found[: len(names)]] == list(names.values())
+    assert found == rows_of(scan_licenses(docs, replace(COMMON_LICENSES, hints=("",))))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = f"{prose(1, 200_000)} Ask for a license. Released under the MIT License."
     rows = [(None, "© 2001 Someone"), (1, None), (2, ""), (3, long), (3, long)]
