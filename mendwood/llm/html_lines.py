@@ -144,7 +144,7 @@ class _Stripper:
         if text := " ".join("".join(self._pieces).split()):
             place, own_length = self._open[-1], len(text) - self._link_length
             is_links = own_length < self._link_length
-            self.lines.append(Line(text, int(place.article > 0) if is_links else own_length, place))
+            self.lines.append(Line(text, 0 if is_links else own_length, place))
         self._pieces, self._link_length = [], 0
 
     def _place(self, name: str, attributes: str) -> Place:
@@ -161,12 +161,12 @@ class _Stripper:
         return Place(name, block, region, article, furniture, in_link)
 
     def _border(self, place: Place) -> None:
-        """Where an element begins or ends. A container leaves a gap, unless it is furniture or in an article."""
+        """Where an element begins or ends. A container leaves a gap, unless it is furniture."""
         if place.name in CELLS:
             self._pieces.append(" ")
         elif place.name in BLOCKS:
             self.end_line()
-            if place.name in CONTAINERS and not (place.article or place.furniture or self.lines[-1:] == [BLANK_LINE]):
+            if place.name in CONTAINERS and not (place.furniture or self.lines[-1:] == [BLANK_LINE]):
                 self.lines += self._gap
 
 

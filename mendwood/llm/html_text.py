@@ -2,19 +2,21 @@
 
 Stripping the markup leaves one line per paragraph, and blank lines where containers meet. The lengths of the lines
 are summed over a sliding window. Body text begins where that sum surges above a threshold and ends where it last
-dives to nothing; the lines in between are kept. Link text adds no length, so menus stay flat.
+dives to nothing; the lines in between are kept. Link text adds no length, so menus stay flat. Within a declared
+article, short text outside the surges is kept too, unless it only goes with links.
 """
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendwood.llm.html_lines import BLANK_LINE, HEADINGS, Line, Region, stripped_lines
+from mendwood.llm.html_lines import BLANK_LINE, HEADINGS, Line, Place, Region, stripped_lines
 from mendwood.llm.words import or_empty
 from mendwood.workspace import ship_package
 
@@ -53,20 +55,28 @@ def _length(lines: list[Line]) -> int:
     return sum(line.length for line in lines)
 
 
+def _only(lines: list[Line], is_wanted: Callable[[Place], bool]) -> list[Line]:
+    """The lines in the wanted places, and blank ones for all others, so that the gaps stay."""
+    return [line if is_wanted(line.place) else BLANK_LINE for line in lines]
+
+
 def _declared_content(lines: list[Line], blocks: LineBlocks) -> list[Line]:
     """The lines of the narrowest part that the page declares as its content.
 
     These are its articles with a headline; else its articles, unless they are mere teasers; else `main`; else all.
     """
-    headed = {line.place.article for line in lines if line.place.block == "h1"}
-    for region in (Region.ARTICLE, Region.SUSPECT_ARTICLE):
-        if found := [line for line in lines if line.place.region is region and line.place.article in headed]:
-            return found
+    headlines = [line.place for line in lines if line.place.block == "h1"]
+    headed, suspects = (
+        {place.article for place in headlines if place.region is region}
+        for region in (Region.ARTICLE, Region.SUSPECT_ARTICLE)
+    )
+    if chosen := headed or suspects:
+        return _only(lines, lambda place: place.article in chosen)
     lines = [line for line in lines if line.place.region is not Region.SUSPECT_ARTICLE]
-    articles = [line for line in lines if line.place.article]
-    if articles and _length(articles) >= min(blocks.peak_share * _length(lines), blocks.surge):
+    articles = _only(lines, lambda place: place.article > 0)
+    if _length(articles) >= min(blocks.peak_share * _length(lines), blocks.surge) and _length(articles):
         return articles
-    main = [line if line.place.region is Region.MAIN else BLANK_LINE for line in lines]
+    main = _only(lines, lambda place: place.region is Region.MAIN)
     return main if _length(main) else lines
 
 
@@ -95,9 +105,36 @@ def _from_headline(lines: list[Line], surges: list[slice]) -> list[slice]:
     return surges
 
 
+def _is_teaser(box: list[Line]) -> bool:
+    """Whether a box without the headline has lines of links, and no more paragraphs than those."""
+    n_links = sum(not line.length for line in box)
+    n_paragraphs = sum(line.length > 0 and line.place.block not in HEADINGS for line in box)
+    return n_links >= max(n_paragraphs, 1) and all(line.place.block != "h1" for line in box)
+
+
+def _article_body(lines: list[Line], blocks: LineBlocks) -> Iterator[Line]:
+    """The lines of articles, without teasers that do not surge and runs of links in which the sum dives to nothing.
+
+    One dense passage is no reason to doubt the rest of an article, so the threshold does not rise with the peak.
+    """
+    surges = body_ranges([line.length for line in lines], replace(blocks, peak_share=0))
+    surging = {number for surge in surges for number in range(surge.start, surge.stop)}
+    for has_text, numbered in groupby(enumerate(lines), lambda pair: bool(pair[1].text)):
+        numbers, box = map(list, zip(*numbered))
+        if not has_text or surging.isdisjoint(numbers) and _is_teaser(box):
+            continue
+        for is_text, group in groupby(box, lambda line: line.length > 0 or line.place.block == "h1"):
+            run = list(group)
+            if is_text or len(run) < blocks.window:
+                yield from run
+
+
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The main text of one page: its surges, and the lines between them that are not just links."""
-    lines = _before_comments(_declared_content(stripped_lines(page, blocks.window), blocks))
+    lines = _declared_content(stripped_lines(page, blocks.window), blocks)
+    if all(line.place.article for line in lines if line.text):
+        return "\n".join(line.text for line in _article_body(lines, blocks))
+    lines = _before_comments(lines)
     lengths = [line.length for line in lines]
     if not (surges := list(body_ranges(lengths, blocks))):
         return ""

@@ -91,6 +91,29 @@ def test_layouts_around_one_body(layout):
     assert main_text(page) == f"Title\n{FIRST}\nYes.\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "box",
+    [
+        f"<ul>{MENU}</ul>",
+        f"<div><h3>More stories</h3><ul>{MENU}</ul></div>",
+        "<div><h3><a href='/next'>The next story</a></h3><p>Read on.</p></div>",
+    ],
+    ids=["link list", "headed link list", "teaser"],
+)
+@pytest.mark.parametrize("place", [0, 2, 3])
+def test_unlabelled_links_and_teasers_inside_an_article_go(box, place):
+    parts = ["<h1>Title</h1>", f"<p>{FIRST}</p>", f"<p>{SECOND}</p>"]
+    parts.insert(place, box)
+    assert main_text(f"<article>{''.join(parts)}</article>") == f"Title\n{FIRST}\n{SECOND}"
+
+
+def test_short_parts_of_an_article_stay_across_gaps():
+    page = f"""<article><header><h1><a href="/self">Title</a></h1></header><div>Lead.</div><div>{FIRST}</div>
+        <section><h2><a href="#two">Two</a></h2><p>{SECOND}<p><a href="/source">Source</a></section>
+        <section><h2>Responses</h2><table><tr><td>a<td>b</table></section><div>End.</div></article>"""
+    assert main_text(page) == f"Title\nLead.\n{FIRST}\nTwo\n{SECOND}\nSource\nResponses\na b\nEnd."
+
+
 def test_headline_in_a_box_of_its_own_stays_with_its_body():
     page = f"<div><h1>Site</h1></div><div><ul>{MENU}</ul></div><div><h1>Title</h1></div><div><p>{FIRST}</div>"
     assert main_text(page) == f"Title\n{FIRST}"
