@@ -90,7 +90,8 @@ def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document go into a mix of 150% of the corpus, with no source more than twice."""
-    return mix_sources(read_table(spark, data_dir, "documents"), cyclic_weights, carry=["doc_id"]).usage()
+    mix = mix_sources(read_table(spark, data_dir, "documents"), cyclic_weights, carry=["doc_id", "text"])
+    return mix.packed_usage().drop("text")
 
 
 def flag_toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

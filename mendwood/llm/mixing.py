@@ -81,16 +81,50 @@ class Mix:
             .agg(F.sort_array(F.collect_list(F.struct("epoch", "first", "end"))).alias("ranges"))
         )
 
-    def usage(self) -> DataFrame:
-        """Per input row: its carried columns, `size`, `source_size`, the source's `target`, and the tokens `taken`."""
+    def _filled_slots(self) -> DataFrame:
+        """The slots with their `source`, their `tokens`, and the `spans` that rows have in the uncut block.
+
+        Tokens travel between single spaces, which takes far less room than an array of short strings.
+        """
+
+        def pieces_of(words: Column) -> Column:
+            return F.transform(
+                self._segments(), lambda span: span.withField("words", F.array_join(_within(words, span), " "))
+            )
+
+        start = F.col("offset") - F.col("block") * self.block_length
+        span = F.struct("row_no", (start + F.col("first")).alias("first"), (start + F.col("end")).alias("end"))
+        pieces = F.sort_array(F.collect_list(F.struct("offset", span.alias("span"), "words")))
+        packed = (
+            self.placed.join(self.rows.select("row_no", F.col("name").alias("source"), "carried.text"), "row_no")
+            .select("row_no", "source", "source_no", "offset", F.inline(let(words_of("text"), pieces_of)))
+            .groupBy("source_no", "block")
+            .agg(F.first("source").alias("source"), pieces.alias("pieces"))
+        )
+        tokens = F.slice(F.split(F.array_join("pieces.words", " "), " "), 1, F.col("length").cast("int"))
+        filled = self.slots.join(packed, ["source_no", "block"])
+        return filled.withColumns({"tokens": tokens, "spans": F.col("pieces.span")}).drop("pieces")
+
+    def _usage(self, taken: DataFrame) -> DataFrame:
         results = ("size", "source_size", "target", "taken")
         names = [name for name in self.rows.schema["carried"].dataType.names if name not in results]
         return (
-            _with_sources(self.rows.join(self._ranges(), "row_no", "left"), self.sources)
-            .withColumn("taken", F.coalesce(_n_tokens(F.col("ranges")), F.lit(0)))
+            _with_sources(self.rows.join(taken, "row_no", "left"), self.sources)
+            .withColumn("taken", F.coalesce("taken", F.lit(0)))
             .select(*(F.col("carried")[name].alias(name) for name in names), *results)
         )
 
+    def usage(self) -> DataFrame:
+        """Per input row: its carried columns, `size`, `source_size`, the source's `target`, and the tokens `taken`."""
+        return self._usage(self._ranges().select("row_no", _n_tokens(F.col("ranges")).alias("taken")))
+
+    def packed_usage(self) -> DataFrame:
+        """As `usage`, but `taken` is counted in the packed blocks and not in the plan. `text` must be carried."""
+        spans = self._filled_slots().select(F.size("tokens").alias("n_tokens"), "spans")
+        in_slot = F.greatest(F.least("end", "n_tokens") - F.col("first"), F.lit(0))
+        taken = spans.select("n_tokens", F.inline("spans")).groupBy("row_no").agg(F.sum(in_slot).alias("taken"))
+        return self._usage(taken)
+
     def documents(self) -> DataFrame:
         """The mix as rows of the carried columns, which must include `text`: one per document and pass over its source.
 
@@ -111,19 +145,7 @@ class Mix:
 
         All blocks have the full length, but for the last of a source and the one that completes its quota.
         """
-
-        def pieces_of(words: Column) -> Column:
-            return F.transform(self._segments(), lambda span: span.withField("tokens", _within(words, span)))
-
-        packed = (
-            self.placed.join(self.rows.select("row_no", F.col("name").alias("source"), "carried.text"), "row_no")
-            .select("source", "source_no", "offset", F.inline(let(words_of("text"), pieces_of)))
-            .groupBy("source", "source_no", "block")
-            .agg(F.flatten(F.sort_array(F.collect_list(F.struct("offset", "tokens")))["tokens"]).alias("tokens"))
-        )
-        tokens = F.slice("tokens", 1, F.col("length").cast("int")).alias("tokens")
-        filled = self.slots.join(packed, ["source_no", "block"])
-        return filled.select("shard", "slot", "source", "epoch", "block", tokens)
+        return self._filled_slots().select("shard", "slot", "source", "epoch", "block", "tokens")
 
 
 def _within(words: Column, span: Column) -> Column:

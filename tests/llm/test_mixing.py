@@ -48,6 +48,7 @@ def test_usage_blocks_and_documents_tell_of_the_same_words(spark, monkeypatch):
     words = Counter(word for block in blocks for word in block.tokens)
     assert words == Counter(word for row in mix.documents().collect() for word in row.text.split())
     assert max(words.values()) == 2
+    assert rows_of(mix.packed_usage()) == rows_of(mix.usage())
     by_document = Counter(int(word.split(".")[0]) for word in words.elements())
     assert {row.doc_id: row.taken for row in usage if row.taken} == by_document
     for source, target in {(row.source, row.target) for row in usage}:
@@ -72,6 +73,7 @@ def test_odd_rows_and_clashing_columns(spark):
     mix = mix_sources(docs, {"web": 1, "blank": 1}, MixSettings(budget=3))
     usage = [(None, 2, 4), (1, 0, 0), (2, 0, 0), (3, 2, 4), (3, 2, 4), (4, 100_000, 200_000), (5, 1, 0)]
     assert rows_of(mix.usage().select("doc_id", "size", "taken")) == usage
+    assert rows_of(mix.packed_usage().select("doc_id", "size", "taken")) == usage
     taken = docs.where("source = 'web' AND text IS NOT NULL")
     assert rows_of(mix.documents()) == rows_of(taken.union(taken))
 
@@ -81,6 +83,13 @@ def test_empty_table(spark):
     assert mix.usage().collect() == mix.documents().collect() == mix.blocks().collect() == []
 
 
+def test_job_counts_the_tokens_that_reach_the_blocks(spark, tmp_path, monkeypatch):
+    documents(spark, [(0, "a b c d e f")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(jobs.mix_documents(spark, str(tmp_path))) == [(0, 6, 6, 9, 9)]
+    monkeypatch.setattr(mixing, "_within", lambda words, span: F.slice(words, 1, 1))
+    assert rows_of(jobs.mix_documents(spark, str(tmp_path))) == [(0, 6, 6, 9, 2)]
+
+
 def test_job_meets_every_target(spark, sample_dir):
     usage = jobs.mix_documents(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id")
     totals = map(F.expr, ("sum(size)", "max(source_size)", "max(target)", "sum(taken)", "max(taken - 2 * size)"))
