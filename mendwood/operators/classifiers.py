@@ -1,8 +1,12 @@
-"""Decision trees and random forests, fitted by MLlib and bundled with their features."""
+"""Decision trees and random forests, as MLlib models bundled with their features."""
 
 from __future__ import annotations
 
 import logging
+import math
+from collections import ChainMap
+from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
@@ -22,6 +26,9 @@ from mendwood.local import local_table
 from mendwood.operators.features import FEATURES, LABEL_INDEX, FeatureModel
 from mendwood.operators.splitting import in_fixed_order
 from mendwood.operators.terms import counts_column
+from mendwood.operators.tree_growth import grow, training_set
+from mendwood.operators.tree_models import as_model
+from mendwood.parallel import map_concurrently
 from mendwood.spec import Kind
 from mendwood.workspace import checkpoint
 
@@ -41,7 +48,7 @@ class TreeSettings:
         max_bins: bins per numeric feature. It is raised if a category has more values.
         seed: for sampling rows, features and bin borders.
         max_memory_mb: room per task for split statistics. More room means fewer passes.
-        cache_node_ids: remember each row's node, instead of sending the trees to the tasks per pass.
+        cache_node_ids: whether `estimator` remembers each row's node. `Classifier` keeps no such state.
         checkpoint_interval: passes between checkpoints of these node ids.
     """
 
@@ -55,7 +62,21 @@ class TreeSettings:
     cache_node_ids: bool = False
     checkpoint_interval: int = 10
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_depth <= 30 or self.min_rows < 1 or self.max_bins < 2:
+            raise ValueError("A tree needs a max_depth from 0 to 30, min_rows of 1 or more and max_bins of 2 or more.")
+
+    @property
+    def binning(self) -> tuple[int, int, int]:
+        """What the `training_set` depends on: the bins, the seed and the number of bootstrap samples."""
+        return self.max_bins, self.seed, 0
+
+    def n_tried(self, n_slots: int) -> int:
+        """How many slots are tried per node."""
+        return n_slots
+
     def estimator(self) -> DecisionTreeClassifier | RandomForestClassifier:
+        """MLlib's learner with these settings. It grows the same trees as `Classifier.fit`, from dense rows."""
         return DecisionTreeClassifier(leafCol="_leaf", **self._parameters())
 
     def _parameters(self) -> dict:
@@ -88,6 +109,18 @@ class ForestSettings(TreeSettings):
     # The default of Spark's JVM API. That of its Python API differs from process to process.
     seed: int = 207336481
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.n_trees < 1:
+            raise ValueError("A forest needs at least one tree.")
+
+    @property
+    def binning(self) -> tuple[int, int, int]:
+        return self.max_bins, self.seed, self.n_trees
+
+    def n_tried(self, n_slots: int) -> int:
+        return math.ceil(math.sqrt(n_slots))
+
     def estimator(self) -> RandomForestClassifier:
         return RandomForestClassifier(numTrees=self.n_trees, featureSubsetStrategy="sqrt", **self._parameters())
 
@@ -120,13 +153,36 @@ class Classifier:
     @classmethod
     def fit_examples(cls, examples: DataFrame, features: FeatureModel, settings: TreeSettings) -> Classifier:
         """Fit on the `examples_of` the rows for which `for_learning` has prepared `features`."""
+        return cls.fit_each(examples, features, [settings])[0]
+
+    @classmethod
+    def fit_each(cls, examples: DataFrame, features: FeatureModel, models: Sequence[TreeSettings]) -> list[Classifier]:
+        """`fit_examples` for several settings side by side.
+
+        Those with the same `binning` share their binned rows, and those that differ only in depth their upper levels.
+        """
         if not features.n_examples:
-            log.warning("There are no rows to fit a %s on. It will predict null.", settings.kind)
-            return cls(features, None)
-        n_bins = max([settings.max_bins, *map(features.n_categories, features.categories)])
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(features.classes.size, 2)}}
-        labelled = examples.select(LABEL_INDEX, FEATURES).withMetadata(LABEL_INDEX, nominal)
-        return cls(features, replace(settings, max_bins=n_bins).estimator().fit(labelled))
+            for settings in models:
+                log.warning("There are no rows to fit a %s on. It will predict null.", settings.kind)
+            return [cls(features, None) for _ in models]
+        spark = examples.sparkSession
+
+        def fit_depths(family: TreeSettings) -> dict[TreeSettings, Classifier]:
+            rows, n_tried = binned[family.binning], family.n_tried(features.spec.n_slots)
+            members = {settings.max_depth: settings for settings in models if replace(settings, max_depth=0) == family}
+            trees, fitted = None, {}
+            for depth in sorted(members, reverse=True):
+                if trees is None or trees.level_depth < depth:
+                    trees = grow(rows, n_tried, depth, family.min_rows, family.seed, family.max_memory_mb)
+                fitted[members[depth]] = cls(features, as_model(spark, trees, members[depth].estimator()))
+            return fitted
+
+        with ExitStack() as held:
+            binnings = {settings.binning for settings in models}
+            binned = {binning: held.enter_context(training_set(examples, features, *binning)) for binning in binnings}
+            families = {replace(settings, max_depth=0) for settings in models}
+            classifiers = ChainMap(*map_concurrently(spark, fit_depths, families))
+        return [classifiers[settings] for settings in models]
 
     def score(self, counted: DataFrame) -> DataFrame:
         """Add `predicted_label`, its `confidence`, `probabilities` in the order of the classes, and `leaf_no`.

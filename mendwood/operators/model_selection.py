@@ -34,12 +34,8 @@ def tune(experiment: Experiment, candidates: Sequence[TreeSettings], fit_below:
     spark, training = experiment.rows.sparkSession, experiment.rows.where(IS_TRAIN)
     fitting, validation = training.where(f"split_hash < {fit_below}"), training.where(f"split_hash >= {fit_below}")
     features = experiment.features.for_learning(fitting)
-    examples = examples_of(fitting, features)
-
-    def validate(settings: TreeSettings) -> Row:
-        return evaluate(Classifier.fit_examples(examples, features, settings), validation)
-
-    scores = dict(zip(candidates, map_concurrently(spark, validate, candidates)))
+    fitted = Classifier.fit_each(examples_of(fitting, features), features, candidates)
+    scores = dict(zip(candidates, map_concurrently(spark, lambda model: evaluate(model, validation), fitted)))
     best = max(scores, key=lambda settings: (scores[settings].weighted_f1 or 0, -settings.max_depth, settings.min_rows))
     test_f1 = evaluate(Classifier.fit(training, experiment.features, best), experiment.rows.where(IS_TEST)).weighted_f1
     n_fit = fitting.count()
