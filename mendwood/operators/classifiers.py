@@ -37,6 +37,8 @@ log = logging.getLogger(__name__)
 TREE = "tree"
 FOREST = "forest"
 
+SCORING_TASKS_PER_CORE = 2
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -196,7 +198,9 @@ class Classifier:
         if self.model is None:
             scored = examples.withColumn("probabilities", F.lit(None).cast("array<double>"))
         else:
-            scored = self.model.transform(examples).withColumn("probabilities", vector_to_array(F.col("_probability")))
+            # Every task unpacks the whole model. That grows with the data, so the number of tasks must not.
+            rows = examples.coalesce(SCORING_TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism)
+            scored = self.model.transform(rows).withColumn("probabilities", vector_to_array(F.col("_probability")))
         scored = scored.withColumn("_best", F.expr("array_position(probabilities, array_max(probabilities)) - 1"))
         leaf = "_leaf" if isinstance(self.model, DecisionTreeClassificationModel) else "NULL"
         return self.features.classes.decode(scored, "_best", "_label").selectExpr(
