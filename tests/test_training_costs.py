@@ -8,6 +8,10 @@ from mendwood.operators.experiment import JobOptions, classify_table
 from mendwood.plans import model_selection, training
 from mendwood.spec import Kind, TableSpec
 
+JOBS = [
+    model_selection.learning_curve,
+]
+
 
 def test_scoring_tasks_do_not_grow_with_the_partitions(spark):
     n_tasks = SCORING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
@@ -16,3 +20,10 @@ def test_scoring_tasks_do_not_grow_with_the_partitions(spark):
     scored = experiment.classifiers[TREE].score(experiment.rows)
     assert scored.rdd.getNumPartitions() <= n_tasks
     assert scored.where("predicted_label = y").count() == 200
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_jobs_do_not_bin_rows_densely(spark, awkward_dir, monkeypatch, job):
+    for learner in (DecisionTreeClassifier, RandomForestClassifier):
+        monkeypatch.setattr(learner, "fit", lambda *_: pytest.fail("The rows were binned densely."))
+    assert job(spark, awkward_dir).count() > 0
