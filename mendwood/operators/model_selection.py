@@ -71,11 +71,11 @@ def ablate(experiment: Experiment, groups: Mapping[str, Collection[str]], settin
     """Test results of a model that is refitted without each named group of input columns in turn."""
     spark = experiment.rows.sparkSession
     training, test = experiment.rows.where(IS_TRAIN), experiment.rows.where(IS_TEST)
-    n_train = training.count()
+    n_train, all_features = training.count(), experiment.features.for_learning(training)
 
     def without(group: str) -> tuple:
-        features = experiment.features.without(groups[group])
-        score = evaluate(Classifier.fit(training, features, settings), test)
+        features = all_features.without(groups[group])
+        score = evaluate(Classifier.fit_examples(examples_of(training, features), features, settings), test)
         return group, features.spec.n_slots, n_train, score.n_rows, score.n_correct, score.accuracy, score.weighted_f1
 
     return local_table(

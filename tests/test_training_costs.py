@@ -1,10 +1,13 @@
 """Training jobs avoid the steps whose cost outgrows large tables."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 
 from mendwood.operators.classifiers import SCORING_TASKS_PER_CORE, TREE, TreeSettings
 from mendwood.operators.experiment import JobOptions, classify_table
+from mendwood.operators.features import FeatureModel
 from mendwood.plans import model_selection, training
 from mendwood.spec import Kind, TableSpec
 
@@ -28,3 +31,9 @@ def test_jobs_do_not_bin_rows_densely(spark, awkward_dir, monkeypatch, job):
     for learner in (DecisionTreeClassifier, RandomForestClassifier):
         monkeypatch.setattr(learner, "fit", lambda *_: pytest.fail("The rows were binned densely."))
     assert job(spark, awkward_dir).count() > 0
+
+
+def test_ablation_numbers_the_training_rows_once(spark, awkward_dir):
+    with patch.object(FeatureModel, "for_learning", autospec=True, side_effect=FeatureModel.for_learning) as numbering:
+        assert model_selection.feature_group_ablation(spark, awkward_dir).count() == 7
+    assert numbering.call_count == 1
