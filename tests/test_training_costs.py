@@ -14,6 +14,7 @@ from mendwood.spec import Kind, TableSpec
 JOBS = [
     model_selection.learning_curve,
     training.train_and_score_feed,
+    training.classify_unseen_accounts,
 ]
 
 
