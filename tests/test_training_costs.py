@@ -15,6 +15,7 @@ JOBS = [
     model_selection.learning_curve,
     training.train_and_score_feed,
     training.classify_unseen_accounts,
+    training.train_random_forest,
 ]
 
 
