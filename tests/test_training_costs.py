@@ -16,6 +16,7 @@ JOBS = [
     training.train_and_score_feed,
     training.classify_unseen_accounts,
     training.train_random_forest,
+    training.classify_profiles_holdout,
 ]
 
 
