@@ -17,6 +17,7 @@ JOBS = [
     training.classify_unseen_accounts,
     training.train_random_forest,
     training.classify_profiles_holdout,
+    training.forest_feature_importance,
 ]
 
 
