@@ -18,6 +18,7 @@ JOBS = [
     training.train_random_forest,
     training.classify_profiles_holdout,
     training.forest_feature_importance,
+    training.export_forest_nodes,
 ]
 
 
