@@ -9,12 +9,12 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, Row
 
 from mendwood.functions.quoting import literal
-from mendwood.local import local_table
+from mendwood.local import collect_at_most, local_table
 from mendwood.operators.classifiers import Classifier, TreeSettings, examples_of
 from mendwood.operators.experiment import Experiment, union_all
 from mendwood.operators.features import LABEL_INDEX, FeatureModel
 from mendwood.operators.metrics import confusion_counts, weighted_metrics
-from mendwood.operators.splitting import IS_TEST, IS_TRAIN
+from mendwood.operators.splitting import IS_TEST, IS_TRAIN, TEST, TRAIN
 from mendwood.parallel import map_concurrently
 from mendwood.spec import TableSpec
 
@@ -88,12 +88,16 @@ def ablate(experiment: Experiment, groups: Mapping[str, Collection[str]], settin
 
 def learning_curve(experiment: Experiment, hash_limits: Sequence[int], settings: TreeSettings) -> DataFrame:
     """Accuracy of a model that is fitted on nested samples: the training rows below each hash limit."""
-    spark, test = experiment.rows.sparkSession, experiment.rows.where(IS_TEST)
+    spark, label, by = experiment.rows.sparkSession, experiment.features.spec.label, ["split_name"]
 
     def fit_below(hash_limit: int) -> tuple:
-        sample = experiment.rows.where(f"{IS_TRAIN} AND split_hash < {hash_limit}")
-        classifier = Classifier.fit(sample, experiment.features, settings)
-        own, held_out = evaluate(classifier, sample), evaluate(classifier, test)
+        is_sampled = f"{IS_TRAIN} AND split_hash < {hash_limit}"
+        classifier = Classifier.fit(experiment.rows.where(is_sampled), experiment.features, settings)
+        # One job scores both sides, so the rows are read and the model is unpacked half as often.
+        scored = classifier.score(experiment.rows.where(f"({is_sampled}) OR {IS_TEST}"))
+        scores = weighted_metrics(confusion_counts(scored, label, "predicted_label", by), by)
+        sides = {score.split_name: score for score in collect_at_most(scores, 2, "sides")}
+        own, held_out = (sides.get(side, Row(n_rows=0, accuracy=None)) for side in (TRAIN, TEST))
         return hash_limit, own.n_rows, held_out.n_rows, own.accuracy, held_out.accuracy if own.n_rows else None
 
     return local_table(

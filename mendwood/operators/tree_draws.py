@@ -5,8 +5,8 @@ They are the sequences that MLlib's learners draw, so a seed stands for the same
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from itertools import groupby, islice, repeat
+from functools import cache, lru_cache
+from itertools import accumulate, chain, groupby, islice, repeat
 
 import numpy as np
 
@@ -16,6 +16,13 @@ _WORD = 0xFFFFFFFF
 _LONG = (1 << 64) - 1
 _MULTIPLIER = 0x5DEECE66D
 
+_STATE_BITS = 19937
+_PAST = 623
+# A multiple of 70 and of 8 that exceeds the bits of a state.
+_STRETCH = 20160
+_SINGLE_STRETCHES = 16
+_STRETCHES_AT_ONCE = 128
+
 
 def _signed(word: int) -> int:
     return word - (word >> 31 << 32)
@@ -105,43 +112,123 @@ def tree_turns(trees: Sequence[int]) -> list[int]:
     return ordered(trees, 0) if len(trees) > 4 else sorted(trees, key=lambda tree: (tree % 16, tree))
 
 
-def _well_uniforms(seed: int) -> Iterator[list[float]]:
-    """Runs of numbers in [0, 1) from WELL19937c. The terms that lie 179 or more steps back are computed in bulk."""
-    pool = [seed >> 32 & _WORD, seed & _WORD]
-    for place in range(2, 624):
-        earlier = _signed(pool[-2])
-        pool.append((1812433253 * (earlier ^ earlier >> 30) + place) & _WORD)
-    word, past = pool[0], np.array(pool[:0:-1], np.uint32)
+def _well_stretch(word: np.ndarray, past: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`_STRETCH` steps of WELL19937 from one state, or from one per column.
+
+    Returns the words and the pool. The state after n steps is word n and the `_PAST` entries of the pool from n on.
+    """
+    up, down, twice = (np.full(word.shape, number, np.uint32) for number in (9, 21, 0x2000001))
+
+    def chained(terms: np.ndarray) -> Iterator[int | np.ndarray]:
+        if word.shape:
+            return accumulate(terms, lambda near, term: near << up ^ (near >> down) * twice ^ term)
+        return accumulate(terms.tolist(), lambda near, term: (near << 9 ^ (near >> 21) * 0x2000001) & _WORD ^ term)
+
+    words, pool = (np.empty((_STRETCH + extra, *word.shape), np.uint32) for extra in (1, _PAST))
+    words[0], pool[:_PAST] = word, past
+    # All terms but one lie 70 or more steps back.
+    for step in range(0, _STRETCH, 70):
+        past = pool[step : step + _PAST]
+        fars = past[444:514] >> 9 ^ past[174:244] ^ past[174:244] >> 1
+        oldests = past[:70] & 0x80000000 ^ past[1:71] & 0x7FFFFFFF ^ fars << 21 ^ fars >> 21
+        carried = np.concatenate([words[step : step + 1], oldests[:-1]])
+        nears = np.array(list(chained(carried ^ carried << 25 ^ past[-70:] ^ past[-70:] >> 27)), np.uint32)
+        words[step + 1 : step + 71] = oldests ^ nears << 9 ^ nears >> 21
+        pool[step + _PAST : step + _PAST + 70] = nears ^ fars
+    return words, pool
+
+
+@cache
+def _well_multiples() -> dict[int, int]:
+    """Multiples of the generator's characteristic polynomial, which Berlekamp-Massey finds, by their highest byte."""
+    words, pool = _well_stretch(np.uint32(1), np.arange(_PAST))
+    bits = np.append(words[:-1], _well_stretch(words[-1], pool[-_PAST:])[0]) & 1
+    polynomial, earlier, changed_at, degree, window = 1, 1, -1, 0, 0
+    for step, bit in enumerate(bits[::-1].tolist()):
+        window = window << 1 | bit
+        if (polynomial & window).bit_count() & 1:
+            correction = earlier << step - changed_at
+            if 2 * degree <= step:
+                earlier, changed_at, degree = polynomial, step, step + 1 - degree
+            polynomial ^= correction
+    multiples = [0]
+    for shift in range(8):
+        multiples += [multiple ^ polynomial << shift for multiple in multiples]
+    return {multiple >> _STATE_BITS: multiple for multiple in multiples}
+
+
+@cache
+def _well_leap(n_stretches: int) -> int:
+    """A bit for each of the first steps from any state: their states XOR to the one that is `n_stretches` ahead."""
+    if not n_stretches:
+        return 1
+    leap, multiples = _well_leap(n_stretches - 1), _well_multiples()
+    for _ in range(_STRETCH // 8):
+        leap = leap << 8 ^ multiples[leap >> _STATE_BITS - 8]
+    return leap
+
+
+def _well_starts(words: np.ndarray, pool: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first states of the `count` stretches that follow one, as columns."""
+    n_bytes = _STATE_BITS // 8 + 1
+    leaps = np.array([bytearray(_well_leap(ahead + 1).to_bytes(n_bytes, "little")) for ahead in range(count)])
+    chosen = np.unpackbits(leaps, axis=1, bitorder="little")
+    sums = np.zeros((1, 8 * n_bytes + _PAST), np.uint32)
+    for shift in range(8):
+        sums = np.concatenate([sums, sums ^ pool[shift : shift + sums.shape[1]]])
+    pasts = np.zeros((count, _PAST), np.uint32)
+    for place, choices in enumerate(leaps.T):
+        pasts ^= sums[choices, 8 * place : 8 * place + _PAST]
+    return np.bitwise_xor.reduce(chosen * words[: 8 * n_bytes], axis=1), pasts.T
+
+
+def _well_words(seed: int) -> Iterator[np.ndarray]:
+    """Runs of the words of WELL19937. Once many were asked for, the stretches ahead are computed side by side."""
+    seeded = [seed >> 32 & _WORD, seed & _WORD]
+    for place in range(2, _PAST + 1):
+        earlier = _signed(seeded[-2])
+        seeded.append((1812433253 * (earlier ^ earlier >> 30) + place) & _WORD)
+    words, pool = np.array(seeded[:1], np.uint32), np.array(seeded[:0:-1], np.uint32)
+    for _ in range(_SINGLE_STRETCHES):
+        words, pool = _well_stretch(words[-1], pool[-_PAST:])
+        yield words[1:]
     while True:
-        words = []
-        for _ in range(32):
-            fars = past[444:] >> 9 ^ past[174:353] ^ past[174:353] >> 1
-            oldests = past[:179] & 0x80000000 ^ past[1:180] & 0x7FFFFFFF ^ fars << 21
-            recent = past[-70:].tolist()
-            for far, oldest, lagged in zip(fars.tolist(), oldests.tolist(), recent):
-                near = word ^ (word & 0x7F) << 25 ^ lagged ^ lagged >> 27
-                mixed = near ^ far
-                word = oldest ^ (near & 0x7FFFFF) << 9 ^ mixed >> 21
-                recent.append(mixed)
-                words.append(word)
-            past = np.concatenate([past[179:], np.array(recent[70:], np.uint32)])
-        tempered = np.array(words, np.uint32)
-        tempered ^= tempered << 7 & 0xE46E1700
+        words, pool = _well_stretch(*_well_starts(words, pool, _STRETCHES_AT_ONCE))
+        for some in np.hsplit(words[1:], 16):
+            yield some.T.ravel()
+        words, pool = words[:, -1].copy(), pool[:, -1].copy()
+
+
+def _well_uniforms(seed: int) -> Iterator[np.ndarray]:
+    """Runs of numbers in [0, 1) from WELL19937c."""
+    for words in _well_words(seed):
+        tempered = words ^ words << 7 & 0xE46E1700
         tempered ^= tempered << 15 & 0x9B868000
-        yield ((tempered[::2] >> 6) * 2.0**-26 + (tempered[1::2] >> 6) * 2.0**-52).tolist()
+        yield (tempered[::2] >> 6) * 2.0**-26 + (tempered[1::2] >> 6) * 2.0**-52
+
+
+def _poisson_counts(runs: Iterator[np.ndarray]) -> Iterator[bytes]:
+    """Runs of counts: how many numbers in a row keep their product at 1/e or more. The next one ends the count."""
+    limit, rest = math.exp(-1), np.empty(0)
+    for run in runs:
+        # A number below the limit ends a count whatever came before, so the pieces between those are independent.
+        uniforms = np.concatenate([[0.0], rest, run, [0.0]])
+        is_end = uniforms < limit
+        places = np.flatnonzero(is_end[:-1] & ~is_end[1:]) + 1
+        products = uniforms[places]
+        while len(going := np.flatnonzero(~is_end[places + 1])):
+            places = places[going] + 1
+            products = products[going] * uniforms[places]
+            ended = np.flatnonzero(products < limit)
+            is_end[places[ended]], products[ended] = True, 1.0
+        ends = np.flatnonzero(is_end[:-1])
+        rest = uniforms[ends[-1] + 1 : -1]
+        yield (np.diff(ends) - 1).astype(np.uint8).tobytes()
 
 
 def bootstrap_counts(seed: int, partition: int) -> Iterator[int]:
     """How often each row of a partition is in the sample of each tree in turn: Poisson counts with a mean of 1."""
-    limit, product, count = math.exp(-1), 1.0, 0
-    for uniforms in _well_uniforms(seed + partition + 1):
-        for uniform in uniforms:
-            product *= uniform
-            if product >= limit:
-                count += 1
-            else:
-                yield count
-                product, count = 1.0, 0
+    return chain.from_iterable(_poisson_counts(_well_uniforms(seed + partition + 1)))
 
 
 def take(draws: Iterator, count: int, dtype: type) -> np.ndarray:

@@ -5,9 +5,10 @@ from unittest.mock import patch
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 
-from mendwood.operators.classifiers import SCORING_TASKS_PER_CORE, TREE, TreeSettings
-from mendwood.operators.experiment import JobOptions, classify_table
+from mendwood.operators.classifiers import SCORING_TASKS_PER_CORE, TREE, Classifier, TreeSettings
+from mendwood.operators.experiment import JobOptions, classify_table, featurize_table
 from mendwood.operators.features import FeatureModel
+from mendwood.operators.model_selection import learning_curve
 from mendwood.plans import model_selection, training
 from mendwood.spec import Kind, TableSpec
 
@@ -42,3 +43,13 @@ def test_ablation_numbers_the_training_rows_once(spark, awkward_dir):
     with patch.object(FeatureModel, "for_learning", autospec=True, side_effect=FeatureModel.for_learning) as numbering:
         assert model_selection.feature_group_ablation(spark, awkward_dir).count() == 7
     assert numbering.call_count == 1
+
+
+def test_learning_curve_scores_both_sides_in_one_job(spark):
+    rows = spark.range(200).selectExpr("id", "id % 2 AS x", "id % 2 AS y")
+    experiment = featurize_table(rows, TableSpec("y", {"x": Kind.NUMBER}, key=("id",)))
+    n_train = experiment.rows.where("split_hash < 7000").count()
+    with patch.object(Classifier, "score", autospec=True, side_effect=Classifier.score) as scoring:
+        curve = learning_curve(experiment, [0, 7000], TreeSettings()).orderBy("hash_limit").collect()
+    assert curve == [(0, 0, 200 - n_train, None, None), (7000, n_train, 200 - n_train, 1.0, 1.0)]
+    assert scoring.call_count == 2
