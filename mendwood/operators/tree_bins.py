@@ -19,7 +19,7 @@ from mendwood.operators.features import FEATURES, LABEL_INDEX
 
 MIN_BORDER_SAMPLE = 10_000
 # Unpacked, a block has one bin per row and slot, and should still fit in a processor's cache.
-BLOCK_CELLS = 1 << 20
+BLOCK_CELLS = 1 << 22
 MAX_BLOCK_ROWS = 2048
 
 _BLOCKS = "cells binary, bins binary, labels binary, weights binary, class_counts array<bigint>"
@@ -97,7 +97,7 @@ class Bins:
     def blocks(self, examples: DataFrame, n_trees: int, bootstrap_seed: int | None) -> DataFrame:
         """All rows in blocks, as the bytes of arrays.
 
-        `cells` are the places, row by row and slot by slot, of the `bins` above 0. `weights` tell how often each row
+        `cells` are the places, slot by slot and row by row, of the `bins` above 0. `weights` tell how often each row
         is in the sample of each tree: once, without a seed. `class_counts` sum them by class and tree.
         """
         n_slots, block_rows = self.n_slots, min(max(BLOCK_CELLS // self.n_slots, 1), MAX_BLOCK_ROWS)
@@ -114,13 +114,13 @@ class Bins:
                 for start in range(0, len(batch), block_rows):
                     block = batch.slice(start, block_rows)
                     rows, slots, values = _entries(block)
-                    grid = np.tile(bins_of_zero, len(block))
-                    grid[rows * n_slots + slots] = np.searchsorted(keys, slots + 1j * values) - firsts[slots]
+                    grid = np.full((n_slots, len(block)), bins_of_zero[:, None])
+                    grid[slots, rows] = np.searchsorted(keys, slots + 1j * values) - firsts[slots]
                     cells = np.flatnonzero(grid != 0).astype(np.int32)
                     labels = block[LABEL_INDEX].to_numpy().astype(np.int32)
                     weights = tree_draws.take(draws, len(block) * n_trees, np.uint8)
                     pairs = (labels[:, None] * n_trees + np.arange(n_trees)).ravel()
-                    arrays = {"cells": cells, "bins": grid[cells], "labels": labels, "weights": weights}
+                    arrays = {"cells": cells, "bins": grid.take(cells), "labels": labels, "weights": weights}
                     columns = {name: [array.tobytes()] for name, array in arrays.items()}
                     yield pa.record_batch(columns | {"class_counts": [np.bincount(pairs, weights).astype(np.int64)]})
 

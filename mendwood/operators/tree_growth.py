@@ -110,8 +110,12 @@ class Trees:
         slot[stops], first_side[stops], left[stops] = inner["slot"], inner["first_side"], stop_of[inner["left"]]
         open_node, ends = np.full(n_stops, NONE), stop_of[open_nodes]
         open_node[ends], left[ends] = np.arange(len(ends)), ends
-        sides, n_steps = np.frombuffer(bytes(self.sides), np.uint8), self.nodes["depth"][open_nodes].max()
-        return Routes(stop_of[: self.n_trees], slot, left, first_side, sides, open_node, n_steps)
+        n_rows, busier = self.nodes["class_counts"].sum(axis=1), left.copy()
+        busier[stops] += n_rows[inner["left"] + 1] > n_rows[inner["left"]]
+        trunks = [stop_of[: self.n_trees]]
+        for _ in range(self.nodes["depth"][open_nodes].max()):
+            trunks.append(busier[trunks[-1]])
+        return Routes(np.array(trunks), slot, left, first_side, np.frombuffer(bytes(self.sides), np.uint8), open_node)
 
     def pruned(self, max_depth: int) -> Iterator[np.ndarray]:
         """Each tree down to `max_depth`, numbered within itself, without tests whose leaves all predict one class."""

@@ -1,6 +1,7 @@
 """The best test for each of many nodes, in one job: tasks count classes by bin, and a shuffle sums them by node."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from mendwood.operators.tree_bins import Bins
 
 COUNTS_PER_GROUP = 1 << 19
+# The bit sets of this many rows and of their nodes stay in a processor's cache.
+VISITS_AT_ONCE = 384
+
+# For each bin that was found: the visit of a row to a node that it belongs to, and its row in the histogram.
+type Hits = tuple[np.ndarray, np.ndarray]
 
 _SPLITS = pa.schema(
     {
@@ -25,19 +31,53 @@ _SPLITS = pa.schema(
 
 
 class Routes(NamedTuple):
-    """The paths from the `roots` to the open nodes. Rows that leave them rest at stop 0.
+    """The paths from the roots to the open nodes. Rows that leave them rest at stop 0.
 
     At a stop, a row moves to its `left` stop, plus 1 if `sides` has that at `first_side` plus the bin of the `slot`.
-    After `n_steps` it has reached the stop of an `open_node`, or one where that is -1.
+    It ends at the stop of an `open_node`, or one where that is -1. `trunks` has, by step and tree, the stops of a row
+    that starts at the root and always goes with the majority.
     """
 
-    roots: np.ndarray
+    trunks: np.ndarray
     slot: np.ndarray
     left: np.ndarray
     first_side: np.ndarray
     sides: np.ndarray
     open_node: np.ndarray
-    n_steps: int
+
+    def steps_on_trunks(self, grid: np.ndarray, max_bins: int) -> np.ndarray:
+        """By tree and row, how far the row follows the trunk. The `grid` has the bins by slot and row."""
+        n_steps = np.zeros((self.trunks.shape[1], grid.shape[1]), np.uint8)
+        follows = np.ones(n_steps.shape, bool)
+        for stops, following in pairwise(self.trunks):
+            tested, first_side = grid[self.slot[stops]], self.first_side[stops]
+            # Tests of numbers share the first run of `sides`, which turns to 1 after `max_bins`.
+            goes_right = tested > (max_bins - first_side).clip(0).astype(grid.dtype)[:, None]
+            listed = first_side > max_bins
+            goes_right[listed] = self.sides.take(first_side[listed, None] + tested[listed])
+            follows &= goes_right.view(np.uint8) == (following - self.left[stops]).astype(np.uint8)[:, None]
+            n_steps += follows.view(np.uint8)
+        return n_steps
+
+    def follow(self, grid: np.ndarray, max_bins: int, visits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those `visits`, numbered by tree and row, that reach an open node, and these nodes.
+
+        A test of a rare term turns away few rows, so most steps lie on the trunks, where all rows take them at once.
+        """
+        n_steps = self.steps_on_trunks(grid, max_bins).take(visits)
+        order = np.argsort(n_steps, kind="stable")
+        visits, n_steps = visits.take(order), n_steps.take(order).astype(np.intp)
+        trees = visits // grid.shape[1]
+        rows = visits - trees * grid.shape[1]
+        branches = np.vstack([2 * self.left[self.trunks[:-1]] + 1 - self.trunks[1:], self.trunks[-1]])
+        stops = branches.take(n_steps * branches.shape[1] + trees)
+        for n_astray in np.searchsorted(n_steps, range(1, len(branches) - 1)):
+            own = stops[:n_astray]
+            tested = grid.take(self.slot.take(own) * grid.shape[1] + rows[:n_astray])
+            np.add(self.left.take(own), self.sides.take(self.first_side.take(own) + tested), out=own)
+        nodes = self.open_node.take(stops)
+        arrived = np.flatnonzero(nodes >= 0)
+        return visits.take(arrived), nodes.take(arrived)
 
 
 class Search(NamedTuple):
@@ -100,41 +140,100 @@ def _array(packed: pa.BinaryScalar, dtype: type | np.dtype) -> np.ndarray:
     return np.frombuffer(packed.as_py(), dtype)
 
 
+def _bit_sets(owners: np.ndarray, members: np.ndarray, n_owners: int, n_words: int) -> np.ndarray:
+    """For each owner, 64-bit words with a bit for every one of its distinct `members`."""
+    sets, bits = np.zeros(n_owners * n_words, np.uint64), 1 << (members & 63).astype(np.uint64)
+    np.add.at(sets, (owners * n_words + (members >> 6)).astype(np.intp).ravel(), bits.ravel())
+    return sets.reshape(n_owners, n_words)
+
+
+class _Block(NamedTuple):
+    """Unpacked rows: the `grid` of all bins by slot and row, and the `slots` and `rows` of those above 0."""
+
+    grid: np.ndarray
+    slots: np.ndarray
+    rows: np.ndarray
+
+
+class _TriedSlots:
+    """Finds the bins above 0 that rows have in the slots which their nodes try.
+
+    A row holds few of those slots. Unless the vectors are very long, intersecting two bit sets finds them
+    sooner than a look at every one.
+    """
+
+    def __init__(self, search: Search) -> None:
+        widths, order = search.widths(), np.argsort(search.tried, axis=1)
+        self.tried = np.take_along_axis(search.tried, order, axis=1).astype(np.intp)
+        self.starts = np.take_along_axis(np.cumsum(widths).reshape(widths.shape) - widths, order, axis=1)
+        (n_nodes, n_tried), n_words = widths.shape, -(-search.bins.n_slots // 64)
+        self.sets = self.n_before = None
+        if n_words <= n_tried:
+            self.sets = _bit_sets(np.arange(n_nodes)[:, None], self.tried, n_nodes, n_words)
+            sizes = np.bitwise_count(self.sets).ravel()
+            self.n_before = np.cumsum(sizes, dtype=np.intp) - sizes
+
+    def find(self, block: _Block, rows: np.ndarray, nodes: np.ndarray, n_trees: int) -> Iterator[Hits]:
+        """The hits of the visits of `rows` to `nodes`."""
+        if n_trees == 1 and self.tried.shape[1] == len(block.grid):
+            return self._take_all(block, rows, nodes)
+        return self._look_up(block, rows, nodes) if self.sets is None else self._intersect(block, rows, nodes)
+
+    def _take_all(self, block: _Block, rows: np.ndarray, nodes: np.ndarray) -> Iterator[Hits]:
+        n_slots, n_rows = block.grid.shape
+        visit_of_row = np.full(n_rows, -1)
+        visit_of_row[rows] = np.arange(len(rows))
+        visits = visit_of_row.take(block.rows)
+        hits = np.flatnonzero(visits >= 0)
+        visits, slots = visits[hits], block.slots[hits]
+        yield visits, self.starts.take(nodes[visits] * n_slots + slots) + block.grid.take(slots * n_rows + rows[visits])
+
+    def _look_up(self, block: _Block, rows: np.ndarray, nodes: np.ndarray) -> Iterator[Hits]:
+        found = block.grid.take(self.tried.take(nodes, axis=0) * block.grid.shape[1] + rows[:, None]).ravel()
+        hits = np.flatnonzero(found != 0)
+        visits, turns = np.divmod(hits, self.tried.shape[1])
+        yield visits, self.starts[nodes[visits], turns] + found[hits]
+
+    def _intersect(self, block: _Block, rows: np.ndarray, nodes: np.ndarray) -> Iterator[Hits]:
+        n_rows, n_words = block.grid.shape[1], self.sets.shape[1]
+        held, meet = _bit_sets(block.rows, block.slots, n_rows, n_words), np.empty((len(rows), n_words), bool)
+        for start in range(0, len(rows), VISITS_AT_ONCE):
+            some = slice(start, start + VISITS_AT_ONCE)
+            common = held.take(rows[some], axis=0)
+            common &= self.sets.take(nodes[some], axis=0)
+            np.not_equal(common, 0, out=meet[some])
+        hits = np.flatnonzero(meet)
+        visits = hits // n_words
+        words, rows = hits - visits * n_words, rows.take(visits)
+        places, first_cells = nodes.take(visits) * n_words + words, words * (64 * n_rows) + rows
+        common = self.sets.take(places) & held.take(rows * n_words + words)
+        while len(visits):
+            below = ~common & common - 1
+            turns = self.n_before.take(places) + np.bitwise_count(self.sets.take(places) & below)
+            found = block.grid.take(first_cells + np.bitwise_count(below) * np.intp(n_rows))
+            yield visits, self.starts.take(turns) + found
+            common &= common - 1
+            more = np.flatnonzero(common != 0)
+            visits, places, first_cells, common = visits[more], places[more], first_cells[more], common[more]
+
+
 def _histogram(batches: Iterator[pa.RecordBatch], routes: Routes, search: Search) -> np.ndarray:
     """The sampled rows of some blocks by open node, tried slot, bin and class. Bin 0 is left empty."""
-    n_slots, n_classes = search.bins.n_slots, search.bins.n_classes
-    n_trees, n_tried = len(routes.roots), search.tried.shape[1]
-    widths = search.widths().ravel()
-    starts = np.cumsum(widths) - widths
-    histogram = np.zeros(widths.sum() * n_classes, np.int32)
-    for block in (block for batch in batches for block in zip(*batch.columns)):
-        cells, bins, labels, weights = map(_array, block, (np.int32, search.bins.dtype, np.int32, np.uint8))
-        grid = np.zeros(len(labels) * n_slots, bins.dtype)
-        grid[cells] = bins
-
-        rows, trees = np.nonzero((weights.reshape(-1, n_trees) > 0) & (routes.roots > 0))
-        stops, row_starts = routes.roots[trees], rows * n_slots
-        for _ in range(routes.n_steps):
-            tested = grid.take(routes.slot.take(stops) + row_starts)
-            stops = routes.left.take(stops) + routes.sides.take(routes.first_side.take(stops) + tested)
-        nodes = routes.open_node.take(stops)
-        arrived = np.flatnonzero(nodes >= 0)
-        rows, trees, nodes = rows[arrived], trees[arrived], nodes[arrived]
-
-        if n_trees == 1 and n_tried == n_slots:
-            # Every stored bin counts, so none has to be looked for.
-            visit_of_row = np.full(len(labels), -1)
-            visit_of_row[rows] = np.arange(len(rows))
-            visits = visit_of_row[cells // n_slots]
-            hits = np.flatnonzero(visits >= 0)
-            visits, turns, found = visits[hits], cells[hits] % n_slots, bins[hits]
-        else:
-            found = grid.take(search.tried.take(nodes, axis=0) + row_starts[arrived, None]).ravel()
-            hits = np.flatnonzero(found != 0)
-            visits = hits // n_tried
-            turns, found = hits - visits * n_tried, found[hits]
-        places = (starts.take(nodes[visits] * n_tried + turns) + found) * n_classes + labels[rows][visits]
-        np.add.at(histogram, places, weights[rows * n_trees + trees].astype(np.int32)[visits])
+    n_slots, n_classes, n_trees = search.bins.n_slots, search.bins.n_classes, routes.trunks.shape[1]
+    tried, histogram = _TriedSlots(search), np.zeros(search.widths().sum() * n_classes, np.int32)
+    for packed in (packed for batch in batches for packed in zip(*batch.columns)):
+        cells, bins, labels, weights = map(_array, packed, (np.int32, search.bins.dtype, np.int32, np.uint8))
+        n_rows, slots = len(labels), cells // len(labels)
+        block = _Block(np.zeros((n_slots, n_rows), bins.dtype), slots, cells - slots * n_rows)
+        block.grid.ravel()[cells.astype(np.intp)] = bins
+
+        weights = weights.reshape(n_rows, n_trees).T.copy()
+        drawn = np.flatnonzero(weights * (routes.trunks[0, :, None] > 0).view(np.uint8) > 0)
+        arrived, nodes = routes.follow(block.grid, search.bins.max_bins, drawn)
+        rows = arrived - arrived // n_rows * n_rows
+        labels, weights = labels.take(rows), weights.take(arrived).astype(np.int32)
+        for visits, places in tried.find(block, rows, nodes, n_trees):
+            np.add.at(histogram, places * n_classes + labels.take(visits), weights.take(visits))
     return histogram
 
 

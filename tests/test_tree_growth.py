@@ -1,7 +1,9 @@
 """Trees that are grown from sparse bins equal those of MLlib's dense learners, node by node."""
 
+from dataclasses import replace
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 
@@ -9,6 +11,7 @@ from mendwood.operators import tree_growth
 from mendwood.operators.classifiers import Classifier, ForestSettings, TreeSettings, examples_of
 from mendwood.operators.experiment import featurize_table
 from mendwood.operators.features import FEATURES, LABEL_INDEX
+from mendwood.operators.tree_splits import Routes, _TriedSlots
 from mendwood.spec import Kind, TableSpec
 from mendwood.workspace import checkpoint
 from tests.helpers import rows_of
@@ -21,7 +24,7 @@ ORDERS = TableSpec(
 )
 
 
-def orders(spark, n_rows, n_classes=3):
+def orders(spark, n_rows, n_classes=3, spec=ORDERS):
     """Made up for the tests: a noisy label, a number of either sign, a small and a large category, and two words."""
     rows = spark.range(n_rows).selectExpr(
         "id",
@@ -31,7 +34,7 @@ def orders(spark, n_rows, n_classes=3):
         "concat('w', pmod(hash(id, 4), 9), ' w', pmod(hash(id, 5), 300)) AS note",
     )
     signals = "int(x > -90) + shop % 2 + int(town % 3 = 0) + int(note LIKE 'w1 %') + int(hash(id, 6) % 5 = 0)"
-    return featurize_table(checkpoint(rows.selectExpr("*", f"({signals}) % {n_classes} AS y")), ORDERS)
+    return featurize_table(checkpoint(rows.selectExpr("*", f"({signals}) % {n_classes} AS y")), spec)
 
 
 def learnable(experiment):
@@ -80,3 +83,30 @@ def test_binned_rows_hold_only_their_entries_and_are_released(spark):
         ((n_rows, n_bins),) = rows_of(training.blocks.selectExpr("sum(length(labels)) / 4", "sum(length(bins))"))
         assert n_rows == 3000 and n_bins <= 5 * n_rows
     assert not training.blocks.storageLevel.useMemory
+
+
+@pytest.mark.parametrize(("n_buckets", "has_bit_sets"), [(2000, True), (5000, False)])
+def test_forests_on_long_vectors_equal_those_of_the_dense_learner(spark, monkeypatch, n_buckets, has_bit_sets):
+    monkeypatch.setattr(tree_growth, "best_splits", Mock(wraps=tree_growth.best_splits))
+    examples, features = learnable(orders(spark, 3000, spec=replace(ORDERS, n_buckets=n_buckets)))
+    settings = ForestSettings(max_depth=6, min_rows=2, max_bins=300)
+    dense = settings.estimator().fit(examples.select(LABEL_INDEX, FEATURES))
+    grown = Classifier.fit_examples(examples, features, settings).model
+    assert len(outline(dense)) > 100 and outline(grown) == outline(dense)
+    _, _, search = tree_growth.best_splits.call_args.args
+    assert (_TriedSlots(search).sets is not None) == has_bit_sets
+
+
+def test_rows_walk_alone_only_once_they_leave_the_trunk():
+    # Stop 1 sends bin 0 of slot 0 to the open stop 2. Stop 3, on the trunk, sends category 1 of slot 1 right.
+    routes = Routes(
+        trunks=np.array([[1], [3], [4]]),
+        slot=np.array([0, 0, 0, 1, 0, 0]),
+        left=np.array([0, 2, 2, 4, 4, 0]),
+        first_side=np.array([0, 2, 0, 5, 0, 0]),
+        sides=np.array([0, 0, 0, 1, 1, 0, 1], np.uint8),
+        open_node=np.array([-1, -1, 0, -1, 1, -1]),
+    )
+    grid = np.array([[0, 1, 1, 2], [0, 0, 1, 0]], np.uint8)
+    assert routes.steps_on_trunks(grid, max_bins=2).tolist() == [[0, 2, 1, 2]]
+    assert dict(zip(*routes.follow(grid, 2, np.arange(4)))) == {0: 0, 1: 1, 3: 1}
