@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -94,6 +95,21 @@ class Bins:
             sizes[slot] = self.n_subsets(slot) or (n_values if n_values > 1 else self.max_bins)
         return sizes
 
+    @cached_property
+    def _upper_ends(self) -> tuple[np.ndarray, np.ndarray]:
+        """The upper ends of all bins, slot after slot, and the places where the slots begin and the last one ends."""
+        ends = [[*(range(self.n_categories.get(slot, 0)) or own), np.inf] for slot, own in enumerate(self.borders)]
+        return np.concatenate(ends), np.cumsum([0, *map(len, ends)])
+
+    def of(self, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The bin of each value in its slot: the first whose upper end it does not exceed. All are bisected at once."""
+        ends, bounds = self._upper_ends
+        firsts, lasts = bounds.take(slots), bounds.take(slots + 1) - 1
+        exceeded = firsts - 1
+        for power in reversed(range(int((lasts - firsts).max(initial=0)).bit_length())):
+            exceeded += (ends.take(np.minimum(exceeded + 2**power, lasts)) < values) * 2**power
+        return (exceeded + 1 - firsts).astype(self.dtype)
+
     def blocks(self, examples: DataFrame, n_trees: int, bootstrap_seed: int | None) -> DataFrame:
         """All rows in blocks, as the bytes of arrays.
 
@@ -105,17 +121,13 @@ class Bins:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             partition = TaskContext.get().partitionId()
             draws = repeat(1) if bootstrap_seed is None else tree_draws.bootstrap_counts(bootstrap_seed, partition)
-            # Complex numbers sort as pairs, so one search serves all slots.
-            ends = [range(self.n_categories.get(slot, 0)) or borders for slot, borders in enumerate(self.borders)]
-            keys = np.array([complex(slot, end) for slot, own in enumerate(ends) for end in own], complex)
-            firsts = np.cumsum([0, *map(len, ends)])[:-1]
-            bins_of_zero = (np.searchsorted(keys, np.arange(n_slots)) - firsts).astype(self.dtype)
+            bins_of_zero = self.of(np.arange(n_slots), np.zeros(n_slots))
             for batch in batches:
                 for start in range(0, len(batch), block_rows):
                     block = batch.slice(start, block_rows)
                     rows, slots, values = _entries(block)
                     grid = np.full((n_slots, len(block)), bins_of_zero[:, None])
-                    grid[slots, rows] = np.searchsorted(keys, slots + 1j * values) - firsts[slots]
+                    grid[slots, rows] = self.of(slots, values)
                     cells = np.flatnonzero(grid != 0).astype(np.int32)
                     labels = block[LABEL_INDEX].to_numpy().astype(np.int32)
                     weights = tree_draws.take(draws, len(block) * n_trees, np.uint8)

@@ -11,6 +11,7 @@ from mendwood.operators import tree_growth
 from mendwood.operators.classifiers import Classifier, ForestSettings, TreeSettings, examples_of
 from mendwood.operators.experiment import featurize_table
 from mendwood.operators.features import FEATURES, LABEL_INDEX
+from mendwood.operators.tree_bins import Bins
 from mendwood.operators.tree_splits import Routes, _TriedSlots
 from mendwood.spec import Kind, TableSpec
 from mendwood.workspace import checkpoint
@@ -110,3 +111,12 @@ def test_rows_walk_alone_only_once_they_leave_the_trunk():
     grid = np.array([[0, 1, 1, 2], [0, 0, 1, 0]], np.uint8)
     assert routes.steps_on_trunks(grid, max_bins=2).tolist() == [[0, 2, 1, 2]]
     assert dict(zip(*routes.follow(grid, 2, np.arange(4)))) == {0: 0, 1: 1, 3: 1}
+
+
+def test_values_of_all_slots_are_binned_at_once():
+    borders = [[], [0.5], list(np.linspace(-3, 3, 159)), []]
+    bins = Bins(max_bins=160, borders=borders, n_categories={3: 4}, n_classes=2)
+    values = np.array([-np.inf, 0, 0.5, 0.6, *borders[2], np.inf])
+    expected = np.concatenate([np.searchsorted(own, values) for own in borders[:3]])
+    assert np.array_equal(bins.of(np.repeat(range(3), len(values)), np.tile(values, 3)), expected)
+    assert bins.of(np.full(4, 3), np.arange(4.0)).tolist() == [0, 1, 2, 3]
