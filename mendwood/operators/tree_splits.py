@@ -14,6 +14,8 @@ from mendwood.operators.tree_bins import Bins
 COUNTS_PER_GROUP = 1 << 19
 # The bit sets of this many rows and of their nodes stay in a processor's cache.
 VISITS_AT_ONCE = 384
+# With this many rows of a block, a node is busy: reading its slots whole is quicker than searching row by row.
+BUSY_VISITS = 128
 
 # For each bin that was found: the visit of a row to a node that it belongs to, and its row in the histogram.
 type Hits = tuple[np.ndarray, np.ndarray]
@@ -148,18 +150,19 @@ def _bit_sets(owners: np.ndarray, members: np.ndarray, n_owners: int, n_words: i
 
 
 class _Block(NamedTuple):
-    """Unpacked rows: the `grid` of all bins by slot and row, and the `slots` and `rows` of those above 0."""
+    """Unpacked rows: the `grid` of all bins by slot and row, and the `bins` above 0 by ascending `slots` and `rows`."""
 
     grid: np.ndarray
     slots: np.ndarray
     rows: np.ndarray
+    bins: np.ndarray
 
 
 class _TriedSlots:
     """Finds the bins above 0 that rows have in the slots which their nodes try.
 
     A row holds few of those slots. Unless the vectors are very long, intersecting two bit sets finds them
-    sooner than a look at every one.
+    sooner than a look at every one. Most rows gather in a few busy nodes, which read their slots whole instead.
     """
 
     def __init__(self, search: Search) -> None:
@@ -173,11 +176,40 @@ class _TriedSlots:
             sizes = np.bitwise_count(self.sets).ravel()
             self.n_before = np.cumsum(sizes, dtype=np.intp) - sizes
 
-    def find(self, block: _Block, rows: np.ndarray, nodes: np.ndarray, n_trees: int) -> Iterator[Hits]:
-        """The hits of the visits of `rows` to `nodes`."""
-        if n_trees == 1 and self.tried.shape[1] == len(block.grid):
-            return self._take_all(block, rows, nodes)
-        return self._look_up(block, rows, nodes) if self.sets is None else self._intersect(block, rows, nodes)
+    def find(self, block: _Block, trees: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> Iterator[Hits]:
+        """The hits of the visits of `rows` to `nodes` of `trees`."""
+        if self.tried.shape[1] == len(block.grid) and not trees.any():
+            yield from self._take_all(block, rows, nodes)
+            return
+        is_busy = np.bincount(nodes) >= BUSY_VISITS
+        if is_busy.any():
+            yield self._read_slots(block, trees, rows, nodes, np.flatnonzero(is_busy))
+        others = np.flatnonzero(~is_busy.take(nodes))
+        search = self._look_up if self.sets is None else self._intersect
+        for visits, places in search(block, rows.take(others), nodes.take(others)):
+            yield others.take(visits), places
+
+    def _read_slots(
+        self, block: _Block, trees: np.ndarray, rows: np.ndarray, nodes: np.ndarray, busy: np.ndarray
+    ) -> Hits:
+        """The hits in the `busy` nodes: those entries of their slots whose rows are there."""
+        visit_of_row = np.full((trees.max() + 1, block.grid.shape[1]), -1)
+        visit_of_row.ravel()[trees * block.grid.shape[1] + rows] = np.arange(len(rows))
+        node_of_row = np.append(nodes, -1).astype(np.int32).take(visit_of_row)
+        tree_of_node = np.empty(len(self.tried), np.intp)
+        tree_of_node[nodes] = trees
+
+        slots = self.tried[busy].ravel()
+        bounds = np.searchsorted(block.slots, np.arange(len(block.grid) + 1, dtype=block.slots.dtype))
+        lengths = bounds.take(slots + 1) - bounds.take(slots)
+        ends, n_read = np.cumsum(lengths), lengths.reshape(len(busy), -1).sum(axis=1)
+        entries = np.repeat(bounds.take(slots + 1) - ends, lengths)
+        entries += np.arange(len(entries))
+        owners = np.repeat(tree_of_node[busy] * block.grid.shape[1], n_read)
+        owners += block.rows.take(entries)
+        hits = np.flatnonzero(node_of_row.take(owners) == np.repeat(busy.astype(np.int32), n_read))
+        starts = np.repeat(self.starts[busy].ravel(), np.diff(np.searchsorted(hits, ends), prepend=0))
+        return visit_of_row.take(owners.take(hits)), starts + block.bins.take(entries.take(hits))
 
     def _take_all(self, block: _Block, rows: np.ndarray, nodes: np.ndarray) -> Iterator[Hits]:
         n_slots, n_rows = block.grid.shape
@@ -185,8 +217,8 @@ class _TriedSlots:
         visit_of_row[rows] = np.arange(len(rows))
         visits = visit_of_row.take(block.rows)
         hits = np.flatnonzero(visits >= 0)
-        visits, slots = visits[hits], block.slots[hits]
-        yield visits, self.starts.take(nodes[visits] * n_slots + slots) + block.grid.take(slots * n_rows + rows[visits])
+        visits = visits[hits]
+        yield visits, self.starts.take(nodes[visits] * n_slots + block.slots[hits]) + block.bins[hits]
 
     def _look_up(self, block: _Block, rows: np.ndarray, nodes: np.ndarray) -> Iterator[Hits]:
         found = block.grid.take(self.tried.take(nodes, axis=0) * block.grid.shape[1] + rows[:, None]).ravel()
@@ -224,15 +256,16 @@ def _histogram(batches: Iterator[pa.RecordBatch], routes: Routes, search: Search
     for packed in (packed for batch in batches for packed in zip(*batch.columns)):
         cells, bins, labels, weights = map(_array, packed, (np.int32, search.bins.dtype, np.int32, np.uint8))
         n_rows, slots = len(labels), cells // len(labels)
-        block = _Block(np.zeros((n_slots, n_rows), bins.dtype), slots, cells - slots * n_rows)
+        block = _Block(np.zeros((n_slots, n_rows), bins.dtype), slots, cells - slots * n_rows, bins)
         block.grid.ravel()[cells.astype(np.intp)] = bins
 
         weights = weights.reshape(n_rows, n_trees).T.copy()
         drawn = np.flatnonzero(weights * (routes.trunks[0, :, None] > 0).view(np.uint8) > 0)
         arrived, nodes = routes.follow(block.grid, search.bins.max_bins, drawn)
-        rows = arrived - arrived // n_rows * n_rows
+        trees = arrived // n_rows
+        rows = arrived - trees * n_rows
         labels, weights = labels.take(rows), weights.take(arrived).astype(np.int32)
-        for visits, places in tried.find(block, rows, nodes, n_trees):
+        for visits, places in tried.find(block, trees, rows, nodes):
             np.add.at(histogram, places * n_classes + labels.take(visits), weights.take(visits))
     return histogram
 

@@ -1,18 +1,18 @@
 """Trees that are grown from sparse bins equal those of MLlib's dense learners, node by node."""
 
 from dataclasses import replace
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 
-from mendwood.operators import tree_growth
+from mendwood.operators import tree_growth, tree_splits
 from mendwood.operators.classifiers import Classifier, ForestSettings, TreeSettings, examples_of
 from mendwood.operators.experiment import featurize_table
 from mendwood.operators.features import FEATURES, LABEL_INDEX
 from mendwood.operators.tree_bins import Bins
-from mendwood.operators.tree_splits import Routes, _TriedSlots
+from mendwood.operators.tree_splits import Routes, _histogram, _TriedSlots
 from mendwood.spec import Kind, TableSpec
 from mendwood.workspace import checkpoint
 from tests.helpers import rows_of
@@ -120,3 +120,21 @@ def test_values_of_all_slots_are_binned_at_once():
     expected = np.concatenate([np.searchsorted(own, values) for own in borders[:3]])
     assert np.array_equal(bins.of(np.repeat(range(3), len(values)), np.tile(values, 3)), expected)
     assert bins.of(np.full(4, 3), np.arange(4.0)).tolist() == [0, 1, 2, 3]
+
+
+def test_rows_of_busy_nodes_are_not_searched_one_by_one(spark, monkeypatch):
+    examples, features = learnable(orders(spark, 3000))
+    monkeypatch.setattr(tree_growth, "best_splits", Mock(wraps=tree_growth.best_splits))
+    with tree_growth.training_set(examples.coalesce(1), features, *ForestSettings().binning) as training:
+        tree_growth.grow(training, n_tried=15, max_depth=3, min_rows=2, seed=1, max_memory_mb=256)
+        batches = training.blocks.drop("class_counts").toArrow().to_batches()
+    _, routes, search = tree_growth.best_splits.call_args.args
+
+    def count():
+        with patch.object(_TriedSlots, "_intersect", autospec=True, side_effect=_TriedSlots._intersect) as searching:
+            return _histogram(batches, routes, search), sum(len(call.args[2]) for call in searching.call_args_list)
+
+    histogram, n_searched = count()
+    monkeypatch.setattr(tree_splits, "BUSY_VISITS", 3001)
+    expected, n_visits = count()
+    assert np.array_equal(histogram, expected) and 0 < n_searched < n_visits / 5
