@@ -123,7 +123,7 @@ def featurize_table(raw: DataFrame, spec: TableSpec, options: JobOptions = JobOp
 def classify_table(raw: DataFrame, spec: TableSpec, options: JobOptions = JobOptions()) -> Experiment:
     """The whole job: `featurize_table`, then train the models of `options` on the training rows."""
     experiment = featurize_table(raw, spec, options)
-    features = experiment.features.for_learning(experiment.rows.where(IS_TRAIN))
+    features = experiment.features.for_learning(experiment.rows.where(IS_TRAIN), options.fit_on == FitOn.TRAIN)
     examples = examples_of(experiment.rows, features)
     fit = partial(Classifier.fit_examples, examples.where(IS_TRAIN), features)
     fitted = zip(options.models, map_concurrently(raw.sparkSession, fit, options.models))

@@ -61,11 +61,14 @@ class FeatureModel:
         kept = tuple(feature.name for feature in self.spec.layout if feature.source not in inputs)
         return replace(self, spec=replace(self.spec, features=kept))
 
-    def for_learning(self, training: DataFrame) -> FeatureModel:
+    def for_learning(self, training: DataFrame, is_fitted_on: bool = False) -> FeatureModel:
         """The same weights, with classes and categories numbered anew from the rows that a learner is fitted on.
 
         Their order breaks ties, so that otherwise other rows, which this model may have seen, could sway the learner.
+        A model that `is_fitted_on` exactly these rows has that numbering already, and does not read them again.
         """
+        if is_fitted_on:
+            return replace(self, n_examples=self.classes.n_rows)
         columns = [self.spec.label, *self.categories]
         classes, *categories = map_concurrently(training.sparkSession, partial(Dictionary.fit, training), columns)
         renumbered = dict(zip(self.categories, categories))

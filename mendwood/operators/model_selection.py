@@ -57,7 +57,7 @@ def cross_validate(rows: DataFrame, spec: TableSpec, models: Sequence[TreeSettin
 
     def out_of_fold(fold: int) -> DataFrame:
         others = folded.where(f"fold_no <> {fold}")
-        features = FeatureModel.fit(others, spec).for_learning(others)
+        features = FeatureModel.fit(others, spec).for_learning(others, is_fitted_on=True)
         examples = examples_of(folded, features)
         fitting, own = examples.where(f"fold_no <> {fold}"), examples.where(f"fold_no = {fold}").drop(LABEL_INDEX)
         fitted = {settings.kind: Classifier.fit_examples(fitting, features, settings) for settings in models}

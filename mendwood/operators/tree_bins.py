@@ -57,19 +57,13 @@ class Bins:
         max_bins = min(max([max_bins, *n_categories.values()]), n_rows)
         share = min(max(max_bins**2, MIN_BORDER_SAMPLE) / n_rows, 1.0)
 
-        def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            draws = tree_draws.sampled_rows(seed, TaskContext.get().partitionId(), share)
-            for batch in batches:
-                _, slots, values = _entries(batch.filter(tree_draws.take(draws, len(batch), bool)))
-                kept = (values != 0) & ~np.isin(slots, list(n_categories))
-                yield pa.record_batch({"slot": slots[kept], "value": values[kept]})
-
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = [_borders(tally.values, share * n_rows, max_bins) for tally in batch["tally"]]
                 yield pa.record_batch({"slot": batch["slot"], "borders": pa.array(found, pa.list_(pa.float64()))})
 
-        counts = _unpacked(examples).mapInArrow(sample, "slot bigint, value double").groupBy("slot", "value").count()
+        numbers = _sampled_entries(examples, share, seed).where(~F.col("slot").isin(list(n_categories)))
+        counts = numbers.where("value <> 0").groupBy("slot", "value").count()
         tallies = counts.groupBy("slot").agg(F.expr("collect_list(struct(value, count)) AS tally"))
         borders = dict(collect_at_most(tallies.mapInArrow(cut, "slot bigint, borders array<double>"), n_slots, "slots"))
         return cls(max_bins, [borders.get(slot, []) for slot in range(n_slots)], n_categories, n_classes)
@@ -144,6 +138,21 @@ def _unpacked(examples: DataFrame) -> DataFrame:
     return examples.select(LABEL_INDEX, vector["indices"].alias("slots"), vector["values"].alias("values"))
 
 
+def _sampled_entries(examples: DataFrame, share: float, seed: int) -> DataFrame:
+    """`slot` and `value` of the stored entries of a `share` of the rows. The vectors stay in the JVM."""
+
+    @F.arrow_udf("boolean")
+    def is_drawn(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        draws = tree_draws.sampled_rows(seed, TaskContext.get().partitionId(), share)
+        for batch in batches:
+            yield pa.array(tree_draws.take(draws, len(batch), bool))
+
+    # The draws follow the order of the rows, so Spark must not move other filters past them.
+    drawn = _unpacked(examples.where(is_drawn.asNondeterministic()(LABEL_INDEX)))
+    entries = drawn.selectExpr("slots", "posexplode(values) AS (place, value)")
+    return entries.selectExpr("CAST(coalesce(slots[place], place) AS BIGINT) AS slot", "value")
+
+
 def _entries(vectors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, slot and value of every stored entry. A dense vector names no slots."""
     lengths = vectors["values"].value_lengths().to_numpy()

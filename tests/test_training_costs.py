@@ -6,9 +6,11 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 
 from mendwood.operators.classifiers import SCORING_TASKS_PER_CORE, TREE, Classifier, TreeSettings
+from mendwood.operators.dictionary import Dictionary
 from mendwood.operators.experiment import JobOptions, classify_table, featurize_table
 from mendwood.operators.features import FeatureModel
 from mendwood.operators.model_selection import learning_curve
+from mendwood.operators.splitting import IS_TRAIN
 from mendwood.plans import model_selection, training
 from mendwood.spec import Kind, TableSpec
 
@@ -53,3 +55,15 @@ def test_learning_curve_scores_both_sides_in_one_job(spark):
         curve = learning_curve(experiment, [0, 7000], TreeSettings()).orderBy("hash_limit").collect()
     assert curve == [(0, 0, 200 - n_train, None, None), (7000, n_train, 200 - n_train, 1.0, 1.0)]
     assert scoring.call_count == 2
+
+
+def test_dictionaries_of_the_training_rows_are_fitted_once(spark):
+    rows = spark.range(200).selectExpr("id", "id % 70 AS shop", "id % 2 AS y")
+    spec = TableSpec("y", {"shop": Kind.CATEGORY}, key=("id",))
+    with patch.object(Dictionary, "fit", wraps=Dictionary.fit) as fitting:
+        experiment = classify_table(rows, spec, JobOptions(models=(TreeSettings(max_depth=1),)))
+    assert sorted(call.args[1] for call in fitting.call_args_list) == ["shop", "y"]
+    kept = experiment.classifiers[TREE].features
+    anew = experiment.features.for_learning(experiment.rows.where(IS_TRAIN))
+    assert (kept.n_examples, kept.classes.values) == (anew.n_examples, anew.classes.values)
+    assert kept.categories["shop"].values == anew.categories["shop"].values

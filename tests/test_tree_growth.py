@@ -138,3 +138,18 @@ def test_rows_of_busy_nodes_are_not_searched_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(tree_splits, "BUSY_VISITS", 3001)
     expected, n_visits = count()
     assert np.array_equal(histogram, expected) and 0 < n_searched < n_visits / 5
+
+
+def test_borders_are_found_without_sending_vectors_to_python(spark):
+    examples, features = learnable(orders(spark, 3000))
+    frames = type(examples)
+    with patch.object(frames, "mapInArrow", autospec=True, side_effect=frames.mapInArrow) as sending:
+        bins = Bins.fit(examples, 3000, features.spec.n_slots, {1: 5, 2: 26}, n_classes=3, max_bins=32, seed=0)
+    assert bins.borders[0] and bins.borders[1] == bins.borders[2] == []
+    assert [call.args[0].columns for call in sending.call_args_list] == [["slot", "tally"]]
+
+
+def test_borders_are_drawn_from_the_rows_that_a_filter_leaves(spark):
+    examples, features = learnable(orders(spark, 45_000))
+    some, sizes = examples.where("id % 3 > 0"), (30_000, features.spec.n_slots, {1: 5, 2: 26}, 3, 32)
+    assert Bins.fit(some, *sizes, seed=0) == Bins.fit(checkpoint(some), *sizes, seed=0)
