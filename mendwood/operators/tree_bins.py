@@ -23,7 +23,8 @@ MIN_BORDER_SAMPLE = 10_000
 BLOCK_CELLS = 1 << 22
 MAX_BLOCK_ROWS = 2048
 
-_BLOCKS = "cells binary, bins binary, labels binary, weights binary, class_counts array<bigint>"
+_BLOCKS = """slots binary, lengths binary, rows binary, bins binary, labels binary, weights binary,
+             class_counts array<bigint>"""
 
 
 @dataclass(frozen=True)
@@ -104,29 +105,47 @@ class Bins:
             exceeded += (ends.take(np.minimum(exceeded + 2**power, lasts)) < values) * 2**power
         return (exceeded + 1 - firsts).astype(self.dtype)
 
+    @cached_property
+    def _signed_slots(self) -> np.ndarray:
+        """The slots with a bin below that of zero."""
+        return np.flatnonzero(self.of(np.arange(self.n_slots), np.zeros(self.n_slots)))
+
+    def _by_slot(self, vectors: pa.RecordBatch) -> dict[str, np.ndarray]:
+        """The `slots`, `lengths`, `rows` and `bins` of a block."""
+        rows, slots, values = _entries(vectors)
+        if len(signed := self._signed_slots):
+            is_zero, stored = np.ones((len(vectors), len(signed)), bool), np.isin(slots, signed)
+            is_zero[rows[stored], np.searchsorted(signed, slots[stored])] = False
+            zero_rows, places = np.nonzero(is_zero)
+            rows, slots = np.append(rows, zero_rows), np.append(slots, signed[places])
+            values = np.pad(values, (0, len(places)))
+        bins, slots = self.of(slots, values), slots.astype(np.min_scalar_type(self.n_slots))
+        kept = np.flatnonzero(bins != 0)
+        kept = kept.take(np.argsort(slots.take(kept), kind="stable"))
+        lengths = np.bincount(slots.take(kept))
+        used = np.flatnonzero(lengths).astype(np.int32)
+        lengths, rows = lengths.take(used).astype(np.uint16), rows.take(kept).astype(np.uint16)
+        return {"slots": used, "lengths": lengths, "rows": rows, "bins": bins.take(kept)}
+
     def blocks(self, examples: DataFrame, n_trees: int, bootstrap_seed: int | None) -> DataFrame:
         """All rows in blocks, as the bytes of arrays.
 
-        `cells` are the places, slot by slot and row by row, of the `bins` above 0. `weights` tell how often each row
-        is in the sample of each tree: once, without a seed. `class_counts` sum them by class and tree.
+        The `bins` above 0 and their `rows` come in runs of these `lengths`, one for each of the `slots` that has any.
+        `weights` tell how often each row is in the sample of each tree: once, without a seed. `class_counts` sum them
+        by class and tree.
         """
-        n_slots, block_rows = self.n_slots, min(max(BLOCK_CELLS // self.n_slots, 1), MAX_BLOCK_ROWS)
+        block_rows = min(max(BLOCK_CELLS // self.n_slots, 1), MAX_BLOCK_ROWS)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             partition = TaskContext.get().partitionId()
             draws = repeat(1) if bootstrap_seed is None else tree_draws.bootstrap_counts(bootstrap_seed, partition)
-            bins_of_zero = self.of(np.arange(n_slots), np.zeros(n_slots))
             for batch in batches:
                 for start in range(0, len(batch), block_rows):
                     block = batch.slice(start, block_rows)
-                    rows, slots, values = _entries(block)
-                    grid = np.full((n_slots, len(block)), bins_of_zero[:, None])
-                    grid[slots, rows] = self.of(slots, values)
-                    cells = np.flatnonzero(grid != 0).astype(np.int32)
                     labels = block[LABEL_INDEX].to_numpy().astype(np.int32)
                     weights = tree_draws.take(draws, len(block) * n_trees, np.uint8)
                     pairs = (labels[:, None] * n_trees + np.arange(n_trees)).ravel()
-                    arrays = {"cells": cells, "bins": grid.take(cells), "labels": labels, "weights": weights}
+                    arrays = self._by_slot(block) | {"labels": labels, "weights": weights}
                     columns = {name: [array.tobytes()] for name, array in arrays.items()}
                     yield pa.record_batch(columns | {"class_counts": [np.bincount(pairs, weights).astype(np.int64)]})
 

@@ -142,18 +142,20 @@ def _array(packed: pa.BinaryScalar, dtype: type | np.dtype) -> np.ndarray:
     return np.frombuffer(packed.as_py(), dtype)
 
 
-def _bit_sets(owners: np.ndarray, members: np.ndarray, n_owners: int, n_words: int) -> np.ndarray:
-    """For each owner, 64-bit words with a bit for every one of its distinct `members`."""
+def _bit_sets(owners: np.ndarray, members: np.ndarray, lengths: np.ndarray, n_owners: int, n_words: int) -> np.ndarray:
+    """For each owner, 64-bit words with a bit for every member. The `members` have runs of `owners` of `lengths`."""
     sets, bits = np.zeros(n_owners * n_words, np.uint64), 1 << (members & 63).astype(np.uint64)
-    np.add.at(sets, (owners * n_words + (members >> 6)).astype(np.intp).ravel(), bits.ravel())
+    places = np.multiply(owners, n_words, dtype=np.int32) + np.repeat(members >> 6, lengths)
+    np.add.at(sets, places.astype(np.intp), np.repeat(bits, lengths))
     return sets.reshape(n_owners, n_words)
 
 
 class _Block(NamedTuple):
-    """Unpacked rows: the `grid` of all bins by slot and row, and the `bins` above 0 by ascending `slots` and `rows`."""
+    """Unpacked rows: the `grid` of all bins by slot and row, and those above 0 as `Bins.blocks` stores them."""
 
     grid: np.ndarray
     slots: np.ndarray
+    lengths: np.ndarray
     rows: np.ndarray
     bins: np.ndarray
 
@@ -172,7 +174,8 @@ class _TriedSlots:
         (n_nodes, n_tried), n_words = widths.shape, -(-search.bins.n_slots // 64)
         self.sets = self.n_before = None
         if n_words <= n_tried:
-            self.sets = _bit_sets(np.arange(n_nodes)[:, None], self.tried, n_nodes, n_words)
+            owners = np.repeat(np.arange(n_nodes), n_tried)
+            self.sets = _bit_sets(owners, self.tried.ravel(), np.ones_like(owners), n_nodes, n_words)
             sizes = np.bitwise_count(self.sets).ravel()
             self.n_before = np.cumsum(sizes, dtype=np.intp) - sizes
 
@@ -200,10 +203,11 @@ class _TriedSlots:
         tree_of_node[nodes] = trees
 
         slots = self.tried[busy].ravel()
-        bounds = np.searchsorted(block.slots, np.arange(len(block.grid) + 1, dtype=block.slots.dtype))
-        lengths = bounds.take(slots + 1) - bounds.take(slots)
+        all_lengths = np.zeros(len(block.grid), np.intp)
+        all_lengths[block.slots] = block.lengths
+        lengths = all_lengths.take(slots)
         ends, n_read = np.cumsum(lengths), lengths.reshape(len(busy), -1).sum(axis=1)
-        entries = np.repeat(bounds.take(slots + 1) - ends, lengths)
+        entries = np.repeat(np.cumsum(all_lengths).take(slots) - ends, lengths)
         entries += np.arange(len(entries))
         owners = np.repeat(tree_of_node[busy] * block.grid.shape[1], n_read)
         owners += block.rows.take(entries)
@@ -217,8 +221,8 @@ class _TriedSlots:
         visit_of_row[rows] = np.arange(len(rows))
         visits = visit_of_row.take(block.rows)
         hits = np.flatnonzero(visits >= 0)
-        visits = visits[hits]
-        yield visits, self.starts.take(nodes[visits] * n_slots + block.slots[hits]) + block.bins[hits]
+        visits, slots = visits[hits], np.repeat(block.slots, block.lengths)[hits]
+        yield visits, self.starts.take(nodes[visits] * n_slots + slots) + block.bins[hits]
 
     def _look_up(self, block: _Block, rows: np.ndarray, nodes: np.ndarray) -> Iterator[Hits]:
         found = block.grid.take(self.tried.take(nodes, axis=0) * block.grid.shape[1] + rows[:, None]).ravel()
@@ -228,7 +232,8 @@ class _TriedSlots:
 
     def _intersect(self, block: _Block, rows: np.ndarray, nodes: np.ndarray) -> Iterator[Hits]:
         n_rows, n_words = block.grid.shape[1], self.sets.shape[1]
-        held, meet = _bit_sets(block.rows, block.slots, n_rows, n_words), np.empty((len(rows), n_words), bool)
+        held = _bit_sets(block.rows, block.slots, block.lengths, n_rows, n_words)
+        meet = np.empty((len(rows), n_words), bool)
         for start in range(0, len(rows), VISITS_AT_ONCE):
             some = slice(start, start + VISITS_AT_ONCE)
             common = held.take(rows[some], axis=0)
@@ -253,11 +258,14 @@ def _histogram(batches: Iterator[pa.RecordBatch], routes: Routes, search: Search
     """The sampled rows of some blocks by open node, tried slot, bin and class. Bin 0 is left empty."""
     n_slots, n_classes, n_trees = search.bins.n_slots, search.bins.n_classes, routes.trunks.shape[1]
     tried, histogram = _TriedSlots(search), np.zeros(search.widths().sum() * n_classes, np.int32)
+    dtypes = (np.int32, np.uint16, np.uint16, search.bins.dtype, np.int32, np.uint8)
     for packed in (packed for batch in batches for packed in zip(*batch.columns)):
-        cells, bins, labels, weights = map(_array, packed, (np.int32, search.bins.dtype, np.int32, np.uint8))
-        n_rows, slots = len(labels), cells // len(labels)
-        block = _Block(np.zeros((n_slots, n_rows), bins.dtype), slots, cells - slots * n_rows, bins)
-        block.grid.ravel()[cells.astype(np.intp)] = bins
+        slots, lengths, rows, bins, labels, weights = map(_array, packed, dtypes)
+        n_rows = len(labels)
+        block = _Block(np.zeros((n_slots, n_rows), bins.dtype), slots, lengths.astype(np.intp), rows, bins)
+        cells = np.repeat(slots.astype(np.intp) * n_rows, block.lengths)
+        cells += rows
+        block.grid.ravel()[cells] = bins
 
         weights = weights.reshape(n_rows, n_trees).T.copy()
         drawn = np.flatnonzero(weights * (routes.trunks[0, :, None] > 0).view(np.uint8) > 0)

@@ -6,6 +6,7 @@ from unittest.mock import Mock, patch
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 
 from mendwood.operators import tree_growth, tree_splits
 from mendwood.operators.classifiers import Classifier, ForestSettings, TreeSettings, examples_of
@@ -14,7 +15,7 @@ from mendwood.operators.features import FEATURES, LABEL_INDEX
 from mendwood.operators.tree_bins import Bins
 from mendwood.operators.tree_splits import Routes, _histogram, _TriedSlots
 from mendwood.spec import Kind, TableSpec
-from mendwood.workspace import checkpoint
+from mendwood.workspace import checkpoint, ship_package
 from tests.helpers import rows_of
 
 ORDERS = TableSpec(
@@ -153,3 +154,15 @@ def test_borders_are_drawn_from_the_rows_that_a_filter_leaves(spark):
     examples, features = learnable(orders(spark, 45_000))
     some, sizes = examples.where("id % 3 > 0"), (30_000, features.spec.n_slots, {1: 5, 2: 26}, 3, 32)
     assert Bins.fit(some, *sizes, seed=0) == Bins.fit(checkpoint(some), *sizes, seed=0)
+
+
+def test_blocks_name_each_slot_once_and_take_three_bytes_per_entry(spark):
+    ship_package(spark)
+    bins = Bins(max_bins=4, borders=[[0.5], [-1.0, 1.0], [0.5], [0.5, 1.5]], n_categories={}, n_classes=2)
+    vectors = [Vectors.sparse(4, {3: 2.0}), Vectors.dense(1, -2, 0, 1), Vectors.sparse(4, {1: 2.0, 2: 0.1})]
+    examples = spark.createDataFrame([(0, vector) for vector in vectors], [LABEL_INDEX, FEATURES]).coalesce(1)
+    (block,) = bins.blocks(examples, n_trees=1, bootstrap_seed=None).collect()
+    slots, lengths = np.frombuffer(block.slots, np.int32), np.frombuffer(block.lengths, np.uint16)
+    entries = sorted(zip(np.repeat(slots, lengths), np.frombuffer(block.rows, np.uint16), block.bins, strict=True))
+    assert entries == [(0, 1, 1), (1, 0, 1), (1, 2, 2), (3, 0, 2), (3, 1, 1)]
+    assert slots.tolist() == [0, 1, 3] and len(block.rows + block.bins) == 3 * len(entries)
