@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from enum import Enum
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from mendwood.operators.classifiers import Classifier, ForestSettings, TreeSetti
 from mendwood.operators.cleaning import as_text, clean_table
 from mendwood.operators.features import LABEL_INDEX, FeatureModel
 from mendwood.operators.records import BACKSLASH, DOUBLED_QUOTE
-from mendwood.operators.splitting import IS_TRAIN, SPLIT_SEED, TRAIN_SHARE, in_fixed_order, train_test_split
+from mendwood.operators.splitting import IS_TEST, IS_TRAIN, SPLIT_SEED, TRAIN_SHARE, in_fixed_order, train_test_split
 from mendwood.parallel import map_concurrently
 from mendwood.spec import TableSpec
 from mendwood.workspace import checkpoint
@@ -84,13 +84,21 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 class Experiment:
     """Split rows with their fitted features, and the classifiers trained on them, by model kind.
 
-    The classifiers share one table of `examples`, for fitting and for scoring.
+    The classifiers share one table of `training_examples`, for fitting and for scoring.
     """
 
     rows: DataFrame
     features: FeatureModel
     classifiers: Mapping[str, Classifier]
-    examples: DataFrame | None = None
+    training_examples: DataFrame | None = None
+
+    @cached_property
+    def examples(self) -> DataFrame | None:
+        """The examples of all rows, if there are classifiers. Those of the test rows are made on first use."""
+        if not self.classifiers:
+            return None
+        features = next(iter(self.classifiers.values())).features
+        return self.training_examples.unionByName(examples_of(self.rows.where(IS_TEST), features))
 
     def vectors(self) -> DataFrame:
         """The model input: every row with `label_index` and `features`."""
@@ -123,8 +131,10 @@ def featurize_table(raw: DataFrame, spec: TableSpec, options: JobOptions = JobOp
 def classify_table(raw: DataFrame, spec: TableSpec, options: JobOptions = JobOptions()) -> Experiment:
     """The whole job: `featurize_table`, then train the models of `options` on the training rows."""
     experiment = featurize_table(raw, spec, options)
-    features = experiment.features.for_learning(experiment.rows.where(IS_TRAIN), options.fit_on == FitOn.TRAIN)
-    examples = examples_of(experiment.rows, features)
-    fit = partial(Classifier.fit_examples, examples.where(IS_TRAIN), features)
+    training = experiment.rows.where(IS_TRAIN)
+    features = experiment.features.for_learning(training, is_fitted_on=options.fit_on == FitOn.TRAIN)
+    examples = examples_of(training, features)
+    fit = partial(Classifier.fit_examples, examples, features)
     fitted = zip(options.models, map_concurrently(raw.sparkSession, fit, options.models))
-    return replace(experiment, classifiers={settings.kind: model for settings, model in fitted}, examples=examples)
+    classifiers = {settings.kind: model for settings, model in fitted}
+    return replace(experiment, classifiers=classifiers, training_examples=examples)

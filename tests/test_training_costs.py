@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 
-from mendwood.operators.classifiers import SCORING_TASKS_PER_CORE, TREE, Classifier, TreeSettings
+from mendwood.operators.classifiers import SCORING_TASKS_PER_CORE, TREE, Classifier, TreeSettings, examples_of
 from mendwood.operators.dictionary import Dictionary
 from mendwood.operators.experiment import JobOptions, classify_table, featurize_table
 from mendwood.operators.features import FeatureModel
@@ -67,3 +67,15 @@ def test_dictionaries_of_the_training_rows_are_fitted_once(spark):
     anew = experiment.features.for_learning(experiment.rows.where(IS_TRAIN))
     assert (kept.n_examples, kept.classes.values) == (anew.n_examples, anew.classes.values)
     assert kept.categories["shop"].values == anew.categories["shop"].values
+
+
+def test_vectors_of_test_rows_are_stored_once_and_only_for_scoring(spark):
+    rows = spark.range(200).selectExpr("id", "id % 2 AS x", "id % 2 AS y")
+    spec, options = TableSpec("y", {"x": Kind.NUMBER}, key=("id",)), JobOptions(models=(TreeSettings(),))
+    with patch("mendwood.operators.experiment.examples_of", wraps=examples_of) as storing:
+        experiment = classify_table(rows, spec, options)
+        n_train = experiment.rows.where(IS_TRAIN).count()
+        assert [call.args[0].count() for call in storing.call_args_list] == [n_train]
+        for _ in range(2):
+            assert experiment.predictions().where("predicted_label = y").count() == 200
+        assert [call.args[0].count() for call in storing.call_args_list] == [n_train, 200 - n_train]
